@@ -1,0 +1,16 @@
+"""Naming an intermediate value inside one expression."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` uses it.
+
+    Spark shares repeated subexpressions neither inside array functions nor between branches.
+    """
+    return F.transform(F.array(value), body)[0]

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhub.functions.binding import with_value
 from tallyhub.functions.times import parse_local_time
 from tallyhub.model import NONE_LABEL
 
@@ -101,18 +102,24 @@ def split_group(group: Column) -> Column:
 
 
 def parse_filter(text: Column, none_label: str = NONE_LABEL) -> Column:
-    """A filter as a struct of ``column``, ``type``, ``bound`` and ``family``.
+    """A filter as a struct of ``column``, ``type``, ``bound``, ``family`` and its type's ``spec``.
 
     Missing parts are null. In filters on text, the bound ``none`` means the missing-value label.
     """
-    column, filter_type, bound = (F.get(F.split(text, ":", 3), index) for index in range(3))
-    family = F.coalesce(_spec(filter_type)["family"], F.lit("unknown"))
-    return F.struct(
-        column.alias("column"),
-        filter_type.alias("type"),
-        _meant_bound(family, bound, none_label).alias("bound"),
-        family.alias("family"),
-    )
+
+    def describe(parts: Column, spec: Column) -> Column:
+        return F.struct(
+            F.get(parts, 0).alias("column"),
+            F.get(parts, 1).alias("type"),
+            _meant_bound(spec["family"], F.get(parts, 2), none_label).alias("bound"),
+            F.coalesce(spec["family"], F.lit("unknown")).alias("family"),
+            spec.alias("spec"),
+        )
+
+    def look_up(parts: Column) -> Column:
+        return with_value(_spec(F.get(parts, 1)), lambda spec: describe(parts, spec))
+
+    return with_value(F.split(text, ":", 3), look_up)
 
 
 def _wildcard_regex(wildcards: Column) -> Column:
@@ -163,7 +170,7 @@ def _test_fields(
 
 def compile_filter(parsed: Column, none_label: str = NONE_LABEL) -> Column:
     """A parsed filter as a test for :func:`holds`."""
-    fields = _test_fields(parsed["type"], _spec(parsed["type"]), parsed["bound"], none_label)
+    fields = _test_fields(parsed["type"], parsed["spec"], parsed["bound"], none_label)
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 

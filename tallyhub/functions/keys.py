@@ -32,6 +32,12 @@ STAGE_FOLDERS = {
     "manifest": "{study}/{site}/{study}__{site}__{study_version}",
 }
 
+# The keys under which tables are published.
+AGGREGATE_KEY = (
+    f"aggregates/{STAGE_FOLDERS['aggregates']}/" + "{study}__{data_package}__aggregate.parquet"
+)
+FLAT_KEY = f"flat/{FLAT_FOLDER}/" + "{study}__{data_package}__{site}__flat.parquet"
+
 
 def fill(template: str, **fields: Column) -> Column:
     """Replace each ``{name}`` of a template by that column. One null makes the result null."""
@@ -108,11 +114,15 @@ def object_key(stage: str, **fields: Column) -> Column:
 
 
 def published_aggregate_key() -> Column:
-    return object_key("aggregates", filename=fill("{study}__{data_package}__aggregate.parquet"))
+    return fill(AGGREGATE_KEY)
 
 
 def published_flat_key() -> Column:
-    return object_key("flat", filename=fill("{study}__{data_package}__{site}__flat.parquet"))
+    return fill(FLAT_KEY)
+
+
+def published_key(is_flat: Column) -> Column:
+    return F.when(is_flat, published_flat_key()).otherwise(published_aggregate_key())
 
 
 def archived_zip_key(time: Column) -> Column:

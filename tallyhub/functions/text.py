@@ -5,27 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhub.functions.binding import with_value
+
 
 def boolean_label(flag: Column) -> Column:
     """``True`` or ``False``, as charts and downloads spell booleans."""
     return F.when(flag, "True").when(~flag, "False")
 
 
-def plain_decimal(number: Column) -> Column:
-    """The shortest text that reads back as this double, with a decimal point and no exponent."""
-    usual = number.cast("string")
-
-    # The JVM sometimes prints a digit more than it needs, so try shorter forms first.
-    forms = [F.format_string(f"%.{places}e", F.abs(number)) for places in (14, 15, 16)]
-    shortest = F.coalesce(*[F.when(form.cast("double") == F.abs(number), form) for form in forms])
-    digits = F.translate(F.substring_index(shortest, "e", 1), ".", "")
-    exponent = F.substring_index(shortest, "e", -1).cast("int")
+def _without_exponent(scientific: Column) -> Column:
+    """Spell out an unsigned number such as ``1.250e-03``."""
+    digits = F.translate(F.substring_index(scientific, "e", 1), ".", "")
+    exponent = F.substring_index(scientific, "e", -1).cast("int")
     zero = F.lit("0")
     padded = F.concat(F.repeat(zero, -exponent), digits, F.repeat(zero, exponent))
     pointed = F.overlay(padded, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, 0)
+    return F.regexp_replace(pointed, r"(\.\d+?)0*\z", "$1")
+
+
+def plain_decimal(number: Column) -> Column:
+    """The shortest text that reads back as this double, with a decimal point and no exponent."""
+    usual, size = number.cast("string"), F.abs(number)
+    # The JVM sometimes prints a digit more than it needs, so try shorter forms first.
+    forms = [F.format_string(f"%.{places}e", size) for places in (14, 15, 16)]
+    shortest = F.coalesce(*[F.when(form.cast("double") == size, form) for form in forms])
     sign = F.when(number < 0, "-").otherwise("")
-    expanded = F.concat(sign, F.regexp_replace(pointed, r"(\.\d+?)0*\z", "$1"))
-    return F.when(usual.contains("E") | (F.length(usual) > 16), expanded).otherwise(usual)
+    spelt_out = F.concat(sign, with_value(shortest, _without_exponent))
+    return F.when(usual.contains("E") | (F.length(usual) > 16), spelt_out).otherwise(usual)
 
 
 def delimited_field(value: Column, data_type: str, separator: str) -> Column:
@@ -43,13 +49,16 @@ def delimited_field(value: Column, data_type: str, separator: str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def _without_ends(text: Column) -> Column:
-    return F.regexp_extract(text, r"(?s)\A.(.*).\z", 1)
-
-
-def to_json_text(value: Column) -> Column:
-    """Any value as JSON text, with explicit nulls."""
-    return _without_ends(F.to_json(F.array(value), {"ignoreNullFields": "false"}))
+def to_json_text(value: Column, data_type: str = "string") -> Column:
+    """A text, number or boolean as JSON; null stays SQL null. NaN and infinities are quoted."""
+    text, quote = value.cast("string"), F.lit('"')
+    quoted = F.concat(quote, text, quote)
+    if data_type == "string":
+        escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+        return F.when(text.rlike(r'["\\\x00-\x1f]'), escaped).otherwise(quoted)
+    if data_type == "double":
+        return F.when(F.isnan(value - value), quoted).otherwise(text)
+    return text
 
 
 def from_json_text(json_text: Column) -> Column:
@@ -73,4 +82,7 @@ def json_pointer(path: Column | str) -> Column:
         escaped = F.replace(F.replace(key, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
         return F.concat(F.lit("/"), escaped)
 
-    return F.array_join(F.transform(path, step), "")
+    joined = F.array_join(path, "")
+    escaped = F.array_join(F.transform(path, step), "")
+    plain = F.concat(F.lit("/"), F.array_join(path, "/"))
+    return F.when(joined.contains("~") | joined.contains("/"), escaped).otherwise(plain)

@@ -106,17 +106,18 @@ def in_site_periods(site: str, study: str | None = None, version: str | None = N
     return inside
 
 
-def without_periods(nodes: DataFrame, removed: Column) -> DataFrame:
-    """The study-period nodes without some periods, nor the studies and sites this leaves empty."""
+def with_emptied_parents(nodes: DataFrame, removed: Column) -> DataFrame:
+    """The paths of some periods' nodes, and of the studies and sites that hold nothing else."""
+    place = ["doc_key", "path"]
 
     def parents(rows: DataFrame, level: int) -> DataFrame:
-        return rows.where(docs.depth() == level).select(docs.parent().alias("path")).distinct()
+        at_level = rows.where(docs.depth() == level)
+        return at_level.select("doc_key", docs.parent().alias("path")).distinct()
 
-    kept, gone = nodes.where(~removed), nodes.where(removed)
-    for level in (3, 2):
-        gone = parents(gone, level).join(parents(kept, level), "path", "anti")
-        kept = kept.join(gone, "path", "anti")
-    return kept.select(*docs.NODE)
+    periods, kept = nodes.where(removed).select(*place), nodes.where(~removed)
+    studies = parents(periods, 3).join(parents(kept, 3), place, "anti")
+    sites = parents(studies, 2).join(parents(kept.join(studies, place, "anti"), 2), place, "anti")
+    return periods.unionByName(studies).unionByName(sites)
 
 
 def metadata_removal_report(removed_nodes: DataFrame, files: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ def synced_catalog(catalog: DataFrame, plan: DataFrame, now: Column) -> DataFram
     action = F.col("sync_action")
     refreshed_at = F.greatest(now, "modified_at")
     updated_at = F.when(action == "keep", F.col("updated_at")).otherwise(refreshed_at)
-    tables = plan.where(action != "drop").select("table_id", "folder", updated_at.alias("updated_at"))
+    tables = plan.where(action != "drop").withColumn("updated_at", updated_at)[catalog.columns]
     return tables.unionByName(catalog.where(~F.col("table_id").contains("__")))
 
 
@@ -125,30 +127,29 @@ def tables_from_columns(described: DataFrame, now: Column) -> DataFrame:
 def column_types_document(described: DataFrame, now: Column) -> DataFrame:
     """Freshly profiled columns as the nodes of a new column-type document."""
     format_field, format_version = docs.FORMAT_VERSIONS[docs.COLUMN_TYPES]
-
-    def json_if_set(value: Column) -> Column:
-        return F.when(value.isNotNull(), to_json_text(value))
-
     table_fields = {
-        format_field: F.lit(format_version),
-        "last_data_update": iso_text(now),
-        "total": F.col("total"),
-        "s3_path": F.col("data_key"),
-        "type": F.nullif("package_type", F.lit("cube")),
-        "site": F.col("site"),
+        format_field: to_json_text(F.lit(format_version)),
+        "last_data_update": to_json_text(iso_text(now)),
+        "total": to_json_text(F.col("total"), "bigint"),
+        "s3_path": to_json_text(F.col("data_key")),
+        "type": to_json_text(F.nullif("package_type", F.lit("cube"))),
+        "site": to_json_text(F.col("site")),
+        "columns": F.lit(OBJECT),
+    }
+    column_fields = {
+        "type": to_json_text(F.col("semantic_type")),
+        "distinct_values_count": to_json_text(F.col("n_distinct"), "bigint"),
     }
-    column_fields = {"type": F.col("semantic_type"), "distinct_values_count": F.col("n_distinct")}
     tables = described.drop("column_name", "semantic_type", "n_distinct").distinct()
-    table_nodes, column_nodes = (
-        docs.nodes_from_rows(
-            rows, docs.COLUMN_TYPES, path, {name: json_if_set(v) for name, v in fields.items()}
-        )
-        for rows, path, fields in [
-            (tables, RECORDED_TABLE, table_fields),
-            (described, [*RECORDED_TABLE, F.lit("columns"), "column_name"], column_fields),
-        ]
-    )
-    return table_nodes.unionByName(column_nodes).dropna(subset="json_value").distinct()
+    study, package = RECORDED_TABLE[:1], RECORDED_TABLE[:2]
+    levels = [
+        (described.select(*study).distinct(), study, {}),
+        (described.select(*package).distinct(), package, {}),
+        (tables, RECORDED_TABLE, table_fields),
+        (described, [*RECORDED_TABLE, F.lit("columns"), "column_name"], column_fields),
+    ]
+    nodes = [docs.nodes_from_rows(docs.COLUMN_TYPES, *level) for level in levels]
+    return reduce(DataFrame.unionByName, nodes)
 
 
 def with_site_display(rows: DataFrame, users: DataFrame, site: str, name: str) -> DataFrame:

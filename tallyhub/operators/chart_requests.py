@@ -25,6 +25,7 @@ from tallyhub.functions.text import boolean_label
 from tallyhub.model import DIMENSION_TYPES, DIMENSIONS, NONE_LABEL
 from tallyhub.operators.cubes import slice_mask
 from tallyhub.operators.grouping import skew_join
+from tallyhub.session import materialize
 
 CHART = ["package_id", "chart_column", "stratifier", "filters"]
 
@@ -65,9 +66,9 @@ def with_one_filter(requests: DataFrame, family: str) -> DataFrame:
     groups = F.array_compact("filters")
     text = F.get(groups, 0)
     alone = (F.size(groups) == 1) & ~text.contains(",")
-    return requests.where(
-        F.col("stratifier").isNull() & alone & (flt.parse_filter(text)["family"] == family)
-    )
+    types = [name for name, spec in flt.FILTER_TYPES.items() if spec.family == family]
+    in_family = F.get(F.split(text, ":"), 1).isin(types)
+    return requests.where(F.col("stratifier").isNull() & alone & in_family)
 
 
 def packages_from_files(
@@ -99,11 +100,15 @@ def with_dimensions(
     )
 
 
-def cells_from_rows(rows: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """The sites' cube rows as cells, once under their site and once for all sites."""
+def cells_from_rows(
+    rows: DataFrame, dimensions: Sequence[str] = DIMENSIONS, by_site: bool = True
+) -> DataFrame:
+    """The sites' cube rows as cells: once for all sites and, if wanted, once under their own."""
     texts = [F.col(name).cast("string") for name in dimensions]
+    all_sites = F.lit(None).cast("string")
+    site = F.explode(F.array(all_sites, "site")) if by_site else all_sites
     located = rows.withColumns({"package_id": keys.package_id(), "mask": slice_mask(dimensions)})
-    return located.withColumn("site", F.explode(F.array(F.lit(None), "site"))).select(
+    return located.withColumn("site", site).select(
         "package_id",
         (F.col("mask") * 2 + F.col("site").isNotNull().cast("bigint")).alias("slice"),
         F.array("site", *texts).alias("values"),
@@ -215,6 +220,14 @@ def prepare(reviewed: DataFrame, none_label: str = NONE_LABEL) -> DataFrame:
     )
 
 
+def prepared_charts(
+    requests: DataFrame, packages: DataFrame, none_label: str = NONE_LABEL
+) -> DataFrame:
+    """The distinct charts among some requests: checked, compiled and materialized."""
+    charts = with_packages(distinct_charts(requests), packages)
+    return materialize(prepare(review(charts, none_label), none_label))
+
+
 def _passes(none_label: str) -> Column:
     """Whether a cell passes its chart's filters: all of some group, or there are no groups.
 
@@ -234,7 +247,7 @@ def _passes(none_label: str) -> Column:
 
     hidden = F.when(is_none_bar, F.col("hides_none_bar")).otherwise(F.col("only_none_bar"))
     some_group = F.exists("groups", lambda tests: ~is_empty(tests) & F.forall(tests, satisfied))
-    return ~hidden & (some_group | F.forall("groups", is_empty))
+    return (F.size("groups") == 0) | (~hidden & (some_group | F.forall("groups", is_empty)))
 
 
 def _label(position: str, data_type: str) -> Column:
@@ -252,15 +265,14 @@ def answer(charts: DataFrame, cells: DataFrame, none_label: str = NONE_LABEL) ->
     copies = F.ceil(F.count("*") / CHARTS_PER_COPY).alias("copies")
     demand = probes.groupBy(*slice_key).agg(copies)
 
-    wanted_cells = (
-        skew_join(cells, demand, slice_key, "semi")
-        .groupBy(*slice_key, "values")
+    copied_cells = (
+        skew_join(cells, demand, slice_key)
+        .groupBy(*slice_key, "values", "copies")
         .agg(F.sum("cnt").alias("cnt"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .drop("copies")
     )
-    copied_cells = skew_join(wanted_cells, demand, slice_key, "left").select(
-        *wanted_cells.columns, F.explode_outer(F.sequence(F.lit(1), "copies")).alias("copy")
-    )
-    salted_probes = skew_join(probes, demand, slice_key, "left").withColumn(
+    salted_probes = skew_join(probes, demand, slice_key).withColumn(
         "copy", F.pmod(F.xxhash64("chart_id"), F.col("copies")) + 1
     )
     return (
@@ -285,7 +297,8 @@ def bars_per_request(requests: DataFrame, bars: DataFrame) -> DataFrame:
 
 def refused_requests(requests: DataFrame, charts: DataFrame) -> DataFrame:
     """The requests whose chart is not ``ok``, with its status as ``reason``."""
-    refused = charts.where(F.col("status") != "ok").select("chart_id", F.col("status").alias("reason"))
+    status = F.col("status")
+    refused = charts.where(status != "ok").select("chart_id", status.alias("reason"))
     return skew_join(with_chart_id(requests), refused, ["chart_id"]).drop("chart_id")
 
 

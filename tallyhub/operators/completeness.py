@@ -41,9 +41,10 @@ def expected_outputs(notices: DataFrame) -> DataFrame:
     uploads = notices.where(F.col("subject") == "unzipped").dropna(subset=SITE_STUDY_VERSION)
     tables = F.array_distinct(F.array_compact(F.flatten(F.transform("members", _fed_tables))))
     is_flat = F.col("is_flat")
-    object_key = F.when(is_flat, keys.published_flat_key()).otherwise(keys.published_aggregate_key())
     return uploads.select(*UPLOAD, F.inline_outer(tables)).select(
-        *UPLOAD, keys.table_id(is_flat).alias("table_id"), object_key.alias("object_key")
+        *UPLOAD,
+        keys.table_id(is_flat).alias("table_id"),
+        keys.published_key(is_flat).alias("object_key"),
     )
 
 
@@ -95,13 +96,15 @@ def next_actions(uploads: DataFrame, notices: DataFrame) -> DataFrame:
     Known tables need only a ``cache`` rebuild. New ones need a catalog ``crawl``, unless they are
     ``covered`` by one that began while the completing notice was on its way.
     """
-    deliveries = written_outputs(notices).select(F.col("notice_id").alias("trigger_id"), "received_at")
-    triggered = skew_join(uploads.dropna(subset="trigger_id"), deliveries.distinct(), ["trigger_id"])
+    outputs = written_outputs(notices).withColumnRenamed("notice_id", "trigger_id")
+    deliveries = outputs.select("trigger_id", "received_at").distinct()
+    triggered = skew_join(uploads.dropna(subset="trigger_id"), deliveries, ["trigger_id"])
     crawls = notices.where(F.col("subject") == "crawl").select(F.unix_micros("sent_at").alias("at"))
     checked = flag_event_between(
         triggered, crawls, F.unix_micros("completed_at"), F.unix_micros("received_at"), "covered"
     )
-    action = F.when(F.col("n_new") == 0, "cache").when(F.col("covered"), "covered").otherwise("crawl")
+    refresh = F.when(F.col("covered"), "covered").otherwise("crawl")
+    action = F.when(F.col("n_new") == 0, "cache").otherwise(refresh)
     return checked.select("notice_id", "trigger_id", "n_new", action.alias("next_action"))
 
 
@@ -115,7 +118,7 @@ def unregistered_tables(notices: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def latency_quantiles(uploads: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """How long completed uploads took, per site and (site null) overall, from mergeable sketches."""
+    """How long completed uploads took, per site and (site null) overall, from sketches."""
     latency = floor_div(micros_between("sent_at", "completed_at"), 1000)
     completed = uploads.dropna(subset="trigger_id").select("site", latency.alias("ms"))
     summary = completed.rollup("site").agg(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhub.model import DIMENSIONS, NONE_LABEL, PACKAGE
+from tallyhub.operators.grouping import skew_join
 
 
 def build_cube(
@@ -91,6 +92,31 @@ def package_totals(rows: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> D
     return totals.join(sites, PACKAGE)
 
 
+def audit_files(
+    rows: DataFrame, min_count: int, dimensions: Sequence[str] = DIMENSIONS
+) -> DataFrame:
+    """Per cube file, the faults that a merge would pass on without notice.
+
+    These are a missing grand total, cells above that total, cells sent more than once, and counts
+    under ``min_count``, which sites are meant to leave out so that nobody can be singled out.
+    """
+    is_total = in_slice([], dimensions=dimensions)
+    totals = rows.where(is_total).groupBy("file_id").agg(F.max("cnt").alias("grand_total"))
+    cells = rows.groupBy("file_id", *dimensions).agg(
+        F.min("cnt").alias("least"), F.max("cnt").alias("most"), F.count("*").alias("copies")
+    )
+    return (
+        skew_join(cells, totals, ["file_id"], "left")
+        .groupBy("file_id", "grand_total")
+        .agg(
+            F.count("*").alias("n_cells"),
+            F.count_if(F.col("most") > F.col("grand_total")).alias("n_above_total"),
+            F.count_if(F.col("copies") > 1).alias("n_repeated"),
+            F.count_if(F.col("least") < min_count).alias("n_small"),
+        )
+    )
+
+
 def compare_aggregates(
     before: DataFrame, after: DataFrame, dimensions: Sequence[str] = DIMENSIONS
 ) -> DataFrame:

@@ -158,23 +158,20 @@ def document_lines(nodes: DataFrame, doc_keys: Sequence[str] = ()) -> DataFrame:
 
 
 def nodes_from_rows(
-    rows: DataFrame, doc_key: str, path: Sequence[Column | str], fields: Mapping[str, Column]
+    doc_key: str, rows: DataFrame, path: Sequence[Column | str], fields: Mapping[str, Column]
 ) -> DataFrame:
-    """The nodes that place each row's ``fields``, given as JSON text, in an object at ``path``.
-
-    Rows that share ancestors repeat them, which :func:`deep_merge` folds.
-    """
+    """Each row as an object at ``path``. Its ``fields`` are JSON text; null ones are left out."""
 
     def node(keys: Sequence[Column | str], json_value: Column) -> Column:
         return F.struct(F.array(*keys).alias("path"), json_value.alias("json_value"))
 
-    ancestors = [node(path[: i + 1], F.lit(OBJECT)) for i in range(len(path))]
     values = [node([*path, F.lit(name)], value) for name, value in fields.items()]
-    return rows.select(
+    nodes = rows.select(
         F.lit(doc_key).alias("doc_key"),
-        F.inline(F.array(*ancestors, *values)),
+        F.inline(F.array(node(path, F.lit(OBJECT)), *values)),
         F.lit(None).cast("bigint").alias("message_seq"),
     )
+    return nodes.dropna(subset="json_value")
 
 
 def update_messages(

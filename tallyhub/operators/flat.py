@@ -26,6 +26,12 @@ def current_files(files: DataFrame) -> DataFrame:
     )
 
 
+def with_totals(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add each file's number of rows as ``total``."""
+    totals = rows.groupBy("file_id").agg(F.count("*").alias("total"))
+    return files.join(totals, "file_id", "left").fillna(0, ["total"])
+
+
 def table_rows(tables: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of the tables' current files."""
     return skew_join(rows, tables.select("file_id", "table_id", *SITE_PACKAGE), ["file_id"])

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhub.session import materialize
-
 # Up to this many key values are worth handing to a scan as a filter.
 MAX_PUSHED_VALUES = 200
 
@@ -29,15 +27,24 @@ def last_per_key(
 def skew_join(
     rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on a key that may be hot in ``rows``. Null equals null.
+    """Join many ``rows``, in which a key may be hot, with a smaller table. Null equals null.
 
     Adaptive execution splits a hot partition only if both inputs come straight from a shuffle,
     which a summary grouped by the join key does not. Null-safe equality joins on derived
     expressions, so the summary gets a shuffle of its own and the split becomes possible.
+
+    Spark broadcasts ``other`` if it finds it small enough, but never ``rows``, which can be
+    millions although their files are small. To that end an inner join is stated as a left join.
     """
     twins = {name: f"_other_{name}" for name in key}
-    condition = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    return rows.join(other.withColumnsRenamed(twins), condition, how).drop(*twins.values())
+    condition = F.expr(" AND ".join(f"`{name}` <=> `{twin}`" for name, twin in twins.items()))
+    renamed = other.withColumnsRenamed(twins)
+    if how != "inner":
+        return rows.join(renamed, condition, how).drop(*twins.values())
+    # The test reads both sides, or else the optimizer would turn the join back into an inner one.
+    is_matched = f"(_matched, `{key[0]}` IS NULL) = (true, `{twins[key[0]]}` IS NULL)"
+    joined = rows.join(renamed.withColumn("_matched", F.lit(True)), condition, "left")
+    return joined.where(is_matched).drop("_matched", *twins.values())
 
 
 def flag_matches(rows: DataFrame, other: DataFrame, key: Sequence[str], name: str) -> DataFrame:
@@ -49,36 +56,39 @@ def flag_matches(rows: DataFrame, other: DataFrame, key: Sequence[str], name: st
 def scan_filter(keys: DataFrame, name: str) -> Column:
     """A filter that lets a scan skip row groups without any of the values of ``keys[name]``.
 
-    It only speeds up a join on that column. With too many values to list, it passes every row.
+    It only speeds up a join on that column. With too many values to list, it is their lower bound.
     """
-    found = keys.select(name).distinct().limit(MAX_PUSHED_VALUES + 1).collect()
+    found = keys.select(name).distinct().orderBy(name).limit(MAX_PUSHED_VALUES + 1).collect()
     values = [row[0] for row in found]
-    if len(values) > MAX_PUSHED_VALUES or None in values:
+    if None in values:
         return F.lit(True)
-    return F.col(name).isin(values)
+    return F.col(name) >= values[0] if len(values) > MAX_PUSHED_VALUES else F.col(name).isin(values)
 
 
-def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str
-) -> DataFrame:
-    """Number the rows of each group from 1, without gathering a group in one task.
+def sort_into_runs(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Range-sort rows, which cuts a large group into consecutive runs, one per partition.
 
-    A range sort cuts large groups into consecutive runs. A row's number is its place in its run
-    plus the lengths of the group's earlier runs, of which there is at most one per partition.
+    Adds each row's ``run`` and its ``place``, which counts up by one inside a run. Write the
+    result before using it, since another sort may cut elsewhere.
     """
     ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    placed = materialize(
-        ranged.withColumns(
-            {"_run": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
+    return ranged.withColumns(
+        {"run": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     )
-    runs = placed.groupBy(*group, "_run").agg(
-        F.count("*").alias("length"), F.min("_place").alias("start")
+
+
+def number_runs(written: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """Number the sorted rows of each group from 1, without gathering a group in one task.
+
+    A row's number is its place in its run plus the lengths of the group's earlier runs.
+    """
+    runs = written.groupBy(*group, "run").agg(
+        F.count("*").alias("length"), F.min("place").alias("start")
     )
-    rows_before = F.sum("length").over(Window.partitionBy(*group).orderBy("_run")) - F.col("length")
-    shifts = runs.select(*group, "_run", (rows_before - F.col("start") + 1).alias("_shift"))
+    rows_before = F.sum("length").over(Window.partitionBy(*group).orderBy("run")) - F.col("length")
+    shifts = runs.select(*group, "run", (rows_before - F.col("start") + 1).alias("shift"))
     return (
-        skew_join(placed, shifts, [*group, "_run"], "left")
-        .withColumn(name, F.col("_place") + F.col("_shift"))
-        .drop("_run", "_place", "_shift")
+        skew_join(written, shifts, [*group, "run"], "left")
+        .withColumn(name, F.col("place") + F.col("shift"))
+        .drop("run", "place", "shift")
     )

@@ -14,6 +14,7 @@ from tallyhub.functions.times import parse_instant
 from tallyhub.operators import documents as docs
 from tallyhub.operators.grouping import flag_matches, last_per_key, skew_join
 from tallyhub.operators.registry import depth, part, with_segments
+from tallyhub.sources.messages import OBJECT
 
 # The version given to everything that was stored before versions existed.
 FIRST_VERSION = "000"
@@ -102,12 +103,13 @@ def _per_document(values: dict[str, object]) -> Column:
     return F.coalesce(*choices)
 
 
-def _is_unversioned() -> Column:
-    return docs.depth().eqNullSafe(_per_document(VERSION_DEPTHS)) & ~docs.is_object()
+def unversioned_fields(nodes: DataFrame) -> DataFrame:
+    """The values that stand where their document now has its version level."""
+    return nodes.where((docs.depth() == _per_document(VERSION_DEPTHS)) & ~docs.is_object())
 
 
-def versioned_fields(nodes: DataFrame) -> DataFrame:
-    """The fields of unversioned entries as nodes under the first version, in the current format."""
+def versioned_fields(unversioned: DataFrame) -> DataFrame:
+    """Unversioned fields as nodes under the first version, in the current format."""
     formats = docs.FORMAT_VERSIONS.items()
     format_field = _per_document({doc_key: field for doc_key, (field, _) in formats})
     format_json = to_json_text(_per_document({doc_key: value for doc_key, (_, value) in formats}))
@@ -115,26 +117,20 @@ def versioned_fields(nodes: DataFrame) -> DataFrame:
     def moved(name: Column) -> Column:
         return F.concat(docs.parent(), F.array(F.lit(FIRST_VERSION), name)).alias("path")
 
-    old, name = nodes.where(_is_unversioned()), docs.step(-1)
-    carried = old.where((name != "version") & (name != format_field)).withColumn("path", moved(name))
-    stamped = old.groupBy("doc_key", moved(format_field)).agg(
+    name = docs.step(-1)
+    carried = unversioned.where((name != "version") & (name != format_field))
+    stamped = unversioned.groupBy("doc_key", moved(format_field)).agg(
         format_json.alias("json_value"), F.max("message_seq").alias("message_seq")
     )
-    return carried.unionByName(stamped)
+    return carried.withColumn("path", moved(name)).unionByName(stamped)
 
 
-def versioned_documents(nodes: DataFrame, moved: DataFrame) -> DataFrame:
-    """The documents with the ``moved`` fields in place of the unversioned ones.
-
-    Where the first version has an entry already, the two merge like messages.
-    """
-    holders = moved.withColumns({"path": docs.parent(), "json_value": F.lit(docs.OBJECT)})
-    in_first_version = F.try_element_at("path", _per_document(VERSION_DEPTHS)).eqNullSafe(
-        FIRST_VERSION
-    )
-    kept = nodes.where(~_is_unversioned())
-    merged = docs.deep_merge(kept.where(in_first_version).unionByName(moved).unionByName(holders))
-    return kept.where(~in_first_version).unionByName(merged)
+def first_version_entries(nodes: DataFrame, moved: DataFrame) -> DataFrame:
+    """The nodes that take in the ``moved`` fields. An entry that is there already is merged."""
+    holders = moved.withColumns({"path": docs.parent(), "json_value": F.lit(OBJECT)})
+    arriving = moved.unionByName(holders)
+    rivals = nodes.join(arriving, ["doc_key", "path"], "semi")
+    return docs.deep_merge(arriving.unionByName(rivals))
 
 
 def versioned_field_report(moved: DataFrame) -> DataFrame:
@@ -150,32 +146,31 @@ def versioned_field_report(moved: DataFrame) -> DataFrame:
     )
 
 
-def clean_upload_log(nodes: DataFrame, users: DataFrame) -> DataFrame:
-    """The upload log without unknown sites and templates, its old fields folded into new ones.
+def clean_upload_log(nodes: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes to take out of the upload log, and those to put in.
 
-    Of two upload times the later wins. Of two format versions the misspelt one wins, as text.
+    Unknown sites and templates go, and old fields are folded into their successors. Of two upload
+    times the later wins. Of two format versions the misspelt one wins, as text.
     """
-    named = nodes.where(~docs.step(2).eqNullSafe("template")).withColumn("site", docs.step(1))
-    known = skew_join(named, users.select("site").distinct(), ["site"], "semi").drop("site")
-
     name, text = docs.step(-1), from_json_text(F.col("json_value"))
-    is_folded = (
-        name.isin(*RENAMED_FIELDS, *RENAMED_FIELDS.values())
-        & docs.depth().isin(4, 5)
-        & ~docs.is_object()
-    )
+    checked = flag_matches(nodes.withColumn("site", docs.step(1)), users, ["site"], "is_known")
+    stays = F.col("is_known") & ~docs.step(2).eqNullSafe("template")
+    is_field = docs.depth().isin(4, 5) & ~docs.is_object()
+    is_old = is_field & name.isin(*RENAMED_FIELDS)
+    is_successor = is_field & name.isin(*RENAMED_FIELDS.values())
+
     new_name = F.coalesce(*[F.when(name == old, new) for old, new in RENAMED_FIELDS.items()], name)
-    is_time = new_name == "last_upload"
-    rivals = known.where(is_folded).select(
-        "doc_key",
-        F.array_append(docs.parent(), new_name).alias("path"),
-        F.when(is_time | text.isNull(), F.col("json_value"))
-        .otherwise(to_json_text(text))
-        .alias("json_value"),
-        "message_seq",
-        F.when(is_time, parse_instant(text)).alias("instant"),
-        text.isNotNull().alias("is_set"),
-        (name != new_name).alias("is_old"),
+    renamed = checked.where(stays & (is_old | is_successor)).withColumns(
+        {"path": F.array_append(docs.parent(), new_name), "is_old": is_old}
+    )
+    place = ["doc_key", "path"]
+    is_time = name == "last_upload"
+    rivals = renamed.join(renamed.where("is_old").select(*place), place, "semi").withColumns(
+        {
+            "json_value": F.when(is_time, F.col("json_value")).otherwise(to_json_text(text)),
+            "instant": F.when(is_time, parse_instant(text)),
+            "is_set": text.isNotNull(),
+        }
     )
-    folded = last_per_key(rivals, ["doc_key", "path"], ["instant", "is_set", "is_old"])
-    return known.where(~is_folded).unionByName(folded.select(*docs.NODE))
+    folded = last_per_key(rivals, place, ["instant", "is_set", "is_old"])
+    return checked.where(~stays | is_old), folded

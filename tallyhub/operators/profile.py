@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhub.functions import keys
 from tallyhub.functions.column_types import COUNT_PREFIX, legacy_type, semantic_type
 from tallyhub.model import DIMENSIONS, FLAT_VALUES, PACKAGE
-from tallyhub.operators.flat import declared_values
+from tallyhub.operators.flat import declared_values, with_totals
 from tallyhub.operators.grouping import skew_join
 
 CUBE_COLUMNS = [*DIMENSIONS, "site"]
@@ -78,24 +78,22 @@ def estimated_distinct_counts(
 
 
 def profile_flat_files(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per flat file and declared value column, its distinct values and the file's row ``total``."""
+    """Per flat file and declared value column, its distinct values and the file's ``total``."""
     declared = files.select("file_id", F.explode(declared_values()).alias("column_name"))
     own_rows = skew_join(rows, files.select("file_id"), ["file_id"], "semi")
     counts = distinct_counts(own_rows, ["file_id"], FLAT_VALUES)
-    totals = rows.groupBy("file_id").agg(F.count("*").alias("total"))
     profiled = declared.join(counts, ["file_id", "column_name"], "left")
-    return profiled.join(totals, "file_id", "left").fillna(0, ["n_distinct", "total"])
+    return with_totals(profiled.fillna(0, ["n_distinct"]), rows)
 
 
 def with_table(rows: DataFrame, is_flat: Column) -> DataFrame:
     """Add the ``TABLE`` columns of the table that a file feeds. A cube's table has no site."""
-    data_key = F.when(is_flat, keys.published_flat_key()).otherwise(keys.published_aggregate_key())
     return rows.withColumns(
         {
             "table_id": keys.table_id(is_flat),
             "package_name": keys.package_name(is_flat),
             "package_type": F.when(is_flat, "flat").otherwise("cube"),
-            "data_key": data_key,
+            "data_key": keys.published_key(is_flat),
             "site": F.when(is_flat, F.col("site")),
         }
     )
@@ -138,18 +136,29 @@ def describe_aggregates(files: DataFrame, aggregates: DataFrame) -> DataFrame:
     return describe_tables(with_table(files, F.lit(False)), by_id(counts), by_id(totals))
 
 
-def _flat_figures(table_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    totals = table_rows.groupBy("table_id").agg(F.count("*").alias("total"))
-    return distinct_counts(table_rows, ["table_id"], FLAT_VALUES), totals
-
-
 def describe_flat_tables(tables: DataFrame, table_rows: DataFrame) -> DataFrame:
-    """The column metadata of flat tables, including those without rows."""
-    counts, totals = _flat_figures(table_rows)
-    totals = tables.select("table_id").join(totals, "table_id", "left").fillna(0, ["total"])
+    """The column metadata of flat tables that know their ``total``, even if it is 0."""
+    counts = distinct_counts(table_rows, ["table_id"], FLAT_VALUES)
+    totals = tables.select("table_id", "total")
     return describe_tables(with_table(tables, F.lit(True)), counts, totals)
 
 
+def stale_columns(described: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The columns whose recorded metadata does not match the data, with the first ``finding``."""
+    column, figures = ["table_id", "column_name"], ["semantic_type", "n_distinct", "total"]
+    claimed = recorded.select(
+        *column,
+        *[F.col(name).alias(f"recorded_{name}") for name in figures],
+        F.lit(True).alias("is_recorded"),
+    )
+    finding = F.when(F.col("is_recorded").isNull(), "unrecorded")
+    finding = finding.when(F.col("total").isNull(), "leftover")
+    for name in figures:
+        finding = finding.when(~F.col(name).eqNullSafe(F.col(f"recorded_{name}")), name)
+    compared = described.select(*column, *figures).join(claimed, column, "full")
+    return compared.withColumn("finding", finding).dropna(subset="finding").drop("is_recorded")
+
+
 def describe_store(files: DataFrame, cube_rows: DataFrame, flat_rows: DataFrame) -> DataFrame:
     """The column metadata of all accepted cubes and published flat tables that have rows."""
     stage = F.col("stage")
@@ -161,7 +170,9 @@ def describe_store(files: DataFrame, cube_rows: DataFrame, flat_rows: DataFrame)
 
     cubes = rows_of(cube_rows.select("file_id", "cnt", *CUBE_COLUMNS), "last_valid")
     cells = cubes.groupBy("table_id", *DIMENSIONS).agg(F.sum("cnt").alias("cnt"))
-    flat_counts, flat_totals = _flat_figures(rows_of(flat_rows, "flat"))
+    flats = rows_of(flat_rows, "flat")
+    flat_counts = distinct_counts(flats, ["table_id"], FLAT_VALUES)
+    flat_totals = flats.groupBy("table_id").agg(F.count("*").alias("total"))
     return describe_tables(
         tables,
         distinct_counts(cubes, ["table_id"], CUBE_COLUMNS).unionByName(flat_counts),

@@ -100,14 +100,13 @@ def build_keys(files: DataFrame) -> DataFrame:
     stage = F.col("stage")
     is_cube, is_flat = stage.isin(CUBE_STAGES), stage.isin(FLAT_STAGES)
     below = F.when(is_flat, keys.fill(keys.FLAT_FOLDER)).otherwise(keys.fill(keys.PACKAGE_FOLDER))
-    published = F.when(is_cube, keys.published_aggregate_key())
     return files.where(stage.isin(*PACKAGE_STAGES, *FLAT_STAGES)).select(
         "file_id",
         keys.fill("{stage}/{below}", below=below).alias("folder"),
         keys.fill("{stage}/{below}/{filename}", below=below).alias("object_key"),
         keys.fill("{below}/{filename}", below=below).alias("subkey"),
         F.when(is_cube | is_flat, keys.table_id(is_flat)).alias("table_id"),
-        published.when(is_flat, keys.published_flat_key()).alias("published_key"),
+        F.when(is_cube | is_flat, keys.published_key(is_flat)).alias("published_key"),
     )
 
 

@@ -13,6 +13,10 @@ class SharedPath:
         self._path = self._hadoop_path(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The location as Spark's file sources report it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """The absolute location with its scheme, for readers other than Spark."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
@@ -33,6 +37,9 @@ class SharedPath:
         found = self._fs.globStatus(self._hadoop_path(self._path, f"*/{filename}")) or []
         return sorted(status.getPath().getParent().getName() for status in found)
 
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

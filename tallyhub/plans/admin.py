@@ -21,6 +21,15 @@ from tallyhub.session import together
 from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import load_files, load_table
 
+__all__ = [
+    "site_removal_plan",
+    "withdraw_site_data",
+    "withdraw_site_metadata",
+    "delete_aggregates",
+    "resend_site_files",
+    "sweep_temp_exports",
+]
+
 
 def site_removal_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each accepted file, whether removing its site regenerates the aggregate or deletes it."""
@@ -61,10 +70,10 @@ def withdraw_site_metadata(
     catch_up = documents.preview if dry_run else documents.apply_messages
     nodes = docs.in_documents(catch_up(messages, store), docs.STUDY_PERIODS)
     if not dry_run:
-        remaining = admin.without_periods(nodes, removed)
+        leaving = admin.with_emptied_parents(nodes, removed)
         together(
             spark,
-            lambda: documents.replace_documents(remaining, store, docs.STUDY_PERIODS),
+            lambda: documents.edit_documents(store, leaving),
             lambda: store["plans/site_metadata_deletions"].overwrite(files),
         )
     return admin.metadata_removal_report(nodes.where(removed), files)

@@ -12,6 +12,15 @@ from tallyhub.operators import charts
 from tallyhub.operators.catalog import with_site_display
 from tallyhub.sources.tables import load_accepted_rows, load_table
 
+__all__ = [
+    "chart_counts",
+    "chart_stratified_shares",
+    "chart_by_site",
+    "chart_filter_groups",
+    "chart_missing_values",
+    "chart_all_column_pairs",
+]
+
 VISIT_FILTERS = (
     "gender:strEq:woman,visit_class:strStartsWith:out",
     "visit_class:strEq:emergency,visit_month:sameYearOrAfter:2023-01-01",

@@ -16,16 +16,31 @@ from tallyhub.operators.exports import ROWS_PER_PART
 from tallyhub.operators.registry import narrow, of_newest_version
 from tallyhub.session import materialize
 from tallyhub.sinks.files import by_part, new_folder, write_text_files
+from tallyhub.sinks.package_tables import write_aggregate_tables
 from tallyhub.sinks.store import Store
 from tallyhub.sinks.zips import write_bundles
 from tallyhub.sources.json_exports import read_flat_documents
 from tallyhub.sources.tables import load_accepted_rows, load_files, load_table
 
+__all__ = [
+    "export_aggregates_csv",
+    "export_flat_pipe_separated",
+    "export_flat_json",
+    "export_aggregates_parquet",
+    "bulk_download_studies",
+]
+
 
 def _flat_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_files(spark, data_dir, "flat"), load_table(spark, data_dir, "flat_rows")
 
 
+def _csv_files(lines: DataFrame) -> DataFrame:
+    """Arrange CSV lines. Their file names are added afterwards, to keep the shuffle narrow."""
+    arranged = by_part(lines, PACKAGE, exports.csv_line_order())
+    return arranged.withColumn("file_name", keys.fill(exports.CSV_FILE_NAME))
+
+
 def export_aggregates_csv(
     spark: SparkSession,
     data_dir: str,
@@ -37,7 +52,7 @@ def export_aggregates_csv(
     index = Store(spark, store_dir)["temp/aggregate_csv"]
     rows = load_accepted_rows(spark, data_dir)
     lines = materialize(exports.aggregate_csv_lines(rows, rows_per_part))
-    index.overwrite(write_text_files(by_part(lines, exports.csv_line_order()), new_folder(index)))
+    index.overwrite(write_text_files(_csv_files(lines), new_folder(index)))
     return lines.select(*PACKAGE, "is_header", F.col("text").alias("csv_record"))
 
 
@@ -50,9 +65,9 @@ def export_flat_pipe_separated(
 ) -> DataFrame:
     """Export every published flat table as "tsv", whose separator is a pipe; return the records."""
     index = Store(spark, store_dir)["temp/flat_tsv"]
-    files, rows = _flat_inputs(spark, data_dir)
-    lines = materialize(exports.flat_delimited_lines(files, rows, rows_per_part=rows_per_part))
-    index.overwrite(write_text_files(by_part(lines, ["row_no"]), new_folder(index), ["file_id"]))
+    lines = materialize(exports.flat_piped_lines(*_flat_inputs(spark, data_dir), rows_per_part))
+    arranged = by_part(lines, ["file_id"], ["row_no"])
+    index.overwrite(write_text_files(arranged, new_folder(index), ["file_id"]))
     return lines.select("file_id", "row_no", F.col("text").alias("text_record"))
 
 
@@ -66,11 +81,30 @@ def export_flat_json(
     """Export every published flat table as a JSON document of schema and rows, and read it back."""
     index = Store(spark, store_dir)["temp/flat_json"]
     lines = exports.flat_json_lines(*_flat_inputs(spark, data_dir), rows_per_part)
-    arranged = by_part(lines, ["section", "row_no"])
+    arranged = by_part(lines, ["file_id"], ["section", "row_no"])
     written = index.overwrite(write_text_files(arranged, new_folder(index), ["file_id"]))
     return read_flat_documents(written)
 
 
+def export_aggregates_parquet(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rows_per_part: int = ROWS_PER_PART,
+) -> DataFrame:
+    """Write every aggregate as a Parquet table of its own, at its published key; list the tables.
+
+    This is the layout that a table catalog registers and other SQL engines read.
+    """
+    index = Store(spark, store_dir)["aggregate_files"]
+    aggregates, _ = exports.shaped_aggregates(load_accepted_rows(spark, data_dir), rows_per_part)
+    written = index.upsert(write_aggregate_tables(aggregates, new_folder(index)))
+    return written.groupBy(*PACKAGE, keys.key_folder("object_key").alias("table_folder")).agg(
+        F.sum("n_rows").alias("n_rows")
+    )
+
+
 def bulk_download_studies(
     spark: SparkSession,
     data_dir: str,
@@ -82,12 +116,8 @@ def bulk_download_studies(
     """Pack the aggregates of each study's newest version into a ZIP of CSV files; list them."""
     index = Store(spark, store_dir)["temp/study_zips"]
     rows = of_newest_version(narrow(load_accepted_rows(spark, data_dir), study=study))
-    lines = by_part(exports.aggregate_csv_lines(rows, rows_per_part), exports.csv_line_order())
-    named = lines.withColumns(
-        {
-            "bundle_name": keys.fill("{study}.zip"),
-            "member_name": keys.fill("{study}__{data_package}__aggregate.csv"),
-        }
+    named = _csv_files(exports.aggregate_csv_lines(rows, rows_per_part)).withColumns(
+        {"bundle_name": keys.fill("{study}.zip"), "member_name": keys.fill(exports.CSV_MEMBER_NAME)}
     )
     members = index.upsert(write_bundles(named, new_folder(index), [*STUDY_VERSION, "n_fields"]))
     n_records = (F.col("n_lines") - 1).alias("n_records")

@@ -4,6 +4,7 @@ from tallyhub.model import DIMENSIONS, FLAT_VALUES
 from tallyhub.plans.shared_sql import (
     ACCEPTED_ROWS,
     PACKAGE,
+    PACKAGE_ID,
     aggregates_of,
     label,
     names_column,
@@ -29,6 +30,14 @@ SELECT {PACKAGE}, false, concat_ws(',', cnt, {_CSV_FIELDS}, {_field("site", ",")
 FROM {aggregates_of(ACCEPTED_ROWS)} JOIN shapes USING ({PACKAGE})
 """
 
+EXPORT_AGGREGATES_PARQUET = f"""
+SELECT {PACKAGE},
+    concat_ws('/', 'aggregates', study, study || '__' || data_package, {PACKAGE_ID})
+        AS table_folder,
+    count(*) AS n_rows
+FROM {aggregates_of(ACCEPTED_ROWS)} GROUP BY {PACKAGE}
+"""
+
 BULK_DOWNLOAD_STUDIES = f"""
 SELECT study, study || '__' || data_package || '__aggregate.csv' AS member_name, study_version,
     count(*) AS n_records,

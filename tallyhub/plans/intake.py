@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhub.functions import keys
 from tallyhub.functions.times import iso_text, moment
+from tallyhub.model import SITE_STUDY
 from tallyhub.operators import locks, members, routing
 from tallyhub.operators.grouping import last_per_key
 from tallyhub.publishing.intake import ingest
@@ -15,6 +16,16 @@ from tallyhub.session import materialize, together
 from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import load_table, spread
 
+__all__ = [
+    "grant_upload_requests",
+    "unzip_uploads",
+    "expected_upload_files",
+    "route_uploads",
+    "upload_audit_entries",
+    "ingest_archives_to_aggregates",
+    "chart_uploaded_packages",
+]
+
 
 def validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return locks.validate_requests(
@@ -94,7 +105,7 @@ def expected_upload_files(
     records = Store(spark, store_dir)["expected_files"]
     if records.exists():
         rivals = expected.unionByName(records.read(among=archives))
-        expected = last_per_key(rivals, records.key, ["uploaded_at", "archive_id"]).to(rivals.schema)
+        expected = last_per_key(rivals, SITE_STUDY, ["uploaded_at", "archive_id"])
     return records.upsert(expected).drop("uploaded_at")
 
 
@@ -133,3 +144,12 @@ def ingest_archives_to_aggregates(
     store = Store(spark, store_dir)
     ingest(load_table(spark, data_dir, "upload_archives"), store)
     return members.cell_report(store["intake/aggregates"].read())
+
+
+def chart_uploaded_packages(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Go from uploaded archives to a chart of each column of each package, whatever its columns."""
+    store = Store(spark, store_dir)
+    ingest(load_table(spark, data_dir, "upload_archives"), store)
+    return members.column_charts(store["intake/aggregates"].read())

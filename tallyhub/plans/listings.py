@@ -10,11 +10,22 @@ from tallyhub.operators import documents as docs
 from tallyhub.operators.grouping import flag_matches
 from tallyhub.plans.metadata import settled_entries
 from tallyhub.plans.studies import accepted_manifests, recorded_columns
-from tallyhub.publishing.documents import replace_documents, write_json
+from tallyhub.publishing.documents import replace_document, write_json
 from tallyhub.session import materialize, together
 from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import load_table
 
+__all__ = [
+    "sync_catalog_tables",
+    "cache_package_listing",
+    "cache_study_listing",
+    "lookup_requested_packages",
+    "look_up_packages",
+    "look_up_study",
+    "stale_column_metadata",
+    "reset_package_cache",
+]
+
 
 def _package_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     registered = catalog.with_stored_files(
@@ -30,6 +41,11 @@ def _study_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.study_listing(accepted, users, recorded_columns(spark, data_dir))
 
 
+def _described_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = ["upload_files", "cube_rows", "flat_rows"]
+    return profile.describe_store(*[load_table(spark, data_dir, name) for name in names])
+
+
 def sync_catalog_tables(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -86,6 +102,12 @@ def look_up_study(
     return catalog.find_study(_study_listing(spark, data_dir), study, version, table)
 
 
+def stale_column_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reset of the cache would correct: recorded columns that disagree with the data."""
+    described = _described_columns(spark, data_dir)
+    return profile.stale_columns(described, recorded_columns(spark, data_dir))
+
+
 def reset_package_cache(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -94,16 +116,13 @@ def reset_package_cache(
     Nothing of the earlier column metadata is kept.
     """
     store, now = Store(spark, store_dir), moment()
-    files, cube_rows, flat_rows, registered = (
-        load_table(spark, data_dir, name)
-        for name in ("upload_files", "cube_rows", "flat_rows", "catalog_tables")
-    )
-    described = store["column_types"].overwrite(profile.describe_store(files, cube_rows, flat_rows))
+    registered = load_table(spark, data_dir, "catalog_tables")
+    described = store["column_types"].overwrite(_described_columns(spark, data_dir))
     document = catalog.column_types_document(described, now)
     listing = catalog.package_listing(registered, catalog.tables_from_columns(described, now))
     together(
         spark,
-        lambda: replace_documents(document, store, docs.COLUMN_TYPES),
+        lambda: replace_document(document, store, docs.COLUMN_TYPES),
         lambda: store["cache/data_packages"].overwrite(listing),
     )
     columns = described.select("table_id", "column_name", "semantic_type", "n_distinct", "total")

@@ -1,7 +1,7 @@
 """DuckDB statements of the catalog and the package listing."""
 
 from tallyhub.model import DIMENSIONS, FLAT_VALUES
-from tallyhub.plans.metadata_sql import MERGED_NODES
+from tallyhub.plans.metadata_sql import COLUMN_TYPE_ENTRIES, MERGED_NODES
 from tallyhub.plans.profiles_sql import INFER_COLUMN_TYPES
 from tallyhub.plans.shared_sql import DIMS, FLAT_ID, OBJECTS, PACKAGE_ID, long_form
 
@@ -73,3 +73,16 @@ SELECT table_id, column_name, semantic_type,
     table_id IN (SELECT table_id FROM catalog_tables) AS listed
 FROM declared JOIN totals USING (table_id) LEFT JOIN counted USING (table_id, column_name)
 """
+
+STALE_COLUMN_METADATA = f"""
+SELECT table_id, column_name, d.semantic_type, d.n_distinct, d.total,
+    r.semantic_type AS recorded_semantic_type, r.n_distinct AS recorded_n_distinct,
+    r.total AS recorded_total,
+    CASE WHEN r.study IS NULL THEN 'unrecorded'
+         WHEN d.total IS NULL THEN 'leftover'
+         WHEN d.semantic_type IS DISTINCT FROM r.semantic_type THEN 'semantic_type'
+         WHEN d.n_distinct IS DISTINCT FROM r.n_distinct THEN 'n_distinct'
+         WHEN d.total IS DISTINCT FROM r.total THEN 'total' END AS finding
+FROM ({RESET_PACKAGE_CACHE}) d FULL JOIN ({COLUMN_TYPE_ENTRIES}) r USING (table_id, column_name)
+WHERE finding IS NOT NULL
+"""

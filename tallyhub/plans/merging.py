@@ -13,6 +13,18 @@ from tallyhub.session import materialize, together
 from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import load_accepted_rows, load_files, load_table
 
+__all__ = [
+    "merge_site_cubes",
+    "quarantine_cube_files",
+    "promote_merged_uploads",
+    "merge_audit_events",
+    "merge_changes",
+    "package_totals",
+    "audit_cube_files",
+    "write_ordered_aggregates",
+    "publish_flat_tables",
+]
+
 
 def _files_and_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_table(spark, data_dir, "upload_files"), load_table(spark, data_dir, "cube_rows")
@@ -77,12 +89,17 @@ def package_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return cubes.package_totals(load_accepted_rows(spark, data_dir))
 
 
+def audit_cube_files(spark: SparkSession, data_dir: str, *, min_count: int = 10) -> DataFrame:
+    """Find cube files without a total, or with cells that are too large, too small or repeated."""
+    return cubes.audit_files(load_table(spark, data_dir, "cube_rows"), min_count)
+
+
 def write_ordered_aggregates(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Publish every aggregate as Parquet in the canonical column and row order, and read it back.
 
-    One aggregate is read alone with ``store["ordered_aggregates"].lookup(package_id)``.
+    One aggregate is read alone with :func:`tallyhub.publishing.aggregates.read_ordered`.
     """
     merged = cubes.merge_cubes(load_accepted_rows(spark, data_dir))
     written = aggregates.publish_ordered(merged, Store(spark, store_dir))

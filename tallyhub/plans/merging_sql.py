@@ -81,6 +81,19 @@ SELECT {PACKAGE}, max(cnt) FILTER (site IS NULL) AS total,
 FROM {aggregates_of(ACCEPTED_ROWS)} GROUP BY ALL
 """
 
+AUDIT_CUBE_FILES = f"""
+SELECT file_id, grand_total, count(DISTINCT cell) AS n_cells,
+    count(DISTINCT cell) FILTER (cnt > grand_total) AS n_above_total,
+    count(DISTINCT cell) FILTER (copies > 1) AS n_repeated,
+    count(DISTINCT cell) FILTER (cnt < 10) AS n_small
+FROM (
+    SELECT file_id, cnt, json_array({DIMS}) AS cell,
+        count(*) OVER (PARTITION BY file_id, {DIMS}) AS copies,
+        max(cnt) FILTER ({N_DETAILS} = 0) OVER (PARTITION BY file_id) AS grand_total
+    FROM cube_rows)
+GROUP BY ALL
+"""
+
 WRITE_ORDERED_AGGREGATES = f"""
 SELECT {PACKAGE}, row_number() OVER (
         PARTITION BY {PACKAGE} ORDER BY cnt DESC, site DESC NULLS FIRST,

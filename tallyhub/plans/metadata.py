@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhub.operators import documents as docs
 from tallyhub.operators import entries
@@ -13,6 +14,16 @@ from tallyhub.sinks.store import Store
 from tallyhub.sources.messages import message_nodes
 from tallyhub.sources.tables import load_table, spread
 
+__all__ = [
+    "apply_metadata_updates",
+    "export_metadata_documents",
+    "transaction_entries",
+    "study_period_entries",
+    "column_type_entries",
+    "metadata_drilldown",
+    "look_up_metadata",
+]
+
 
 def load_messages(spark: SparkSession, data_dir: str, *doc_keys: str) -> DataFrame:
     """The queued messages for some documents, or for all."""
@@ -30,12 +41,20 @@ def apply_metadata_updates(
     """Merge the queued changes into the stored documents, and return their values by pointer.
 
     The highest queue number wins, and a null never erases a value. Unreadable messages are
-    quarantined, and the documents are written back as JSON files.
+    quarantined. Documents are stored path by path, so only the changed paths are written back.
     """
+    return docs.leaves(apply_messages(load_messages(spark, data_dir), Store(spark, store_dir)))
+
+
+def export_metadata_documents(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Bring the stored documents up to date, publish each as one JSON file, and list the files."""
     store = Store(spark, store_dir)
-    nodes = apply_messages(load_messages(spark, data_dir), store)
-    write_json(nodes, store)
-    return docs.leaves(nodes)
+    parts = write_json(apply_messages(load_messages(spark, data_dir), store), store)
+    return parts.groupBy(F.col("file_name").alias("doc_key")).agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("size_bytes").alias("size_bytes")
+    )
 
 
 def transaction_entries(

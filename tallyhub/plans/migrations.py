@@ -12,10 +12,19 @@ from tallyhub.functions import keys
 from tallyhub.operators import documents as docs
 from tallyhub.operators import entries, migrations
 from tallyhub.plans.metadata import load_messages
-from tallyhub.publishing.documents import apply_messages, replace_documents
+from tallyhub.publishing.documents import apply_messages, edit_documents
+from tallyhub.session import materialize
 from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import load_table
 
+__all__ = [
+    "migrate_versioned_keys",
+    "migrate_table_folders",
+    "purge_csv_copies",
+    "migrate_versioned_metadata",
+    "clean_transaction_log",
+]
+
 
 def _publish_moves(objects: DataFrame, moves: DataFrame, store: Store, plan: str) -> DataFrame:
     written = store[plan].overwrite(moves)
@@ -56,11 +65,11 @@ def migrate_versioned_metadata(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Move metadata entries from before versions existed under version 000; return their fields."""
-    store, doc_keys = Store(spark, store_dir), list(migrations.VERSION_DEPTHS)
-    stored = apply_messages(load_messages(spark, data_dir, *doc_keys), store)
-    nodes = docs.in_documents(stored, *doc_keys)
-    moved = migrations.versioned_fields(nodes)
-    replace_documents(migrations.versioned_documents(nodes, moved), store, *doc_keys)
+    store = Store(spark, store_dir)
+    nodes = apply_messages(load_messages(spark, data_dir, *migrations.VERSION_DEPTHS), store)
+    unversioned = materialize(migrations.unversioned_fields(nodes))
+    moved = migrations.versioned_fields(unversioned)
+    edit_documents(store, unversioned, migrations.first_version_entries(nodes, moved))
     return migrations.versioned_field_report(moved)
 
 
@@ -71,5 +80,6 @@ def clean_transaction_log(
     store = Store(spark, store_dir)
     stored = apply_messages(load_messages(spark, data_dir, docs.TRANSACTIONS), store)
     users = load_table(spark, data_dir, "site_users")
-    cleaned = migrations.clean_upload_log(docs.in_documents(stored, docs.TRANSACTIONS), users)
-    return entries.upload_log_summary(replace_documents(cleaned, store, docs.TRANSACTIONS))
+    log = docs.in_documents(stored, docs.TRANSACTIONS)
+    removed, folded = migrations.clean_upload_log(log, users)
+    return entries.upload_log_summary(edit_documents(store, removed, folded))

@@ -10,6 +10,8 @@ from tallyhub.operators.cubes import build_cube, merge_cubes
 from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import load_table
 
+__all__ = ["build_site_cubes", "orders_to_chart"]
+
 ORDER_DIMENSIONS = ["order_status", "order_priority", "order_month"]
 
 

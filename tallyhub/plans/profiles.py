@@ -8,6 +8,13 @@ from tallyhub.model import PACKAGE
 from tallyhub.operators import profile
 from tallyhub.sources.tables import load_accepted_rows, load_files, load_table
 
+__all__ = [
+    "infer_column_types",
+    "profile_cube_columns",
+    "profile_cube_columns_approx",
+    "profile_flat_columns",
+]
+
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that the dashboard shows for each column of each file, now and originally."""

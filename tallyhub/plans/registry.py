@@ -7,6 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhub.operators import periods, registry
 from tallyhub.sources.tables import load_files, load_table
 
+__all__ = [
+    "parse_object_keys",
+    "build_object_keys",
+    "list_package_files",
+    "latest_numeric_versions",
+    "bulk_file_selection",
+    "stale_study_meta_files",
+]
+
 
 def parse_object_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the object listing into a registry of stage, study, package, site, version and file."""

@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhub.plans import admin
 
+__all__ = [
+    "remove_site_data",
+    "remove_site_metadata",
+    "reprocess_site_data",
+    "delete_study_aggregates",
+    "expire_temp_exports",
+]
+
 SITE = "velmora_general"
 STUDY = "baseline_1"
 VERSION = "001"

@@ -15,6 +15,22 @@ from tallyhub.session import materialize
 from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import load_accepted_rows, load_files, load_table
 
+__all__ = [
+    "parse_chart_filters",
+    "validate_chart_requests",
+    "serve_chart_requests",
+    "serve_chart",
+    "chart_filter_wildcards",
+    "chart_filter_patterns",
+    "chart_filter_dates",
+    "chart_filter_numbers",
+    "chart_filter_booleans",
+    "chart_filter_nulls",
+    "chart_payloads_plain",
+    "chart_payloads_stratified",
+    "chart_cache_keys",
+]
+
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "chart_requests")
@@ -24,16 +40,8 @@ def _packages(spark: SparkSession, data_dir: str) -> DataFrame:
     return engine.packages_from_files(load_files(spark, data_dir, "last_valid"))
 
 
-def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engine.cells_from_rows(load_accepted_rows(spark, data_dir))
-
-
-def prepared_charts(
-    requests: DataFrame, packages: DataFrame, none_label: str = NONE_LABEL
-) -> DataFrame:
-    """The distinct charts among some requests, checked against their packages and compiled."""
-    charts = engine.with_packages(engine.distinct_charts(requests), packages)
-    return materialize(engine.prepare(engine.review(charts, none_label), none_label))
+def _cells(spark: SparkSession, data_dir: str, by_site: bool = True) -> DataFrame:
+    return engine.cells_from_rows(load_accepted_rows(spark, data_dir), by_site=by_site)
 
 
 def parse_chart_filters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +69,7 @@ def serve_chart_requests(
     answered are set aside with a reason.
     """
     requests = _requests(spark, data_dir) if requests is None else requests
-    charts = prepared_charts(requests, _packages(spark, data_dir), none_label)
+    charts = engine.prepared_charts(requests, _packages(spark, data_dir), none_label)
     refused = engine.refused_requests(requests, charts)
     Store(spark, store_dir)["refused_chart_requests"].overwrite(refused)
     bars = engine.answer(charts, _cells(spark, data_dir), none_label)
@@ -98,7 +106,8 @@ def _answer_family(spark: SparkSession, data_dir: str, family: str) -> DataFrame
     """Answer the unstratified requests with a single filter of one family, on any dimensions."""
     requests = engine.with_one_filter(_requests(spark, data_dir), family)
     reviewed = engine.review(engine.with_dimensions(engine.distinct_charts(requests)))
-    bars = engine.answer(materialize(engine.prepare(reviewed)), _cells(spark, data_dir))
+    charts = materialize(engine.prepare(reviewed))
+    bars = engine.answer(charts, _cells(spark, data_dir, by_site=False))
     return engine.bars_per_request(requests, bars).drop("stratum")
 
 
@@ -142,7 +151,7 @@ def chart_payloads_plain(
 ) -> DataFrame:
     """Shape the answer to each valid unstratified request as a payload, and write it as JSON."""
     requests = _requests(spark, data_dir).where(F.col("stratifier").isNull())
-    charts = prepared_charts(requests, _packages(spark, data_dir))
+    charts = engine.prepared_charts(requests, _packages(spark, data_dir))
     bars = engine.answer(charts, _cells(spark, data_dir))
     shaped = materialize(payloads.plain_payloads(_answerable(requests, charts), bars))
     Store(spark, store_dir)["cache/plain_charts"].overwrite(payloads.dashboard_form(shaped))
@@ -158,7 +167,7 @@ def chart_payloads_stratified(
     """
     requests = _requests(spark, data_dir).where(F.col("stratifier").isNotNull())
     with_twins = requests.unionByName(payloads.without_stratifier(requests))
-    charts = prepared_charts(with_twins, _packages(spark, data_dir))
+    charts = engine.prepared_charts(with_twins, _packages(spark, data_dir))
     bars = engine.answer(charts, _cells(spark, data_dir))
     shaped = materialize(payloads.stratified_payloads(_answerable(requests, charts), bars))
     Store(spark, store_dir)["cache/stratified_charts"].overwrite(payloads.dashboard_form(shaped))

@@ -15,6 +15,15 @@ from tallyhub.sinks.store import Store
 from tallyhub.sources.manifests import parse_manifests
 from tallyhub.sources.tables import load_accepted_rows, load_table, spread
 
+__all__ = [
+    "accept_manifests",
+    "manifest_tables",
+    "study_table_columns",
+    "latest_study_dictionary",
+    "update_study_periods",
+    "study_participation",
+]
+
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load_table(spark, data_dir, "manifest_uploads"))

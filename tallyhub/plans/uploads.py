@@ -14,6 +14,14 @@ from tallyhub.session import materialize
 from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import load_table
 
+__all__ = [
+    "upload_completeness",
+    "finish_uploads",
+    "unregistered_upload_tables",
+    "upload_latency_quantiles",
+    "upload_transaction_lifecycle",
+]
+
 
 def upload_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether all aggregates and flat tables of each upload were written within five minutes."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhub.functions import keys
 from tallyhub.model import DIMENSIONS, PACKAGE, SITE_PACKAGE
 from tallyhub.operators import cubes, merge, profile
-from tallyhub.operators.grouping import number_rows, skew_join
+from tallyhub.operators.grouping import number_runs, skew_join, sort_into_runs
 from tallyhub.operators.registry import narrow, stage_key
 from tallyhub.publishing.outbox import queue_audit_times
 from tallyhub.session import materialize, together
@@ -71,11 +71,19 @@ def record_merge(judged: DataFrame, aggregates: DataFrame, store: Store, now: Co
 
 
 def publish_ordered(aggregates: DataFrame, store: Store) -> DataFrame:
-    """Write aggregates with ``cnt`` first and their rows numbered and stored in canonical order."""
-    numbered = number_rows(aggregates, PACKAGE, cubes.canonical_order(), "row_no")
-    package_id = keys.package_id().alias("package_id")
-    table = numbered.select("cnt", *DIMENSIONS, "site", "row_no", *PACKAGE, package_id)
-    return store["ordered_aggregates"].upsert(table)
+    """Write aggregates with ``cnt`` first and in canonical order; read them back with ``row_no``.
+
+    Files hold consecutive ranges of package ids, so a package lies in as few files as it can.
+    """
+    table = aggregates.select("cnt", *DIMENSIONS, "site", *PACKAGE)
+    identified = table.withColumn("package_id", keys.package_id())
+    ordered = sort_into_runs(identified, ["package_id", *PACKAGE], cubes.canonical_order())
+    return number_runs(store["ordered_aggregates"].upsert(ordered), PACKAGE, "row_no")
+
+
+def read_ordered(store: Store, package_id: str) -> DataFrame:
+    """One published aggregate, with ``row_no``."""
+    return number_runs(store["ordered_aggregates"].lookup(package_id), PACKAGE, "row_no")
 
 
 def withdraw_site(

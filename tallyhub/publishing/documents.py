@@ -56,24 +56,30 @@ def preview(messages: DataFrame, store: Store) -> DataFrame:
     return docs.deep_merge(sent.unionByName(stored.read()) if stored.exists() else sent)
 
 
-def write_json(nodes: DataFrame, store: Store, *doc_keys: str) -> None:
+def write_json(nodes: DataFrame, store: Store, *doc_keys: str) -> DataFrame:
     """Publish documents as JSON files named by their ``doc_key``, each replacing its earlier one.
 
-    Those among ``doc_keys`` that have no nodes are published as empty objects.
+    Those among ``doc_keys`` that have no nodes are published as empty objects. Returns the index.
     """
     lines = docs.document_lines(nodes, doc_keys).withColumnRenamed("doc_key", "file_name")
     index = store["documents"]
-    index.upsert(files.write_text_files(files.by_range(lines, ["place"]), files.new_folder(index)))
+    arranged = files.by_range(lines, ["place"])
+    return index.upsert(files.write_text_files(arranged, files.new_folder(index)))
 
 
-def replace_documents(nodes: DataFrame, store: Store, *doc_keys: str) -> DataFrame:
-    """Replace some documents whole, as nodes and as JSON. Returns their nodes as written."""
+def edit_documents(store: Store, removed: DataFrame, placed: DataFrame | None = None) -> DataFrame:
+    """Take some nodes out and put others in, in one write. Returns all stored nodes."""
     stored = store["document_nodes"]
-    if stored.exists():
-        nodes = nodes.unionByName(stored.read().where(~F.col("doc_key").isin(*doc_keys)))
-    written = docs.in_documents(stored.overwrite(nodes), *doc_keys)
-    write_json(written, store, *doc_keys)
-    return written
+    placed = stored.read().limit(0) if placed is None else placed
+    stored.upsert(placed.select(*docs.NODE), replacing=removed)
+    return stored.read()
+
+
+def replace_document(nodes: DataFrame, store: Store, doc_key: str) -> None:
+    """Replace one document whole."""
+    stored = store["document_nodes"]
+    earlier = docs.in_documents(stored.read(), doc_key) if stored.exists() else None
+    stored.upsert(nodes, replacing=earlier)
 
 
 def upsert_entries(messages: DataFrame, table: Table, kind: entries.EntryKind) -> DataFrame:

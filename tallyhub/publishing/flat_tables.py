@@ -6,17 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhub.operators import flat, profile
+from tallyhub.operators.grouping import skew_join
 from tallyhub.session import materialize, together
 from tallyhub.sinks.store import Store
 
 
-def _with_published_figures(current: DataFrame, store: Store) -> DataFrame:
-    """Add ``total`` and ``updated_at``, which are null unless the file is published already."""
+def _with_update_time(current: DataFrame, store: Store) -> DataFrame:
+    """Add ``updated_at``, which is null unless the table's current file is published already."""
     registry = store["flat_tables"]
     if not registry.exists():
-        unknown = {"total": F.lit(None).cast("bigint"), "updated_at": F.lit(None).cast("timestamp")}
-        return current.withColumns(unknown)
-    return current.join(registry.read().select("file_id", "total", "updated_at"), "file_id", "left")
+        return current.withColumn("updated_at", F.lit(None).cast("timestamp"))
+    return current.join(registry.read().select("file_id", "updated_at"), "file_id", "left")
 
 
 def _archive(files: DataFrame, tables: DataFrame, rows: DataFrame, store: Store) -> None:
@@ -25,7 +25,8 @@ def _archive(files: DataFrame, tables: DataFrame, rows: DataFrame, store: Store)
     replaced = flat.replaced_files(files, tables)
     if archive.exists():
         replaced = replaced.join(archive.read().where(F.col("row_no").isNull()), "file_id", "anti")
-    archive.append(rows.join(replaced, "file_id").unionByName(replaced, allowMissingColumns=True))
+    contents = skew_join(rows, replaced, ["file_id"])
+    archive.append(contents.unionByName(replaced, allowMissingColumns=True))
 
 
 def publish_flat_files(files: DataFrame, rows: DataFrame, store: Store, now: Column) -> None:
@@ -34,20 +35,15 @@ def publish_flat_files(files: DataFrame, rows: DataFrame, store: Store, now: Col
     Only tables whose current file has changed are rewritten. The registry is written last, so a
     table counts as published only once its rows and column types are in place.
     """
-    tables = materialize(_with_published_figures(flat.current_files(files), store))
+    current = flat.with_totals(flat.current_files(files), rows)
+    tables = materialize(_with_update_time(current, store))
     changed = tables.where(F.col("updated_at").isNull())
-    written, _ = together(
+    new_rows = flat.table_rows(changed, rows)
+    described = profile.describe_flat_tables(changed, new_rows)
+    together(
         store.spark,
-        lambda: store["flat_table_rows"].upsert(flat.table_rows(changed, rows), replacing=changed),
+        lambda: store["flat_table_rows"].upsert(new_rows, replacing=changed),
+        lambda: store["column_types"].upsert(described, replacing=changed),
         lambda: _archive(files, tables, rows, store),
     )
-    store["column_types"].upsert(profile.describe_flat_tables(changed, written), replacing=changed)
-
-    counted = written.groupBy("file_id").agg(F.count("*").alias("n_rows"))
-    registered = tables.join(counted, "file_id", "left").withColumns(
-        {
-            "total": F.coalesce("total", "n_rows", F.lit(0)),
-            "updated_at": F.coalesce("updated_at", now),
-        }
-    )
-    store["flat_tables"].upsert(registered.drop("n_rows"))
+    store["flat_tables"].upsert(tables.withColumn("updated_at", F.coalesce("updated_at", now)))

@@ -15,7 +15,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import groupby
+from itertools import groupby, pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -66,22 +66,18 @@ def open_file(folder: str, name: str) -> pa.NativeFile:
     return filesystem.open_input_stream(path, compression=None)
 
 
-def _with_part_name(lines: DataFrame) -> DataFrame:
-    suffix = F.when(F.col("part").isNotNull(), F.format_string(".part-%06d", "part"))
-    return lines.withColumn("part_name", F.concat_ws("", "file_name", suffix))
-
-
-def by_part(lines: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Arrange lines that say which ``part`` of their file they are in; null means the only one."""
-    arranged = lines.repartition("file_name", "part")
-    return _with_part_name(arranged.sortWithinPartitions("file_name", "part", *order))
+def by_part(lines: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Arrange lines by their file's ``key`` and their ``part``, which is null for an only part."""
+    # Leading with a hash lets the sort tell most parts apart without comparing their names.
+    place = [F.xxhash64(*key, "part"), *key, "part"]
+    return lines.repartition(*key, "part").sortWithinPartitions(*place, *order)
 
 
 def by_range(lines: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Arrange lines by a range sort, each partition of which becomes a part."""
     arranged = lines.repartitionByRange("file_name", *order)
     arranged = arranged.sortWithinPartitions("file_name", *order)
-    return _with_part_name(arranged.withColumn("part", F.spark_partition_id()))
+    return arranged.withColumn("part", F.spark_partition_id())
 
 
 def text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[tuple]]]:
@@ -89,12 +85,12 @@ def text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterat
 
     def stretches() -> Iterator[tuple[dict, tuple]]:
         for batch in batches:
-            ends = pc.run_end_encode(batch["part_name"]).run_ends.to_pylist()
-            starts = [0, *ends]
-            lines = pa.ListArray.from_arrays(starts, batch["text"])
+            runs = [pc.run_end_encode(batch[name]).run_ends for name in ("file_name", "part")]
+            bounds = sorted({0, *pa.concat_arrays(runs).to_pylist()})
+            lines = pa.ListArray.from_arrays(bounds, batch["text"])
             texts = pc.binary_join(lines, pa.scalar("\n", batch["text"].type))
-            labels = batch.drop_columns("text").take(starts[:-1]).to_pylist()
-            for label, start, end, text in zip(labels, starts, ends, texts):
+            labels = batch.drop_columns("text").take(bounds[:-1]).to_pylist()
+            for label, (start, end), text in zip(labels, pairwise(bounds), texts):
                 yield label, (end - start, text.as_buffer().to_pybytes() + b"\n")
 
     for label, group in groupby(stretches(), key=lambda stretch: stretch[0]):
@@ -102,24 +98,26 @@ def text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterat
 
 
 def write_text_files(arranged: DataFrame, folder: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Write each arranged line's ``text`` as UTF-8, when the returned index rows are computed.
+    """Write each arranged line's ``text`` to its ``file_name``, as the returned index is computed.
 
     The columns in ``keep`` must be the same throughout a file, and are repeated in the index.
     """
-    lines = arranged.select("file_name", "part", "part_name", *keep, "text")
-    added = StructType.fromDDL("folder string, n_lines bigint, size_bytes bigint")
+    lines = arranged.select("file_name", "part", *keep, "text")
+    added = StructType.fromDDL("folder string, part_name string, n_lines bigint, size_bytes bigint")
     schema = StructType(lines.schema.fields[:-1] + added.fields)
     arrow_schema = to_arrow_schema(schema)
 
     def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = []
         for label, stretches in text_parts(batches):
-            n_lines = size = 0
-            with create_file(folder, label["part_name"]) as stream:
+            suffix = "" if label["part"] is None else f".part-{label['part']:06d}"
+            name = label["file_name"] + suffix
+            entry = dict(label, folder=folder, part_name=name, n_lines=0, size_bytes=0)
+            with create_file(folder, name) as stream:
                 for count, data in stretches:
-                    n_lines += count
-                    size += stream.write(data)
-            index.append({**label, "folder": folder, "n_lines": n_lines, "size_bytes": size})
+                    entry["n_lines"] += count
+                    entry["size_bytes"] += stream.write(data)
+            index.append(entry)
         yield pa.RecordBatch.from_pylist(index, arrow_schema)
 
     return lines.mapInArrow(write_parts, schema)

@@ -14,11 +14,13 @@ class TableLayout(NamedTuple):
     Files are sorted by ``key`` and then ``order``, so Parquet statistics find a key's rows.
     A ``sharded`` table is also spread over folders by the hash of its key. That suits packages
     better than a folder each: most are tiny, and their number grows with the data.
+    A ``presorted`` table is written in the order and the partitions in which its rows come.
     """
 
     key: Sequence[str] = ()
     order: Sequence[str] = ()
     sharded: bool = False
+    presorted: bool = False
     format: str = "parquet"
 
 
@@ -50,7 +52,8 @@ STORED_TABLES = {
     "site_cubes": TableLayout(["site"]),
     "order_aggregate": TableLayout(),
     "aggregates": TableLayout(PACKAGE, sharded=True),
-    "ordered_aggregates": TableLayout(["package_id"], order=["row_no"], sharded=True),
+    "ordered_aggregates": TableLayout(["package_id"], presorted=True),
+    "aggregate_files": TableLayout(PACKAGE),
     "flat_files": TableLayout(SITE_PACKAGE),
     "flat_tables": TableLayout(SITE_PACKAGE),
     "flat_table_rows": TableLayout(SITE_PACKAGE, order=["row_no"], sharded=True),
@@ -97,7 +100,13 @@ STORED_TABLES = {
     "plans/site_metadata_deletions": TableLayout(),
     "plans/expired_exports": TableLayout(),
     "plans/csv_deletions": TableLayout(),
-    # New states of input tables, from which a later job can go on
+    # Imported input tables and new states of them, from which a later job can go on
+    "unfit_files": TableLayout(),
+    "site_users": TableLayout(),
+    "upload_archives": TableLayout(),
+    "manifest_uploads": TableLayout(),
+    "cube_rows": TableLayout(),
+    "flat_rows": TableLayout(),
     "bucket_objects": TableLayout(),
     "catalog_tables": TableLayout(),
     "upload_files": TableLayout(),

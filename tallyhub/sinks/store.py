@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tallyhub.model import NotFoundError
 from tallyhub.operators.grouping import scan_filter, skew_join
 from tallyhub.paths import SharedPath
-from tallyhub.session import scratch_dir, shuffle_partitions
+from tallyhub.session import UNMARKED, scratch_dir, shuffle_partitions
 from tallyhub.sinks.layout import STORED_TABLES, TableLayout
 
 _SCHEMA_FILE = "_schema.json"
@@ -159,7 +159,6 @@ class Table:
     def _current(self, condition: Column, revisions: list[Revision] | None = None) -> DataFrame:
         revisions = revisions or self._live()
         schema = self._schema(revisions)
-        columns = schema.fieldNames()
         schema.add("_removed", "boolean").add("revision", "string").add("shard", "integer")
         folders = [self._folder(revision) for revision in revisions]
         rows = self.spark.read.load(folders, self.layout.format, schema, basePath=self.path)
@@ -170,8 +169,8 @@ class Table:
             replaced = rows.where(F.col("revision").isin(upserts)).groupBy(*self.key)
             replaced = replaced.agg(F.max("revision").alias("_since"))
             rows = skew_join(rows, replaced, self.key, "left")
-            rows = rows.where(F.col("revision") >= F.coalesce("_since", F.lit("")))
-        return rows.where(F.col("_removed").isNull()).select(*columns)
+            rows = rows.where("_since IS NULL OR revision >= _since")
+        return rows.where("_removed IS NULL").drop("_removed", "_since", "revision", "shard")
 
     def _write(self, rows: DataFrame, mode: str) -> DataFrame:
         earlier = self._revisions()
@@ -190,9 +189,9 @@ class Table:
             shard = F.pmod(F.hash(*self.key), F.lit(shards))
             rows = rows.hint("rebalance", *self.key).withColumn("shard", shard)
             partitioning = ["shard"]
-        if self.key:
+        if self.key and not self.layout.presorted:
             rows = rows.sortWithinPartitions(*partitioning, *self.key, *self.layout.order)
         folder = self._folder(revision)
-        rows.write.save(folder, self.layout.format, partitionBy=partitioning)
+        rows.write.save(folder, self.layout.format, partitionBy=partitioning, **UNMARKED)
         SharedPath(self.spark, f"{folder}/{_SCHEMA_FILE}").create_text(schema.json())
         return self._current(F.lit(True), [revision])

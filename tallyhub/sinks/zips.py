@@ -49,7 +49,7 @@ def joined_crc(first_crc: int, second_crc: int, second_size: int) -> int:
 
 def _deflate_parts(arranged: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Two rows per part: one with its figures and one with its compressed ``data``."""
-    lines = arranged.select("file_name", "part", "part_name", *keep, "text")
+    lines = arranged.select("file_name", "part", *keep, "text")
     added = "n_lines bigint, size_bytes bigint, packed_bytes bigint, crc bigint, data binary"
     schema = StructType(lines.schema.fields[:-1] + StructType.fromDDL(added).fields)
     arrow_schema = to_arrow_schema(schema)

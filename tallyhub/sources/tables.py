@@ -56,6 +56,10 @@ SCHEMAS = {
 }
 
 
+def table_columns(name: str) -> list[str]:
+    return StructType.fromDDL(SCHEMAS[name]).fieldNames()
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
@@ -70,8 +74,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name not in SCHEMAS:
         return spark.read.parquet(path)
     if name in STORED_TABLES and not SharedPath(spark, path).exists():
-        stored = Store(spark, data_dir)[name].read()
-        return stored.select(*StructType.fromDDL(SCHEMAS[name]).fieldNames())
+        return Store(spark, data_dir)[name].read().select(*table_columns(name))
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

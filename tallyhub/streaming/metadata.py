@@ -15,6 +15,8 @@ from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import spread
 from tallyhub.streaming.runner import drain, for_each_batch, read_stream
 
+__all__ = ["stream_study_periods", "stream_manifests", "stream_metadata_updates"]
+
 
 def maintain_periods(files: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``study_periods`` at each site's newest date file."""

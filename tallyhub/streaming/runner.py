@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhub.paths import SharedPath
+from tallyhub.session import temporary_steps
 from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import SCHEMAS, load_table, table_path
 
@@ -69,7 +70,8 @@ def for_each_batch(
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        update(batch, store.tagged(f"{query_id or name}_{batch_id}"))
+        with temporary_steps(store.spark):
+            update(batch, store.tagged(f"{query_id or name}_{batch_id}"))
 
     return checkpointed(stream, store, name).foreachBatch(run_batch)
 

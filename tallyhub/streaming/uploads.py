@@ -15,6 +15,13 @@ from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import load_table
 from tallyhub.streaming.runner import drain, for_each_batch, read_log, read_stream, to_log
 
+__all__ = [
+    "stream_upload_locks",
+    "stream_route_uploads",
+    "stream_upload_outputs",
+    "stream_first_completions",
+]
+
 
 def maintain_locks(requests: DataFrame, users: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``lock_usage`` current. Locks expire by request time, never by the clock.

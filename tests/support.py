@@ -108,6 +108,6 @@ def difference(connection: duckdb.DuckDBPyConnection, actual: pa.Table, sql: str
     names = connection.table("stated_rows").columns
     if names != actual.column_names:
         return f"columns {actual.column_names} instead of {names}"
-    missing = connection.sql("FROM stated_rows EXCEPT ALL FROM actual_rows").fetchmany(3)
-    surplus = connection.sql("FROM actual_rows EXCEPT ALL FROM stated_rows").fetchmany(3)
+    missing = connection.sql("FROM stated_rows EXCEPT ALL FROM actual_rows").limit(3).fetchall()
+    surplus = connection.sql("FROM actual_rows EXCEPT ALL FROM stated_rows").limit(3).fetchall()
     return f"missing {missing}, surplus {surplus}" if missing or surplus else None
