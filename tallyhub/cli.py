@@ -10,7 +10,7 @@ from datetime import datetime
 
 from tallyhub.jobs import JOBS
 from tallyhub.model import NotFoundError
-from tallyhub.session import build_session
+from tallyhub.session import build_session, temporary_steps
 
 # How a parameter is read, by its annotation. Parameters of other types are for Python callers.
 _OPTION_KINDS = {
@@ -44,13 +44,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name. Returns 1 if it looked up something unknown."""
     options = vars(build_parser().parse_args(argv))
     job, output, n_shown = JOBS[options.pop("job")], options.pop("output"), options.pop("show")
+    spark = build_session()
     try:
-        result = job(build_session(), **options)
+        with temporary_steps(spark):
+            result = job(spark, **options)
+            if output:
+                result.write.parquet(output)
+            else:
+                result.show(n_shown, truncate=False)
     except NotFoundError as error:
         print(f"not found: {error.args[0]}", file=sys.stderr)
         return 1
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(n_shown, truncate=False)
     return 0

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhub.functions import keys
 from tallyhub.functions.times import floor_div, micros_between
 from tallyhub.model import PACKAGE, SITE_PACKAGE, STUDY_VERSION
 from tallyhub.operators import documents as docs
-from tallyhub.operators.grouping import last_per_key, skew_join
+from tallyhub.operators.grouping import last_per_key, with_group_measures
 from tallyhub.operators.registry import depth, narrow, part, stage_key, with_segments
 
 TEMP_RETENTION_HOURS = 48
@@ -58,23 +58,24 @@ def site_removal_plan(files: DataFrame) -> DataFrame:
 
     The aggregate is regenerated, starting from the first other site's file, or else deleted.
     """
-    per_site = files.groupBy(*SITE_PACKAGE).agg(F.min("file_id").alias("first_file"))
-    # After the aggregation a window partition has one row per site.
-    sites = Window.partitionBy(*PACKAGE).orderBy("site")
-    every_site = sites.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first_other = F.when(F.row_number().over(sites) == 1, F.lead("first_file").over(sites))
-    others = per_site.select(
-        *SITE_PACKAGE,
-        (F.count("*").over(every_site) - 1).alias("n_other_sites"),
-        first_other.otherwise(F.first("first_file").over(sites)).alias("regen_file_id"),
+    source = F.struct("site", "file_id")
+    ranked = with_group_measures(
+        files,
+        PACKAGE,
+        F.min(source).alias("first"),
+        (F.count_distinct("site") - 1).alias("n_other_sites"),
     )
+    in_first_site = F.col("site") == F.col("first.site")
+    next_source = F.min(F.when(~in_first_site, source)).alias("next")
+    ranked = with_group_measures(ranked, PACKAGE, next_source)
+    first_other = F.when(in_first_site, F.col("next")).otherwise(F.col("first"))
     alone = F.col("n_other_sites") == 0
-    return skew_join(files, others, SITE_PACKAGE, "left").select(
+    return ranked.select(
         "file_id",
         "site",
         "n_other_sites",
         F.when(alone, "Delete").otherwise("Regen").alias("strategy"),
-        "regen_file_id",
+        first_other["file_id"].alias("regen_file_id"),
         F.when(alone, keys.published_aggregate_key()).alias("delete_key"),
     )
 

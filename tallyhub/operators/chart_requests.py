@@ -24,7 +24,7 @@ from tallyhub.functions import keys
 from tallyhub.functions.text import boolean_label
 from tallyhub.model import DIMENSION_TYPES, DIMENSIONS, NONE_LABEL
 from tallyhub.operators.cubes import slice_mask
-from tallyhub.operators.grouping import skew_join
+from tallyhub.operators.grouping import fan_out, skew_join, with_group_measures
 from tallyhub.session import materialize
 
 CHART = ["package_id", "chart_column", "stratifier", "filters"]
@@ -292,7 +292,8 @@ def answer(charts: DataFrame, cells: DataFrame, none_label: str = NONE_LABEL) ->
 def bars_per_request(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Hand each request the bars of its chart."""
     asked = with_chart_id(requests).select("request_id", "chart_id")
-    return skew_join(asked, bars, ["chart_id"]).select("request_id", "stratum", "label", "cnt")
+    answers = bars.select("chart_id", "stratum", "label", "cnt")
+    return fan_out(asked, answers, ["chart_id"], "request_id").drop("chart_id")
 
 
 def refused_requests(requests: DataFrame, charts: DataFrame) -> DataFrame:
@@ -320,8 +321,6 @@ def cache_keys(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sha1(F.array_join(parts, "-", "")).alias("cache_key"),
         F.struct("requested_at", "request_id").alias("arrival"),
     )
-    firsts = keyed.groupBy("cache_key").agg(F.min("arrival").alias("first_arrival"))
+    compared = with_group_measures(keyed, ["cache_key"], F.min("arrival").alias("first_arrival"))
     is_repeat = F.col("arrival") > F.col("first_arrival")
-    return skew_join(keyed, firsts, ["cache_key"], "left").select(
-        "request_id", "cache_key", is_repeat.alias("is_repeat")
-    )
+    return compared.select("request_id", "cache_key", is_repeat.alias("is_repeat"))

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhub.functions import filters as flt
@@ -19,7 +19,7 @@ from tallyhub.functions.column_types import COUNT_PREFIX
 from tallyhub.functions.text import boolean_label
 from tallyhub.model import DIMENSION_TYPES, NONE_LABEL, PACKAGE
 from tallyhub.operators.cubes import in_slice, slice_mask
-from tallyhub.operators.grouping import skew_join
+from tallyhub.operators.grouping import skew_join, with_group_measures
 
 # How filters combine inside a group and how groups combine. The service has always answered in
 # the first way, while the dashboard's manual describes the second.
@@ -161,9 +161,7 @@ def compare_readings(rows: DataFrame, column: str, filters: Sequence[str]) -> Da
 def compare_sites(rows: DataFrame, column: str) -> DataFrame:
     """Every site's chart of ``column``, with each label's total over the package's sites."""
     per_site = chart(rows, column, per=[*PACKAGE, "site"])
-    # After the aggregation a window partition has one row per site.
-    all_sites = Window.partitionBy(*PACKAGE, column)
-    return per_site.withColumn("label_total", F.sum("cnt").over(all_sites))
+    return with_group_measures(per_site, [*PACKAGE, column], F.sum("cnt").alias("label_total"))
 
 
 def _first_detail(dimension_types: Sequence[tuple[str, str]]) -> tuple[Column, Column]:

@@ -13,17 +13,11 @@ from tallyhub.operators.grouping import last_per_key, skew_join
 
 
 def current_files(files: DataFrame) -> DataFrame:
-    """Per flat table, its current file and the ``archived_file_ids`` of its other files."""
+    """Each flat table's current file: new before published, then by time, then by id."""
     precedence = [(F.col("stage") == "latest_flat").alias("is_new"), "modified_at", "file_id"]
     described = files.select(*SITE_PACKAGE, "file_id", "stage", "modified_at", "file_columns")
-    every_id = F.sort_array(F.collect_list("file_id")).alias("file_ids")
-    return last_per_key(described, SITE_PACKAGE, precedence, every_id).select(
-        *SITE_PACKAGE,
-        keys.flat_table_id().alias("table_id"),
-        "file_id",
-        "file_columns",
-        F.array_remove("file_ids", F.col("file_id")).alias("archived_file_ids"),
-    )
+    current = last_per_key(described, SITE_PACKAGE, precedence).drop("stage", "modified_at")
+    return current.withColumn("table_id", keys.flat_table_id())
 
 
 def with_totals(files: DataFrame, rows: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhub.session import shuffle_partitions
+
 # Up to this many key values are worth handing to a scan as a filter.
 MAX_PUSHED_VALUES = 200
 
@@ -47,6 +49,25 @@ def skew_join(
     return joined.where(is_matched).drop("_matched", *twins.values())
 
 
+def with_group_measures(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
+    """Add aggregates of each row's group: a window, but without gathering the group in one task."""
+    return skew_join(rows, rows.groupBy(*key).agg(*measures), key, "left")
+
+
+def fan_out(
+    askers: DataFrame, answers: DataFrame, key: Sequence[str], identity: str, how: str = "inner"
+) -> DataFrame:
+    """Hand each asker the answers of its key, where the result is far larger than the inputs.
+
+    Adaptive execution sees only input sizes, so askers are salted by their ``identity``. A key's
+    answers are copied once per salt that its askers have, which for most keys is once.
+    """
+    salt = F.pmod(F.xxhash64(identity), F.lit(shuffle_partitions(askers.sparkSession) * 4))
+    salted = askers.withColumn("_salt", salt)
+    copies = skew_join(answers, salted.select(*key, "_salt").distinct(), key)
+    return skew_join(salted, copies, [*key, "_salt"], how).drop("_salt")
+
+
 def flag_matches(rows: DataFrame, other: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """Add a boolean column that tells whether ``other`` has the row's key."""
     present = other.select(*key).distinct().withColumn(name, F.lit(True))

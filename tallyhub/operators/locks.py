@@ -82,6 +82,18 @@ def open_locks(valid: DataFrame) -> DataFrame:
     )
 
 
+def requests_to_replay(valid: DataFrame, locks: DataFrame, since: Column) -> DataFrame:
+    """The requests that decide all locks that end after ``since``, given those locks so far.
+
+    These are the requests from ``since`` on, or from the opening of the lock that was live then.
+    """
+    live = locks.where(F.col("opened_at") < since).select(*SITE_STUDY, "opened_at")
+    requested_at = F.col("requested_at")
+    recent = valid.where(requested_at > F.timestamp_micros(F.unix_micros(since) - _LOCK_MICROS))
+    placed = skew_join(recent, live, SITE_STUDY, "left")
+    return placed.where(requested_at >= F.coalesce("opened_at", since)).drop("opened_at")
+
+
 def with_live_lock(
     events: DataFrame, locks: DataFrame, time: str, tie: Column | None = None
 ) -> DataFrame:

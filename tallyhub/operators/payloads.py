@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhub.operators.chart_requests import with_chart_id
-from tallyhub.operators.grouping import skew_join
+from tallyhub.operators.grouping import fan_out
 
 # Columns of these types sort by number; all others sort by code point.
 NUMERIC_TYPES = ["bigint", "int", "double"]
@@ -43,7 +43,8 @@ def _or_empty(name: str) -> Column:
 
 def plain_payloads(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """One payload per unstratified request, also if no row passes its filters."""
-    return skew_join(with_chart_id(requests), _sections(bars), ["chart_id"], "left").select(
+    answered = fan_out(with_chart_id(requests), _sections(bars), ["chart_id"], "request_id", "left")
+    return answered.select(
         "request_id",
         "chart_column",
         "filters",
@@ -67,16 +68,16 @@ def stratified_payloads(requests: DataFrame, bars: DataFrame) -> DataFrame:
     both_charts = with_chart_id(asked.unionByName(without_stratifier(asked)))
     is_totals = F.col("stratifier").isNull()
 
-    def pick(side: Column, value: Column | str) -> Column:
-        return F.first(F.when(side, F.col(value) if isinstance(value, str) else value), True)
+    def pick(side: Column, name: str) -> Column:
+        return F.first(F.when(side, F.col(name)), ignorenulls=True)
 
     return (
-        skew_join(both_charts, per_chart, ["chart_id"], "left")
+        fan_out(both_charts, per_chart, ["chart_id"], "request_id", "left")
         .groupBy("request_id", "chart_column", "asked_stratifier", "filters")
         .agg(
             pick(~is_totals, "row_count").alias("row_count"),
             pick(is_totals, "total_count").alias("total_count"),
-            pick(is_totals, F.get("sections", 0)["chart_rows"]).alias("label_totals"),
+            F.get(pick(is_totals, "sections"), 0)["chart_rows"].alias("label_totals"),
             pick(~is_totals, "sections").alias("sections"),
         )
         .select(

@@ -27,10 +27,10 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._path).isDirectory()
 
-    def fingerprint(self) -> str:
-        """A text that changes when the file is rewritten."""
+    def size_and_time(self) -> tuple[int, int]:
+        """A file's length in bytes and its modification time in milliseconds."""
         status = self._fs.getFileStatus(self._path)
-        return f"{status.getLen()}_{status.getModificationTime()}"
+        return status.getLen(), status.getModificationTime()
 
     def subfolders_with(self, filename: str) -> list[str]:
         """The sorted names of the direct subfolders that hold a file of this name."""

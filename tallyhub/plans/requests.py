@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhub.model import NONE_LABEL
+from tallyhub.model import DIMENSION_TYPES, NONE_LABEL
 from tallyhub.operators import chart_requests as engine
 from tallyhub.operators import payloads
 from tallyhub.operators.grouping import skew_join
@@ -99,7 +99,11 @@ def serve_chart(
     refused = store["refused_chart_requests"].read().first()
     if refused is not None:
         raise ValueError(f"cannot chart {column!r} of {package_id!r}: {refused.reason}")
-    return bars.drop("request_id").orderBy("stratum", "label")
+    order = [
+        F.col(name).cast(DIMENSION_TYPES.get(dimension, "string"))
+        for name, dimension in [("stratum", stratifier), ("label", column)]
+    ]
+    return bars.drop("request_id").orderBy(*order)
 
 
 def _answer_family(spark: SparkSession, data_dir: str, family: str) -> DataFrame:

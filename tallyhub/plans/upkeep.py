@@ -1,17 +1,19 @@
-"""Jobs that set a store up from an existing bucket, and keep it quick to read."""
+"""Jobs that set a store up from an existing bucket, and keep it in order."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhub.functions.times import moment
+from tallyhub.publishing import outbox
 from tallyhub.session import materialize
 from tallyhub.sinks.layout import STORED_TABLES
 from tallyhub.sinks.store import Store
 from tallyhub.sources import bucket
-from tallyhub.sources.tables import table_columns
+from tallyhub.sources.tables import load_table, table_columns
 
-__all__ = ["import_bucket", "compact_store"]
+__all__ = ["import_bucket", "queue_recorded_metadata", "compact_store"]
 
 
 def import_bucket(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
@@ -43,6 +45,20 @@ def import_bucket(spark: SparkSession, data_dir: str, store_dir: str) -> DataFra
     return unfit
 
 
+def queue_recorded_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue the column types and study periods of the store at ``data_dir`` for its documents.
+
+    Merges and intakes record these as tables. This passes them on to the metadata documents, from
+    which the listings are built. Returns the store's queue.
+    """
+    store = Store(spark, data_dir)
+    if store["column_types"].exists():
+        outbox.queue_column_types(store["column_types"].read(), store, moment())
+    if store["study_periods"].exists():
+        outbox.queue_periods(store["study_periods"].read(), store, moment())
+    return load_table(spark, data_dir, "metadata_messages")
+
+
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each table of the store at ``data_dir`` into one revision.
 

@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhub.model import SITE_PACKAGE
 from tallyhub.operators import flat, profile
 from tallyhub.operators.grouping import skew_join
 from tallyhub.session import materialize, together
 from tallyhub.sinks.store import Store
 
 
-def _with_update_time(current: DataFrame, store: Store) -> DataFrame:
-    """Add ``updated_at``, which is null unless the table's current file is published already."""
+def _unpublished(current: DataFrame, store: Store) -> DataFrame:
     registry = store["flat_tables"]
-    if not registry.exists():
-        return current.withColumn("updated_at", F.lit(None).cast("timestamp"))
-    return current.join(registry.read().select("file_id", "updated_at"), "file_id", "left")
+    return current.join(registry.read(), "file_id", "anti") if registry.exists() else current
+
+
+def archived_files(store: Store) -> DataFrame:
+    """The flat files that have been replaced, with their table and their ``archive_key``."""
+    heads = store["archived_flat_rows"].read().where(F.col("row_no").isNull())
+    return heads.select("file_id", *SITE_PACKAGE, "archive_key")
 
 
 def _archive(files: DataFrame, tables: DataFrame, rows: DataFrame, store: Store) -> None:
@@ -24,7 +28,7 @@ def _archive(files: DataFrame, tables: DataFrame, rows: DataFrame, store: Store)
     archive = store["archived_flat_rows"]
     replaced = flat.replaced_files(files, tables)
     if archive.exists():
-        replaced = replaced.join(archive.read().where(F.col("row_no").isNull()), "file_id", "anti")
+        replaced = replaced.join(archived_files(store), "file_id", "anti")
     contents = skew_join(rows, replaced, ["file_id"])
     archive.append(contents.unionByName(replaced, allowMissingColumns=True))
 
@@ -35,15 +39,14 @@ def publish_flat_files(files: DataFrame, rows: DataFrame, store: Store, now: Col
     Only tables whose current file has changed are rewritten. The registry is written last, so a
     table counts as published only once its rows and column types are in place.
     """
-    current = flat.with_totals(flat.current_files(files), rows)
-    tables = materialize(_with_update_time(current, store))
-    changed = tables.where(F.col("updated_at").isNull())
+    current = flat.current_files(files)
+    changed = materialize(flat.with_totals(_unpublished(current, store), rows))
     new_rows = flat.table_rows(changed, rows)
     described = profile.describe_flat_tables(changed, new_rows)
     together(
         store.spark,
         lambda: store["flat_table_rows"].upsert(new_rows, replacing=changed),
         lambda: store["column_types"].upsert(described, replacing=changed),
-        lambda: _archive(files, tables, rows, store),
+        lambda: _archive(files, current, rows, store),
     )
-    store["flat_tables"].upsert(tables.withColumn("updated_at", F.coalesce("updated_at", now)))
+    store["flat_tables"].upsert(changed.withColumn("updated_at", now))

@@ -1,13 +1,17 @@
-"""Queueing changes to the upload log, for the job that applies metadata messages."""
+"""Queueing changes to the metadata documents, for the job that applies metadata messages."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhub.functions.times import iso_text
+from tallyhub.model import SITE_STUDY_VERSION
 from tallyhub.operators import documents as docs
+from tallyhub.operators.catalog import tables_from_columns
+from tallyhub.operators.entries import AUDIT_TIMES, RECORDED_TABLE
 from tallyhub.sinks.store import Store
 
 
@@ -19,6 +23,24 @@ def queue_audit_times(
     A message replaces a waiting one on the same fields, so a rerun queues nothing twice.
     """
     path = ["site", "study", "data_package", entry_id]
-    fields = {name: iso_text(time) for name, time in times.items()}
+    unset = F.lit(None).cast("timestamp")
+    fields = {name: iso_text(times.get(name, unset)) for name in AUDIT_TIMES}
     messages = docs.update_messages(rows, docs.TRANSACTIONS, path, fields, now)
     store["metadata_messages"].upsert(messages)
+
+
+def queue_column_types(described: DataFrame, store: Store, now: Column) -> None:
+    """Queue one message per profiled table, with its columns, total and key."""
+    fields = {name: F.col(name) for name in ("columns", "last_data_update", "total", "s3_path")}
+    fields["type"] = F.when(F.col("package_name").contains("__"), "flat")
+    tables = tables_from_columns(described, now)
+    messages = docs.update_messages(tables, docs.COLUMN_TYPES, RECORDED_TABLE, fields, now)
+    store["metadata_messages"].upsert(messages)
+
+
+def queue_periods(periods: DataFrame, store: Store, now: Column) -> None:
+    """Queue one message per study period."""
+    fields = {name: F.col(name) for name in ("earliest_date", "latest_date")}
+    fields["last_data_update"] = iso_text("last_data_update")
+    messages = docs.update_messages(periods, docs.STUDY_PERIODS, SITE_STUDY_VERSION, fields, now)
+    store["metadata_messages"].upsert(messages)

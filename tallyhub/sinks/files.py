@@ -54,8 +54,10 @@ def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
 def create_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole, however often its task is attempted."""
     filesystem, path = _locate(folder, name)
-    filesystem.create_dir(path.rpartition("/")[0])
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    parent = path.rpartition("/")[0]
+    filesystem.create_dir(parent)
+    # Readers of a folder skip hidden files, such as the draft that a lost executor leaves behind.
+    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
     with filesystem.open_output_stream(draft, compression=None) as stream:
         yield stream
     filesystem.move(draft, path)

@@ -32,7 +32,7 @@ STORED_TABLES = {
     "rejected_requests": TableLayout(),
     "upload_locks": TableLayout(),
     "valid_requests": TableLayout(_LOCK),
-    "lock_usage": TableLayout(_LOCK),
+    "lock_usage": TableLayout(["lock_id"]),
     "expected_files": TableLayout(_LOCK),
     "upload_transactions": TableLayout(["notice_id"]),
     "refresh_requests": TableLayout(["notice_id"]),

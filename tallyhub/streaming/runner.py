@@ -15,6 +15,7 @@ from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import SCHEMAS, load_table, table_path
 
 BATCHES = 3
+_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 def stream_folder(store: Store, name: str) -> str:
@@ -25,7 +26,8 @@ def stream_folder(store: Store, name: str) -> str:
 def _split_backlog(store: Store, data_dir: str, table: str, batches: int) -> str:
     """Cut a table that is a single file into several, once per store, and return their folder."""
     spark = store.spark
-    version = SharedPath(spark, table_path(data_dir, table)).fingerprint()
+    size, modified = SharedPath(spark, table_path(data_dir, table)).size_and_time()
+    version = f"{size}_{modified}"
     backlogs = f"{stream_folder(store, 'backlog')}/{table}"
     finished = SharedPath(spark, backlogs).subfolders_with("_ready")
     if finished and not finished[0].startswith(f"{version}-"):
@@ -35,13 +37,14 @@ def _split_backlog(store: Store, data_dir: str, table: str, batches: int) -> str
 
     folder = f"{backlogs}/{version}-{uuid.uuid4().hex}"
     rows = load_table(spark, data_dir, table)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    writer = rows.coalesce(math.ceil(size / _BYTES_PER_TASK)).write
+    writer.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
     SharedPath(spark, f"{folder}/_ready").create_text("")
     return folder
 
 
 def read_stream(store: Store, data_dir: str, table: str, batches: int = BATCHES) -> DataFrame:
-    """An input table as a stream, whose present files come in up to ``batches`` micro-batches.
+    """An input table as a stream, whose present files come in about ``batches`` micro-batches.
 
     A table that is a folder is watched in place, so files added to it later are picked up.
     """
@@ -49,7 +52,7 @@ def read_stream(store: Store, data_dir: str, table: str, batches: int = BATCHES)
     if not SharedPath(spark, folder).is_folder():
         folder = _split_backlog(store, data_dir, table, batches)
     n_files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
-    per_batch = max(math.ceil(n_files / batches), 1)
+    per_batch = max(round(n_files / batches), 1)
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(folder)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhub.functions.times import floor_div, micros_between
-from tallyhub.model import SITE_STUDY_VERSION
+from tallyhub.model import SITE_STUDY, SITE_STUDY_VERSION
 from tallyhub.operators import completeness, locks, routing
 from tallyhub.operators.completeness import WINDOW_MICROS, WINDOW_SECONDS
 from tallyhub.session import materialize
@@ -23,20 +23,27 @@ __all__ = [
 ]
 
 
+def _update_locks(valid: DataFrame, store: Store) -> None:
+    """Work out again the locks that new requests can change: those that end after the earliest."""
+    usage = store["lock_usage"]
+    history, unsettled = store["valid_requests"].accumulate(valid, "request_id"), None
+    if usage.exists():
+        earliest = valid.agg(F.min(F.unix_micros("requested_at"))).first()[0]
+        since = F.timestamp_micros(F.lit(earliest).cast("bigint"))
+        recent = usage.read().where(F.col("expires_at") > since)
+        unsettled = materialize(recent.join(valid.select(*SITE_STUDY), SITE_STUDY, "semi"))
+        history = materialize(locks.requests_to_replay(history, unsettled, since))
+    opened = materialize(locks.open_locks(history))
+    usage.upsert(locks.lock_usage(history, opened), replacing=unsettled)
+
+
 def maintain_locks(requests: DataFrame, users: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``lock_usage`` current. Locks expire by request time, never by the clock.
 
-    A late request can change every later lock of its site and study, so valid requests are kept,
-    and the locks of the sites and studies in a batch are worked out again.
+    A late request can change every later lock of its site and study, so valid requests are kept.
     """
-
-    def update(batch: DataFrame, store: Store) -> None:
-        valid = locks.validate_requests(batch, users).where(F.col("problem").isNull())
-        history = store["valid_requests"].accumulate(valid, "request_id")
-        opened = materialize(locks.open_locks(history))
-        store["lock_usage"].upsert(locks.lock_usage(history, opened))
-
-    return for_each_batch(requests, store, "locks", update)
+    valid = locks.validate_requests(requests, users).where(F.col("problem").isNull())
+    return for_each_batch(valid, store, "locks", _update_locks)
 
 
 def stream_upload_locks(

@@ -3,35 +3,39 @@
 from __future__ import annotations
 
 import io
+import itertools
 import json
 import warnings
 import zipfile
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhub.sinks.files import fetch
-from tallyhub.sinks.store import Store
+from tallyhub.sinks.store import Store, Table
 from tallyhub.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
 _FOLDER = {"study": "flu", "data_package": "visits", "study_version": "001", "site": "north"}
+_ACCEPTED = {**_FOLDER, "stage": "last_valid"}
 
 # The values that a row has unless a test says otherwise.
 DEFAULTS = {
     "upload_requests": {"study": "flu", "filename": "flu.zip", "user_name": "ann"},
     "upload_archives": {**_FOLDER, "filename": "flu.zip", "uploaded_at": START},
-    "upload_files": {**_FOLDER, "stage": "last_valid", "filename": "f.parquet", "modified_at": START},
-    "cube_rows": {**_FOLDER, "stage": "last_valid", "file_id": 1},
+    "upload_files": {**_ACCEPTED, "filename": "f.parquet", "modified_at": START},
+    "cube_rows": {**_ACCEPTED, "file_id": 1},
     "manifest_uploads": {**_FOLDER, "uploaded_at": START},
     "metadata_messages": {"sent_at": START, "doc_key": "metadata/transactions.json"},
     "upload_notices": {"received_at": START},
@@ -51,6 +55,30 @@ def columns(*names: str | None) -> list[dict]:
     return [{"col_name": name, "col_type": kind or "string"} for name, kind in pairs]
 
 
+def cube_tables(files: Iterable[tuple[dict, dict]]) -> dict[str, list[dict]]:
+    """Files numbered from 1 and their rows, from each file's fields and its counts by gender."""
+    made = {"upload_files": [], "cube_rows": []}
+    for file_id, (fields, counts) in enumerate(files, start=1):
+        file = {"file_id": file_id, "file_columns": columns("cnt:int64", "gender"), **fields}
+        made["upload_files"].append(file)
+        made["cube_rows"] += [{**file, "gender": label, "cnt": n} for label, n in counts.items()]
+    return made
+
+
+def unzipped(notice_id: int, seconds: float, *packages: str) -> dict:
+    """The notice that an upload with these cubes began."""
+    members = [f"flu__{package}.cube.parquet" for package in packages]
+    fields = {"subject": "unzipped", "members": members, **_FOLDER}
+    return {"notice_id": notice_id, "sent_at": at(seconds), **fields}
+
+
+def written(notice_id: int, seconds: float, package: str) -> dict:
+    """The notice that a package's aggregate was written."""
+    table = f"flu__{package}"
+    key = f"aggregates/flu/{table}/{table}__001/{table}__aggregate.parquet"
+    return {"notice_id": notice_id, "sent_at": at(seconds), "subject": "written", "object_key": key}
+
+
 def write_table(path: Path, name: str, rows: Iterable[dict]) -> None:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     filled = [{**DEFAULTS.get(name, {}), **row} for row in rows]
@@ -91,6 +119,31 @@ def document(store: Store, doc_key: str) -> dict:
     return json.loads(b"".join(fetch(store["documents"], doc_key)))
 
 
+def stored_document(store: Store, doc_key: str) -> dict:
+    """A document put together from its stored nodes."""
+    objects = {(): {}}
+    for key, path, value in tuples(store["document_nodes"].read(), "doc_key", "path", "json_value"):
+        if key == doc_key:
+            *parent, name = path
+            objects[tuple(path)] = objects[tuple(parent)][name] = json.loads(value or "null")
+    return objects[()]
+
+
+@contextmanager
+def stop_once_at(monkeypatch: pytest.MonkeyPatch, table: str, nth: int = 1) -> Iterator[None]:
+    """Expect the block to fail, because its nth write to a stored table does."""
+    write, attempts = Table._write, itertools.count(1)
+
+    def failing_write(self: Table, rows: DataFrame, mode: str) -> DataFrame:
+        if self.path.endswith(f"/{table}") and next(attempts) == nth:
+            raise OSError("stopped on purpose")
+        return write(self, rows, mode)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Table, "_write", failing_write)
+        yield
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
