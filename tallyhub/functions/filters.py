@@ -8,8 +8,11 @@ the optimizer, a single request. A bound never becomes query text.
 from __future__ import annotations
 
 import json
+import operator
 import re
-from typing import NamedTuple
+from collections.abc import Callable, Mapping
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,16 +21,28 @@ from tallyhub.functions.binding import with_value
 from tallyhub.functions.times import parse_local_time
 from tallyhub.model import NONE_LABEL
 
-# Named fields, held by a struct column or by a dictionary of columns.
-Fields = Column | dict[str, Column]
+# Named fields: a struct column if they vary by row, or else a dictionary.
+Fields = Column | dict[str, Any]
+
+_COMPARISONS = {
+    "=": operator.eq,
+    "<>": operator.ne,
+    "<": operator.lt,
+    "<=": operator.le,
+    ">": operator.gt,
+    ">=": operator.ge,
+}
+
+# Where the missing-value label goes in the expression of a presence filter.
+_LABEL_SLOT = "<label>"
 
 
 class FilterType(NamedTuple):
     """How a filter type tests a value.
 
-    Dates and numbers are compared with the bound, after cutting both to ``unit``; ``accepts``
-    lists the passing outcomes. All other types search for a regular expression, which is the
-    bound between ``prefix`` and ``suffix``.
+    Dates and numbers are compared with the bound by the sign in ``accepts``, dates after cutting
+    both to ``unit``. All other types search for a regular expression: the bound between
+    ``prefix`` and ``suffix``, or the prefix alone if the type takes no bound.
     """
 
     family: str
@@ -36,6 +51,11 @@ class FilterType(NamedTuple):
     negated: bool = False
     accepts: str = ""
     unit: str | None = None
+    passes_null: bool = False
+
+    def fields(self) -> dict[str, Any]:
+        method = self.family if self.family in ("date", "number") else "search"
+        return {**self._asdict(), "method": method}
 
 
 def _filter_types() -> dict[str, FilterType]:
@@ -72,19 +92,20 @@ def _filter_types() -> dict[str, FilterType]:
     for stem, negated in [("is", False), ("isNot", True)]:
         types[f"{stem}True"] = FilterType("boolean", r"\Atrue\z", negated=negated)
         types[f"{stem}False"] = FilterType("boolean", r"\Afalse\z", negated=negated)
-        types[f"{stem}None"] = FilterType("presence", r"(?i)\A", r"\z", negated)
-        # The empty expression is found in every value, and no value is null.
-        types[f"{stem}Null"] = FilterType("presence", negated=not negated)
+        types[f"{stem}None"] = FilterType("presence", rf"(?i)\A{_LABEL_SLOT}\z", "", negated)
+    # The empty expression is found in every value.
+    types["isNotNull"] = FilterType("presence")
+    types["isNull"] = FilterType("presence", negated=True, passes_null=True)
     return types
 
 
 FILTER_TYPES = _filter_types()
 NONE_TESTS = ["isNone", "isNotNone"]
 
-_TYPES_JSON = json.dumps({name: spec._asdict() for name, spec in FILTER_TYPES.items()})
+_TYPES_JSON = json.dumps({name: spec.fields() for name, spec in FILTER_TYPES.items()})
 _TYPES_SCHEMA = (
     "map<string, struct<family string, prefix string, suffix string, negated boolean,"
-    " accepts string, unit string>>"
+    " accepts string, unit string, passes_null boolean, method string>>"
 )
 
 
@@ -143,42 +164,52 @@ def _is_regex(text: Column) -> Column:
     return text.isNotNull() & F.try_reflect(*compile_regex, text).isNotNull()
 
 
-def _test_fields(
-    filter_type: Column, spec: Fields, bound: Column, none_label: str
-) -> dict[str, Column]:
+def _choose(selector: Column | str, choices: Mapping[str, Callable[[], Column]]) -> Column:
+    """The choice that ``selector`` names, or null. For a constant, only that choice is built."""
+    if isinstance(selector, str):
+        return choices[selector]() if selector in choices else F.lit(None)
+    chosen = F.when(F.lit(False), None)
+    for name, build in choices.items():
+        chosen = chosen.when(selector == name, build())
+    return chosen
+
+
+def _test_fields(spec: Fields, bound: Column, none_label: str) -> dict[str, Column]:
     """Everything that :func:`holds` needs to know about a filter, worked out once."""
-    family = spec["family"]
 
     def framed(middle: Column) -> Column:
-        return F.concat(spec["prefix"], middle, spec["suffix"])
-
-    regex = (
-        F.when(family == "wildcard", _wildcard_regex(framed(bound)))
-        .when(family == "pattern", framed(bound))
-        .when(filter_type.isin(NONE_TESTS), framed(F.lit(re.escape(none_label))))
-        .otherwise(spec["prefix"])
-    )
-    midnight = parse_local_time(bound).cast("date").cast("timestamp_ntz")
+        return F.concat(F.lit(spec["prefix"]), middle, F.lit(spec["suffix"]))
+
+    def start_of_unit() -> Column:
+        return _cut(parse_local_time(bound).cast("date").cast("timestamp_ntz"), spec["unit"])
+
+    regexes = {
+        "wildcard": lambda: _wildcard_regex(framed(bound)),
+        "pattern": lambda: framed(bound),
+        "boolean": lambda: F.lit(spec["prefix"]),
+        "presence": lambda: F.replace(
+            F.lit(spec["prefix"]), F.lit(_LABEL_SLOT), F.lit(re.escape(none_label))
+        ),
+    }
     return {
-        "type": filter_type,
-        **{name: spec[name] for name in ("family", "negated", "accepts", "unit")},
-        "regex": regex,
-        "time": F.when(family == "date", _cut(midnight, spec["unit"])),
-        "number": F.when(family == "number", _number(bound)),
+        **{name: spec[name] for name in ("method", "negated", "accepts", "unit", "passes_null")},
+        "regex": _choose(spec["family"], regexes),
+        "time": _choose(spec["family"], {"date": start_of_unit}),
+        "number": _choose(spec["family"], {"number": lambda: _number(bound)}),
     }
 
 
 def compile_filter(parsed: Column, none_label: str = NONE_LABEL) -> Column:
     """A parsed filter as a test for :func:`holds`."""
-    fields = _test_fields(parsed["type"], parsed["spec"], parsed["bound"], none_label)
+    fields = _test_fields(parsed["spec"], parsed["bound"], none_label)
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
 def constant_test(filter_type: str, bound: str | None, none_label: str = NONE_LABEL) -> Fields:
     """A filter known in advance as a test for :func:`holds`, which folds to a plain predicate."""
-    spec = {name: F.lit(value) for name, value in FILTER_TYPES[filter_type]._asdict().items()}
-    meant = _meant_bound(spec["family"], F.lit(bound).cast("string"), none_label)
-    return _test_fields(F.lit(filter_type), spec, meant, none_label)
+    spec = FILTER_TYPES[filter_type].fields()
+    meant = _meant_bound(F.lit(spec["family"]), F.lit(bound).cast("string"), none_label)
+    return _test_fields(spec, meant, none_label)
 
 
 def is_usable(parsed: Column) -> Column:
@@ -193,33 +224,26 @@ def is_usable(parsed: Column) -> Column:
     )
 
 
-def _cut(time: Column, unit: Column) -> Column:
+def _cut(time: Column, unit: Column | str | None) -> Column:
     """The start of a time's week, month or year; without a unit, the time itself."""
-    start = F.call_function("trunc", time.cast("date"), unit).cast("timestamp_ntz")
-    return F.when(unit.isNull(), time).otherwise(start)
-
-
-def _compares(value: Column, bound: Column, accepts: Column) -> Column:
-    return (
-        F.when(accepts == "=", value == bound)
-        .when(accepts == "<>", value != bound)
-        .when(accepts == "<", value < bound)
-        .when(accepts == "<=", value <= bound)
-        .when(accepts == ">", value > bound)
-        .otherwise(value >= bound)
-    )
+    start = F.call_function("trunc", time.cast("date"), F.lit(unit)).cast("timestamp_ntz")
+    return F.when(F.lit(unit).isNull(), time).otherwise(start)
 
 
 def holds(test: Fields, value: Column) -> Column:
     """Whether a value, given as text, passes a compiled filter. Null passes only ``isNull``."""
-    time, number = _cut(parse_local_time(value), test["unit"]), _number(value)
-    verdict = (
-        F.when(value.isNull(), test["type"] == "isNull")
-        .when(test["family"] == "date", _compares(time, test["time"], test["accepts"]))
-        .when(test["family"] == "number", _compares(number, test["number"], test["accepts"]))
-        .otherwise(F.rlike(value, test["regex"]) != test["negated"])
-    )
-    return F.coalesce(verdict, F.lit(False))
+
+    def compare(left: Column, right: Column) -> Column:
+        outcomes = {sign: partial(apply, left, right) for sign, apply in _COMPARISONS.items()}
+        return _choose(test["accepts"], outcomes)
+
+    methods = {
+        "search": lambda: F.rlike(value, test["regex"]) != test["negated"],
+        "date": lambda: compare(_cut(parse_local_time(value), test["unit"]), test["time"]),
+        "number": lambda: compare(_number(value), test["number"]),
+    }
+    verdict = F.coalesce(_choose(test["method"], methods), F.lit(False))
+    return F.when(value.isNull(), test["passes_null"]).otherwise(verdict)
 
 
 def spares_none_label(filter_type: str) -> bool:

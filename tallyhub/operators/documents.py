@@ -53,7 +53,7 @@ def in_documents(rows: DataFrame, *doc_keys: str) -> DataFrame:
     return rows.where(F.col("doc_key").isin(*doc_keys))
 
 
-def claim() -> Column:
+def _claim() -> Column:
     """A node's claim to its path. The greatest wins, and a null makes no claim.
 
     Objects outrank all other values, so a path that ever held one keeps it.
@@ -64,7 +64,7 @@ def claim() -> Column:
 
 def deep_merge(nodes: DataFrame) -> DataFrame:
     """One node per path, holding the value that wins there."""
-    merged = nodes.groupBy("doc_key", "path").agg(F.max(claim()).alias("won"))
+    merged = nodes.groupBy("doc_key", "path").agg(F.max(_claim()).alias("won"))
     return merged.select("doc_key", "path", "won.json_value", "won.message_seq")
 
 

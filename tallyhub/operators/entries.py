@@ -1,6 +1,6 @@
 """The entries of the metadata documents as typed tables.
 
-Beside its typed columns an entry keeps ``claims``: the winning raw value of each field and the
+Beside its typed columns an entry keeps ``claims``: the last non-null value of each field and the
 message that sent it. Claims from several runs merge exactly, so stored entries can be upserted.
 """
 
@@ -110,7 +110,7 @@ def claims_from_nodes(nodes: DataFrame, kind: EntryKind) -> DataFrame:
         F.when(is_entry, F.col("path")).otherwise(docs.parent()).alias("entry"),
         (~is_entry | docs.is_object()).alias("is_object"),
         F.when(~is_entry, name).alias("field"),
-        docs.claim().alias("claim"),
+        F.struct("message_seq", "json_value").alias("claim"),
     )
     claims = [F.when(F.col("field") == f, F.col("claim")).alias(f) for f in kind.fields]
     levels = [F.get("entry", i).alias(level) for i, level in enumerate(kind.levels)]

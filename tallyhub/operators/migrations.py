@@ -12,7 +12,7 @@ from tallyhub.functions import keys
 from tallyhub.functions.text import from_json_text, to_json_text
 from tallyhub.functions.times import parse_instant
 from tallyhub.operators import documents as docs
-from tallyhub.operators.grouping import flag_matches, last_per_key, skew_join
+from tallyhub.operators.grouping import flag_matches, last_per_key
 from tallyhub.operators.registry import depth, part, with_segments
 from tallyhub.sources.messages import OBJECT
 

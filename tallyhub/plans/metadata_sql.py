@@ -9,7 +9,7 @@ WITH RECURSIVE sent AS (
     FROM (SELECT * FROM sent WHERE json_type(node) = 'OBJECT'), json_each(node) e
 ), nodes AS (
     SELECT doc_key, p, coalesce(bool_or(json_type(node) = 'OBJECT'), false) AS is_object,
-        arg_max(node ->> '$', message_seq) AS txt,
+        arg_max(if(json_type(node) = 'OBJECT', '{}', node ->> '$'), message_seq) AS txt,
         arg_max(json_type(node), message_seq) FILTER (json_type(node) <> 'NULL') AS kind,
         max(message_seq) FILTER (json_type(node) <> 'NULL') AS last_seq
     FROM sent WHERE len(p) > 0 GROUP BY ALL

@@ -1,7 +1,7 @@
 """DuckDB statements of the answers to chart requests.
 
-They try every request against every fitting row of its package. DuckDB's regular expressions agree
-with Java's except for look-around, back-references and a ``$`` before a final line break.
+They try every request against every fitting row of its package. DuckDB's regular expressions are a
+subset of Java's, and their ``$`` does not match before a final line break.
 """
 
 from tallyhub.model import DIMENSIONS

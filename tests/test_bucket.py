@@ -104,7 +104,8 @@ def test_migrations_chain_and_then_find_nothing(spark, tables, store):
         migrations.purge_csv_copies,
     ]
     sources = [tables(bucket_objects=listing(*ODD_KEYS)), store.root, store.root]
-    assert [step(spark, data, store.root).count() for step, data in zip(steps, sources)] == [2, 3, 2]
+    changes = [step(spark, data, store.root).count() for step, data in zip(steps, sources)]
+    assert changes == [2, 3, 2]
     assert [step(spark, store.root).count() for step in steps] == [0, 0, 0]
 
     after = tuples(store["bucket_objects"].read(), "object_key", "size_bytes")

@@ -234,7 +234,7 @@ def test_payloads_are_written_as_the_dashboard_reads_them(spark, small_package,
     requests.chart_payloads_plain(spark, small_package, store.root)
     requests.chart_payloads_stratified(spark, small_package, store.root)
     folders = store["cache/plain_charts"].folders() + store["cache/stratified_charts"].folders()
-    written = [json.loads(line) for folder in folders for (line,) in tuples(spark.read.text(folder))]
+    written = [json.loads(line) for path in folders for (line,) in tuples(spark.read.text(path))]
     payloads = {payload.pop("request_id"): payload for payload in written}
 
     rows = [["2", 20], ["10", 30]]

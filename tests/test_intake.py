@@ -41,7 +41,7 @@ BAD_CUBES = zip_bytes(
     ("flu__pages.cube.parquet", NORTH[:4] + bytes(40) + NORTH[44:]),
     ("flu__quality.flat.parquet", parquet_bytes(measure=pa.array([], pa.string()))),
 )
-WRONG_CHECKSUM = zip_bytes(("a.cube.x", "good"), ("b.txt", "payload")).replace(b"payload", b"PAYLOAD")
+WRONG_CHECKSUM = zip_bytes(("a.cube.x", "good"), ("b.txt", "words")).replace(b"words", b"WORDS")
 CONTENTS = [
     ("north", WHOLE),
     ("south", zip_bytes(("flu__visits.annotated_cube.parquet", SOUTH))),
@@ -89,7 +89,8 @@ def last_tables(data_dir, endings, are_cubes):
                 continue
             package = (row["study"], package_of(name), row["study_version"])
             own = set(table.column_names)
-            if not are_cubes or (len(table) and "cnt" in own and names.setdefault(package, own) == own):
+            has_counts = len(table) > 0 and "cnt" in own
+            if not are_cubes or (has_counts and names.setdefault(package, own) == own):
                 chosen[(*package, row["site"])] = table
     return chosen
 
@@ -145,7 +146,8 @@ def test_unzip_lists_every_member_once(spark, mixed_dir):
             key, digest = "/".join(["site_upload", *folder, name]), hashlib.sha256(content)
             figures = (key, len(content), digest.hexdigest())
             expected.append((row["archive_id"], name, "ok", package, *figures))
-    assert Counter(map(tuple, intake.unzip_uploads(spark, mixed_dir).collect())) == Counter(expected)
+    found = intake.unzip_uploads(spark, mixed_dir)
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
 def test_expected_files_come_from_the_newest_archive_that_opens(spark, mixed_dir, store):

@@ -61,7 +61,8 @@ def messages(sample_dir):
 
 
 def test_exported_documents_equal_the_merged_dictionaries(spark, tables, store, messages):
-    listed = metadata.export_metadata_documents(spark, tables(metadata_messages=messages), store.root)
+    data = tables(metadata_messages=messages)
+    listed = metadata.export_metadata_documents(spark, data, store.root)
     exported = {doc_key: document(store, doc_key) for (doc_key,) in tuples(listed, "doc_key")}
     assert exported == merged_documents(messages)
 
@@ -83,7 +84,8 @@ def test_drilldown_gives_sorted_compact_json(spark, tables, messages):
 def test_several_runs_in_any_order_equal_one(spark, tables, store):
     at_once = metadata.apply_metadata_updates(spark, tables(metadata_messages=ODD_QUEUE))
     for part in [ODD_QUEUE[2:], ODD_QUEUE[:3], ODD_QUEUE * 2]:
-        in_steps = metadata.apply_metadata_updates(spark, tables(metadata_messages=part), store.root)
+        data = tables(metadata_messages=part)
+        in_steps = metadata.apply_metadata_updates(spark, data, store.root)
 
     assert same_rows(at_once, in_steps)
     assert tuples(at_once.where("pointer LIKE '/s/t/%'"), "pointer", "leaf_value", "last_seq") == [

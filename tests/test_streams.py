@@ -49,9 +49,8 @@ def test_a_single_file_is_read_in_several_batches(tables, store):
 
 def test_a_late_file_can_change_the_columns_of_a_package(spark, deliver, store, monkeypatch):
     other_columns = {"site": "east", "file_columns": columns("cnt")}
-    made = cube_tables(
-        [({}, {None: 30, "man": 30}), ({"data_package": "labs"}, {None: 5}), (other_columns, {None: 9})]
-    )
+    early = [({}, {None: 30, "man": 30}), ({"data_package": "labs"}, {None: 5})]
+    made = cube_tables([*early, (other_columns, {None: 9})])
     files = made["upload_files"]
     data = deliver(upload_files=files[:2], cube_rows=made["cube_rows"])
     assert packages.stream_merge_cubes(spark, data, store.root).count() == 6

@@ -20,7 +20,9 @@ study_prefix = "other"
 description = " Flu "
 released = 2025-01-02
 data_dictionary = [
-    {name = "age", display = "", type = "year"}, {name = "age", display = "Second"}, {display = "?"},
+    {name = "age", display = "", type = "year"},
+    {name = "age", display = "Second"},
+    {display = "?"},
 ]
 [[stages.zeta]]
 type = "export"
@@ -114,7 +116,8 @@ def described_columns(mixed_dir, accepted):
 
 def test_only_the_first_site_may_change_a_manifest(spark, mixed_dir, accepted, store):
     expected = [
-        (*key, u["manifest_id"], u["site"], u["manifest"]["study_prefix"], u["text"], u["n_refused"])
+        (*key, u["manifest_id"], u["site"])
+        + (u["manifest"]["study_prefix"], u["text"], u["n_refused"])
         for key, u in sorted(accepted.items())
     ]
     assert tuples(studies.accept_manifests(spark, mixed_dir, store.root)) == expected
