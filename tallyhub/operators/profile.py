@@ -170,9 +170,9 @@ def describe_store(files: DataFrame, cube_rows: DataFrame, flat_rows: DataFrame)
 
     cubes = rows_of(cube_rows.select("file_id", "cnt", *CUBE_COLUMNS), "last_valid")
     cells = cubes.groupBy("table_id", *DIMENSIONS).agg(F.sum("cnt").alias("cnt"))
-    flats = rows_of(flat_rows, "flat")
-    flat_counts = distinct_counts(flats, ["table_id"], FLAT_VALUES)
-    flat_totals = flats.groupBy("table_id").agg(F.count("*").alias("total"))
+    flat_counts = distinct_counts(rows_of(flat_rows, "flat"), ["table_id"], FLAT_VALUES)
+    file_totals = rows_of(flat_rows.groupBy("file_id").count(), "flat")
+    flat_totals = file_totals.groupBy("table_id").agg(F.sum("count").alias("total"))
     return describe_tables(
         tables,
         distinct_counts(cubes, ["table_id"], CUBE_COLUMNS).unionByName(flat_counts),

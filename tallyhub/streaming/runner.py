@@ -6,11 +6,11 @@ import math
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhub.paths import SharedPath
-from tallyhub.session import temporary_steps
+from tallyhub.session import is_local, shuffle_partitions, temporary_steps
 from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import SCHEMAS, load_table, table_path
 
@@ -93,3 +93,19 @@ def read_log(stream: DataFrame, store: Store, name: str) -> DataFrame:
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def drain_stateful(writer: DataStreamWriter, spark: SparkSession) -> None:
+    """Like :func:`drain`, but on a single machine with no more state partitions than cores.
+
+    Each one costs several files per batch. A query copies the session's settings as it starts, so
+    the setting is put back at once.
+    """
+    setting, configured = "spark.sql.shuffle.partitions", shuffle_partitions(spark)
+    if is_local(spark):
+        spark.conf.set(setting, min(configured, spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(setting, configured)
+    query.awaitTermination()

@@ -13,7 +13,14 @@ from tallyhub.operators.completeness import WINDOW_MICROS, WINDOW_SECONDS
 from tallyhub.session import materialize
 from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import load_table
-from tallyhub.streaming.runner import drain, for_each_batch, read_log, read_stream, to_log
+from tallyhub.streaming.runner import (
+    drain,
+    drain_stateful,
+    for_each_batch,
+    read_log,
+    read_stream,
+    to_log,
+)
 
 __all__ = [
     "stream_upload_locks",
@@ -114,7 +121,7 @@ def stream_upload_outputs(
     """Match written outputs to the uploads that wait for them, logging each match once."""
     store = Store(spark, store_dir)
     matches = match_outputs(read_stream(store, data_dir, "upload_notices"), max_lateness)
-    drain(to_log(matches, store, "outputs"))
+    drain_stateful(to_log(matches, store, "outputs"), spark)
     return read_log(matches, store, "outputs")
 
 
