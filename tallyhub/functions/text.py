@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhub.functions.binding import with_value
 
+# The names that the Table Schema standard gives to Spark's types. All others count as text.
+_SCHEMA_TYPES = {
+    "int": "integer",
+    "bigint": "integer",
+    "float": "number",
+    "double": "number",
+    "boolean": "boolean",
+    "date": "date",
+    "timestamp": "datetime",
+}
+
 
 def boolean_label(flag: Column) -> Column:
     """``True`` or ``False``, as charts and downloads spell booleans."""
@@ -61,12 +74,18 @@ def to_json_text(value: Column, data_type: str = "string") -> Column:
     return text
 
 
+def schema_field(name: str, data_type: str) -> str:
+    """A column's entry in the schema of a JSON download."""
+    field = {"name": name, "type": _SCHEMA_TYPES.get(data_type, "string")}
+    return json.dumps(field, separators=(",", ":"))
+
+
 def from_json_text(json_text: Column) -> Column:
     """Unquote a JSON string. Other JSON values stay as they are written."""
     return (
         F.when(~json_text.startswith('"'), json_text)
         .when(json_text.contains("\\"), F.get_json_object(json_text, "$"))
-        .otherwise(F.btrim(json_text, F.lit('"')))
+        .otherwise(F.replace(json_text, F.lit('"')))
     )
 
 

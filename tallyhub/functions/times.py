@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_ISO_TIME = rf"\A({_DAY})(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+_TIME = r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
+_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 
 def moment(time: datetime | None = None) -> Column:
@@ -19,13 +20,13 @@ def moment(time: datetime | None = None) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """An ISO-8601 time as an instant, in UTC unless it has an offset; null if unreadable."""
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ISO_TIME, group)
-        return F.regexp_replace(found, r"\A\z", default)
-
-    complete = F.concat(part(1, "?"), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    return complete.try_cast("timestamp")
+    with_seconds = F.regexp_replace(text, r"\A(.{16})(?!:)", "$1:00")
+    with_zone = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
+    return (
+        F.when(text.rlike(rf"\A{_DAY}{_TIME}{_OFFSET}\z"), with_seconds)
+        .when(text.rlike(rf"\A{_DAY}({_TIME})?\z"), with_zone)
+        .try_cast("timestamp")
+    )
 
 
 def parse_local_time(text: Column) -> Column:

@@ -29,6 +29,9 @@ from tallyhub.session import materialize
 
 CHART = ["package_id", "chart_column", "stratifier", "filters"]
 
+# A slice is a bigint with one bit per column, so only packages up to this width can be charted.
+MAX_COLUMNS = 63
+
 # A slice with more charts than this is copied, and each copy serves a share of them. That keeps
 # a join task's work in proportion to its input, which is what adaptive execution balances.
 CHARTS_PER_COPY = 64

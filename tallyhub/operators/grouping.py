@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhub.session import shuffle_partitions
+from tallyhub.session import materialize, shuffle_partitions
 
 # Up to this many key values are worth handing to a scan as a filter.
 MAX_PUSHED_VALUES = 200
@@ -109,7 +109,7 @@ def number_runs(written: DataFrame, group: Sequence[str], name: str) -> DataFram
     rows_before = F.sum("length").over(Window.partitionBy(*group).orderBy("run")) - F.col("length")
     shifts = runs.select(*group, "run", (rows_before - F.col("start") + 1).alias("shift"))
     return (
-        skew_join(written, shifts, [*group, "run"], "left")
+        skew_join(written, materialize(shifts), [*group, "run"], "left")
         .withColumn(name, F.col("place") + F.col("shift"))
         .drop("run", "place", "shift")
     )

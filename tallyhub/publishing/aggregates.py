@@ -73,12 +73,12 @@ def record_merge(judged: DataFrame, aggregates: DataFrame, store: Store, now: Co
 def publish_ordered(aggregates: DataFrame, store: Store) -> DataFrame:
     """Write aggregates with ``cnt`` first and in canonical order; read them back with ``row_no``.
 
-    Files hold consecutive ranges of package ids, so a package lies in as few files as it can.
+    Files hold consecutive ranges of packages, so a package lies in as few files as it can.
     """
     table = aggregates.select("cnt", *DIMENSIONS, "site", *PACKAGE)
-    identified = table.withColumn("package_id", keys.package_id())
-    ordered = sort_into_runs(identified, ["package_id", *PACKAGE], cubes.canonical_order())
-    return number_runs(store["ordered_aggregates"].upsert(ordered), PACKAGE, "row_no")
+    ordered = sort_into_runs(table, PACKAGE, cubes.canonical_order())
+    identified = ordered.withColumn("package_id", keys.package_id())
+    return number_runs(store["ordered_aggregates"].upsert(identified), PACKAGE, "row_no")
 
 
 def read_ordered(store: Store, package_id: str) -> DataFrame:

@@ -12,6 +12,7 @@ class TableLayout(NamedTuple):
     """How a table is stored.
 
     Files are sorted by ``key`` and then ``order``, so Parquet statistics find a key's rows.
+    A ``unique`` table has one row per key, which makes its revisions cheaper to reconcile.
     A ``sharded`` table is also spread over folders by the hash of its key. That suits packages
     better than a folder each: most are tiny, and their number grows with the data.
     A ``presorted`` table is written in the order and the partitions in which its rows come.
@@ -19,6 +20,7 @@ class TableLayout(NamedTuple):
 
     key: Sequence[str] = ()
     order: Sequence[str] = ()
+    unique: bool = False
     sharded: bool = False
     presorted: bool = False
     format: str = "parquet"
@@ -32,9 +34,9 @@ STORED_TABLES = {
     "rejected_requests": TableLayout(),
     "upload_locks": TableLayout(),
     "valid_requests": TableLayout(_LOCK),
-    "lock_usage": TableLayout(["lock_id"]),
-    "expected_files": TableLayout(_LOCK),
-    "upload_transactions": TableLayout(["notice_id"]),
+    "lock_usage": TableLayout(["lock_id"], unique=True),
+    "expected_files": TableLayout(_LOCK, unique=True),
+    "upload_transactions": TableLayout(["notice_id"], unique=True),
     "refresh_requests": TableLayout(["notice_id"]),
     "notice_log": TableLayout(["sent_at"]),
     "completion_announcements": TableLayout(["notice_id"]),
@@ -46,32 +48,32 @@ STORED_TABLES = {
     # Cubes and flat tables
     "cube_files": TableLayout(PACKAGE),
     "rejected_cube_files": TableLayout(PACKAGE),
-    "failed_packages": TableLayout(PACKAGE),
+    "failed_packages": TableLayout(PACKAGE, unique=True),
     "withdrawn_files": TableLayout(PACKAGE),
     "remaining_files": TableLayout(PACKAGE),
     "site_cubes": TableLayout(["site"]),
     "order_aggregate": TableLayout(),
     "aggregates": TableLayout(PACKAGE, sharded=True),
-    "ordered_aggregates": TableLayout(["package_id"], presorted=True),
+    "ordered_aggregates": TableLayout(["package_id"], order=["place"], presorted=True),
     "aggregate_files": TableLayout(PACKAGE),
     "flat_files": TableLayout(SITE_PACKAGE),
-    "flat_tables": TableLayout(SITE_PACKAGE),
+    "flat_tables": TableLayout(SITE_PACKAGE, unique=True),
     "flat_table_rows": TableLayout(SITE_PACKAGE, order=["row_no"], sharded=True),
     "archived_flat_rows": TableLayout(["file_id"], order=["row_no"]),
     "column_types": TableLayout(["table_id"]),
     # Studies
     "manifest_log": TableLayout(STUDY_VERSION),
-    "manifests": TableLayout(STUDY_VERSION),
+    "manifests": TableLayout(STUDY_VERSION, unique=True),
     "rejected_manifests": TableLayout(STUDY_VERSION),
     "date_files": TableLayout(_PERIOD),
-    "study_periods": TableLayout(_PERIOD),
+    "study_periods": TableLayout(_PERIOD, unique=True),
     # Metadata documents
     "applied_messages": TableLayout(["message_seq"]),
     "unreadable_messages": TableLayout(["message_seq"]),
-    "document_nodes": TableLayout(["doc_key", "path"]),
+    "document_nodes": TableLayout(["doc_key", "path"], unique=True),
     "documents": TableLayout(["file_name"]),
-    "transaction_entries": TableLayout(["study", "site", "data_package", "entry_id"]),
-    "study_period_entries": TableLayout(_PERIOD),
+    "transaction_entries": TableLayout(["study", "site", "data_package", "entry_id"], unique=True),
+    "study_period_entries": TableLayout(_PERIOD, unique=True),
     "column_type_entries": TableLayout(["study", "package_name", "table_id"]),
     # The dashboard's listings, charts and downloads
     "cache/data_packages": TableLayout(format="json"),
@@ -88,7 +90,7 @@ STORED_TABLES = {
     "intake/upload_log": TableLayout(STUDY_VERSION),
     "intake/aggregates": TableLayout(PACKAGE, sharded=True),
     "intake/flat_rows": TableLayout(SITE_PACKAGE, order=["row_no"], sharded=True),
-    "intake/packages": TableLayout(SITE_PACKAGE),
+    "intake/packages": TableLayout(SITE_PACKAGE, unique=True),
     # Plans for whoever moves, copies and deletes the objects themselves
     "plans/upload_moves": TableLayout(),
     "plans/merge_moves": TableLayout(),
@@ -110,5 +112,5 @@ STORED_TABLES = {
     "bucket_objects": TableLayout(),
     "catalog_tables": TableLayout(),
     "upload_files": TableLayout(),
-    "metadata_messages": TableLayout(["doc_key", "topic"]),
+    "metadata_messages": TableLayout(["doc_key", "topic"], unique=True),
 }

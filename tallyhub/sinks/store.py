@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhub.model import NotFoundError
-from tallyhub.operators.grouping import scan_filter, skew_join
+from tallyhub.operators.grouping import last_per_key, scan_filter, skew_join
 from tallyhub.paths import SharedPath
-from tallyhub.session import UNMARKED, scratch_dir, shuffle_partitions
+from tallyhub.session import UNMARKED, materialize, scratch_dir, shuffle_partitions
 from tallyhub.sinks.layout import STORED_TABLES, TableLayout
 
 _SCHEMA_FILE = "_schema.json"
@@ -82,8 +82,8 @@ class Table:
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``among``."""
         if among is None:
-            return self._current(F.lit(True))
-        return self._with_keys(among, scan_filter(among, self.key[0]))
+            return self._current()
+        return self._current(scan_filter(among, self.key[0]), among)
 
     def lookup(self, *key_values: object) -> DataFrame:
         """The current rows of one key. Other shards and row groups are not read."""
@@ -125,12 +125,16 @@ class Table:
         nearby = scan_filter(rows, self.key[0])
         same = [*self.key, identity]
         self.append(skew_join(rows, self._current(nearby).select(*same), same, "anti"))
-        return self._with_keys(rows, nearby)
+        return self._current(nearby, rows)
 
     def compact(self) -> None:
         """Fold all live revisions into one, so that reads need no reconciling."""
-        if len(self._live()) > 1:
-            self.overwrite(self.read())
+        if len(self._live()) < 2:
+            return
+        rows, order = self.read(), [*self.key, *self.layout.order]
+        if self.key and not self.layout.sharded:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        self.overwrite(rows)
 
     def _folder(self, revision: Revision) -> str:
         return f"{self.path}/revision={revision.name}"
@@ -153,30 +157,43 @@ class Table:
         schema_file = SharedPath(self.spark, f"{self._folder(revisions[-1])}/{_SCHEMA_FILE}")
         return StructType.fromJson(json.loads(schema_file.read_text()))
 
-    def _with_keys(self, keys: DataFrame, nearby: Column) -> DataFrame:
-        return skew_join(self._current(nearby), keys.select(*self.key).distinct(), self.key, "semi")
-
-    def _current(self, condition: Column, revisions: list[Revision] | None = None) -> DataFrame:
+    def _current(
+        self,
+        condition: Column | str = "true",
+        among: DataFrame | None = None,
+        revisions: list[Revision] | None = None,
+    ) -> DataFrame:
+        """The rows of some revisions, or the live ones. Both filters may only look at the key."""
         revisions = revisions or self._live()
         schema = self._schema(revisions)
+        columns = [f"`{name}`" for name in schema.fieldNames()]
         schema.add("_removed", "boolean").add("revision", "string").add("shard", "integer")
         folders = [self._folder(revision) for revision in revisions]
         rows = self.spark.read.load(folders, self.layout.format, schema, basePath=self.path)
         rows = rows.where(condition)
-
+        if among is not None:
+            rows = skew_join(rows, among.select(*self.key).distinct(), self.key, "semi")
         upserts = [revision.name for revision in revisions[1:] if revision.mode == "upsert"]
         if upserts:
-            replaced = rows.where(F.col("revision").isin(upserts)).groupBy(*self.key)
-            replaced = replaced.agg(F.max("revision").alias("_since"))
-            rows = skew_join(rows, replaced, self.key, "left")
-            rows = rows.where("_since IS NULL OR revision >= _since")
-        return rows.where("_removed IS NULL").drop("_removed", "_since", "revision", "shard")
+            rows = self._without_replaced(rows, upserts)
+        return rows.where("_removed IS NULL").selectExpr(*columns)
+
+    def _without_replaced(self, rows: DataFrame, upserts: list[str]) -> DataFrame:
+        if self.layout.unique:
+            return last_per_key(rows, self.key, ["revision", F.col("_removed").isNull()])
+        replaced = rows.where(F.col("revision").isin(upserts)).groupBy(*self.key)
+        replaced = replaced.agg(F.max("revision").alias("_since"))
+        if self.layout.sharded:
+            # Once the optimizer sees how few the keys are, it need not shuffle the many rows.
+            replaced = materialize(replaced)
+        joined = skew_join(rows, replaced, self.key, "left")
+        return joined.where("_since IS NULL OR revision >= _since")
 
     def _write(self, rows: DataFrame, mode: str) -> DataFrame:
         earlier = self._revisions()
         repeated = [revision for revision in earlier if self.tag and revision.tag == self.tag]
         if repeated:
-            return self._current(F.lit(True), repeated)
+            return self._current(revisions=repeated)
 
         number = int(earlier[-1].number) + 1 if earlier else 1
         shards = shuffle_partitions(self.spark) if self.layout.sharded else 0
@@ -194,4 +211,4 @@ class Table:
         folder = self._folder(revision)
         rows.write.save(folder, self.layout.format, partitionBy=partitioning, **UNMARKED)
         SharedPath(self.spark, f"{folder}/{_SCHEMA_FILE}").create_text(schema.json())
-        return self._current(F.lit(True), [revision])
+        return self._current(revisions=[revision])

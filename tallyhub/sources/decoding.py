@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-# Decoded payloads are handed back to Spark whenever they reach about this size.
+# Decoded payloads are handed back to Spark whenever they reach this size or number.
 _FLUSH_BYTES = 32 * 1024 * 1024
+_FLUSH_ROWS = 1024
 
 
 def decode_payloads(
@@ -43,7 +44,7 @@ def decode_payloads(
                     origins.append(origin)
                     found.append(record)
                     size += sum(len(part) for part in record if isinstance(part, (bytes, str)))
-                    if size >= _FLUSH_BYTES:
+                    if size >= _FLUSH_BYTES or len(found) >= _FLUSH_ROWS:
                         yield assemble(batch, origins, found)
                         origins, found, size = [], [], 0
             if found:

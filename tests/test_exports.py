@@ -153,3 +153,5 @@ def test_any_table_can_be_exported_in_each_format(spark, tmp_path):
     assert exported("csv") == "label,flag,share\n a|b ,True,0.00001\n,,\n"
     assert exported("tsv") == 'label|flag|share\n" a|b "|True|0.00001\n||\n'
     assert [tuple(json.loads(line).values()) for line in exported("json").splitlines()] == rows
+    fields = json.loads((tmp_path / "json/_schema.json").read_text())["fields"]
+    assert [field["type"] for field in fields] == ["string", "boolean", "number"]
