@@ -14,6 +14,7 @@ from tallyhub.model import NotFoundError
 from tallyhub.plans import intake, metadata
 from tallyhub.publishing.intake import answer_requests, read_package
 from tallyhub.sinks.store import Store
+from tallyhub.sources.embedded_parquet import CHUNK_ROWS
 from tallyhub.sources.tables import load_table
 from tallyhub.streaming.packages import stream_archives_to_listing
 from tests.support import at, parquet_bytes, records, stop_once_at, tuples, write_table, zip_bytes
@@ -259,6 +260,20 @@ def test_requests_can_name_the_uploaded_columns(spark, tables, ingested):
     assert bars == [(1, None, "", 10), (2, "south", "False", 11)]
 
 
+def test_long_members_are_read_in_chunks_without_losing_a_row(spark, tables, store):
+    numbers = list(range(1, 2 * CHUNK_ROWS + 100))
+    content = parquet_bytes(cnt=numbers, ward=[number % 3 for number in numbers])
+    archive = zip_bytes((CUBE, content), ("flu__long.flat.parquet", content))
+    data = tables(upload_archives=[{"archive_id": 1, "zip_bytes": archive}])
+    cells = intake.ingest_archives_to_aggregates(spark, data, store.root).where("site IS NULL")
+
+    sums = [(f"ward={ward}", sum(n for n in numbers if n % 3 == ward)) for ward in range(3)]
+    assert tuples(cells, "cell", "cnt") == sums
+    flat = read_package(store, "flu", "long", "001", "north")
+    assert tuples(flat, "row_no", "cnt") == list(zip(numbers, numbers))
+    assert tuples(store["intake/members"].read().selectExpr("size(chunks)")) == [(3,), (3,)]
+
+
 def test_routing_plans_moves_and_feeds_the_upload_log(spark, tables, store):
     folder = "site_upload/flu/visits/north/visits__001"
     targets = {

@@ -99,7 +99,9 @@ def test_ordered_aggregates_are_stored_in_order_and_replaced_alone(spark, tables
     merging.write_ordered_aggregates(spark, newer, store.root)
     scans = read_ordered(store, "flu__scans__001")
     assert tuples(scans, "row_no", "site", "cnt") == [(1, None, 18), (2, "north", 18)]
-    assert read_ordered(store, "flu__visits__001").count() == 8
+    upkeep.compact_store(spark, store.root)
+    visits = tuples(read_ordered(store, "flu__visits__001"), "row_no", "cnt")
+    assert visits == list(enumerate([60, 30, 30, 30, 20, 20, 20, 10], start=1))
 
 
 def test_flat_tables_are_replaced_and_archived(spark, tables, store):

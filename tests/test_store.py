@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -33,6 +34,15 @@ def test_upsert_replaces_and_removes_only_the_given_keys(spark, tmp_path, rows,
     assert [tuples(table.lookup(key)) for key in "abc"] == [[("a", 6)], [], [("c", 4)]]
 
 
+def test_a_lookup_opens_only_the_shard_of_its_key(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), TableLayout(["table_id"], sharded=True))
+    table.upsert(rows(*[(str(number), number) for number in range(100)]))
+    for file in tmp_path.rglob("*.parquet"):
+        if "7" not in pq.ParquetFile(file).read()["table_id"].to_pylist():
+            file.write_bytes(b"damaged on purpose, so that opening it would fail")
+    assert tuples(table.lookup("7")) == [("7", 7)]
+
+
 def test_reading_among_many_keys_loses_none(spark, store):
     everything = spark.range(1000).select(F.col("id").cast("string").alias("table_id"), "id")
     store["column_types"].upsert(everything)
