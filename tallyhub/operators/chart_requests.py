@@ -37,10 +37,10 @@ MAX_COLUMNS = 63
 CHARTS_PER_COPY = 64
 
 
-def with_chart_id(requests: DataFrame, name: str = "chart_id") -> DataFrame:
+def with_chart_id(requests: DataFrame) -> DataFrame:
     """Add the identity that equal requests share. Null filters become an empty list."""
     filled = requests.withColumn("filters", F.coalesce("filters", F.array()))
-    return filled.withColumn(name, F.unhex(F.sha2(F.to_json(F.struct(*CHART)), 256)))
+    return filled.withColumn("chart_id", F.unhex(F.sha2(F.to_json(F.struct(*CHART)), 256)))
 
 
 def distinct_charts(requests: DataFrame) -> DataFrame:
@@ -261,7 +261,7 @@ def _label(position: str, data_type: str) -> Column:
 def answer(charts: DataFrame, cells: DataFrame, none_label: str = NONE_LABEL) -> DataFrame:
     """The bars of prepared charts: ``chart_id``, ``stratum``, ``label``, their types and ``cnt``.
 
-    ``charts`` is read twice, so it should be materialized.
+    ``charts`` is read several times, so it should be materialized.
     """
     slice_key = ["package_id", "slice"]
     probes = charts.withColumn("slice", F.explode("slices")).drop("slices")

@@ -104,19 +104,21 @@ def chart(
     """Counts by ``column`` and, if given, ``stratifier``.
 
     Every column of ``cube`` is a dimension except the count column and the ``per`` columns, which
-    get a chart each. Values keep their types, and the count is returned as ``cnt``.
+    get a chart each. Values keep their types, and the count is returned as ``cnt``. A single
+    chart comes sorted by stratum and label.
     """
     count = count_column(cube.columns)
     types = {name: kind for name, kind in cube.dtypes if name not in (count, *per)}
     charted = [column] if stratifier is None else [stratifier, column]
     if column == stratifier or not set(charted) <= set(types):
         raise ValueError(f"cannot chart {charted} of a cube with dimensions {list(types)}")
-    return (
+    bars = (
         cube.where(in_slice(charted, filtered_columns(filters), list(types)))
         .where(filter_condition(filters, column, types, reading, none_label))
         .groupBy(*per, *charted)
         .agg(F.sum(count).alias("cnt"))
     )
+    return bars if per else bars.orderBy(*charted)
 
 
 def stratified_chart(

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhub.operators.chart_requests import with_chart_id
-from tallyhub.operators.grouping import fan_out
+from tallyhub.operators.chart_requests import distinct_charts, with_chart_id
+from tallyhub.operators.grouping import fan_out, skew_join
 
 # Columns of these types sort by number; all others sort by code point.
 NUMERIC_TYPES = ["bigint", "int", "double"]
@@ -17,9 +17,10 @@ def without_stratifier(requests: DataFrame) -> DataFrame:
     return requests.withColumn("stratifier", F.lit(None).cast("string"))
 
 
-def _sorted_list(text: str, data_type: str, item: Column) -> Column:
-    """Collect ``item``, ascending by the label in ``text``."""
-    number = F.when(F.col(data_type).isin(NUMERIC_TYPES), F.col(text).try_cast("decimal(38,18)"))
+def _sorted_list(name: str, item: Column) -> Column:
+    """Collect items that start with a ``label`` or a ``stratum``, ascending by it."""
+    is_numeric = F.col(f"{name}_type").isin(NUMERIC_TYPES)
+    number = F.when(is_numeric, F.col(name).try_cast("decimal(38,18)"))
     entries = F.collect_list(F.struct(number.alias("number"), item.alias("item")))
     return F.sort_array(entries)["item"]
 
@@ -27,7 +28,7 @@ def _sorted_list(text: str, data_type: str, item: Column) -> Column:
 def _sections(bars: DataFrame) -> DataFrame:
     """One row per chart and stratum, with its sorted ``chart_rows``."""
     return bars.groupBy("chart_id", "stratum", "stratum_type").agg(
-        _sorted_list("label", "label_type", F.struct("label", "cnt")).alias("chart_rows"),
+        _sorted_list("label", F.struct("label", "cnt")).alias("chart_rows"),
         F.count("*").alias("row_count"),
         F.sum("cnt").alias("total_count"),
     )
@@ -54,43 +55,46 @@ def plain_payloads(requests: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def _sources(requests: DataFrame) -> DataFrame:
+    """For each distinct stratified chart, as ``payload_id``, the two charts that make it up."""
+    own = distinct_charts(requests).withColumnRenamed("chart_id", "payload_id")
+    both = own.withColumn("stratifier", F.explode(F.array("stratifier", F.lit(None))))
+    is_totals = F.col("stratifier").isNull().alias("is_totals")
+    return with_chart_id(both).select("payload_id", "chart_id", is_totals)
+
+
 def stratified_payloads(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """One payload per stratified request. ``bars`` also answers them without the stratifier."""
-    section = F.struct("stratum", "chart_rows")
     per_chart = _sections(bars).groupBy("chart_id")
     per_chart = per_chart.agg(
-        _sorted_list("stratum", "stratum_type", section).alias("sections"),
+        _sorted_list("stratum", F.struct("stratum", "chart_rows")).alias("sections"),
         F.sum("row_count").alias("row_count"),
         F.sum("total_count").alias("total_count"),
     )
 
-    asked = requests.withColumn("asked_stratifier", F.col("stratifier"))
-    both_charts = with_chart_id(asked.unionByName(without_stratifier(asked)))
-    is_totals = F.col("stratifier").isNull()
-
-    def pick(side: Column, name: str) -> Column:
-        return F.first(F.when(side, F.col(name)), ignorenulls=True)
+    def pick(name: str, is_totals: bool) -> Column:
+        return F.first(F.when(F.col("is_totals") == is_totals, F.col(name)), ignorenulls=True)
 
-    return (
-        fan_out(both_charts, per_chart, ["chart_id"], "request_id", "left")
-        .groupBy("request_id", "chart_column", "asked_stratifier", "filters")
+    bodies = (
+        skew_join(per_chart, _sources(requests), ["chart_id"])
+        .groupBy(F.col("payload_id").alias("chart_id"))
         .agg(
-            pick(~is_totals, "row_count").alias("row_count"),
-            pick(is_totals, "total_count").alias("total_count"),
-            F.get(pick(is_totals, "sections"), 0)["chart_rows"].alias("label_totals"),
-            pick(~is_totals, "sections").alias("sections"),
-        )
-        .select(
-            "request_id",
-            "chart_column",
-            F.col("asked_stratifier").alias("stratifier"),
-            "filters",
-            _or_zero("row_count"),
-            _or_zero("total_count"),
-            _or_empty("label_totals"),
-            _or_empty("sections"),
+            pick("row_count", is_totals=False).alias("row_count"),
+            pick("sections", is_totals=False).alias("sections"),
+            pick("total_count", is_totals=True).alias("total_count"),
+            F.get(pick("sections", is_totals=True), 0)["chart_rows"].alias("label_totals"),
         )
     )
+    return fan_out(with_chart_id(requests), bodies, ["chart_id"], "request_id", "left").select(
+        "request_id",
+        "chart_column",
+        "stratifier",
+        "filters",
+        _or_zero("row_count"),
+        _or_zero("total_count"),
+        _or_empty("label_totals"),
+        _or_empty("sections"),
+    )
 
 
 def _pairs(chart_rows: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhub.operators.charts import stratified_chart
 from tallyhub.operators.cubes import build_cube, merge_cubes
+from tallyhub.operators.grouping import skew_join
 from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import load_table
 
@@ -20,10 +21,11 @@ def build_site_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, customers, nations, regions = (
         load_table(spark, data_dir, name) for name in ("orders", "customer", "nation", "region")
     )
-    named = regions.dropna(subset="r_name")
-    sites = nations.join(named, F.col("n_regionkey") == F.col("r_regionkey"))
-    located = customers.join(sites, F.col("c_nationkey") == F.col("n_nationkey"))
-    lines = orders.join(located, F.col("o_custkey") == F.col("c_custkey")).select(
+    sites = nations.join(regions, F.col("n_regionkey") == F.col("r_regionkey"))
+    by_nation = sites.select(F.col("n_nationkey").alias("c_nationkey"), "r_name").dropna()
+    located = skew_join(customers, by_nation, ["c_nationkey"])
+    by_customer = located.select(F.col("c_custkey").alias("o_custkey"), "r_name")
+    lines = skew_join(orders, by_customer, ["o_custkey"]).select(
         F.col("r_name").alias("site"),
         F.col("o_orderstatus").alias("order_status"),
         F.col("o_orderpriority").alias("order_priority"),

@@ -273,7 +273,7 @@ def test_any_cube_can_be_built_merged_and_charted(spark):
     assert same_rows(merged, build_cube(lines, ["ward", "smoker", "site"], per=[]))
 
     bars = charts.chart(merged.withColumnRenamed("cnt", "cnt_stays"), "ward", None, ["ward:gt:2"])
-    assert tuples(bars) == [("3", 50), (NONE_LABEL, 50)]
+    assert bars.collect() == [("3", 50), (NONE_LABEL, 50)]
     with pytest.raises(ValueError, match="unknown column or type"):
         charts.chart(merged, "ward", filters=["ward:like:1"])
 

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,8 +19,25 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir):
+    """The selected jobs, running side by side, since none of them keeps the cores busy alone."""
+    names = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module
+    ]
+
+    def run(name):
+        return JOBS[name](spark, sample_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, sample_dir, name):
-    actual = JOBS[name](spark, sample_dir).toArrow()
+def test_job_matches_its_statement(results, sample_dir, name):
+    actual = results[name].result()
     assert actual.num_rows > 0
     assert difference(connect(sample_dir), actual, STATEMENTS[name]) is None
