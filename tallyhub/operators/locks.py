@@ -145,14 +145,18 @@ def decide_requests(validated: DataFrame, locks: DataFrame) -> DataFrame:
     )
 
 
-def lock_usage(valid: DataFrame, locks: DataFrame) -> DataFrame:
-    """Add how many later requests each lock let through and how many it refused."""
-    lock_id = F.col("lock_id")
-    during = with_live_lock(valid, locks, "requested_at", F.col("request_id"))
-    continues = F.col("transaction_id").eqNullSafe(lock_id)
-    counts = (
-        during.where(F.col("request_id") != lock_id)
-        .groupBy("lock_id")
-        .agg(F.count_if(continues).alias("n_continued"), F.count_if(~continues).alias("n_refused"))
+def lock_usage(valid: DataFrame) -> DataFrame:
+    """The locks that valid requests open, with how many later ones each let through and refused."""
+    during = with_live_lock(valid, open_locks(valid), "requested_at", F.col("request_id"))
+    opened_at = F.min("requested_at")
+    n_continued = F.count_if(F.col("transaction_id") == F.col("lock_id"))
+    return (
+        during.dropna(subset="lock_id")
+        .groupBy("lock_id", *SITE_STUDY)
+        .agg(
+            opened_at.alias("opened_at"),
+            F.timestamp_micros(F.unix_micros(opened_at) + _LOCK_MICROS).alias("expires_at"),
+            n_continued.alias("n_continued"),
+            (F.count("*") - 1 - n_continued).alias("n_refused"),
+        )
     )
-    return locks.join(counts, "lock_id", "left").fillna(0, ["n_continued", "n_refused"])

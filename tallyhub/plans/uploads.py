@@ -76,6 +76,6 @@ def upload_transaction_lifecycle(
     or never_unpacked. The last three were released by the timed clean-up and count as stalled.
     """
     valid = validated_requests(spark, data_dir).where(F.col("problem").isNull())
-    held = locks.lock_usage(valid, materialize(locks.open_locks(valid)))
+    held = locks.lock_usage(valid)
     uploads = completeness.upload_progress(load_table(spark, data_dir, "upload_notices"))
     return completeness.transaction_lifecycle(held, uploads, moment(as_of))

@@ -26,16 +26,15 @@ class TableLayout(NamedTuple):
     format: str = "parquet"
 
 
-_LOCK = ["study", "site"]
 _PERIOD = [*STUDY_VERSION, "site"]
 
 STORED_TABLES = {
     # Upload requests and transactions
     "rejected_requests": TableLayout(),
     "upload_locks": TableLayout(),
-    "valid_requests": TableLayout(_LOCK),
-    "lock_usage": TableLayout(["lock_id"], unique=True),
-    "expected_files": TableLayout(_LOCK, unique=True),
+    "valid_requests": TableLayout(["requested_at"]),
+    "lock_usage": TableLayout(["expires_at", "lock_id"], unique=True),
+    "expected_files": TableLayout(["study", "site"], unique=True),
     "upload_transactions": TableLayout(["notice_id"], unique=True),
     "refresh_requests": TableLayout(["notice_id"]),
     "notice_log": TableLayout(["sent_at"]),

@@ -10,6 +10,7 @@ from tallyhub.functions.times import floor_div, micros_between
 from tallyhub.model import SITE_STUDY, SITE_STUDY_VERSION
 from tallyhub.operators import completeness, locks, routing
 from tallyhub.operators.completeness import WINDOW_MICROS, WINDOW_SECONDS
+from tallyhub.operators.grouping import skew_join
 from tallyhub.session import materialize
 from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import load_table
@@ -32,16 +33,17 @@ __all__ = [
 
 def _update_locks(valid: DataFrame, store: Store) -> None:
     """Work out again the locks that new requests can change: those that end after the earliest."""
-    usage = store["lock_usage"]
-    history, unsettled = store["valid_requests"].accumulate(valid, "request_id"), None
+    log, usage = store["valid_requests"], store["lock_usage"]
+    requests, unsettled = log.append(valid), None
     if usage.exists():
-        earliest = valid.agg(F.min(F.unix_micros("requested_at"))).first()[0]
+        earliest = requests.agg(F.min(F.unix_micros("requested_at"))).first()[0]
         since = F.timestamp_micros(F.lit(earliest).cast("bigint"))
+        touched = requests.select(*SITE_STUDY).distinct()
         recent = usage.read().where(F.col("expires_at") > since)
-        unsettled = materialize(recent.join(valid.select(*SITE_STUDY), SITE_STUDY, "semi"))
-        history = materialize(locks.requests_to_replay(history, unsettled, since))
-    opened = materialize(locks.open_locks(history))
-    usage.upsert(locks.lock_usage(history, opened), replacing=unsettled)
+        unsettled = skew_join(recent, touched, SITE_STUDY, "semi")
+        history = skew_join(log.read(), touched, SITE_STUDY, "semi")
+        requests = locks.requests_to_replay(history, unsettled, since)
+    usage.upsert(locks.lock_usage(materialize(requests.distinct())), replacing=unsettled)
 
 
 def maintain_locks(requests: DataFrame, users: DataFrame, store: Store) -> DataStreamWriter:
