@@ -1,4 +1,4 @@
-"""Naming an intermediate value inside one expression."""
+"""Helpers built on array functions."""
 
 from __future__ import annotations
 
@@ -14,3 +14,12 @@ def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
     Spark shares repeated subexpressions neither inside array functions nor between branches.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def first_of_each(structs: Column, field: str) -> Column:
+    """The first struct of a list for each non-null value of one of its fields."""
+
+    def firsts(names: Column) -> Column:
+        return F.filter(structs, lambda item, i: F.array_position(names, item[field]) == i + 1)
+
+    return with_value(structs[field], firsts)

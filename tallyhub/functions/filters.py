@@ -17,7 +17,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhub.functions.binding import with_value
+from tallyhub.functions.arrays import with_value
 from tallyhub.functions.times import parse_local_time
 from tallyhub.model import NONE_LABEL
 

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhub.functions.binding import with_value
+from tallyhub.functions.arrays import with_value
 
 # The names that the Table Schema standard gives to Spark's types. All others count as text.
 _SCHEMA_TYPES = {

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhub.functions import keys
+from tallyhub.functions.arrays import first_of_each
 from tallyhub.functions.column_types import COUNT_PREFIX, legacy_type, semantic_type
 from tallyhub.model import DIMENSIONS, FLAT_VALUES, PACKAGE
 from tallyhub.operators.flat import declared_values, with_totals
@@ -22,10 +23,8 @@ TABLE = ["table_id", "study", "package_name", "study_version", "site", "package_
 def file_column_types(files: DataFrame, *keep: str) -> DataFrame:
     """One row per file and column name, with its type now and in the first edition."""
     name, storage_type = F.col("column.col_name"), F.col("column.col_type")
-    names = F.col("file_columns.col_name")
-    firsts = F.filter("file_columns", lambda c, i: F.array_position(names, c["col_name"]) == i + 1)
-    return files.select("file_id", *keep, F.explode(firsts).alias("column")).select(
-        "file_id",
+    firsts = first_of_each(F.col("file_columns"), "col_name")
+    return files.select(*keep, F.explode(firsts).alias("column")).select(
         *keep,
         name.alias("col_name"),
         semantic_type(name, storage_type).alias("semantic_type"),
@@ -99,29 +98,42 @@ def with_table(rows: DataFrame, is_flat: Column) -> DataFrame:
     )
 
 
-def describe_tables(files: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:
-    """One row per table and column, with ``semantic_type``, ``n_distinct`` and ``total``.
-
-    ``files`` has the ``TABLE`` columns; of a table's files the first to name a column types it.
-    ``counts`` and ``totals`` are keyed by ``table_id``. Tables without a total are left out.
-    """
+def _declared_columns(files: DataFrame, *keep: str) -> DataFrame:
+    """The typed columns of files that have the ``TABLE`` columns. Cubes also get their site."""
     site_column = F.struct(F.lit("site").alias("col_name"), F.lit("string").alias("col_type"))
     declared = F.coalesce("file_columns", F.array())
     is_cube = F.col("package_type") == "cube"
     with_site = F.when(is_cube, F.array_prepend(declared, site_column)).otherwise(declared)
-    details = F.struct(*TABLE[1:], "semantic_type")
-    columns = (
-        file_column_types(files.withColumn("file_columns", with_site), *TABLE)
-        .groupBy("table_id", F.col("col_name").alias("column_name"))
-        .agg(F.min_by(details, "file_id").alias("details"))
-        .select("table_id", "column_name", "details.*")
-    )
+    typed = file_column_types(files.withColumn("file_columns", with_site), *TABLE, *keep)
+    return typed.withColumnRenamed("col_name", "column_name").drop("legacy_type")
+
+
+def _with_counts(columns: DataFrame, counts: DataFrame) -> DataFrame:
     is_count = F.col("column_name").startswith(COUNT_PREFIX)
-    return (
-        columns.join(counts, ["table_id", "column_name"], "left")
-        .withColumn("n_distinct", F.when(~is_count, F.coalesce("n_distinct", F.lit(0))))
-        .join(totals, "table_id")
+    counted = columns.join(counts, ["table_id", "column_name"], "left")
+    return counted.withColumn("n_distinct", F.when(~is_count, F.coalesce("n_distinct", F.lit(0))))
+
+
+def describe_tables(tables: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row per table and column, with ``semantic_type``, ``n_distinct`` and ``total``.
+
+    ``tables`` has one row per table, with the ``TABLE`` columns, ``file_columns`` and ``total``.
+    """
+    return _with_counts(_declared_columns(tables, "total"), counts)
+
+
+def _describe_files(files: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Like :func:`describe_tables`, where the first of a table's files to name a column types it.
+
+    Tables without a total are left out.
+    """
+    columns = (
+        _declared_columns(files, "file_id")
+        .groupBy("table_id", "column_name")
+        .agg(F.min_by(F.struct(*TABLE[1:], "semantic_type"), "file_id").alias("first"))
+        .select("table_id", "column_name", "first.*")
     )
+    return _with_counts(skew_join(columns, totals, ["table_id"]), counts)
 
 
 def describe_aggregates(files: DataFrame, aggregates: DataFrame) -> DataFrame:
@@ -133,14 +145,13 @@ def describe_aggregates(files: DataFrame, aggregates: DataFrame) -> DataFrame:
     def by_id(rows: DataFrame) -> DataFrame:
         return rows.withColumn("table_id", keys.package_id()).drop(*PACKAGE)
 
-    return describe_tables(with_table(files, F.lit(False)), by_id(counts), by_id(totals))
+    return _describe_files(with_table(files, F.lit(False)), by_id(counts), by_id(totals))
 
 
 def describe_flat_tables(tables: DataFrame, table_rows: DataFrame) -> DataFrame:
     """The column metadata of flat tables that know their ``total``, even if it is 0."""
     counts = distinct_counts(table_rows, ["table_id"], FLAT_VALUES)
-    totals = tables.select("table_id", "total")
-    return describe_tables(with_table(tables, F.lit(True)), counts, totals)
+    return describe_tables(with_table(tables, F.lit(True)), counts)
 
 
 def stale_columns(described: DataFrame, recorded: DataFrame) -> DataFrame:
@@ -173,7 +184,7 @@ def describe_store(files: DataFrame, cube_rows: DataFrame, flat_rows: DataFrame)
     flat_counts = distinct_counts(rows_of(flat_rows, "flat"), ["table_id"], FLAT_VALUES)
     file_totals = rows_of(flat_rows.groupBy("file_id").count(), "flat")
     flat_totals = file_totals.groupBy("table_id").agg(F.sum("count").alias("total"))
-    return describe_tables(
+    return _describe_files(
         tables,
         distinct_counts(cubes, ["table_id"], CUBE_COLUMNS).unionByName(flat_counts),
         cells.groupBy("table_id").agg(F.max("cnt").alias("total")).unionByName(flat_totals),

@@ -18,7 +18,7 @@ __all__ = [
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that the dashboard shows for each column of each file, now and originally."""
-    return profile.file_column_types(load_table(spark, data_dir, "upload_files"))
+    return profile.file_column_types(load_table(spark, data_dir, "upload_files"), "file_id")
 
 
 def profile_cube_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,20 @@
-"""Each job returns what its plain SQL statement says."""
+"""Each job returns what its plain SQL statement says, on the sample data and a rougher copy."""
 
 import importlib
+import itertools
 import pkgutil
+import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import tallyhub
 from tallyhub.jobs import JOBS
+from tallyhub.model import DIMENSIONS, FLAT_VALUES
+from tallyhub.sources.tables import SCHEMAS
 from tests.support import connect, difference
 
 STATEMENTS = {
@@ -18,26 +25,68 @@ STATEMENTS = {
     if name.isupper() and name.lower() in JOBS
 }
 
+# The columns that may be null, and the tables in which a row may be repeated.
+NULLABLE = {
+    "site_users": ["display"],
+    "upload_requests": ["transaction_id", "study", "filename", "sent_version"],
+    "upload_files": ["file_columns", "date_rows"],
+    "cube_rows": DIMENSIONS,
+    "flat_rows": FLAT_VALUES,
+    "upload_notices": ["site", "study", "study_version", "members", "object_key"],
+    "catalog_tables": ["folder"],
+    "chart_requests": ["chart_column", "stratifier", "filters"],
+    "orders": ["o_custkey", "o_orderstatus", "o_orderdate", "o_orderpriority"],
+    "customer": ["c_nationkey"],
+}
+REPEATABLE = ["cube_rows", "metadata_messages", "upload_notices"]
+
+
+def roughen(name, table, rng):
+    """A table with more nulls, equal times, lost and repeated rows, in another order."""
+    rows = [row for row in table.to_pylist() if len(table) < 30 or rng.random() > 0.03]
+    for previous, row in itertools.pairwise(rows):
+        for column, value in row.items():
+            if column in NULLABLE.get(name, []) and rng.random() < 0.05:
+                row[column] = None
+            elif isinstance(value, list) and rng.random() < 0.1:
+                row[column] = rng.choice([[], [None, *value], value * 2])
+            elif isinstance(value, datetime) and rng.random() < 0.2:
+                row[column] = previous[column]
+    if name in REPEATABLE:
+        if name != "cube_rows":
+            rows = list({row[table.column_names[0]]: row for row in rows}.values())
+        rows += rng.choices(rows, k=len(rows) // 10)
+    rng.shuffle(rows)
+    return pa.Table.from_pylist(rows, table.schema)
+
+
+@pytest.fixture(scope="module")
+def folders(sample_dir, tmp_path_factory):
+    rough, rng = tmp_path_factory.mktemp("rough"), random.Random(8)
+    for name in [*SCHEMAS, "orders", "customer", "nation", "region"]:
+        table = roughen(name, pq.read_table(f"{sample_dir}/{name}.parquet"), rng)
+        pq.write_table(table, rough / f"{name}.parquet")
+    return {"sample": sample_dir, "rough": str(rough)}
+
 
 @pytest.fixture(scope="module")
-def results(request, spark, sample_dir):
+def results(request, spark, folders):
     """The selected jobs, running side by side, since none of them keeps the cores busy alone."""
-    names = [
-        item.callspec.params["name"]
-        for item in request.session.items
-        if item.module is request.module
-    ]
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in own_tests]
 
-    def run(name):
-        return JOBS[name](spark, sample_dir).toArrow()
+    def run(name, data):
+        return JOBS[name](spark, folders[data]).toArrow()
 
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in names}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample", "rough"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(results, sample_dir, name):
-    actual = results[name].result()
+def test_job_matches_its_statement(results, folders, name, data):
+    actual = results[name, data].result()
     assert actual.num_rows > 0
-    assert difference(connect(sample_dir), actual, STATEMENTS[name]) is None
+    with connect(folders[data]) as connection:
+        assert difference(connection, actual, STATEMENTS[name]) is None
