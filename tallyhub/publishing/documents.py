@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhub.operators import documents as docs
 from tallyhub.operators import entries
+from tallyhub.operators.grouping import scan_filter
 from tallyhub.session import cached, together
 from tallyhub.sinks import files
 from tallyhub.sinks.store import Store, Table
@@ -23,7 +24,10 @@ def _pending(messages: DataFrame, store: Store) -> DataFrame:
     """
     digested = messages.withColumn("digest", F.xxhash64("doc_key", "updates"))
     applied = store["applied_messages"]
-    return digested.join(applied.read(), _MESSAGE, "anti") if applied.exists() else digested
+    if not applied.exists():
+        return digested
+    nearby = applied.read().where(scan_filter(messages, "message_seq"))
+    return digested.join(nearby, _MESSAGE, "anti")
 
 
 def apply_messages(messages: DataFrame, store: Store) -> DataFrame:

@@ -38,7 +38,7 @@ STORED_TABLES = {
     "upload_transactions": TableLayout(["notice_id"], unique=True),
     "refresh_requests": TableLayout(["notice_id"]),
     "notice_log": TableLayout(["sent_at"]),
-    "completion_announcements": TableLayout(["notice_id"]),
+    "completion_announcements": TableLayout(["sent_at"]),
     # Unpacking and routing
     "uploaded_members": TableLayout(["upload_key"]),
     "kept_archives": TableLayout(["archive_id"]),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhub.functions.times import floor_div, micros_between
-from tallyhub.model import SITE_STUDY, SITE_STUDY_VERSION
+from tallyhub.model import SITE_STUDY
 from tallyhub.operators import completeness, locks, routing
 from tallyhub.operators.completeness import WINDOW_MICROS, WINDOW_SECONDS
 from tallyhub.operators.grouping import skew_join
@@ -133,12 +133,12 @@ def _announce_completions(batch: DataFrame, store: Store) -> None:
     at = F.unix_micros("sent_at")
     reach = log.append(batch).agg(F.min(at) - WINDOW_MICROS, F.max(at) + WINDOW_MICROS).first()
     bounds = [F.timestamp_micros(F.lit(time).cast("bigint")) for time in reach]
-    nearby = log.read().where(F.col("sent_at").between(*bounds))
+    nearby = F.col("sent_at").between(*bounds)
 
-    completed = completeness.upload_progress(nearby).dropna(subset="trigger_id")
+    completed = completeness.upload_progress(log.read().where(nearby)).dropna(subset="trigger_id")
     if announcements.exists():
-        completed = completed.join(announcements.read(), "notice_id", "anti")
-    announcements.append(completed.select("notice_id", *SITE_STUDY_VERSION, "n_expected"))
+        completed = completed.join(announcements.read().where(nearby), "notice_id", "anti")
+    announcements.append(completed.select(*completeness.UPLOAD, "n_expected"))
 
 
 def maintain_announcements(notices: DataFrame, store: Store) -> DataStreamWriter:
@@ -152,4 +152,4 @@ def stream_first_completions(
     """Announce each upload's completion exactly once, whatever is delivered after it."""
     store = Store(spark, store_dir)
     drain(maintain_announcements(read_stream(store, data_dir, "upload_notices"), store))
-    return store["completion_announcements"].read()
+    return store["completion_announcements"].read().drop("sent_at")
