@@ -53,8 +53,9 @@ def read_stream(store: Store, data_dir: str, table: str, batches: int = BATCHES)
         folder = _split_backlog(store, data_dir, table, batches)
     n_files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
     per_batch = max(round(n_files / batches), 1)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(folder)
+    # By default Spark would ignore a file that arrives with a time over a week old.
+    reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[table]).parquet(folder)
 
 
 def checkpointed(stream: DataFrame, store: Store, name: str) -> DataStreamWriter:

@@ -1,6 +1,7 @@
 """Streams with late rows, redeliveries, restarts and stops in the middle of a batch."""
 
 import itertools
+import os
 from datetime import date
 
 import pytest
@@ -135,9 +136,11 @@ def test_a_bound_on_lateness_frees_the_join_state(spark, deliver, store):
     assert held == {"symmetricHashJoin": 3, "dedupe": 1}
 
 
-def test_each_file_is_routed_once_across_restarts(spark, deliver, store):
-    for name in ["a.cube.parquet", "b.cube.parquet"]:
-        data = deliver(bucket_objects=[{"object_key": f"site_upload/flu/p/north/001/{name}"}])
+def test_each_file_is_routed_once_across_restarts_however_old(spark, deliver, store):
+    for number, delivered_at in enumerate([1_700_000_000, 1_600_000_000]):
+        key = f"site_upload/flu/p/north/001/{number}.cube.parquet"
+        data = deliver(bucket_objects=[{"object_key": key}])
+        os.utime(f"{data}/bucket_objects.parquet/{number}.parquet", (delivered_at, delivered_at))
         traffic = uploads.stream_route_uploads(spark, data, store.root)
     assert tuples(traffic) == [("flu", "north", "cube", 2, 20, at(0))]
 
