@@ -32,9 +32,9 @@ CHART = ["package_id", "chart_column", "stratifier", "filters"]
 # A slice is a bigint with one bit per column, so only packages up to this width can be charted.
 MAX_COLUMNS = 63
 
-# A slice with more charts than this is copied, and each copy serves a share of them. That keeps
-# a join task's work in proportion to its input, which is what adaptive execution balances.
-CHARTS_PER_COPY = 64
+# A slice's charts and cells meet in blocks of about this size, each with a join key of its own.
+CHARTS_PER_BLOCK = 128
+CELLS_PER_BLOCK = 2048
 
 
 def with_chart_id(requests: DataFrame) -> DataFrame:
@@ -258,28 +258,46 @@ def _label(position: str, data_type: str) -> Column:
     return F.when(F.col(data_type) == "boolean", boolean_label(value == "true")).otherwise(value)
 
 
-def answer(charts: DataFrame, cells: DataFrame, none_label: str = NONE_LABEL) -> DataFrame:
-    """The bars of prepared charts: ``chart_id``, ``stratum``, ``label``, their types and ``cnt``.
+def _meet_cells(charts: DataFrame, cells: DataFrame) -> DataFrame:
+    """Pair each chart with the summed cells of its slices.
 
-    ``charts`` is read several times, so it should be materialized.
+    A large or popular slice is cut into a grid of blocks. Each cell goes to one row of the grid
+    and each chart to one column, so every pair meets once and no block is large.
     """
     slice_key = ["package_id", "slice"]
+
+    def n_blocks(size: int, name: str) -> Column:
+        return F.ceil(F.count("*") / size).alias(name)
+
+    def one_of(count: str, identity: str) -> Column:
+        return F.pmod(F.xxhash64(identity), F.col(count)) + 1
+
+    def each_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(1), count))
+
     probes = charts.withColumn("slice", F.explode("slices")).drop("slices")
-    copies = F.ceil(F.count("*") / CHARTS_PER_COPY).alias("copies")
-    demand = probes.groupBy(*slice_key).agg(copies)
+    demand = probes.groupBy(*slice_key).agg(n_blocks(CHARTS_PER_BLOCK, "width"))
+    wanted = skew_join(cells, demand, slice_key).groupBy(*slice_key, "width", "values")
+    summed = materialize(wanted.agg(F.sum("cnt").alias("cnt")))
+    grids = summed.groupBy(*slice_key, "width").agg(n_blocks(CELLS_PER_BLOCK, "height"))
 
-    copied_cells = (
-        skew_join(cells, demand, slice_key)
-        .groupBy(*slice_key, "values", "copies")
-        .agg(F.sum("cnt").alias("cnt"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .drop("copies")
+    placed_cells = skew_join(summed.drop("width"), grids, slice_key).withColumns(
+        {"grid_row": one_of("height", "values"), "grid_column": each_of("width")}
     )
-    salted_probes = skew_join(probes, demand, slice_key).withColumn(
-        "copy", F.pmod(F.xxhash64("chart_id"), F.col("copies")) + 1
+    placed_charts = skew_join(probes, grids, slice_key).withColumns(
+        {"grid_row": each_of("height"), "grid_column": one_of("width", "chart_id")}
     )
+    block = [*slice_key, "grid_row", "grid_column"]
+    return skew_join(placed_cells, placed_charts.drop("width", "height"), block)
+
+
+def answer(charts: DataFrame, cells: DataFrame, none_label: str = NONE_LABEL) -> DataFrame:
+    """The bars of prepared charts: ``chart_id``, ``stratum``, ``label``, their types and ``cnt``.
+
+    ``charts`` is read several times, so it should be materialized.
+    """
     return (
-        skew_join(copied_cells, salted_probes, [*slice_key, "copy"])
+        _meet_cells(charts, cells)
         .where(_passes(none_label))
         .groupBy(
             "chart_id",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhub.functions.filters import FILTER_TYPES
 from tallyhub.model import DIMENSION_TYPES, NONE_LABEL
-from tallyhub.operators import charts
+from tallyhub.operators import chart_requests, charts
 from tallyhub.operators.cubes import build_cube, merge_cubes
 from tallyhub.plans import requests
 from tallyhub.sources.tables import load_table
@@ -147,7 +147,11 @@ def test_there_are_54_filter_types():
     assert families == dict(wildcard=8, pattern=12, date=20, number=6, boolean=4, presence=4)
 
 
-def test_requests_of_every_filter_type_match_the_evaluator(spark, tables):
+@pytest.mark.parametrize("small_blocks", [False, True])
+def test_requests_of_all_filter_types_match_the_evaluator(spark, tables, monkeypatch, small_blocks):
+    if small_blocks:
+        monkeypatch.setattr(chart_requests, "CHARTS_PER_BLOCK", 16)
+        monkeypatch.setattr(chart_requests, "CELLS_PER_BLOCK", 8)
     rng = random.Random(3)
     rows, asked = cube_rows(rng), list(random_requests(rng))
     data = tables(cube_rows=rows, upload_files=FILES, chart_requests=asked)
