@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from tallyhub.jobs import JOBS
@@ -22,10 +22,10 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhub", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -40,10 +40,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run the job that the arguments name. Returns 1 if it looked up something unknown."""
-    options = vars(build_parser().parse_args(argv))
-    job, output, n_shown = JOBS[options.pop("job")], options.pop("output"), options.pop("show")
+    options = vars(build_parser(jobs).parse_args(argv))
+    job, output, n_shown = jobs[options.pop("job")], options.pop("output"), options.pop("show")
     spark = build_session()
     try:
         with temporary_steps(spark):

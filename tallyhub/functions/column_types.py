@@ -15,6 +15,36 @@ STATISTIC_NAMES = ["median", "average", "std_dev", "percentage"]
 
 COUNT_PREFIX = "cnt"
 
+# The Spark type that holds the values of each family of storage types. All others count as text.
+_VALUE_TYPES = {
+    "u?int": "bigint",
+    "float": "double",
+    "decimal": "decimal(38,18)",
+    "boolean": "boolean",
+    "date": "date",
+    "timestamp": "timestamp_ntz",
+}
+
+# Columns of these types sort by number; all others sort by code point.
+NUMERIC_TYPES = ["bigint", "int", "double", "decimal(38,18)"]
+
+
+def value_type(storage_type: Column) -> Column:
+    """The Spark type to which a column's text can be cast back."""
+    tests = [F.when(storage_type.rlike(rf"\A{start}"), kind) for start, kind in _VALUE_TYPES.items()]
+    return F.coalesce(*tests, F.lit("string"))
+
+
+def sort_key(text: Column, data_type: Column) -> Column:
+    """What orders values, given as text, as their type would order them. Nulls come last."""
+    number = F.when(data_type.isin(NUMERIC_TYPES), text)
+    return F.struct(
+        text.isNull().alias("is_null"),
+        number.try_cast("double").alias("rough"),
+        F.when(F.length(number) > 15, number.try_cast("decimal(38,18)")).alias("exact"),
+        text.alias("text"),
+    )
+
 
 def _date_unit(name: Column, storage_type: Column) -> Column:
     by_name = [F.when(name.endswith(unit), unit) for unit in DATE_UNITS]

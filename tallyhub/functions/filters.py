@@ -54,7 +54,7 @@ class FilterType(NamedTuple):
     passes_null: bool = False
 
     def fields(self) -> dict[str, Any]:
-        method = self.family if self.family in ("date", "number") else "search"
+        method = self.family if self.family in ("date", "number", "pattern") else "search"
         return {**self._asdict(), "method": method}
 
 
@@ -164,6 +164,16 @@ def _is_regex(text: Column) -> Column:
     return text.isNotNull() & F.try_reflect(*compile_regex, text).isNotNull()
 
 
+def _guarded_search(value: Column, regex: Column) -> Column:
+    """Whether a user's regular expression is found in a value, or null if the matcher fails.
+
+    Java's matcher recurses, and some expressions overflow the stack on a long value. From ``rlike``
+    that ends the executor, but inside a reflective call it is an error that can be caught.
+    """
+    replace_first = [F.lit("org.apache.commons.lang3.RegExUtils"), F.lit("replaceFirst")]
+    return F.try_reflect(*replace_first, value, regex, F.lit("$0.")) != value
+
+
 def _choose(selector: Column | str, choices: Mapping[str, Callable[[], Column]]) -> Column:
     """The choice that ``selector`` names, or null. For a constant, only that choice is built."""
     if isinstance(selector, str):
@@ -231,19 +241,22 @@ def _cut(time: Column, unit: Column | str | None) -> Column:
 
 
 def holds(test: Fields, value: Column) -> Column:
-    """Whether a value, given as text, passes a compiled filter. Null passes only ``isNull``."""
+    """Whether a value, given as text, passes a compiled filter. Null passes only ``isNull``.
+
+    The result is null only if a regular expression could not be evaluated on the value.
+    """
 
     def compare(left: Column, right: Column) -> Column:
         outcomes = {sign: partial(apply, left, right) for sign, apply in _COMPARISONS.items()}
-        return _choose(test["accepts"], outcomes)
+        return F.coalesce(_choose(test["accepts"], outcomes), F.lit(False))
 
     methods = {
-        "search": lambda: F.rlike(value, test["regex"]) != test["negated"],
+        "search": lambda: F.coalesce(F.rlike(value, test["regex"]) != test["negated"], F.lit(False)),
+        "pattern": lambda: _guarded_search(value, test["regex"]) != test["negated"],
         "date": lambda: compare(_cut(parse_local_time(value), test["unit"]), test["time"]),
         "number": lambda: compare(_number(value), test["number"]),
     }
-    verdict = F.coalesce(_choose(test["method"], methods), F.lit(False))
-    return F.when(value.isNull(), test["passes_null"]).otherwise(verdict)
+    return F.when(value.isNull(), test["passes_null"]).otherwise(_choose(test["method"], methods))
 
 
 def spares_none_label(filter_type: str) -> bool:

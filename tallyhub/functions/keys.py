@@ -37,6 +37,7 @@ AGGREGATE_KEY = (
     f"aggregates/{STAGE_FOLDERS['aggregates']}/" + "{study}__{data_package}__aggregate.parquet"
 )
 FLAT_KEY = f"flat/{FLAT_FOLDER}/" + "{study}__{data_package}__{site}__flat.parquet"
+ACCEPTED_MANIFEST_KEY = "manifest/{study}/{study_version}/manifest.json"
 
 
 def fill(template: str, **fields: Column) -> Column:

@@ -18,6 +18,8 @@ _SCHEMA_TYPES = {
     "boolean": "boolean",
     "date": "date",
     "timestamp": "datetime",
+    "timestamp_ntz": "datetime",
+    "decimal(38,18)": "number",
 }
 
 
@@ -26,6 +28,18 @@ def boolean_label(flag: Column) -> Column:
     return F.when(flag, "True").when(~flag, "False")
 
 
+def capitalised_boolean(text: Column) -> Column:
+    """The text of a boolean column as it is shown. Any other text in that column stays."""
+    return F.when(text.isin("true", "false"), F.initcap(text)).otherwise(text)
+
+
+def shown_label(text: Column, data_type: Column) -> Column:
+    """A value, given as text, as a chart shows it. Of a timestamp that is the day."""
+    day = F.regexp_replace(text, r"\A(\d{4}-\d\d-\d\d)T.*", "$1")
+    shown = F.when(data_type == "boolean", capitalised_boolean(text))
+    return shown.when(data_type.startswith("timestamp"), day).otherwise(text)
+
+
 def _without_exponent(scientific: Column) -> Column:
     """Spell out an unsigned number such as ``1.250e-03``."""
     digits = F.translate(F.substring_index(scientific, "e", 1), ".", "")
@@ -80,6 +94,12 @@ def schema_field(name: str, data_type: str) -> str:
     return json.dumps(field, separators=(",", ":"))
 
 
+def schema_type(data_type: Column) -> Column:
+    """What the schema of a JSON download calls a Spark type."""
+    names = [F.when(data_type == kind, name) for kind, name in _SCHEMA_TYPES.items()]
+    return F.coalesce(*names, F.lit("string"))
+
+
 def from_json_text(json_text: Column) -> Column:
     """Unquote a JSON string. Other JSON values stay as they are written."""
     return (

@@ -8,12 +8,16 @@ table. The cubes of all sites merge into the package's *aggregate*; flat tables
 STUDY_VERSION = ["study", "study_version"]
 PACKAGE = ["study", "data_package", "study_version"]
 SITE_PACKAGE = [*PACKAGE, "site"]
+SITE_FILE = ["file_id", *SITE_PACKAGE]
 SITE_STUDY = ["site", "study"]
 SITE_STUDY_VERSION = ["site", *STUDY_VERSION]
 
 # The label that sites give to a value missing at the source, since null is taken by subtotals.
 NONE_LABEL = "source__none"
 
+# Why a valid chart request is refused if its regular expression cannot be evaluated on some value.
+PATTERN_FAILED = "pattern_failed"
+
 # The dimensions of the cube_rows table, in table order.
 DIMENSION_TYPES = {
     "gender": "string",

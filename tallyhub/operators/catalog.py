@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,11 +78,23 @@ def package_listing(catalog: DataFrame, recorded: DataFrame) -> DataFrame:
         F.when(is_flat, keys.piece("table_id", 3)).alias("site"),
         F.when(is_flat, "flat").otherwise("cube").alias("package_type"),
     )
-    return (
-        named.withColumn("package_name", keys.package_name(is_flat))
-        .join(recorded, RECORDED_TABLE)
-        .select(*LISTED_PACKAGE, "total", "s3_path", "last_data_update", "columns")
-    )
+    return with_recorded_details(named.withColumn("package_name", keys.package_name(is_flat)), recorded)
+
+
+def with_recorded_details(tables: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The listing's rows for those tables that have recorded column metadata."""
+    listed = tables.select(*LISTED_PACKAGE).join(recorded, RECORDED_TABLE)
+    return listed.select(*LISTED_PACKAGE, "total", "s3_path", "last_data_update", "columns")
+
+
+def listed_columns(listing: DataFrame) -> DataFrame:
+    """One row per listed table and described column, with ``semantic_type`` and ``n_distinct``."""
+    columns = listing.select("*", F.explode("columns").alias("column_name", "details"))
+    described = {
+        "semantic_type": F.col("details.type"),
+        "n_distinct": F.col("details.distinct_values_count"),
+    }
+    return columns.dropna(subset="details").withColumns(described).drop("columns", "details")
 
 
 def listing_summary(listing: DataFrame) -> DataFrame:
@@ -124,12 +134,11 @@ def tables_from_columns(described: DataFrame, now: Column) -> DataFrame:
     return tables.agg(iso_text(now).alias("last_data_update"), columns.alias("columns"))
 
 
-def column_types_document(described: DataFrame, now: Column) -> DataFrame:
-    """Freshly profiled columns as the nodes of a new column-type document."""
-    format_field, format_version = docs.FORMAT_VERSIONS[docs.COLUMN_TYPES]
+def column_types_document(described: DataFrame, updated_at: Column) -> DataFrame:
+    """Freshly profiled columns as nodes of the column-type document. Objects may repeat."""
     table_fields = {
-        format_field: to_json_text(F.lit(format_version)),
-        "last_data_update": to_json_text(iso_text(now)),
+        **docs.format_field(docs.COLUMN_TYPES),
+        "last_data_update": to_json_text(iso_text(updated_at)),
         "total": to_json_text(F.col("total"), "bigint"),
         "s3_path": to_json_text(F.col("data_key")),
         "type": to_json_text(F.nullif("package_type", F.lit("cube"))),
@@ -141,15 +150,10 @@ def column_types_document(described: DataFrame, now: Column) -> DataFrame:
         "distinct_values_count": to_json_text(F.col("n_distinct"), "bigint"),
     }
     tables = described.drop("column_name", "semantic_type", "n_distinct").distinct()
-    study, package = RECORDED_TABLE[:1], RECORDED_TABLE[:2]
-    levels = [
-        (described.select(*study).distinct(), study, {}),
-        (described.select(*package).distinct(), package, {}),
-        (tables, RECORDED_TABLE, table_fields),
-        (described, [*RECORDED_TABLE, F.lit("columns"), "column_name"], column_fields),
-    ]
-    nodes = [docs.nodes_from_rows(docs.COLUMN_TYPES, *level) for level in levels]
-    return reduce(DataFrame.unionByName, nodes)
+    column = [*RECORDED_TABLE, F.lit("columns"), "column_name"]
+    return docs.nodes_from_rows(docs.COLUMN_TYPES, tables, RECORDED_TABLE, table_fields).union(
+        docs.nodes_from_rows(docs.COLUMN_TYPES, described, column, column_fields, len(column))
+    )
 
 
 def with_site_display(rows: DataFrame, users: DataFrame, site: str, name: str) -> DataFrame:
@@ -194,7 +198,7 @@ def study_listing(accepted: DataFrame, users: DataFrame, recorded: DataFrame) ->
     return listing.withColumn("tables", F.coalesce("tables", F.create_map())).drop("manifest_json")
 
 
-def study_summary(listing: DataFrame) -> DataFrame:
+def study_summary(listing: DataFrame, *more: Column | str) -> DataFrame:
     """The study listing with names and counts in place of its nested parts."""
     return listing.select(
         *STUDY_VERSION,
@@ -204,6 +208,7 @@ def study_summary(listing: DataFrame) -> DataFrame:
         F.sort_array(F.map_keys("tables")).alias("table_names"),
         "n_columns",
         F.size("dictionary").cast("bigint").alias("n_dictionary"),
+        *more,
     )
 
 

@@ -2,41 +2,47 @@
 
 Equal requests are folded into one *chart*. A chart can only use the slices of its package in
 which the charted columns have values and all unnamed columns are null, so charts meet cube cells
-on (package, slice) and never see the rest of the cube.
+on (package, slice) and never see the rest of the cube. Only slices that exist are considered, so
+neither the number of columns nor that of filters is limited.
 
 Packages may differ in their columns. Two inputs describe them:
 
 * *packages*: ``package_id``, and aligned lists ``columns`` and ``column_types``. Position 0 is the
   site, and a null name is a column that the package lacks.
-* *cells*: ``package_id``, ``values`` as text by position, their ``slice`` (bit ``i`` is set if
-  value ``i`` is not null) and ``cnt``. Equal cells need not be summed yet.
+* *cells*: ``package_id``, ``values`` as text by position, ``cnt``, and their ``slice``: a text with
+  a 0 for each null value and a 1 for each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhub.functions import filters as flt
 from tallyhub.functions import keys
-from tallyhub.functions.text import boolean_label
-from tallyhub.model import DIMENSION_TYPES, DIMENSIONS, NONE_LABEL
+from tallyhub.functions.text import shown_label
+from tallyhub.model import DIMENSION_TYPES, DIMENSIONS, NONE_LABEL, PATTERN_FAILED
 from tallyhub.operators.cubes import slice_mask
-from tallyhub.operators.grouping import fan_out, skew_join, with_group_measures
+from tallyhub.operators.grouping import fan_out, flag_matches, skew_join, with_group_measures
 from tallyhub.session import materialize
 
 CHART = ["package_id", "chart_column", "stratifier", "filters"]
 
-# A slice is a bigint with one bit per column, so only packages up to this width can be charted.
-MAX_COLUMNS = 63
-
 # A slice's charts and cells meet in blocks of about this size, each with a join key of its own.
 CHARTS_PER_BLOCK = 128
 CELLS_PER_BLOCK = 2048
 
 
+class Answers(NamedTuple):
+    """Each ``chart_id`` with its ``status``, and the bars of those whose status is ``ok``."""
+
+    statuses: DataFrame
+    bars: DataFrame
+
+
 def with_chart_id(requests: DataFrame) -> DataFrame:
     """Add the identity that equal requests share. Null filters become an empty list."""
     filled = requests.withColumn("filters", F.coalesce("filters", F.array()))
@@ -104,18 +110,29 @@ def with_dimensions(
 
 
 def cells_from_rows(
-    rows: DataFrame, dimensions: Sequence[str] = DIMENSIONS, by_site: bool = True
+    rows: DataFrame, charts: DataFrame, dimensions: Sequence[str] = DIMENSIONS
 ) -> DataFrame:
-    """The sites' cube rows as cells: once for all sites and, if wanted, once under their own."""
-    texts = [F.col(name).cast("string") for name in dimensions]
-    all_sites = F.lit(None).cast("string")
-    site = F.explode(F.array(all_sites, "site")) if by_site else all_sites
+    """Those of the sites' cube rows that prepared charts may need, summed into cells.
+
+    A row is left out if it has a value in a dimension that no chart of its package names. It gets a
+    second cell, under its own site, only if the same holds for the charts that name the site.
+    """
+    named = F.expr("aggregate(named, 0L, (bits, at) -> bits | shiftleft(1L, at))")
+    wanted = charts.where(F.col("status") == "ok").select("package_id", named.alias("bits"))
+    wanted = wanted.groupBy("package_id").agg(
+        F.expr("bit_or(bits >> 1) AS for_all"), F.expr("bit_or((bits >> 1) * (bits & 1)) AS by_site")
+    )
     located = rows.withColumns({"package_id": keys.package_id(), "mask": slice_mask(dimensions)})
-    return located.withColumn("site", site).select(
+    needed = skew_join(located, materialize(wanted), ["package_id"]).where("mask & ~for_all = 0")
+    levels = F.expr("explode(if(mask & ~by_site = 0, array(NULL, site), array(NULL)))")
+    summed = needed.withColumn("site", levels).groupBy("package_id", "site", *dimensions).sum("cnt")
+
+    names = ["site", *dimensions]
+    return summed.select(
         "package_id",
-        (F.col("mask") * 2 + F.col("site").isNotNull().cast("bigint")).alias("slice"),
-        F.array("site", *texts).alias("values"),
-        "cnt",
+        F.concat(*[F.nvl2(name, F.lit("1"), F.lit("0")) for name in names]).alias("slice"),
+        F.array(*[F.col(name).cast("string") for name in names]).alias("values"),
+        F.col("sum(cnt)").alias("cnt"),
     )
 
 
@@ -151,44 +168,17 @@ def review(charts: DataFrame, none_label: str = NONE_LABEL) -> DataFrame:
     return charts.withColumn("groups", groups).withColumn("status", status)
 
 
-def _bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
-
-
-def _mask(tests: Column, counts: Callable[[Column], Column]) -> Column:
-    """The bits of the columns that the chosen tests name."""
-    nothing = F.lit(0).cast("bigint")
-    return F.aggregate(F.filter(tests, counts), nothing, lambda m, t: m.bitwiseOR(_bit(t["at"])))
-
-
-def _usable_slices(groups: Column, charted: Column) -> Column:
-    """The slices in which some filter group can hold.
-
-    A group needs values in the columns that it tests, except for ``isNull``. Columns that only
-    other groups name may have values or not, so each of them doubles the group's slices.
-    """
-    named = F.array_distinct(F.flatten(groups)["at"])
-
-    def widen(slices: Column, position: Column) -> Column:
-        return F.array_union(slices, F.transform(slices, lambda s: s.bitwiseOR(_bit(position))))
-
-    def of_group(tests: Column) -> Column:
-        needed = charted.bitwiseOR(_mask(tests, lambda test: test["type"] != "isNull"))
-        return F.aggregate(F.array_except(named, tests["at"]), F.array(needed), widen)
-
-    filtered = F.array_distinct(F.flatten(F.transform(groups, of_group)))
-    return F.when(F.size(groups) == 0, F.array(charted)).otherwise(filtered)
-
-
 def prepare(reviewed: DataFrame, none_label: str = NONE_LABEL) -> DataFrame:
-    """Compile reviewed charts for :func:`answer`. Those that are not ``ok`` get no slices."""
+    """Compile reviewed charts for :func:`answer`. Those that are not ``ok`` get no groups."""
     sparing_types = [name for name in flt.FILTER_TYPES if flt.spares_none_label(name)]
     column_at, stratifier_at, groups = F.col("column_at"), F.col("stratifier_at"), F.col("groups")
 
     def compile_test(parsed: Column) -> Column:
         spares = (parsed["column"] == F.col("chart_column")) & parsed["type"].isin(sparing_types)
+        at = _position(parsed["column"])
         return F.struct(
-            _position(parsed["column"]).alias("at"),
+            at.alias("at"),
+            F.get("column_types", at).startswith("timestamp").alias("drops_fraction"),
             parsed["type"].alias("type"),
             spares.alias("spares_none_bar"),
             flt.compile_filter(parsed, none_label).alias("compiled"),
@@ -207,7 +197,12 @@ def prepare(reviewed: DataFrame, none_label: str = NONE_LABEL) -> DataFrame:
             "groups": F.when(is_ok, F.transform(groups, lambda g: F.transform(g, compile_test))),
         }
     )
-    charted = _bit(column_at).bitwiseOR(F.coalesce(_bit(stratifier_at), F.lit(0)))
+    charted = F.array_compact(F.array(column_at, stratifier_at))
+
+    def needed_by(tests: Column) -> Column:
+        return F.array_union(charted, F.filter(tests, lambda test: test["type"] != "isNull")["at"])
+
+    needs = F.when(F.size(groups) == 0, F.array(charted)).otherwise(F.transform(groups, needed_by))
     return compiled.select(
         "chart_id",
         "package_id",
@@ -219,7 +214,8 @@ def prepare(reviewed: DataFrame, none_label: str = NONE_LABEL) -> DataFrame:
         groups,
         on_column("isNone").alias("only_none_bar"),
         on_column("isNotNone").alias("hides_none_bar"),
-        F.when(is_ok, _usable_slices(groups, charted)).alias("slices"),
+        F.array_union(charted, F.flatten(groups)["at"]).alias("named"),
+        F.array_distinct(needs).alias("needs"),
     )
 
 
@@ -235,7 +231,7 @@ def _passes(none_label: str) -> Column:
     """Whether a cell passes its chart's filters: all of some group, or there are no groups.
 
     For the missing-value bar, the filters that spare it are left out, and so are groups that this
-    leaves empty.
+    leaves empty. The result is null where it hangs on an expression that could not be evaluated.
     """
     is_none_bar = F.get("values", "column_at") == none_label
 
@@ -243,7 +239,9 @@ def _passes(none_label: str) -> Column:
         return test["spares_none_bar"] & is_none_bar
 
     def satisfied(test: Column) -> Column:
-        return left_out(test) | flt.holds(test["compiled"], F.get("values", test["at"]))
+        value = F.get("values", test["at"])
+        seen = F.when(test["drops_fraction"], F.substring_index(value, ".", 1)).otherwise(value)
+        return left_out(test) | flt.holds(test["compiled"], seen)
 
     def is_empty(tests: Column) -> Column:
         return F.forall(tests, left_out)
@@ -253,14 +251,10 @@ def _passes(none_label: str) -> Column:
     return (F.size("groups") == 0) | (~hidden & (some_group | F.forall("groups", is_empty)))
 
 
-def _label(position: str, data_type: str) -> Column:
-    value = F.get("values", position)
-    return F.when(F.col(data_type) == "boolean", boolean_label(value == "true")).otherwise(value)
-
-
 def _meet_cells(charts: DataFrame, cells: DataFrame) -> DataFrame:
-    """Pair each chart with the summed cells of its slices.
+    """Pair each chart with the cells of its slices.
 
+    A chart can use a slice that has values in named columns only, and in all that some group needs.
     A large or popular slice is cut into a grid of blocks. Each cell goes to one row of the grid
     and each chart to one column, so every pair meets once and no block is large.
     """
@@ -275,39 +269,49 @@ def _meet_cells(charts: DataFrame, cells: DataFrame) -> DataFrame:
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(1), count))
 
-    probes = charts.withColumn("slice", F.explode("slices")).drop("slices")
-    demand = probes.groupBy(*slice_key).agg(n_blocks(CHARTS_PER_BLOCK, "width"))
-    wanted = skew_join(cells, demand, slice_key).groupBy(*slice_key, "width", "values")
-    summed = materialize(wanted.agg(F.sum("cnt").alias("cnt")))
-    grids = summed.groupBy(*slice_key, "width").agg(n_blocks(CELLS_PER_BLOCK, "height"))
+    filled = F.expr("filter(sequence(0, length(slice) - 1), at -> substr(slice, at + 1, 1) = '1')")
+    slices = cells.groupBy(*slice_key).agg(n_blocks(CELLS_PER_BLOCK, "height"))
+    offers = slices.withColumn("filled", filled).withColumn("column_at", F.explode("filled"))
+    probes = skew_join(charts, offers, ["package_id", "column_at"]).where(
+        "forall(filled, at -> array_contains(named, at))"
+        " AND exists(needs, own -> forall(own, at -> array_contains(filled, at)))"
+    )
+    grids = materialize(probes.groupBy(*slice_key, "height").agg(n_blocks(CHARTS_PER_BLOCK, "width")))
 
-    placed_cells = skew_join(summed.drop("width"), grids, slice_key).withColumns(
+    placed_cells = skew_join(cells, grids, slice_key).withColumns(
         {"grid_row": one_of("height", "values"), "grid_column": each_of("width")}
     )
-    placed_charts = skew_join(probes, grids, slice_key).withColumns(
+    placed_charts = skew_join(probes.drop("height"), grids, slice_key).withColumns(
         {"grid_row": each_of("height"), "grid_column": one_of("width", "chart_id")}
     )
     block = [*slice_key, "grid_row", "grid_column"]
     return skew_join(placed_cells, placed_charts.drop("width", "height"), block)
 
 
-def answer(charts: DataFrame, cells: DataFrame, none_label: str = NONE_LABEL) -> DataFrame:
-    """The bars of prepared charts: ``chart_id``, ``stratum``, ``label``, their types and ``cnt``.
+def answer(charts: DataFrame, cells: DataFrame, none_label: str = NONE_LABEL) -> Answers:
+    """Answer prepared charts. A bar has ``chart_id``, ``stratum``, ``label``, their types and ``cnt``.
 
-    ``charts`` is read several times, so it should be materialized.
+    A chart whose regular expression fails on one of its cells is refused, and harms no other chart.
+    Both inputs are read several times, so they should be stored tables or materialized.
     """
-    return (
-        _meet_cells(charts, cells)
-        .where(_passes(none_label))
-        .groupBy(
-            "chart_id",
-            "stratum_type",
-            "label_type",
-            _label("stratifier_at", "stratum_type").alias("stratum"),
-            _label("column_at", "label_type").alias("label"),
-        )
-        .agg(F.sum("cnt").alias("cnt"))
+
+    def shown(name: str, position: str) -> Column:
+        return shown_label(F.get("values", position), F.col(f"{name}_type")).alias(name)
+
+    labels = [shown("stratum", "stratifier_at"), shown("label", "column_at")]
+    bars = materialize(
+        _meet_cells(charts.where(F.col("status") == "ok"), cells)
+        .withColumn("passes", _passes(none_label))
+        .where("passes IS NOT false")
+        .groupBy("chart_id", "stratum_type", "label_type", *labels)
+        .agg(F.sum("cnt").alias("cnt"), F.bool_or(F.isnull("passes")).alias("failed"))
     )
+    statuses, failed = charts.select("chart_id", "status"), bars.where("failed").select("chart_id")
+    if not failed.isEmpty():
+        status = F.when(F.col("failed"), PATTERN_FAILED).otherwise(F.col("status")).alias("status")
+        statuses = flag_matches(statuses, failed, ["chart_id"], "failed").select("chart_id", status)
+        bars = skew_join(bars, failed.distinct(), ["chart_id"], "anti")
+    return Answers(statuses, bars.drop("failed"))
 
 
 def bars_per_request(requests: DataFrame, bars: DataFrame) -> DataFrame:
@@ -317,10 +321,10 @@ def bars_per_request(requests: DataFrame, bars: DataFrame) -> DataFrame:
     return fan_out(asked, answers, ["chart_id"], "request_id").drop("chart_id")
 
 
-def refused_requests(requests: DataFrame, charts: DataFrame) -> DataFrame:
+def refused_requests(requests: DataFrame, statuses: DataFrame) -> DataFrame:
     """The requests whose chart is not ``ok``, with its status as ``reason``."""
     status = F.col("status")
-    refused = charts.where(status != "ok").select("chart_id", status.alias("reason"))
+    refused = statuses.where(status != "ok").select("chart_id", status.alias("reason"))
     return skew_join(with_chart_id(requests), refused, ["chart_id"]).drop("chart_id")
 
 

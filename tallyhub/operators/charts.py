@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhub.functions import filters as flt
 from tallyhub.functions.column_types import COUNT_PREFIX
 from tallyhub.functions.text import boolean_label
-from tallyhub.model import DIMENSION_TYPES, NONE_LABEL, PACKAGE
+from tallyhub.model import DIMENSION_TYPES, NONE_LABEL, PACKAGE, PATTERN_FAILED
 from tallyhub.operators.cubes import in_slice, slice_mask
 from tallyhub.operators.grouping import skew_join, with_group_measures
 
@@ -77,6 +77,8 @@ def filter_condition(
                 raise ValueError(f"filter {text!r} has an unknown column or type")
             test = flt.constant_test(filter_type, bound, none_label)
             verdict = flt.holds(test, _filter_text(name, dimension_types[name]))
+            if test["method"] == "pattern":
+                verdict = F.coalesce(verdict, F.raise_error(f"{PATTERN_FAILED}: {text!r}"))
             groups[-1].append(verdict)
             if name != column or not flt.spares_none_label(filter_type):
                 none_bar_groups[-1].append(verdict)

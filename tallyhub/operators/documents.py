@@ -30,6 +30,9 @@ FORMAT_VERSIONS = {
 
 NODE = ["doc_key", "path", "json_value", "message_seq"]
 
+# A store numbers its own messages from here upwards, far below those of any outside queue.
+FIRST_OWN_SEQ = -(2**62)
+
 
 def is_object(json_value: Column | str = "json_value") -> Column:
     return F.equal_null(json_value, F.lit(OBJECT))
@@ -53,19 +56,23 @@ def in_documents(rows: DataFrame, *doc_keys: str) -> DataFrame:
     return rows.where(F.col("doc_key").isin(*doc_keys))
 
 
-def _claim() -> Column:
-    """A node's claim to its path. The greatest wins, and a null makes no claim.
+def is_own_message() -> Column:
+    return F.col("message_seq") < FIRST_OWN_SEQ // 2
 
-    Objects outrank all other values, so a path that ever held one keeps it.
-    """
-    ranked = F.struct(is_object().alias("is_object"), "message_seq", "json_value")
-    return F.when(F.col("json_value").isNotNull(), ranked)
 
+def deep_merge(nodes: DataFrame, overrules: Column | bool = False) -> DataFrame:
+    """One node per path, holding the value that wins there. A null never wins.
 
-def deep_merge(nodes: DataFrame) -> DataFrame:
-    """One node per path, holding the value that wins there."""
-    merged = nodes.groupBy("doc_key", "path").agg(F.max(_claim()).alias("won"))
-    return merged.select("doc_key", "path", "won.json_value", "won.message_seq")
+    Objects outrank all other values, so a path that ever held one keeps it. Next come the nodes
+    for which ``overrules`` holds, and then the highest queue number. An overruling value takes
+    over the number of the one that it replaces, so later messages replace it in turn.
+    """
+    is_set = F.col("json_value").isNotNull()
+    claim = F.struct(is_object(), F.lit(overrules), "message_seq", "json_value")
+    return nodes.groupBy("doc_key", "path").agg(
+        F.max(F.when(is_set, claim))["json_value"].alias("json_value"),
+        F.max(F.when(is_set, F.col("message_seq"))).alias("message_seq"),
+    )
 
 
 def leaves(nodes: DataFrame) -> DataFrame:
@@ -118,14 +125,33 @@ def subtrees(nodes: DataFrame, level: int) -> DataFrame:
 
 
 def look_up(nodes: DataFrame, doc_key: str, path: Sequence[str]) -> DataFrame:
-    """The object at a path of a merged document, as one row of :func:`subtrees`."""
+    """The object at a path of a merged document, as rows of :func:`subtrees`.
+
+    A whole site may be large, so it comes as one row for each of its members.
+    """
     if not path:
         raise ValueError("name at least one key; whole documents are published as files")
-    wanted = F.slice("path", 1, len(path)) == F.lit(list(path))
-    found = subtrees(in_documents(nodes, doc_key).where(wanted), len(path))
-    if found.isEmpty():
+    below = in_documents(nodes, doc_key).where(F.slice("path", 1, len(path)) == F.lit(list(path)))
+    if below.where((depth() == len(path)) & is_object()).isEmpty():
         raise NotFoundError(f"{doc_key} has no entry {'/'.join(path)}")
-    return found
+    level = max(len(path), 2)
+    values = below.where((depth() == level) & ~is_object()).select(
+        "doc_key", "path", F.lit(0), F.coalesce("json_value", F.lit("null"))
+    )
+    return subtrees(below, level).union(values)
+
+
+def look_up_studies(nodes: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each (``doc_key``, ``path``) of a site and study, whether it is ``found``, and its JSON."""
+    answered = asked.join(subtrees(nodes, 2), ["doc_key", "path"], "left")
+    found = F.col("json_text").isNotNull().alias("found")
+    return by_site_and_study(answered.select("doc_key", "path", found, "json_text"))
+
+
+def by_site_and_study(rows: DataFrame) -> DataFrame:
+    """Spell a ``path`` of two keys out as ``site`` and ``study``."""
+    others = rows.drop("doc_key", "path").columns
+    return rows.select("doc_key", step(1).alias("site"), step(2).alias("study"), *others)
 
 
 def document_lines(nodes: DataFrame, doc_keys: Sequence[str] = ()) -> DataFrame:
@@ -158,22 +184,36 @@ def document_lines(nodes: DataFrame, doc_keys: Sequence[str] = ()) -> DataFrame:
 
 
 def nodes_from_rows(
-    doc_key: str, rows: DataFrame, path: Sequence[Column | str], fields: Mapping[str, Column]
+    doc_key: str,
+    rows: DataFrame,
+    path: Sequence[Column | str],
+    fields: Mapping[str, Column],
+    from_level: int = 1,
 ) -> DataFrame:
-    """Each row as an object at ``path``. Its ``fields`` are JSON text; null ones are left out."""
+    """Each row as an object at ``path``. Its ``fields`` are JSON text; null ones are left out.
+
+    The objects on the way down come too, beginning ``from_level``, and so may repeat.
+    """
 
     def node(keys: Sequence[Column | str], json_value: Column) -> Column:
         return F.struct(F.array(*keys).alias("path"), json_value.alias("json_value"))
 
+    holders = [node(path[:level], F.lit(OBJECT)) for level in range(from_level, len(path) + 1)]
     values = [node([*path, F.lit(name)], value) for name, value in fields.items()]
     nodes = rows.select(
         F.lit(doc_key).alias("doc_key"),
-        F.inline(F.array(node(path, F.lit(OBJECT)), *values)),
+        F.inline(F.array(*holders, *values)),
         F.lit(None).cast("bigint").alias("message_seq"),
     )
     return nodes.dropna(subset="json_value")
 
 
+def format_field(doc_key: str) -> dict[str, Column]:
+    """The field by which a new entry states its format, for :func:`nodes_from_rows`."""
+    name, version = FORMAT_VERSIONS[doc_key]
+    return {name: F.lit(f'"{version}"')}
+
+
 def update_messages(
     rows: DataFrame,
     doc_key: str,
@@ -183,17 +223,16 @@ def update_messages(
 ) -> DataFrame:
     """One queue message per row, which sets ``fields`` in the entry at ``path``.
 
-    Null fields leave earlier values alone. The time of sending serves as the queue order, and
-    ``topic`` is the same for messages that set the same fields of the same entry.
+    Null fields leave earlier values alone. The messages have no queue number yet. ``topic`` is the
+    same for messages that set the same fields of the same entry.
     """
-    format_field, format_version = FORMAT_VERSIONS[doc_key]
+    format_name, format_version = FORMAT_VERSIONS[doc_key]
     values = [value.alias(name) for name, value in fields.items()]
-    update = F.struct(F.lit(format_version).alias(format_field), *values)
+    update = F.struct(F.lit(format_version).alias(format_name), *values)
     for key in reversed(path):
         update = F.create_map(key, update)
     set_fields = [F.when(value.isNotNull(), name) for name, value in fields.items()]
     return rows.select(
-        F.unix_micros(sent_at).alias("message_seq"),
         sent_at.alias("sent_at"),
         F.lit(doc_key).alias("doc_key"),
         F.to_json(update, {"ignoreNullFields": "false"}).alias("updates"),

@@ -142,12 +142,16 @@ def recorded_columns(settled: DataFrame) -> DataFrame:
 
 
 def recorded_tables(settled: DataFrame) -> DataFrame:
-    """The tables among settled column-type entries, each with a map of its ``columns``."""
+    """The tables among settled column-type entries, each with a map of its ``columns``.
+
+    A name that holds no object maps to null.
+    """
     is_table = F.col("column_name").isNull()
     details = F.struct(
         F.col("semantic_type").alias("type"), F.col("n_distinct").alias("distinct_values_count")
     )
-    column = F.when(F.col("section") == "columns", F.struct("column_name", details))
+    entry = F.struct("column_name", F.when(F.col("is_object"), details))
+    column = F.when(F.col("section") == "columns", entry)
     return (
         settled.groupBy(*RECORDED_TABLE)
         .agg(

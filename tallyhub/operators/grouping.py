@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhub.session import materialize, shuffle_partitions
 
-# Up to this many key values are worth handing to a scan as a filter.
+# Up to this many key values, or else this many ranges, are worth handing to a scan as a filter.
 MAX_PUSHED_VALUES = 200
+MAX_PUSHED_RANGES = 32
 
 
 def last_per_key(
@@ -77,13 +80,17 @@ def flag_matches(rows: DataFrame, other: DataFrame, key: Sequence[str], name: st
 def scan_filter(keys: DataFrame, name: str) -> Column:
     """A filter that lets a scan skip row groups without any of the values of ``keys[name]``.
 
-    It only speeds up a join on that column. With too many values to list, it is their lower bound.
+    It only speeds up a join on that column. Values too many to list are covered by ranges.
     """
-    found = keys.select(name).distinct().orderBy(name).limit(MAX_PUSHED_VALUES + 1).collect()
-    values = [row[0] for row in found]
+    distinct = keys.select(name).distinct()
+    values = [row[0] for row in distinct.orderBy(name).limit(MAX_PUSHED_VALUES + 1).collect()]
     if None in values:
         return F.lit(True)
-    return F.col(name) >= values[0] if len(values) > MAX_PUSHED_VALUES else F.col(name).isin(values)
+    if len(values) <= MAX_PUSHED_VALUES:
+        return F.col(name).isin(values)
+    runs = distinct.repartitionByRange(MAX_PUSHED_RANGES, name).groupBy(F.spark_partition_id())
+    ranges = runs.agg(F.min(name), F.max(name)).collect()
+    return reduce(or_, [F.col(name).between(low, high) for _, low, high in ranges])
 
 
 def sort_into_runs(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -82,16 +82,16 @@ def open_locks(valid: DataFrame) -> DataFrame:
     )
 
 
-def requests_to_replay(valid: DataFrame, locks: DataFrame, since: Column) -> DataFrame:
-    """The requests that decide all locks that end after ``since``, given those locks so far.
+def requests_to_replay(valid: DataFrame, locks: DataFrame, touched: DataFrame) -> DataFrame:
+    """The requests that decide the locks that end after ``since``, given those locks so far.
 
-    These are the requests from ``since`` on, or from the opening of the lock that was live then.
+    ``touched`` has a ``since`` for each site and study concerned. Their requests count from then
+    on, or from the opening of the lock that was live then.
     """
-    live = locks.where(F.col("opened_at") < since).select(*SITE_STUDY, "opened_at")
-    requested_at = F.col("requested_at")
-    recent = valid.where(requested_at > F.timestamp_micros(F.unix_micros(since) - _LOCK_MICROS))
-    placed = skew_join(recent, live, SITE_STUDY, "left")
-    return placed.where(requested_at >= F.coalesce("opened_at", since)).drop("opened_at")
+    live = skew_join(locks, touched, SITE_STUDY).where("opened_at < since")
+    starts = touched.join(live.select(*SITE_STUDY, "opened_at"), SITE_STUDY, "left")
+    starts = starts.select(*SITE_STUDY, F.coalesce("opened_at", "since").alias("since"))
+    return skew_join(valid, starts, SITE_STUDY).where("requested_at >= since").drop("since")
 
 
 def with_live_lock(

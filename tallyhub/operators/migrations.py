@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhub.functions import keys
-from tallyhub.functions.text import from_json_text, to_json_text
+from tallyhub.functions.text import from_json_text
 from tallyhub.functions.times import parse_instant
 from tallyhub.operators import documents as docs
 from tallyhub.operators.grouping import flag_matches, last_per_key
@@ -48,6 +48,10 @@ RENAMED_FIELDS = {
     "last_uploaded_date": "last_upload",
     "transacton_format_version": "transaction_format_version",
 }
+RETIRED_FIELDS = [*RENAMED_FIELDS, "version"]
+
+# The depth at which the entries of the upload log have their fields.
+_FIELD_DEPTH = 5
 
 
 def _moves(objects: DataFrame, stages: list[str], new_key: Column) -> DataFrame:
@@ -112,7 +116,7 @@ def versioned_fields(unversioned: DataFrame) -> DataFrame:
     """Unversioned fields as nodes under the first version, in the current format."""
     formats = docs.FORMAT_VERSIONS.items()
     format_field = _per_document({doc_key: field for doc_key, (field, _) in formats})
-    format_json = to_json_text(_per_document({doc_key: value for doc_key, (_, value) in formats}))
+    format_json = _per_document({doc_key: number for doc_key, (_, number) in formats})
 
     def moved(name: Column) -> Column:
         return F.concat(docs.parent(), F.array(F.lit(FIRST_VERSION), name)).alias("path")
@@ -126,11 +130,11 @@ def versioned_fields(unversioned: DataFrame) -> DataFrame:
 
 
 def first_version_entries(nodes: DataFrame, moved: DataFrame) -> DataFrame:
-    """The nodes that take in the ``moved`` fields. An entry that is there already is merged."""
+    """The nodes that take in the ``moved`` fields. What an entry has there already wins."""
     holders = moved.withColumns({"path": docs.parent(), "json_value": F.lit(OBJECT)})
-    arriving = moved.unionByName(holders)
-    rivals = nodes.join(arriving, ["doc_key", "path"], "semi")
-    return docs.deep_merge(arriving.unionByName(rivals))
+    arriving = moved.unionByName(holders).withColumn("was_there", F.lit(False))
+    rivals = nodes.join(arriving, ["doc_key", "path"], "semi").withColumn("was_there", F.lit(True))
+    return docs.deep_merge(arriving.unionByName(rivals), F.col("was_there"))
 
 
 def versioned_field_report(moved: DataFrame) -> DataFrame:
@@ -146,31 +150,48 @@ def versioned_field_report(moved: DataFrame) -> DataFrame:
     )
 
 
+def objects_in_folded_fields(nodes: DataFrame) -> DataFrame:
+    """The objects that stand where cleaning expects a time or a format version."""
+    is_folded = docs.step(-1).isin(*RENAMED_FIELDS, *RENAMED_FIELDS.values())
+    return nodes.where((docs.depth() == _FIELD_DEPTH) & is_folded & docs.is_object())
+
+
+def restore_later_values(
+    nodes: DataFrame, objects: DataFrame, sent: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The nodes to take out and to put in, where a message sent a value after such an object.
+
+    A merge lets an object stay for good, but the value of a field is the last one sent.
+    """
+    place = ["doc_key", "path"]
+    claims = sent.dropna(subset="json_value").join(objects, place, "semi")
+    later = last_per_key(claims, place, ["message_seq"]).where(~docs.is_object())
+    fields = later.select(F.col("path").alias("field"))
+    return nodes.join(fields, F.slice("path", 1, _FIELD_DEPTH) == F.col("field"), "semi"), later
+
+
 def clean_upload_log(nodes: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nodes to take out of the upload log, and those to put in.
 
-    Unknown sites and templates go, and old fields are folded into their successors. Of two upload
-    times the later wins. Of two format versions the misspelt one wins, as text.
+    Unknown sites and templates go, and so do the retired fields of entries. An old upload time
+    replaces one that is earlier or no time; a misspelt format version replaces the other if it is
+    set. Values are copied as they were sent. Unversioned fields are in no entry, and stay.
     """
-    name, text = docs.step(-1), from_json_text(F.col("json_value"))
+    field = docs.step(_FIELD_DEPTH)
     checked = flag_matches(nodes.withColumn("site", docs.step(1)), users, ["site"], "is_known")
     stays = F.col("is_known") & ~docs.step(2).eqNullSafe("template")
-    is_field = docs.depth().isin(4, 5) & ~docs.is_object()
-    is_old = is_field & name.isin(*RENAMED_FIELDS)
-    is_successor = is_field & name.isin(*RENAMED_FIELDS.values())
-
-    new_name = F.coalesce(*[F.when(name == old, new) for old, new in RENAMED_FIELDS.items()], name)
-    renamed = checked.where(stays & (is_old | is_successor)).withColumns(
-        {"path": F.array_append(docs.parent(), new_name), "is_old": is_old}
-    )
-    place = ["doc_key", "path"]
-    is_time = name == "last_upload"
-    rivals = renamed.join(renamed.where("is_old").select(*place), place, "semi").withColumns(
-        {
-            "json_value": F.when(is_time, F.col("json_value")).otherwise(to_json_text(text)),
-            "instant": F.when(is_time, parse_instant(text)),
-            "is_set": text.isNotNull(),
-        }
+    is_old = field.isin(*RENAMED_FIELDS)
+    is_rival = (is_old & ~docs.is_object()) | field.isin(*RENAMED_FIELDS.values())
+
+    new_name = F.coalesce(*[F.when(field == old, new) for old, new in RENAMED_FIELDS.items()], field)
+    instant = F.when(new_name == "last_upload", parse_instant(from_json_text(F.col("json_value"))))
+    is_usable = F.when(new_name == "last_upload", instant.isNotNull())
+    rivals = checked.where(stays & (docs.depth() == _FIELD_DEPTH) & is_rival)
+    rivals = rivals.where(~is_old | is_usable.otherwise(F.col("json_value").isNotNull()))
+    rivals = rivals.withColumns(
+        {"path": F.array_append(docs.parent(), new_name), "instant": instant, "is_old": is_old}
     )
-    folded = last_per_key(rivals, place, ["instant", "is_set", "is_old"])
-    return checked.where(~stays | is_old), folded
+    # Of equal instants the current field stays; without instants the old one wins.
+    wins_tie = F.col("is_old") == F.col("instant").isNull()
+    folded = last_per_key(rivals, ["doc_key", "path"], [docs.is_object(), "instant", wins_tie])
+    return checked.where(~stays | field.isin(RETIRED_FIELDS)), folded.where("is_old")

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhub.functions.column_types import sort_key
 from tallyhub.operators.chart_requests import distinct_charts, with_chart_id
 from tallyhub.operators.grouping import fan_out, skew_join
 
-# Columns of these types sort by number; all others sort by code point.
-NUMERIC_TYPES = ["bigint", "int", "double"]
-
 
 def without_stratifier(requests: DataFrame) -> DataFrame:
     """The requests whose answers are the true totals per label of stratified ones."""
@@ -19,9 +17,7 @@ def without_stratifier(requests: DataFrame) -> DataFrame:
 
 def _sorted_list(name: str, item: Column) -> Column:
     """Collect items that start with a ``label`` or a ``stratum``, ascending by it."""
-    is_numeric = F.col(f"{name}_type").isin(NUMERIC_TYPES)
-    number = F.when(is_numeric, F.col(name).try_cast("decimal(38,18)"))
-    entries = F.collect_list(F.struct(number.alias("number"), item.alias("item")))
+    entries = F.collect_list(F.struct(sort_key(F.col(name), F.col(f"{name}_type")), item.alias("item")))
     return F.sort_array(entries)["item"]
 
 
@@ -56,15 +52,25 @@ def plain_payloads(requests: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def _sources(requests: DataFrame) -> DataFrame:
-    """For each distinct stratified chart, as ``payload_id``, the two charts that make it up."""
+    """For each distinct chart, as ``payload_id``, the two charts that make it up."""
     own = distinct_charts(requests).withColumnRenamed("chart_id", "payload_id")
-    both = own.withColumn("stratifier", F.explode(F.array("stratifier", F.lit(None))))
-    is_totals = F.col("stratifier").isNull().alias("is_totals")
-    return with_chart_id(both).select("payload_id", "chart_id", is_totals)
+    both = own.withColumn("is_totals", F.explode(F.lit([False, True])))
+    both = both.withColumn("stratifier", F.when(~F.col("is_totals"), F.col("stratifier")))
+    return with_chart_id(both).select("payload_id", "chart_id", "is_totals")
+
+
+def with_twin_failures(requests: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The status of each requested chart, which is ``ok`` only if that of its totals is too."""
+    sources = skew_join(_sources(requests), statuses, ["chart_id"], "left")
+    worst = F.min_by("status", F.struct(F.col("status") == "ok", "is_totals")).alias("status")
+    return sources.groupBy(F.col("payload_id").alias("chart_id")).agg(worst)
 
 
 def stratified_payloads(requests: DataFrame, bars: DataFrame) -> DataFrame:
-    """One payload per stratified request. ``bars`` also answers them without the stratifier."""
+    """One payload per request. ``bars`` also answers the requests without their stratifier.
+
+    A request that has no stratifier gets one section, of stratum null, if any row passes.
+    """
     per_chart = _sections(bars).groupBy("chart_id")
     per_chart = per_chart.agg(
         _sorted_list("stratum", F.struct("stratum", "chart_rows")).alias("sections"),
@@ -104,21 +110,33 @@ def _pairs(chart_rows: Column) -> Column:
     )
 
 
+def with_flat_rows(payloads: DataFrame) -> DataFrame:
+    """Add ``chart_rows``: the bars of all sections in one list, each with its stratum."""
+
+    def bars_of(section: Column) -> Column:
+        stratum = section["stratum"].alias("stratum")
+        return F.transform(section["chart_rows"], lambda bar: F.struct(stratum, bar.label, bar.cnt))
+
+    return payloads.withColumn("chart_rows", F.flatten(F.transform("sections", bars_of)))
+
+
 def dashboard_form(payloads: DataFrame) -> DataFrame:
     """Payloads of either kind under the dashboard's field names, ready to be written as JSON."""
-    if "sections" in payloads.columns:
 
-        def data(section: Column) -> Column:
-            rows = _pairs(section["chart_rows"]).alias("rows")
-            return F.struct(section["stratum"].alias("stratifier"), rows)
+    def data(chart_rows: Column, stratum: Column | None = None) -> Column:
+        name = F.lit(stratum).cast("string").alias("stratifier")
+        return F.struct(name, _pairs(chart_rows).alias("rows"))
 
+    if "sections" in payloads.columns:
+        is_stratified = F.col("stratifier").isNotNull()
+        sections = F.transform("sections", lambda section: data(section.chart_rows, section.stratum))
         body = [
             F.col("stratifier"),
-            F.map_from_entries("label_totals").alias("counts"),
-            F.transform("sections", data).alias("data"),
+            F.when(is_stratified, F.map_from_entries("label_totals")).alias("counts"),
+            F.when(is_stratified, sections).otherwise(F.array(data(F.col("label_totals")))).alias("data"),
         ]
     else:
-        body = [F.array(F.struct(_pairs(F.col("chart_rows")).alias("rows"))).alias("data")]
+        body = [F.array(data(F.col("chart_rows"))).alias("data")]
     return payloads.select(
         "request_id",
         F.col("chart_column").alias("column"),

@@ -32,6 +32,9 @@ class SharedPath:
         status = self._fs.getFileStatus(self._path)
         return status.getLen(), status.getModificationTime()
 
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def subfolders_with(self, filename: str) -> list[str]:
         """The sorted names of the direct subfolders that hold a file of this name."""
         found = self._fs.globStatus(self._hadoop_path(self._path, f"*/{filename}")) or []

@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhub.functions.times import moment
-from tallyhub.operators import admin
+from tallyhub.operators import admin, packages
 from tallyhub.operators import documents as docs
+from tallyhub.operators.cubes import merge_cubes
 from tallyhub.operators.registry import narrow
 from tallyhub.plans.metadata import load_messages
-from tallyhub.publishing import aggregates, documents
+from tallyhub.publishing import documents, withdrawal
 from tallyhub.session import together
 from tallyhub.sinks.store import Store
+from tallyhub.sources.published import load_accepted_rows
 from tallyhub.sources.tables import load_files, load_table
 
 __all__ = [
     "site_removal_plan",
     "withdraw_site_data",
+    "withdraw_stored_site",
     "withdraw_site_metadata",
     "delete_aggregates",
     "resend_site_files",
@@ -46,9 +49,39 @@ def withdraw_site_data(
     version: str | None = None,
     dry_run: bool = False,
 ) -> DataFrame:
-    """Withdraw a site's cubes, regenerate or delete the aggregates they fed, and return the new."""
-    rows = load_table(spark, data_dir, "cube_rows")
-    return aggregates.withdraw_site(rows, Store(spark, store_dir), site, study, version, dry_run)
+    """Withdraw a site's cubes, and regenerate or delete the aggregates that they fed.
+
+    A package that the store has not merged yet is made from the data folder's accepted rows.
+    Returns the regenerated ten-dimension aggregates.
+    """
+    store, scope = Store(spark, store_dir), withdrawal.Scope(site, study, version)
+    if store["intake/aggregates"].exists() and not dry_run:
+        withdrawal.withdraw_uploaded(store, scope, dry_run)
+    return withdrawal.withdraw_merged(data_dir, store, scope, dry_run)
+
+
+def withdraw_stored_site(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    site: str,
+    study: str | None = None,
+    version: str | None = None,
+    dry_run: bool = False,
+) -> DataFrame:
+    """Withdraw a site's cubes from the store at ``data_dir``; return all its aggregates by cell.
+
+    A dry run changes nothing, and returns what the aggregates that the site feeds would become.
+    """
+    store, scope = Store(spark, data_dir), withdrawal.Scope(site, study, version)
+    merged = withdrawal.withdraw_merged(data_dir, store, scope, dry_run)
+    if not dry_run:
+        merged = merge_cubes(load_accepted_rows(spark, data_dir))
+    aggregates = packages.from_united(merged)
+    if store["intake/aggregates"].exists():
+        uploaded = withdrawal.withdraw_uploaded(store, scope, dry_run)
+        aggregates = aggregates.unionByName(uploaded if dry_run else store["intake/aggregates"].read())
+    return packages.cell_report(aggregates)
 
 
 def withdraw_site_metadata(

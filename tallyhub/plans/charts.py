@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyhub.model import DIMENSIONS, PACKAGE
 from tallyhub.operators import charts
 from tallyhub.operators.catalog import with_site_display
-from tallyhub.sources.tables import load_accepted_rows, load_table
+from tallyhub.sources.published import load_accepted_rows
+from tallyhub.sources.tables import load_table
 
 __all__ = [
     "chart_counts",

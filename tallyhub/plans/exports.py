@@ -6,21 +6,27 @@ One file is fetched alone with :func:`tallyhub.sinks.files.fetch`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhub.functions import keys
-from tallyhub.model import PACKAGE, STUDY_VERSION
-from tallyhub.operators import exports
+from tallyhub.model import FLAT_VALUE_TYPES, PACKAGE, SITE_PACKAGE, STUDY_VERSION, NotFoundError
+from tallyhub.operators import downloads, exports, flat, packages
+from tallyhub.operators.cubes import canonical_order, merge_cubes
 from tallyhub.operators.exports import ROWS_PER_PART
+from tallyhub.operators.grouping import number_runs, sort_into_runs
 from tallyhub.operators.registry import narrow, of_newest_version
+from tallyhub.publishing.intake import ingest
 from tallyhub.session import materialize
-from tallyhub.sinks.files import by_part, new_folder, write_text_files
+from tallyhub.sinks.files import by_part, by_range, new_folder, parts_for, write_text_files
 from tallyhub.sinks.package_tables import write_aggregate_tables
 from tallyhub.sinks.store import Store
 from tallyhub.sinks.zips import write_bundles
 from tallyhub.sources.json_exports import read_flat_documents
-from tallyhub.sources.tables import load_accepted_rows, load_files, load_table
+from tallyhub.sources.published import load_accepted_files, load_accepted_rows
+from tallyhub.sources.tables import has_table, load_files, load_table
 
 __all__ = [
     "export_aggregates_csv",
@@ -28,6 +34,8 @@ __all__ = [
     "export_flat_json",
     "export_aggregates_parquet",
     "bulk_download_studies",
+    "download_package",
+    "download_uploaded_packages",
 ]
 
 
@@ -35,9 +43,10 @@ def _flat_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return load_files(spark, data_dir, "flat"), load_table(spark, data_dir, "flat_rows")
 
 
-def _csv_files(lines: DataFrame) -> DataFrame:
-    """Arrange CSV lines. Their file names are added afterwards, to keep the shuffle narrow."""
-    arranged = by_part(lines, PACKAGE, exports.csv_line_order())
+def _csv_files(lines: DataFrame, rows_per_part: int) -> DataFrame:
+    """Arrange materialized CSV lines. File names are added afterwards, to keep the shuffle narrow."""
+    order = [*PACKAGE, *exports.csv_line_order()]
+    arranged = by_range(lines, order, parts_for(lines, rows_per_part))
     return arranged.withColumn("file_name", keys.fill(exports.CSV_FILE_NAME))
 
 
@@ -51,8 +60,8 @@ def export_aggregates_csv(
     """Export every aggregate as CSV with a header and only its own columns; return the records."""
     index = Store(spark, store_dir)["temp/aggregate_csv"]
     rows = load_accepted_rows(spark, data_dir)
-    lines = materialize(exports.aggregate_csv_lines(rows, rows_per_part))
-    index.overwrite(write_text_files(_csv_files(lines), new_folder(index)))
+    lines = materialize(exports.aggregate_csv_lines(rows))
+    index.overwrite(write_text_files(_csv_files(lines, rows_per_part), new_folder(index)))
     return lines.select(*PACKAGE, "is_header", F.col("text").alias("csv_record"))
 
 
@@ -95,12 +104,15 @@ def export_aggregates_parquet(
 ) -> DataFrame:
     """Write every aggregate as a Parquet table of its own, at its published key; list the tables.
 
-    This is the layout that a table catalog registers and other SQL engines read.
+    The key is a folder of parts, in the canonical row order. ``table_folder`` is where the table
+    really lies, also if its name had to be escaped. Table catalogs and other engines read this form.
     """
     index = Store(spark, store_dir)["aggregate_files"]
-    aggregates, _ = exports.shaped_aggregates(load_accepted_rows(spark, data_dir), rows_per_part)
-    written = index.upsert(write_aggregate_tables(aggregates, new_folder(index)))
-    return written.groupBy(*PACKAGE, keys.key_folder("object_key").alias("table_folder")).agg(
+    aggregates = materialize(exports.shaped_aggregates(load_accepted_rows(spark, data_dir))[0])
+    order = [*PACKAGE, *canonical_order()]
+    arranged = by_range(aggregates, order, parts_for(aggregates, rows_per_part))
+    written = index.upsert(write_aggregate_tables(arranged, new_folder(index)))
+    return written.groupBy(*PACKAGE, keys.key_folder("location").alias("table_folder")).agg(
         F.sum("n_rows").alias("n_rows")
     )
 
@@ -116,9 +128,86 @@ def bulk_download_studies(
     """Pack the aggregates of each study's newest version into a ZIP of CSV files; list them."""
     index = Store(spark, store_dir)["temp/study_zips"]
     rows = of_newest_version(narrow(load_accepted_rows(spark, data_dir), study=study))
-    named = _csv_files(exports.aggregate_csv_lines(rows, rows_per_part)).withColumns(
+    named = _csv_files(materialize(exports.aggregate_csv_lines(rows)), rows_per_part).withColumns(
         {"bundle_name": keys.fill("{study}.zip"), "member_name": keys.fill(exports.CSV_MEMBER_NAME)}
     )
     members = index.upsert(write_bundles(named, new_folder(index), [*STUDY_VERSION, "n_fields"]))
     n_records = (F.col("n_lines") - 1).alias("n_records")
     return members.select("study", "member_name", "study_version", n_records, "n_fields")
+
+
+def _write_downloads(numbered: DataFrame, formats: Sequence[str], store: Store) -> DataFrame:
+    index, records = store["temp/downloads"], materialize(downloads.records(numbered, formats))
+    arranged = by_part(downloads.file_lines(records), ["file_name"], ["row_no"])
+    index.upsert(write_text_files(arranged, new_folder(index), ["table_id"]))
+    return records.select("table_id", "export_format", "row_no", "text_record")
+
+
+def _uploaded_at(key: str, store: Store) -> DataFrame | None:
+    if not store["intake/packages"].exists():
+        return None
+    table = store["intake/packages"].read().where(keys.published_key(F.isnotnull("site")) == key)
+    if (found := table.select(*SITE_PACKAGE).first()) is None:
+        return None
+    aggregated = store["intake/aggregates"].lookup(*found[:-1])
+    flat_rows = store["intake/flat_rows"].lookup(*found)
+    return downloads.numbered_rows(downloads.shapes(table), aggregated, flat_rows)
+
+
+def _aggregate_at(key: str, store: Store) -> DataFrame | None:
+    files = load_accepted_files(store.spark, store.root).where(keys.published_aggregate_key() == key)
+    if (found := files.select(*PACKAGE).first()) is None:
+        return None
+    rows = narrow(load_accepted_rows(store.spark, store.root), **found.asDict())
+    shape = downloads.shapes(packages.united_tables(files, "cube"))
+    return downloads.numbered_rows(shape, packages.from_united(merge_cubes(rows)), None)
+
+
+def _flat_table_at(key: str, store: Store) -> DataFrame | None:
+    if store["flat_tables"].exists():
+        files, rows = store["flat_tables"].read(), store["flat_table_rows"].read()
+    elif has_table(store.spark, store.root, "flat_rows"):
+        files, rows = _flat_inputs(store.spark, store.root)
+        files = flat.current_files(files)
+        rows = flat.table_rows(files, rows)
+    else:
+        return None
+    files = files.where(keys.published_flat_key() == key)
+    if (found := files.first()) is None:
+        return None
+    own = sort_into_runs(rows.where(F.col("file_id") == found.file_id), ["file_id"], ["row_no"])
+    own = packages.from_united(number_runs(materialize(own), ["file_id"], "row_no"), FLAT_VALUE_TYPES)
+    return downloads.numbered_rows(downloads.shapes(packages.united_tables(files, "flat")), None, own)
+
+
+def download_package(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    key: str,
+    download_format: str = "json",
+) -> DataFrame:
+    """Export the aggregate or flat table at a published key as csv, tsv or json; return the records.
+
+    The file is ``KEY.FORMAT`` in the index ``temp/downloads``. An unknown key is not found.
+    """
+    for rows_at in (_uploaded_at, _aggregate_at, _flat_table_at):
+        if (numbered := rows_at(key, Store(spark, data_dir))) is not None:
+            return _write_downloads(numbered, [download_format], Store(spark, store_dir))
+    raise NotFoundError(f"no table is published at {key!r}")
+
+
+def download_uploaded_packages(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rows_per_part: int = ROWS_PER_PART,
+) -> DataFrame:
+    """Take the uploaded archives in, then export each of their tables in all three formats."""
+    store = Store(spark, store_dir)
+    ingest(load_table(spark, data_dir, "upload_archives"), store)
+    tables, *rows = (store[f"intake/{n}"].read() for n in ("packages", "aggregates", "flat_rows"))
+    numbered = downloads.numbered_rows(downloads.shapes(tables), *rows, rows_per_part)
+    return _write_downloads(numbered, downloads.FORMATS, store)

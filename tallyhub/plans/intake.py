@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tallyhub.functions import keys
 from tallyhub.functions.times import iso_text, moment
 from tallyhub.model import SITE_STUDY
-from tallyhub.operators import locks, members, routing
+from tallyhub.operators import documents as docs
+from tallyhub.operators import entries, locks, members, packages, routing
 from tallyhub.operators.grouping import last_per_key
-from tallyhub.publishing.intake import ingest
+from tallyhub.publishing.documents import stored_nodes
+from tallyhub.publishing.intake import LOGGED_TIMES, ingest
 from tallyhub.publishing.outbox import queue_audit_times
 from tallyhub.session import materialize, together
 from tallyhub.sinks.store import Store
@@ -24,6 +26,7 @@ __all__ = [
     "upload_audit_entries",
     "ingest_archives_to_aggregates",
     "chart_uploaded_packages",
+    "intake_to_upload_log",
 ]
 
 
@@ -57,12 +60,12 @@ def _store_newest_members(unpacked: DataFrame, store: Store) -> None:
     """Store the members that are the newest of their upload key. The choice reads no bytes."""
     stored = store["uploaded_members"]
     described = ["upload_key", *members.ARRIVAL]
-    rivals = unpacked.select(*described, F.lit(False).alias("is_stored"))
+    rivals = unpacked.where("is_last").select(*described, F.lit(False).alias("is_stored"))
     if stored.exists():
         rivals = rivals.union(stored.read().select(*described, F.lit(True)))
     newest = last_per_key(rivals, ["upload_key"], [*members.ARRIVAL, "is_stored"])
     winners = unpacked.join(newest.where(~F.col("is_stored")), members.MEMBER, "semi")
-    stored.upsert(winners.select(*described, "sha256", "content"))
+    stored.upsert(winners.select(*described, "sha256", "piece", "content"))
 
 
 def _keep_archives(archives: DataFrame, store: Store) -> None:
@@ -77,8 +80,9 @@ def _keep_archives(archives: DataFrame, store: Store) -> None:
 def unzip_uploads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Unpack archives into one file per member, and list the members with size and checksum.
 
-    Stores the bytes by upload key, where the newest archive wins, keeps the unpacked archives and
-    quarantines those that cannot be unpacked whole.
+    Stores the bytes by upload key, in numbered pieces, where the newest archive wins. Line-level
+    bytes are only measured. Keeps the unpacked archives, and quarantines those that cannot be
+    unpacked whole.
     """
     store = Store(spark, store_dir)
     archives = load_table(spark, data_dir, "upload_archives")
@@ -87,11 +91,11 @@ def unzip_uploads(spark: SparkSession, data_dir: str, store_dir: str | None = No
     broken = unpacked.where(status == "unreadable").select("archive_id", status.alias("reason"))
     together(
         spark,
-        lambda: _store_newest_members(unpacked.where(status == "ok"), store),
+        lambda: _store_newest_members(unpacked.dropna(subset="content"), store),
         lambda: _keep_archives(archives.join(broken, "archive_id", "anti"), store),
         lambda: store["rejected_archives"].upsert(archives.join(broken, "archive_id")),
     )
-    return unpacked.select(
+    return unpacked.where("is_last").select(
         *members.MEMBER, "status", "data_package", "upload_key", "size_bytes", "sha256"
     )
 
@@ -139,11 +143,12 @@ def ingest_archives_to_aggregates(
 ) -> DataFrame:
     """Run the whole intake on the uploaded archives and return the merged cubes, cell by cell.
 
-    Also publishes flat tables, study periods, manifests, column types and the package listing.
+    Also publishes flat tables, study periods, manifests, column types and the upload log, and last
+    of all the package listing.
     """
     store = Store(spark, store_dir)
     ingest(load_table(spark, data_dir, "upload_archives"), store)
-    return members.cell_report(store["intake/aggregates"].read())
+    return packages.cell_report(store["intake/aggregates"].read())
 
 
 def chart_uploaded_packages(
@@ -152,4 +157,14 @@ def chart_uploaded_packages(
     """Go from uploaded archives to a chart of each column of each package, whatever its columns."""
     store = Store(spark, store_dir)
     ingest(load_table(spark, data_dir, "upload_archives"), store)
-    return members.column_charts(store["intake/aggregates"].read())
+    return packages.column_charts(store["intake/packages"].read(), store["intake/aggregates"].read())
+
+
+def intake_to_upload_log(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Take the archives in, and return the stored upload log's times of each site and table."""
+    store = Store(spark, store_dir)
+    ingest(load_table(spark, data_dir, "upload_archives"), store)
+    logged = entries.entries(stored_nodes(store, docs.TRANSACTIONS), entries.TRANSACTION)
+    return entries.typed_view(logged).select(*entries.TRANSACTION.levels, *LOGGED_TIMES)

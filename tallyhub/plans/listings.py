@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhub.functions.times import moment
-from tallyhub.operators import catalog, entries, profile
+from tallyhub.operators import catalog, entries, members, packages, profile
 from tallyhub.operators import documents as docs
-from tallyhub.operators.grouping import flag_matches
-from tallyhub.plans.metadata import settled_entries
+from tallyhub.operators.grouping import flag_matches, with_group_measures
+from tallyhub.plans.metadata import load_messages, settled_entries
 from tallyhub.plans.studies import accepted_manifests, recorded_columns
-from tallyhub.publishing.documents import replace_document, write_json
+from tallyhub.publishing.documents import apply_messages, replace_document, stored_nodes
+from tallyhub.publishing.intake import ingest
+from tallyhub.publishing.listings import list_studies
+from tallyhub.publishing.studies import admit_manifests, stored_manifests, write_manifest_files
 from tallyhub.session import materialize, together
 from tallyhub.sinks.store import Store
-from tallyhub.sources.tables import load_table
+from tallyhub.sources.tables import load_table, spread
 
 __all__ = [
     "sync_catalog_tables",
     "cache_package_listing",
     "cache_study_listing",
+    "intake_to_package_listing",
+    "intake_to_study_listing",
+    "list_stored_studies",
     "lookup_requested_packages",
     "look_up_packages",
     "look_up_study",
@@ -27,12 +34,15 @@ __all__ = [
 ]
 
 
-def _package_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def _package_listing(
+    spark: SparkSession, data_dir: str, settled: DataFrame | None = None
+) -> DataFrame:
     registered = catalog.with_stored_files(
         load_table(spark, data_dir, "catalog_tables"), load_table(spark, data_dir, "bucket_objects")
     )
-    recorded = entries.recorded_tables(settled_entries(spark, data_dir, entries.COLUMN_TYPE))
-    return catalog.package_listing(registered, recorded)
+    if settled is None:
+        settled = settled_entries(spark, data_dir, entries.COLUMN_TYPE)
+    return catalog.package_listing(registered, entries.recorded_tables(settled))
 
 
 def _study_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +82,57 @@ def cache_study_listing(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Replace the dashboard's JSON document of studies, versions, tables and columns."""
-    listing = materialize(_study_listing(spark, data_dir))
-    write_json(catalog.studies_document(listing), Store(spark, store_dir), docs.STUDIES)
-    return catalog.study_summary(listing)
+    return catalog.study_summary(list_studies(_study_listing(spark, data_dir), Store(spark, store_dir)))
+
+
+def intake_to_package_listing(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Take the archives in beside the packages in use, and return the columns of all that are listed.
+
+    A new store first takes over the data folder's catalog, column metadata and listing.
+    """
+    store = Store(spark, store_dir)
+    listing = store["cache/data_packages"]
+    if not store["catalog_tables"].exists():
+        nodes = apply_messages(load_messages(spark, data_dir, docs.COLUMN_TYPES), store)
+        listing.upsert(_package_listing(spark, data_dir, entries.entries(nodes, entries.COLUMN_TYPE)))
+        store["catalog_tables"].overwrite(load_table(spark, data_dir, "catalog_tables"))
+    ingest(load_table(spark, data_dir, "upload_archives"), store, register=True)
+
+    uploaded = packages.located(store["intake/packages"].read())
+    columns = catalog.listed_columns(flag_matches(listing.read(), uploaded, ["table_id"], "uploaded"))
+    return columns.select(
+        "table_id", "column_name", "package_type", "uploaded", "total", "semantic_type", "n_distinct"
+    )
+
+
+def list_stored_studies(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
+    """Write the store's accepted manifests as JSON files, and build its study listing from those."""
+    store = Store(spark, store_dir)
+    write_manifest_files(store["manifests"].read(), store)
+    recorded = entries.entries(stored_nodes(store, docs.COLUMN_TYPES), entries.COLUMN_TYPE)
+    listing = catalog.study_listing(
+        materialize(stored_manifests(store)),
+        load_table(spark, data_dir, "site_users"),
+        entries.recorded_columns(recorded),
+    )
+    listing = list_studies(listing, store)
+    dated = with_group_measures(listing, ["study"], F.max("study_version").alias("latest"))
+    is_latest = (F.col("study_version") == F.col("latest")).alias("is_latest")
+    return catalog.study_summary(dated, "uploaded", is_latest).drop("n_columns")
+
+
+def intake_to_study_listing(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Add the manifests inside the archives to those received before, and list the studies anew."""
+    store = Store(spark, store_dir)
+    archives = spread(load_table(spark, data_dir, "upload_archives"))
+    enclosed = members.as_manifest_uploads(members.classify(archives, with_tables=False))
+    received = spread(load_table(spark, data_dir, "manifest_uploads"))
+    admit_manifests(enclosed.unionByName(received, allowMissingColumns=True), store)
+    return list_stored_studies(spark, data_dir, store.root)
 
 
 def lookup_requested_packages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +144,13 @@ def lookup_requested_packages(spark: SparkSession, data_dir: str) -> DataFrame:
 def look_up_packages(
     spark: SparkSession, data_dir: str, *, table_id: str | None = None, name: str | None = None
 ) -> DataFrame:
-    """The listed packages with an id or a name, with their columns."""
-    return catalog.find_packages(_package_listing(spark, data_dir), table_id, name)
+    """The listed packages with an id or a name, with their columns.
+
+    A store answers from its listing. For a plain data folder the listing is worked out.
+    """
+    stored = Store(spark, data_dir)["cache/data_packages"]
+    listing = stored.read() if stored.exists() else _package_listing(spark, data_dir)
+    return catalog.find_packages(listing, table_id, name)
 
 
 def look_up_study(
@@ -98,8 +161,13 @@ def look_up_study(
     version: str | None = None,
     table: str | None = None,
 ) -> DataFrame:
-    """A study's versions with dictionary and tables, one version (or ``@latest``), or one table."""
-    return catalog.find_study(_study_listing(spark, data_dir), study, version, table)
+    """A study's versions with dictionary and tables, one version (or ``@latest``), or one table.
+
+    A store answers from its listing. For a plain data folder the listing is worked out.
+    """
+    stored = Store(spark, data_dir)["cache/studies"]
+    listing = stored.read() if stored.exists() else _study_listing(spark, data_dir)
+    return catalog.find_study(listing, study, version, table)
 
 
 def stale_column_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +186,7 @@ def reset_package_cache(
     store, now = Store(spark, store_dir), moment()
     registered = load_table(spark, data_dir, "catalog_tables")
     described = store["column_types"].overwrite(_described_columns(spark, data_dir))
-    document = catalog.column_types_document(described, now)
+    document = catalog.column_types_document(described, now).distinct()
     listing = catalog.package_listing(registered, catalog.tables_from_columns(described, now))
     together(
         spark,

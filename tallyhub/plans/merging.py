@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhub.functions.times import moment
 from tallyhub.model import DIMENSIONS, FLAT_STAGES, FLAT_VALUES, PACKAGE
-from tallyhub.operators import cubes, merge
+from tallyhub.operators import cubes, merge, packages
 from tallyhub.publishing import aggregates
 from tallyhub.publishing.flat_tables import publish_flat_files
 from tallyhub.session import materialize, together
 from tallyhub.sinks.store import Store
-from tallyhub.sources.tables import load_accepted_rows, load_files, load_table
+from tallyhub.sources.published import load_accepted_rows
+from tallyhub.sources.tables import load_files, load_table, without_withdrawn
 
 __all__ = [
     "merge_site_cubes",
@@ -39,7 +40,8 @@ def merge_site_cubes(spark: SparkSession, data_dir: str, store_dir: str | None =
     """
     store = Store(spark, store_dir)
     files, rows = _files_and_rows(spark, data_dir)
-    judged = materialize(merge.judge_files(aggregates.without_withdrawn(files, store), rows))
+    # Withdrawn files are judged too, or the files that they once ruled out would come back.
+    judged = materialize(without_withdrawn(merge.judge_files(files, rows), store))
     merged = aggregates.publish_merge(judged, rows, store)
     together(
         spark,
@@ -68,7 +70,8 @@ def promote_merged_uploads(
     """
     files, rows = _files_and_rows(spark, data_dir)
     judged = materialize(merge.judge_files(files, rows))
-    return aggregates.promote(files, judged, Store(spark, store_dir)).drop("object_key")
+    moves = aggregates.promote(files, judged, Store(spark, store_dir))
+    return moves.select("file_id", "outcome", "replaced_by", "final_key")
 
 
 def merge_audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +89,9 @@ def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def package_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aggregate's headline total, beside its true grand-total row and its size."""
-    return cubes.package_totals(load_accepted_rows(spark, data_dir))
+    totals = cubes.package_totals(load_accepted_rows(spark, data_dir))
+    uploaded = Store(spark, data_dir)["intake/aggregates"]
+    return totals.unionByName(packages.totals(uploaded.read())) if uploaded.exists() else totals
 
 
 def audit_cube_files(spark: SparkSession, data_dir: str, *, min_count: int = 10) -> DataFrame:

@@ -87,9 +87,7 @@ def column_type_entries(
 def metadata_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON that the upload-log and study-period lookups return for each site and study."""
     messages = load_messages(spark, data_dir, docs.TRANSACTIONS, docs.STUDY_PERIODS)
-    site, study = docs.step(1).alias("site"), docs.step(2).alias("study")
-    studies = docs.subtrees(docs.deep_merge(message_nodes(messages)), 2)
-    return studies.select("doc_key", site, study, "n_children", "json_text")
+    return docs.by_site_and_study(docs.subtrees(docs.deep_merge(message_nodes(messages)), 2))
 
 
 def look_up_metadata(
@@ -104,12 +102,16 @@ def look_up_metadata(
 ) -> DataFrame:
     """The JSON of one site, narrowed by study, package and entry. An unknown key is not found.
 
-    Study periods have no package level, and their entry is the study version.
+    Study periods have no package level, and their entry is the study version. A store answers from
+    its documents as they are now; a plain data folder has only its queue to answer from.
     """
     package_level = [] if doc_key == docs.STUDY_PERIODS else [data_package]
     levels = [site, study, *package_level, entry]
     path = list(takewhile(lambda key: key is not None, levels))
     if any(key is not None for key in levels[len(path) :]):
         raise ValueError("a key needs all the keys above it")
+    stored = Store(spark, data_dir)["document_nodes"]
+    if stored.exists():
+        return docs.look_up(stored.read(), doc_key, path)
     sent = message_nodes(load_messages(spark, data_dir, doc_key))
     return docs.look_up(docs.deep_merge(sent), doc_key, path)

@@ -12,9 +12,10 @@ from tallyhub.functions import keys
 from tallyhub.operators import documents as docs
 from tallyhub.operators import entries, migrations
 from tallyhub.plans.metadata import load_messages
-from tallyhub.publishing.documents import apply_messages, edit_documents
+from tallyhub.publishing.documents import apply_messages, edit_documents, stored_nodes
 from tallyhub.session import materialize
 from tallyhub.sinks.store import Store
+from tallyhub.sources.messages import message_nodes
 from tallyhub.sources.tables import load_table
 
 __all__ = [
@@ -78,8 +79,11 @@ def clean_transaction_log(
 ) -> DataFrame:
     """Drop unknown sites and templates from the upload log, and fold old fields into new ones."""
     store = Store(spark, store_dir)
-    stored = apply_messages(load_messages(spark, data_dir, docs.TRANSACTIONS), store)
-    users = load_table(spark, data_dir, "site_users")
-    log = docs.in_documents(stored, docs.TRANSACTIONS)
-    removed, folded = migrations.clean_upload_log(log, users)
+    messages = load_messages(spark, data_dir, docs.TRANSACTIONS)
+    log = docs.in_documents(apply_messages(messages, store), docs.TRANSACTIONS)
+    objects = migrations.objects_in_folded_fields(log)
+    if not objects.isEmpty():
+        edit_documents(store, *migrations.restore_later_values(log, objects, message_nodes(messages)))
+        log = stored_nodes(store, docs.TRANSACTIONS)
+    removed, folded = migrations.clean_upload_log(log, load_table(spark, data_dir, "site_users"))
     return entries.upload_log_summary(edit_documents(store, removed, folded))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhub.model import PACKAGE
 from tallyhub.operators import profile
-from tallyhub.sources.tables import load_accepted_rows, load_files, load_table
+from tallyhub.sources.published import load_accepted_rows
+from tallyhub.sources.tables import load_files, load_table
 
 __all__ = [
     "infer_column_types",

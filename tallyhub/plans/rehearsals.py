@@ -10,11 +10,19 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhub.plans import admin
+from tallyhub.operators import documents as docs
+from tallyhub.operators.admin import in_site_periods, with_emptied_parents
+from tallyhub.plans import admin, merging, metadata, migrations
+from tallyhub.publishing.documents import edit_documents, stored_nodes
+from tallyhub.publishing.intake import ingest
+from tallyhub.sinks.store import Store
+from tallyhub.sources.tables import load_table
 
 __all__ = [
     "remove_site_data",
+    "withdraw_site_from_store",
     "remove_site_metadata",
+    "lookup_stored_metadata",
     "reprocess_site_data",
     "delete_study_aggregates",
     "expire_temp_exports",
@@ -31,6 +39,29 @@ def remove_site_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return admin.withdraw_site_data(spark, data_dir, site=SITE)
 
 
+def withdraw_site_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the cubes and take the archives in, withdraw the largest site, and return what is left."""
+    store = Store(spark)
+    merging.merge_site_cubes(spark, data_dir, store.root)
+    ingest(load_table(spark, data_dir, "upload_archives"), store)
+    return admin.withdraw_stored_site(spark, store.root, site=SITE)
+
+
+def lookup_stored_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate and clean the documents and withdraw the largest site's periods, then look all up.
+
+    Tells for each site and study of the unchanged documents whether the store still has it.
+    """
+    store, looked_up = Store(spark), [docs.TRANSACTIONS, docs.STUDY_PERIODS]
+    metadata.apply_metadata_updates(spark, data_dir, store.root)
+    asked = stored_nodes(store, *looked_up).where((docs.depth() == 2) & docs.is_object())
+    migrations.migrate_versioned_metadata(spark, data_dir, store.root)
+    migrations.clean_transaction_log(spark, data_dir, store.root)
+    periods = stored_nodes(store, docs.STUDY_PERIODS)
+    edit_documents(store, with_emptied_parents(periods, in_site_periods(SITE)))
+    return docs.look_up_studies(stored_nodes(store, *looked_up), asked.select("doc_key", "path"))
+
+
 def remove_site_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdraw the largest site's study periods and study metadata files."""
     return admin.withdraw_site_metadata(spark, data_dir, site=SITE)

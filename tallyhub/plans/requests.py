@@ -7,13 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhub.model import DIMENSION_TYPES, NONE_LABEL
+from tallyhub.functions import keys
+from tallyhub.functions.column_types import sort_key
+from tallyhub.model import DIMENSION_TYPES, DIMENSIONS, NONE_LABEL, PACKAGE
 from tallyhub.operators import chart_requests as engine
-from tallyhub.operators import payloads
+from tallyhub.operators import packages, payloads
+from tallyhub.operators.charts import chart, filtered_columns, label_text
 from tallyhub.operators.grouping import skew_join
+from tallyhub.operators.registry import narrow
+from tallyhub.publishing.intake import ingest
 from tallyhub.session import materialize
 from tallyhub.sinks.store import Store
-from tallyhub.sources.tables import load_accepted_rows, load_files, load_table
+from tallyhub.sources.published import load_accepted_files, load_accepted_rows
+from tallyhub.sources.tables import load_table
 
 __all__ = [
     "parse_chart_filters",
@@ -28,6 +34,8 @@ __all__ = [
     "chart_filter_nulls",
     "chart_payloads_plain",
     "chart_payloads_stratified",
+    "serve_chart_payloads",
+    "serve_uploaded_charts",
     "chart_cache_keys",
 ]
 
@@ -37,11 +45,30 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _packages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engine.packages_from_files(load_files(spark, data_dir, "last_valid"))
+    known = engine.packages_from_files(load_accepted_files(spark, data_dir))
+    if (uploaded := Store(spark, data_dir)["intake/packages"]).exists():
+        known = known.unionByName(packages.chart_packages(uploaded.read()).drop(*PACKAGE))
+    return known
 
 
-def _cells(spark: SparkSession, data_dir: str, by_site: bool = True) -> DataFrame:
-    return engine.cells_from_rows(load_accepted_rows(spark, data_dir), by_site=by_site)
+def _united_cells(charts: DataFrame, data_dir: str) -> DataFrame:
+    rows = load_accepted_rows(charts.sparkSession, data_dir)
+    return materialize(engine.cells_from_rows(rows, charts))
+
+
+def _uploaded_cells(charts: DataFrame, store: Store) -> DataFrame:
+    asked = packages.chart_packages(store["intake/packages"].read()).join(charts, "package_id", "semi")
+    return packages.chart_cells(store["intake/aggregates"].read(among=materialize(asked[PACKAGE])))
+
+
+def _answer(requests: DataFrame, data_dir: str, none_label: str = NONE_LABEL) -> engine.Answers:
+    """Answer requests from all that the data folder publishes."""
+    store = Store(requests.sparkSession, data_dir)
+    charts = engine.prepared_charts(requests, _packages(store.spark, data_dir), none_label)
+    cells = _united_cells(charts, data_dir)
+    if store["intake/packages"].exists():
+        cells = cells.union(_uploaded_cells(charts, store))
+    return engine.answer(charts, cells, none_label)
 
 
 def parse_chart_filters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,41 +96,68 @@ def serve_chart_requests(
     answered are set aside with a reason.
     """
     requests = _requests(spark, data_dir) if requests is None else requests
-    charts = engine.prepared_charts(requests, _packages(spark, data_dir), none_label)
-    refused = engine.refused_requests(requests, charts)
+    statuses, bars = _answer(requests, data_dir, none_label)
+    refused = engine.refused_requests(requests, statuses)
     Store(spark, store_dir)["refused_chart_requests"].overwrite(refused)
-    bars = engine.answer(charts, _cells(spark, data_dir), none_label)
     return engine.bars_per_request(requests, bars)
 
 
-def serve_chart(
+def single_request(
     spark: SparkSession,
-    data_dir: str,
-    *,
     package_id: str,
     column: str,
     stratifier: str | None = None,
     filters: Sequence[str] = (),
-    none_label: str = NONE_LABEL,
 ) -> DataFrame:
-    """Answer a single chart request, as a table of one. A bad request raises ``ValueError``."""
-    one = spark.range(0, 1, numPartitions=1).select(
+    """One request, as a table of requests."""
+    return spark.range(0, 1, numPartitions=1).select(
         F.col("id").alias("request_id"),
         F.lit(package_id).alias("package_id"),
         F.lit(column).alias("chart_column"),
         F.lit(stratifier).cast("string").alias("stratifier"),
         F.lit(list(filters)).cast("array<string>").alias("filters"),
     )
-    store = Store(spark)
-    bars = serve_chart_requests(spark, data_dir, store.root, requests=one, none_label=none_label)
-    refused = store["refused_chart_requests"].read().first()
-    if refused is not None:
-        raise ValueError(f"cannot chart {column!r} of {package_id!r}: {refused.reason}")
-    order = [
-        F.col(name).cast(DIMENSION_TYPES.get(dimension, "string"))
-        for name, dimension in [("stratum", stratifier), ("label", column)]
-    ]
-    return bars.drop("request_id").orderBy(*order)
+
+
+def serve_chart(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    package_id: str,
+    column: str,
+    stratifier: str | None = None,
+    filters: Sequence[str] = (),
+    none_label: str = NONE_LABEL,
+) -> DataFrame:
+    """Answer a single chart request, reading its package only. A bad one raises ``ValueError``."""
+
+    def check(status: str) -> None:
+        if status != "ok":
+            raise ValueError(f"cannot chart {column!r} of {package_id!r}: {status}")
+
+    one = single_request(spark, package_id, column, stratifier, filters)
+    known = narrow(_packages(spark, data_dir), package_id=package_id)
+    prepared = engine.prepared_charts(one, known, none_label)
+    check(prepared.first().status)
+
+    files = load_accepted_files(spark, data_dir).where(keys.package_id() == package_id)
+    if (package := files.select(*PACKAGE).first()) is None:
+        cells = _uploaded_cells(prepared, Store(spark, data_dir))
+        statuses, bars = engine.answer(prepared, cells, none_label)
+        check(statuses.first().status)
+        order = [sort_key(F.col(name), F.col(f"{name}_type")) for name in ("stratum", "label")]
+        return bars.orderBy(*order).select("stratum", "label", "cnt")
+
+    rows = narrow(load_accepted_rows(spark, data_dir), **package.asDict())
+    by_site = "site" in (column, stratifier, *filtered_columns(filters))
+    levels = [F.explode(F.array(F.lit(None), "site")).alias("site")] if by_site else []
+    cube = rows.select("cnt", *DIMENSIONS, *levels)
+    bars = chart(cube, column, stratifier, filters, none_label=none_label)
+    stratum, label = (
+        label_text(name, DIMENSION_TYPES.get(name, "string")) if name else F.lit(None).cast("string")
+        for name in (stratifier, column)
+    )
+    return bars.select(stratum.alias("stratum"), label.alias("label"), "cnt")
 
 
 def _answer_family(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
@@ -111,7 +165,7 @@ def _answer_family(spark: SparkSession, data_dir: str, family: str) -> DataFrame
     requests = engine.with_one_filter(_requests(spark, data_dir), family)
     reviewed = engine.review(engine.with_dimensions(engine.distinct_charts(requests)))
     charts = materialize(engine.prepare(reviewed))
-    bars = engine.answer(charts, _cells(spark, data_dir, by_site=False))
+    _, bars = engine.answer(charts, _united_cells(charts, data_dir))
     return engine.bars_per_request(requests, bars).drop("stratum")
 
 
@@ -145,8 +199,8 @@ def chart_filter_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answer_family(spark, data_dir, "presence")
 
 
-def _answerable(requests: DataFrame, charts: DataFrame) -> DataFrame:
-    sound = charts.where(F.col("status") == "ok").select("chart_id")
+def _answerable(requests: DataFrame, statuses: DataFrame) -> DataFrame:
+    sound = statuses.where(F.col("status") == "ok").select("chart_id")
     return skew_join(engine.with_chart_id(requests), sound, ["chart_id"], "semi")
 
 
@@ -155,13 +209,22 @@ def chart_payloads_plain(
 ) -> DataFrame:
     """Shape the answer to each valid unstratified request as a payload, and write it as JSON."""
     requests = _requests(spark, data_dir).where(F.col("stratifier").isNull())
-    charts = engine.prepared_charts(requests, _packages(spark, data_dir))
-    bars = engine.answer(charts, _cells(spark, data_dir))
-    shaped = materialize(payloads.plain_payloads(_answerable(requests, charts), bars))
+    statuses, bars = _answer(requests, data_dir)
+    shaped = materialize(payloads.plain_payloads(_answerable(requests, statuses), bars))
     Store(spark, store_dir)["cache/plain_charts"].overwrite(payloads.dashboard_form(shaped))
     return shaped
 
 
+def _full_payloads(
+    requests: DataFrame, data_dir: str, none_label: str = NONE_LABEL
+) -> tuple[DataFrame, DataFrame]:
+    """The charts' statuses, and a payload with true totals for each request that is ``ok``."""
+    with_twins = requests.unionByName(payloads.without_stratifier(requests))
+    statuses, bars = _answer(with_twins, data_dir, none_label)
+    statuses = payloads.with_twin_failures(requests, statuses)
+    return statuses, materialize(payloads.stratified_payloads(_answerable(requests, statuses), bars))
+
+
 def chart_payloads_stratified(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -170,14 +233,50 @@ def chart_payloads_stratified(
     The totals per label come from the unstratified twin of the request, answered in the same pass.
     """
     requests = _requests(spark, data_dir).where(F.col("stratifier").isNotNull())
-    with_twins = requests.unionByName(payloads.without_stratifier(requests))
-    charts = engine.prepared_charts(with_twins, _packages(spark, data_dir))
-    bars = engine.answer(charts, _cells(spark, data_dir))
-    shaped = materialize(payloads.stratified_payloads(_answerable(requests, charts), bars))
+    _, shaped = _full_payloads(requests, data_dir)
     Store(spark, store_dir)["cache/stratified_charts"].overwrite(payloads.dashboard_form(shaped))
     return shaped.drop("filters")
 
 
+def serve_chart_payloads(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    requests: DataFrame | None = None,
+    none_label: str = NONE_LABEL,
+) -> DataFrame:
+    """Give each request a ``status`` and, if that is ``ok``, a payload, which is written as JSON.
+
+    Answers ``requests`` if given, and else the whole request table.
+    """
+    requests = _requests(spark, data_dir) if requests is None else requests
+    statuses, shaped = _full_payloads(requests, data_dir, none_label)
+    Store(spark, store_dir)["cache/charts"].overwrite(payloads.dashboard_form(shaped))
+    judged = skew_join(engine.with_chart_id(requests), statuses, ["chart_id"], "left")
+    return judged.join(payloads.with_flat_rows(shaped), "request_id", "left").select(
+        "request_id", "status", "row_count", "total_count", "chart_rows", "label_totals"
+    )
+
+
+def serve_uploaded_charts(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    requests: DataFrame | None = None,
+) -> DataFrame:
+    """Take the uploaded archives in, then answer the charts asked of them, whatever their columns.
+
+    Later requests go to the store, through :func:`serve_chart` or :func:`serve_chart_payloads`.
+    """
+    store = Store(spark, store_dir)
+    ingest(load_table(spark, data_dir, "upload_archives"), store)
+    if requests is None:
+        requests = load_table(spark, data_dir, "archive_chart_requests")
+    return serve_chart_payloads(spark, store.root, store.root, requests=requests)
+
+
 def chart_cache_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each request its result-cache key, and find those that a cache would have answered."""
     catalog = load_table(spark, data_dir, "catalog_tables")

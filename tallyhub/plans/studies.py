@@ -13,7 +13,8 @@ from tallyhub.publishing.studies import admit_manifests, publish_periods
 from tallyhub.session import materialize, together
 from tallyhub.sinks.store import Store
 from tallyhub.sources.manifests import parse_manifests
-from tallyhub.sources.tables import load_accepted_rows, load_table, spread
+from tallyhub.sources.published import load_accepted_rows
+from tallyhub.sources.tables import load_table, spread
 
 __all__ = [
     "accept_manifests",

@@ -4,45 +4,92 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhub.functions import keys
 from tallyhub.functions.times import moment
+from tallyhub.model import CUBE_STAGES, FLAT_STAGES, SITE_PACKAGE, STUDY_VERSION
+from tallyhub.operators import flat, merge
 from tallyhub.publishing import outbox
+from tallyhub.publishing.documents import apply_messages
+from tallyhub.publishing.intake import admit_members, unseen
+from tallyhub.publishing.studies import admit_parsed_manifests
 from tallyhub.session import materialize
 from tallyhub.sinks.layout import STORED_TABLES
 from tallyhub.sinks.store import Store
 from tallyhub.sources import bucket
+from tallyhub.sources.embedded_parquet import CHUNK_SCHEMA, descriptions
 from tallyhub.sources.tables import load_table, table_columns
 
 __all__ = ["import_bucket", "queue_recorded_metadata", "compact_store"]
 
 
+def _with_own_columns(files: DataFrame, misfits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The current files of the tables that the common columns cannot hold, and all their files."""
+    is_flat = F.col("stage").isin(FLAT_STAGES)
+    files = files.where(is_flat | F.col("stage").isin(CUBE_STAGES))
+    files = files.withColumn("table_id", keys.table_id(is_flat))
+    sound = files.where((F.col("n_rows") > 0) & ~F.col("has_bad_count"))
+    cubes = merge.contributions(merge.judge_files(files, sound))
+    chosen = cubes.select("file_id").union(flat.current_files(files.where(is_flat)).select("file_id"))
+    current = files.join(chosen, "file_id", "semi")
+    tables = materialize(current.join(misfits, "file_id", "semi").select("table_id").distinct())
+    return current.join(tables, "table_id", "semi"), files.join(tables, "table_id", "semi")
+
+
+def _as_members(chunks: DataFrame) -> DataFrame:
+    """Routed files as if each had been the only member of an archive."""
+    return chunks.select(
+        F.col("file_id").alias("archive_id"),
+        *SITE_PACKAGE,
+        F.col("modified_at").alias("uploaded_at"),
+        F.lit("ok").alias("status"),
+        F.col("filename").alias("member_name"),
+        F.lit(None).cast("binary").alias("toml_bytes"),
+        *StructType.fromDDL(CHUNK_SCHEMA).fieldNames(),
+        F.when(F.col("stage").isin(FLAT_STAGES), "flat").otherwise("cube").alias("kind"),
+    )
+
+
 def import_bucket(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
     """Read the bucket at ``data_dir`` into input tables, so that the store can be a data folder.
 
-    Files whose columns or values do not fit ``cube_rows`` or ``flat_rows`` are set aside whole,
-    and returned.
+    A table whose current files do not fit ``cube_rows`` or ``flat_rows`` keeps its own columns: it
+    is published at once, like those of uploaded archives. Returns the files that did not go into the
+    input tables, each with the ``reason`` for which it is not published, if it is not.
     """
     store = Store(spark, store_dir)
-    files = materialize(bucket.read_data_files(spark, data_dir))
-    cubes, flats = materialize(bucket.cube_rows(files)), materialize(bucket.flat_rows(files))
+    chunks = materialize(bucket.read_data_files(spark, data_dir))
+    files = descriptions(chunks)
+    cubes, flats = materialize(bucket.cube_rows(chunks)), materialize(bucket.flat_rows(chunks))
     misfits = cubes.select("file_id", "fits").union(flats.select("file_id", "fits"))
-    unfit = files.join(misfits.where(~F.col("fits")).distinct(), "file_id", "semi")
-    unfit = store["unfit_files"].overwrite(unfit.select("file_id", "object_key", "file_columns"))
+    misfits = misfits.where(~F.col("fits")).select("file_id").distinct()
+    current, diverted = _with_own_columns(files, misfits)
+    diverted = materialize(diverted.select("file_id").union(misfits).distinct())
 
     tables = {
         "bucket_objects": bucket.list_objects(spark, data_dir),
         "site_users": bucket.read_site_users(spark, data_dir),
         "upload_archives": bucket.read_archives(spark, data_dir),
         "manifest_uploads": bucket.read_manifest_uploads(spark, data_dir),
-        "upload_files": files.join(unfit, "file_id", "anti"),
-        "cube_rows": cubes.join(unfit, "file_id", "anti"),
-        "flat_rows": flats.join(unfit, "file_id", "anti"),
+        "upload_files": files.join(diverted, "file_id", "anti"),
+        "cube_rows": cubes.join(diverted, "file_id", "anti"),
+        "flat_rows": flats.join(diverted, "file_id", "anti"),
     }
     for name, rows in tables.items():
         store[name].overwrite(rows.select(*table_columns(name)))
-    documents = bucket.read_documents(spark, data_dir)
-    store["metadata_messages"].upsert(documents.withColumn("topic", F.lit("import")))
-    return unfit
+    outbox.enqueue(bucket.read_documents(spark, data_dir).withColumn("topic", F.lit("import")), store)
+    apply_messages(load_table(spark, store.root, "metadata_messages"), store)
+    admit_parsed_manifests(bucket.read_accepted_manifests(spark, data_dir), store)
+
+    report = files.join(diverted, "file_id", "semi").select("file_id", "object_key")
+    if current.isEmpty():
+        return report.withColumn("reason", F.lit("not_current"))
+    own = materialize(_as_members(chunks.join(current.select("file_id"), "file_id", "semi")))
+    judged = admit_members(unseen(own, store), own.select("archive_id", *STUDY_VERSION), store)
+    verdicts = judged.selectExpr("archive_id AS file_id", "struct(reason) AS verdict")
+    reason = F.nvl2("verdict", "verdict.reason", F.lit("not_current")).alias("reason")
+    return report.join(verdicts, "file_id", "left").select(*report.columns, reason)
 
 
 def queue_recorded_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

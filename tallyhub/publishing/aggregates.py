@@ -1,4 +1,4 @@
-"""Publishing merged cubes, and withdrawing a site from them."""
+"""Publishing merged cubes."""
 
 from __future__ import annotations
 
@@ -6,38 +6,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhub.functions import keys
-from tallyhub.model import DIMENSIONS, PACKAGE, SITE_PACKAGE
+from tallyhub.model import DIMENSIONS, PACKAGE, SITE_FILE, SITE_PACKAGE
 from tallyhub.operators import cubes, merge, profile
-from tallyhub.operators.grouping import number_runs, skew_join, sort_into_runs
-from tallyhub.operators.registry import narrow, stage_key
+from tallyhub.operators.grouping import number_runs, scan_filter, sort_into_runs
+from tallyhub.operators.registry import stage_key
 from tallyhub.publishing.outbox import queue_audit_times
 from tallyhub.session import materialize, together
 from tallyhub.sinks.store import Store
 
-_FILE = ["file_id", *SITE_PACKAGE]
 
+def _updated_rows(contributed: DataFrame, rows: DataFrame, store: Store) -> DataFrame:
+    """The contributed rows. Those of files that were merged before come from their aggregate."""
+    merged = store["merged_files"].read(among=contributed).select(*SITE_FILE)
+    fresh = materialize(contributed.join(merged, SITE_FILE, "anti"))
+    unchanged = contributed.join(fresh, SITE_FILE, "anti").select(*SITE_PACKAGE)
+    read = merge.contributed_rows(fresh, rows.where(scan_filter(fresh, "file_id"))).drop("file_id")
+    kept = store["aggregates"].read(among=contributed).dropna(subset="site")
+    return read.unionByName(kept.join(unchanged, SITE_PACKAGE, "semi"))
 
-def without_withdrawn(rows: DataFrame, store: Store) -> DataFrame:
-    """Files or cube rows, less those of the files that were withdrawn from this store."""
-    withdrawn = store["withdrawn_files"]
-    if not withdrawn.exists():
-        return rows
-    return skew_join(rows, withdrawn.read().select(*_FILE), _FILE, "anti")
 
-
-def publish_merge(judged: DataFrame, rows: DataFrame, store: Store) -> DataFrame:
+def publish_merge(
+    judged: DataFrame, rows: DataFrame, store: Store, incremental: bool = False
+) -> DataFrame:
     """Replace the aggregates and the quarantine of the packages whose files were judged.
 
-    A package without a good file is reported and keeps its earlier aggregate. Returns the
-    aggregates written.
+    A package without a good file is reported and keeps its earlier aggregate. An ``incremental``
+    merge reads from ``rows`` only the files that are new to their aggregate. Returns the aggregates
+    written.
     """
-    merged = cubes.merge_cubes(merge.contributed_rows(merge.contributions(judged), rows))
+    contributed = materialize(merge.contributions(judged))
+    if incremental and store["merged_files"].exists():
+        site_rows = _updated_rows(contributed, rows, store)
+    else:
+        site_rows = merge.contributed_rows(contributed, rows)
     aggregates, *_ = together(
         store.spark,
-        lambda: store["aggregates"].upsert(merged),
+        lambda: store["aggregates"].upsert(cubes.merge_cubes(site_rows)),
         lambda: store["rejected_cube_files"].upsert(merge.rejections(judged), replacing=judged),
         lambda: store["failed_packages"].upsert(merge.failed_packages(judged), replacing=judged),
     )
+    store["merged_files"].upsert(contributed.select(*SITE_FILE, "file_columns"))
     return aggregates
 
 
@@ -45,7 +53,7 @@ def promote(files: DataFrame, judged: DataFrame, store: Store) -> DataFrame:
     """Write the moves that follow a merge and the registry after them. Returns the moves."""
     decided = merge.outcomes(judged)
     moves = decided.select(
-        "file_id", stage_key().alias("object_key"), "outcome", "replaced_by", "final_key"
+        *SITE_FILE, stage_key().alias("object_key"), "outcome", "replaced_by", "final_key"
     )
     written, _ = together(
         store.spark,
@@ -84,36 +92,3 @@ def publish_ordered(aggregates: DataFrame, store: Store) -> DataFrame:
 def read_ordered(store: Store, package_id: str) -> DataFrame:
     """One published aggregate, with ``row_no``."""
     return number_runs(store["ordered_aggregates"].lookup(package_id), PACKAGE, "row_no")
-
-
-def withdraw_site(
-    rows: DataFrame,
-    store: Store,
-    site: str,
-    study: str | None = None,
-    version: str | None = None,
-    dry_run: bool = False,
-) -> DataFrame:
-    """Take a site's cubes out of the aggregates that they fed, and return the new aggregates.
-
-    The site's files are recorded as withdrawn, which keeps them out of all later merges into this
-    store. Aggregates that no other site feeds lose their rows. A dry run writes nothing.
-    """
-    accepted = F.col("stage") == "last_valid"
-    files = materialize(rows.select(*_FILE, "stage").distinct())
-    leaving = narrow(files, site=site, study=study, study_version=version)
-    affected = leaving.where(accepted).select(*PACKAGE).distinct()
-
-    others = narrow(rows, study=study, study_version=version).where(F.col("site") != site)
-    remaining = without_withdrawn(others.where(accepted), store)
-    regenerated = cubes.merge_cubes(skew_join(remaining, affected, PACKAGE, "semi"))
-    if dry_run:
-        return regenerated
-
-    store["withdrawn_files"].append(without_withdrawn(leaving, store))
-    written, _ = together(
-        store.spark,
-        lambda: store["aggregates"].upsert(regenerated, replacing=affected),
-        lambda: store["remaining_files"].overwrite(without_withdrawn(files, store)),
-    )
-    return written

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyhub.operators import documents as docs
 from tallyhub.operators import entries
 from tallyhub.operators.grouping import scan_filter
-from tallyhub.session import cached, together
+from tallyhub.session import cached, materialize, together
 from tallyhub.sinks import files
 from tallyhub.sinks.store import Store, Table
-from tallyhub.sources.messages import message_nodes, parse_messages, to_nodes
+from tallyhub.sources.messages import message_nodes, unreadable
 
 _MESSAGE = ["message_seq", "digest"]
 
@@ -30,27 +30,43 @@ def _pending(messages: DataFrame, store: Store) -> DataFrame:
     return digested.join(nearby, _MESSAGE, "anti")
 
 
+def merge_nodes(sent: DataFrame, store: Store, overrules: Column | bool = True) -> DataFrame:
+    """Merge nodes into the stored documents, rewriting only their paths. Returns those paths."""
+    stored = store["document_nodes"]
+    sent = sent.withColumn("overrules", F.lit(overrules))
+    if not stored.exists():
+        return stored.upsert(docs.deep_merge(sent, F.col("overrules")))
+    with cached(sent):
+        earlier = stored.read(among=sent).withColumn("overrules", F.lit(False))
+        return stored.upsert(docs.deep_merge(sent.unionByName(earlier), F.col("overrules")))
+
+
 def apply_messages(messages: DataFrame, store: Store) -> DataFrame:
     """Merge messages into the stored documents and quarantine the unreadable ones.
 
-    Only the paths that the messages name are rewritten. Returns all stored nodes.
+    A store's own messages have no place in an outside queue. They count from the moment they are
+    applied: after everything so far, and before everything to come. Returns all stored nodes.
     """
-    stored = store["document_nodes"]
     pending = _pending(messages, store)
-    with cached(parse_messages(pending)) as objects:
-        sent = to_nodes(objects)
-        rivals = sent.unionByName(stored.read(among=sent)) if stored.exists() else sent
-        broken = objects.where(F.col("parent").isNull())
-        unreadable = pending.join(broken, ["doc_key", "message_seq"], "semi").distinct()
-        together(
-            store.spark,
-            lambda: stored.upsert(docs.deep_merge(rivals)),
-            lambda: store["unreadable_messages"].upsert(
-                unreadable.withColumn("reason", F.lit("not_a_json_object"))
-            ),
-        )
+    if store["applied_messages"].exists() and (pending := materialize(pending)).isEmpty():
+        return store["document_nodes"].read()
+    broken = unreadable(pending).distinct().withColumn("reason", F.lit("not_a_json_object"))
+    together(
+        store.spark,
+        lambda: merge_nodes(message_nodes(pending), store, docs.is_own_message()),
+        lambda: store["unreadable_messages"].upsert(broken),
+    )
     store["applied_messages"].append(pending.select(*_MESSAGE).distinct())
-    return stored.read()
+    return store["document_nodes"].read()
+
+
+def stored_nodes(store: Store, *doc_keys: str) -> DataFrame:
+    """The nodes of some stored documents. A document that was never written is empty."""
+    stored = store["document_nodes"]
+    if not stored.exists():
+        schema = "doc_key string, path array<string>, json_value string, message_seq bigint"
+        return store.spark.createDataFrame([], schema)
+    return docs.in_documents(stored.read(), *doc_keys)
 
 
 def preview(messages: DataFrame, store: Store) -> DataFrame:
@@ -67,7 +83,7 @@ def write_json(nodes: DataFrame, store: Store, *doc_keys: str) -> DataFrame:
     """
     lines = docs.document_lines(nodes, doc_keys).withColumnRenamed("doc_key", "file_name")
     index = store["documents"]
-    arranged = files.by_range(lines, ["place"])
+    arranged = files.by_range(lines, ["file_name", "place"])
     return index.upsert(files.write_text_files(arranged, files.new_folder(index)))
 
 

@@ -7,16 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhub.model import SITE_PACKAGE
 from tallyhub.operators import flat, profile
-from tallyhub.operators.grouping import skew_join
+from tallyhub.operators.grouping import scan_filter, skew_join
 from tallyhub.session import materialize, together
 from tallyhub.sinks.store import Store
 
 
-def _unpublished(current: DataFrame, store: Store) -> DataFrame:
-    registry = store["flat_tables"]
-    return current.join(registry.read(), "file_id", "anti") if registry.exists() else current
-
-
 def archived_files(store: Store) -> DataFrame:
     """The flat files that have been replaced, with their table and their ``archive_key``."""
     heads = store["archived_flat_rows"].read().where(F.col("row_no").isNull())
@@ -28,7 +23,8 @@ def _archive(files: DataFrame, tables: DataFrame, rows: DataFrame, store: Store)
     archive = store["archived_flat_rows"]
     replaced = flat.replaced_files(files, tables)
     if archive.exists():
-        replaced = replaced.join(archived_files(store), "file_id", "anti")
+        replaced = materialize(replaced.join(archived_files(store), "file_id", "anti"))
+        rows = rows.where(scan_filter(replaced, "file_id"))
     contents = skew_join(rows, replaced, ["file_id"])
     archive.append(contents.unionByName(replaced, allowMissingColumns=True))
 
@@ -36,12 +32,16 @@ def _archive(files: DataFrame, tables: DataFrame, rows: DataFrame, store: Store)
 def publish_flat_files(files: DataFrame, rows: DataFrame, store: Store, now: Column) -> None:
     """Publish the current file of each table, given all the files of the tables concerned.
 
-    Only tables whose current file has changed are rewritten. The registry is written last, so a
-    table counts as published only once its rows and column types are in place.
+    Only tables whose current file has changed are read and rewritten. The registry is written last,
+    so a table counts as published only once its rows and column types are in place.
     """
     current = flat.current_files(files)
-    changed = materialize(flat.with_totals(_unpublished(current, store), rows))
-    new_rows = flat.table_rows(changed, rows)
+    changed, changed_rows = current, rows
+    if (registry := store["flat_tables"]).exists():
+        changed = materialize(current.join(registry.read(among=files), "file_id", "anti"))
+        changed_rows = rows.where(scan_filter(changed, "file_id"))
+    changed = materialize(flat.with_totals(changed, changed_rows))
+    new_rows = flat.table_rows(changed, changed_rows)
     described = profile.describe_flat_tables(changed, new_rows)
     together(
         store.spark,

@@ -12,8 +12,21 @@ from tallyhub.model import SITE_STUDY_VERSION
 from tallyhub.operators import documents as docs
 from tallyhub.operators.catalog import tables_from_columns
 from tallyhub.operators.entries import AUDIT_TIMES, RECORDED_TABLE
+from tallyhub.session import shuffle_partitions
 from tallyhub.sinks.store import Store
 
+# The low bits of Spark's increasing ids count the rows of a partition.
+_ROWS_PER_PARTITION = 2**33
+
+
+def enqueue(messages: DataFrame, store: Store) -> None:
+    """Give each message a number of its own, after all that the store has queued, and queue it."""
+    queue, n_tasks = store["metadata_messages"], shuffle_partitions(store.spark)
+    last = queue.read().agg(F.max("message_seq")).first()[0] if queue.exists() else None
+    place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION * n_tasks + F.spark_partition_id()
+    number = place + (docs.FIRST_OWN_SEQ if last is None else last + 1)
+    queue.upsert(messages.coalesce(n_tasks).select(number.alias("message_seq"), "*"))
+
 
 def queue_audit_times(
     rows: DataFrame, store: Store, entry_id: Column, times: Mapping[str, Column], now: Column
@@ -26,7 +39,7 @@ def queue_audit_times(
     unset = F.lit(None).cast("timestamp")
     fields = {name: iso_text(times.get(name, unset)) for name in AUDIT_TIMES}
     messages = docs.update_messages(rows, docs.TRANSACTIONS, path, fields, now)
-    store["metadata_messages"].upsert(messages)
+    enqueue(messages, store)
 
 
 def queue_column_types(described: DataFrame, store: Store, now: Column) -> None:
@@ -35,7 +48,7 @@ def queue_column_types(described: DataFrame, store: Store, now: Column) -> None:
     fields["type"] = F.when(F.col("package_name").contains("__"), "flat")
     tables = tables_from_columns(described, now)
     messages = docs.update_messages(tables, docs.COLUMN_TYPES, RECORDED_TABLE, fields, now)
-    store["metadata_messages"].upsert(messages)
+    enqueue(messages, store)
 
 
 def queue_periods(periods: DataFrame, store: Store, now: Column) -> None:
@@ -43,4 +56,4 @@ def queue_periods(periods: DataFrame, store: Store, now: Column) -> None:
     fields = {name: F.col(name) for name in ("earliest_date", "latest_date")}
     fields["last_data_update"] = iso_text("last_data_update")
     messages = docs.update_messages(periods, docs.STUDY_PERIODS, SITE_STUDY_VERSION, fields, now)
-    store["metadata_messages"].upsert(messages)
+    enqueue(messages, store)

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhub.paths import SharedPath
 
-# Settings that change speed but never results. They apply only where the session has no value.
+# Settings that apply only where the session has no value.
 RUNTIME_DEFAULTS = {
     # Cubes compress to a few bytes a row, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "262144",
     # Split the hot partition of a join even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Of repeated keys in a message the last counts. Otherwise the message would be quarantined.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 STARTUP_SETTINGS = {

@@ -28,9 +28,10 @@ from pyspark.sql.types import StructType
 
 from tallyhub.model import NotFoundError
 from tallyhub.paths import SharedPath
+from tallyhub.session import shuffle_partitions
 from tallyhub.sinks.store import Table
 
-_MAX_SEGMENT_LENGTH = 200
+_MAX_SEGMENT_LENGTH = 255
 _COPY_BYTES = 8 * 1024 * 1024
 
 
@@ -39,15 +40,24 @@ def new_folder(index: Table) -> str:
     return SharedPath(index.spark, f"{index.path}/files-{uuid.uuid4().hex}").uri()
 
 
-def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
-    """Where a file is. Names come from data, so they are escaped to stay inside the folder."""
-    filesystem, path = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folder))
+def stored_name(name: str) -> str:
+    """The path, below its folder, at which a file of this name really lies.
+
+    Names come from data. So they are escaped to stay inside the folder, and a segment that is too
+    long for a file system keeps its beginning and gets a digest for the rest.
+    """
+    segments = []
     for segment in name.split("/"):
         safe = re.sub(r"\A\.", "%2E", quote(segment, safe="")) or "%"
         if len(safe) > _MAX_SEGMENT_LENGTH:
-            safe = hashlib.sha256(safe.encode()).hexdigest()
-        path = f"{path}/{safe}"
-    return filesystem, path
+            safe = f"{safe[:100]}~{hashlib.sha256(safe.encode()).hexdigest()}"
+        segments.append(safe)
+    return "/".join(segments)
+
+
+def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
+    filesystem, path = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folder))
+    return filesystem, f"{path}/{stored_name(name)}"
 
 
 @contextmanager
@@ -75,11 +85,24 @@ def by_part(lines: DataFrame, key: Sequence[str], order: Sequence[Column | str])
     return lines.repartition(*key, "part").sortWithinPartitions(*place, *order)
 
 
-def by_range(lines: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Arrange lines by a range sort, each partition of which becomes a part."""
-    arranged = lines.repartitionByRange("file_name", *order)
-    arranged = arranged.sortWithinPartitions("file_name", *order)
-    return arranged.withColumn("part", F.spark_partition_id())
+def by_range(lines: DataFrame, order: Sequence[Column | str], n_parts: int | None = None) -> DataFrame:
+    """Arrange lines by a range sort, each partition of which becomes a ``part`` of its files.
+
+    The order must begin with what tells the files apart.
+    """
+    arranged = lines.repartitionByRange(*([n_parts] if n_parts else []), *order)
+    return arranged.sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+
+
+def parts_for(written: DataFrame, rows_per_part: int) -> int:
+    """Into how many parts to cut stored rows, so that none is large and no task is idle."""
+    return max(shuffle_partitions(written.sparkSession), written.count() // rows_per_part)
+
+
+def run_bounds(batch: pa.RecordBatch) -> list[int]:
+    """Where each run of one ``file_name`` and ``part`` begins, and where the last one ends."""
+    runs = [pc.run_end_encode(batch[name]).run_ends for name in ("file_name", "part")]
+    return sorted({0, *pa.concat_arrays(runs).to_pylist()})
 
 
 def text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[tuple]]]:
@@ -87,8 +110,7 @@ def text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterat
 
     def stretches() -> Iterator[tuple[dict, tuple]]:
         for batch in batches:
-            runs = [pc.run_end_encode(batch[name]).run_ends for name in ("file_name", "part")]
-            bounds = sorted({0, *pa.concat_arrays(runs).to_pylist()})
+            bounds = run_bounds(batch)
             lines = pa.ListArray.from_arrays(bounds, batch["text"])
             texts = pc.binary_join(lines, pa.scalar("\n", batch["text"].type))
             labels = batch.drop_columns("text").take(bounds[:-1]).to_pylist()

@@ -32,15 +32,15 @@ STORED_TABLES = {
     # Upload requests and transactions
     "rejected_requests": TableLayout(),
     "upload_locks": TableLayout(),
-    "valid_requests": TableLayout(["requested_at"]),
-    "lock_usage": TableLayout(["expires_at", "lock_id"], unique=True),
+    "valid_requests": TableLayout(["study", "site"], order=["requested_at"]),
+    "lock_usage": TableLayout(["study", "expires_at", "lock_id"], unique=True),
     "expected_files": TableLayout(["study", "site"], unique=True),
     "upload_transactions": TableLayout(["notice_id"], unique=True),
     "refresh_requests": TableLayout(["notice_id"]),
-    "notice_log": TableLayout(["sent_at"]),
-    "completion_announcements": TableLayout(["sent_at"]),
+    "notice_log": TableLayout(["bucket"]),
+    "completion_announcements": TableLayout(["bucket"]),
     # Unpacking and routing
-    "uploaded_members": TableLayout(["upload_key"]),
+    "uploaded_members": TableLayout(["upload_key"], order=["piece"]),
     "kept_archives": TableLayout(["archive_id"]),
     "rejected_archives": TableLayout(["archive_id"]),
     "unroutable_uploads": TableLayout(),
@@ -48,6 +48,7 @@ STORED_TABLES = {
     "cube_files": TableLayout(PACKAGE),
     "rejected_cube_files": TableLayout(PACKAGE),
     "failed_packages": TableLayout(PACKAGE, unique=True),
+    "merged_files": TableLayout(PACKAGE),
     "withdrawn_files": TableLayout(PACKAGE),
     "remaining_files": TableLayout(PACKAGE),
     "site_cubes": TableLayout(["site"]),
@@ -63,6 +64,7 @@ STORED_TABLES = {
     # Studies
     "manifest_log": TableLayout(STUDY_VERSION),
     "manifests": TableLayout(STUDY_VERSION, unique=True),
+    "manifest_files": TableLayout(["file_name"]),
     "rejected_manifests": TableLayout(STUDY_VERSION),
     "date_files": TableLayout(_PERIOD),
     "study_periods": TableLayout(_PERIOD, unique=True),
@@ -75,21 +77,25 @@ STORED_TABLES = {
     "study_period_entries": TableLayout(_PERIOD, unique=True),
     "column_type_entries": TableLayout(["study", "package_name", "table_id"]),
     # The dashboard's listings, charts and downloads
-    "cache/data_packages": TableLayout(format="json"),
+    "cache/data_packages": TableLayout(["table_id"], format="json"),
+    "cache/studies": TableLayout(STUDY_VERSION),
+    "cache/charts": TableLayout(format="json"),
     "cache/plain_charts": TableLayout(format="json"),
     "cache/stratified_charts": TableLayout(format="json"),
     "refused_chart_requests": TableLayout(),
     "temp/aggregate_csv": TableLayout(["file_name"]),
     "temp/flat_tsv": TableLayout(["file_name"]),
     "temp/flat_json": TableLayout(["file_name"]),
+    "temp/downloads": TableLayout(["file_name"]),
     "temp/study_zips": TableLayout(["study"]),
     # The intake that starts from archives, whose packages have columns of their own
-    "intake/members": TableLayout(STUDY_VERSION),
+    "intake/members": TableLayout(STUDY_VERSION, sharded=True),
     "intake/rejected_members": TableLayout(STUDY_VERSION),
-    "intake/upload_log": TableLayout(STUDY_VERSION),
+    "intake/withdrawn_members": TableLayout(STUDY_VERSION),
     "intake/aggregates": TableLayout(PACKAGE, sharded=True),
     "intake/flat_rows": TableLayout(SITE_PACKAGE, order=["row_no"], sharded=True),
     "intake/packages": TableLayout(SITE_PACKAGE, unique=True),
+    "intake/table_files": TableLayout(["table_id"]),
     # Plans for whoever moves, copies and deletes the objects themselves
     "plans/upload_moves": TableLayout(),
     "plans/merge_moves": TableLayout(),
@@ -102,7 +108,6 @@ STORED_TABLES = {
     "plans/expired_exports": TableLayout(),
     "plans/csv_deletions": TableLayout(),
     # Imported input tables and new states of them, from which a later job can go on
-    "unfit_files": TableLayout(),
     "site_users": TableLayout(),
     "upload_archives": TableLayout(),
     "manifest_uploads": TableLayout(),

@@ -21,9 +21,18 @@ def registered_tables(spark: SparkSession, database: str, study: str | None = No
     return tables.where(wanted).select(table_id.alias("table_id"))
 
 
-def apply_sync_plan(plan: DataFrame, database: str, bucket_root: str) -> DataFrame:
+def plan_from_index(index: DataFrame, database: str) -> DataFrame:
+    """The plan that gives a database the tables of an index of Parquet files, and no others."""
+    root = F.url_decode(F.replace("folder", F.lit("+"), F.lit("%2B")))
+    written = index.select("table_id", F.concat_ws("/", root, "location").alias("folder")).distinct()
+    tables = written.join(registered_tables(index.sparkSession, database), "table_id", "full")
+    return tables.withColumn("sync_action", F.nvl2("folder", F.lit("update"), F.lit("drop")))
+
+
+def apply_sync_plan(plan: DataFrame, database: str, bucket_root: str | None = None) -> DataFrame:
     """Create, update and drop external tables as planned. Returns the changes that it skipped.
 
+    A plan's folders lie under ``bucket_root``, or without one are whole addresses.
     A catalog takes one statement at a time, so the changed tables are streamed to it. Dropping an
     external table leaves its files alone. Ids that are no valid table names are skipped.
     """
@@ -37,5 +46,6 @@ def apply_sync_plan(plan: DataFrame, database: str, bucket_root: str) -> DataFra
                 raise ValueError(f"{name} is not external, so dropping it would delete its data")
             spark.sql(f"DROP TABLE {name}")
         if action != "drop":
-            spark.catalog.createTable(name, f"{bucket_root}/{folder}", "parquet")
+            location = f"{bucket_root}/{folder}" if bucket_root else folder
+            spark.catalog.createTable(name, location, "parquet")
     return changes.where(~is_valid)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +40,11 @@ class Revision(NamedTuple):
         return "-".join(self)
 
 
+def _n_shards() -> Column:
+    """How many shards a stored row's revision has."""
+    return F.split("revision", "-")[Revision._fields.index("shards")].cast("int")
+
+
 class Store:
     """A folder of output tables; without a root, a new one under ``spark.checkpoint.dir``.
 
@@ -80,10 +87,13 @@ class Table:
         return [self._folder(revision) for revision in self._revisions() if revision not in live]
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``among``."""
+        """The current rows, or only those whose key occurs in ``among``.
+
+        Shards without any of those keys are not opened, and row groups without them are skipped.
+        """
         if among is None:
             return self._current()
-        return self._current(scan_filter(among, self.key[0]), among)
+        return self._current(scan_filter(among, self.key[0]) & self._in_shards_of(among), among)
 
     def lookup(self, *key_values: object) -> DataFrame:
         """The current rows of one key. Other shards and row groups are not read."""
@@ -96,8 +106,7 @@ class Table:
         for name, value in zip(self.key, values):
             condition &= F.col(name).eqNullSafe(value)
         if self.layout.sharded:
-            shards = F.split("revision", "-")[Revision._fields.index("shards")].cast("int")
-            condition &= F.col("shard") == F.pmod(F.hash(*values), shards)
+            condition &= F.col("shard") == F.pmod(F.hash(*values), _n_shards())
         return self._current(condition)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
@@ -118,12 +127,17 @@ class Table:
             rows = rows.unionByName(markers, allowMissingColumns=True)
         return self._write(rows, "upsert")
 
-    def accumulate(self, rows: DataFrame, identity: str) -> DataFrame:
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows of some keys, if the table has ever been written."""
+        if self.exists():
+            self.upsert(self.read().limit(0), replacing=keys)
+
+    def accumulate(self, rows: DataFrame, *identity: str) -> DataFrame:
         """Append the rows with a new ``identity``; return all rows of the keys that they touch."""
         if not self.exists():
             return self.append(rows)
         nearby = scan_filter(rows, self.key[0])
-        same = [*self.key, identity]
+        same = [*self.key, *identity]
         self.append(skew_join(rows, self._current(nearby).select(*same), same, "anti"))
         return self._current(nearby, rows)
 
@@ -136,6 +150,15 @@ class Table:
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         self.overwrite(rows)
 
+    def _in_shards_of(self, keys: DataFrame) -> Column:
+        """Whether a stored row lies in the shard of some key. Revisions may differ in their shards."""
+        if not self.layout.sharded:
+            return F.lit(True)
+        sizes = sorted({int(revision.shards) for revision in self._live()})
+        found = keys.agg(*[F.collect_set(F.pmod(F.hash(*self.key), F.lit(n))) for n in sizes])
+        tests = [(_n_shards() == n) & F.col("shard").isin(own) for n, own in zip(sizes, found.first())]
+        return reduce(or_, tests)
+
     def _folder(self, revision: Revision) -> str:
         return f"{self.path}/revision={revision.name}"
 

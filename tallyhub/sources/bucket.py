@@ -13,11 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhub.functions import keys
-from tallyhub.model import CUBE_STAGES, DIMENSION_TYPES, FLAT_STAGES, FLAT_VALUE_TYPES, SITE_PACKAGE
+from tallyhub.model import (
+    CUBE_STAGES,
+    DIMENSION_TYPES,
+    FLAT_STAGES,
+    FLAT_VALUE_TYPES,
+    SITE_PACKAGE,
+    STUDY_VERSION,
+)
 from tallyhub.operators.documents import FORMAT_VERSIONS
+from tallyhub.operators.merge import column_names
 from tallyhub.operators.registry import parse_keys
 from tallyhub.paths import SharedPath
-from tallyhub.sources.embedded_parquet import describe_contents, read_contents
+from tallyhub.sources.embedded_parquet import chunk_rows, read_chunks
+from tallyhub.sources.manifests import parse_accepted_manifests
 
 SITE_DIRECTORY = "admin/metadata.json"
 
@@ -64,55 +73,59 @@ def read_manifest_uploads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_accepted_manifests(spark: SparkSession, root: str) -> DataFrame:
-    """The accepted JSON manifests, with their study, version and owner."""
+    """The accepted JSON manifests, as decoded uploads of their owners.
+
+    Each comes twice: at the start of time, which fixes the owner, and at its own time, which lets it
+    replace that owner's earlier uploads.
+    """
     accepted = _parsed_objects(spark, root, "manifest_id", "manifest").where(F.col("site").isNull())
-    text = F.col("content").cast("string")
-    owner = F.get_json_object(text, "$.study_owner").alias("study_owner")
-    return accepted.select("study", "study_version", owner, text.alias("manifest_json"))
+    parsed = parse_accepted_manifests(accepted[[*STUDY_VERSION, "modified_at", "content"]])
+    times = F.explode(F.array(F.timestamp_micros(F.lit(0)), "modified_at"))
+    uploads = parsed.withColumn("uploaded_at", times).withColumnRenamed("study_owner", "site")
+    identity = F.xxhash64(*STUDY_VERSION, "modified_at", "uploaded_at")
+    no_member = F.lit(None).cast("string")
+    return uploads.withColumns({"manifest_id": identity, "member_name": no_member}).drop("modified_at")
 
 
 def read_data_files(spark: SparkSession, root: str) -> DataFrame:
-    """The routed Parquet files, as the ``upload_files`` table with each file's ``content``."""
+    """The chunks of the routed Parquet files, with the columns of the ``upload_files`` table."""
     files = _parsed_objects(spark, root, "file_id", *CUBE_STAGES, *FLAT_STAGES, "study_metadata")
-    return describe_contents(files.where(keys.key_filename("object_key").endswith(".parquet")))
+    return read_chunks(files.where(keys.key_filename("object_key").endswith(".parquet")))
 
 
-def _typed_rows(files: DataFrame, stages: list[str], types: Mapping[str, str]) -> DataFrame:
+def _typed_rows(chunks: DataFrame, stages: list[str], types: Mapping[str, str]) -> DataFrame:
     """The rows of readable files with their columns united by name.
 
     A row ``fits`` unless its file has other columns or one of its values has no such type. Either
     would turn details of a cube into subtotals.
     """
-    names = F.lit(list(types))
-    readable = files.where(F.col("stage").isin(stages) & F.col("file_columns").isNotNull())
-    known_columns = F.size(F.array_except("file_columns.col_name", names)) == 0
+    readable = chunks.where(F.col("stage").isin(stages) & F.col("file_columns").isNotNull())
+    named = chunks.join(readable.select("file_id", column_names().alias("columns")), "file_id")
     folder = ["file_id", "stage", *SITE_PACKAGE]
-    checked = readable.withColumns({"columns": names, "fits": known_columns})
 
-    fits, values = F.col("fits"), []
-    for position, (name, data_type) in enumerate(types.items()):
-        text = F.get("values", position)
+    fits, values = F.size(F.array_except("columns", F.lit(list(types)))) == 0, []
+    for name, data_type in types.items():
+        text = F.get("values", F.array_position("columns", name) - 1)
         values.append(text.try_cast(data_type).alias(name))
         fits &= text.isNull() | text.try_cast(data_type).isNotNull()
-    rows = read_contents(checked, [*folder, "fits"])
+    rows = chunk_rows(named, [*folder, "columns"])
     return rows.select(*folder, F.col("row_no").cast("int"), *values, fits.alias("fits"))
 
 
-def cube_rows(files: DataFrame, dimension_types: Mapping[str, str] = DIMENSION_TYPES) -> DataFrame:
+def cube_rows(chunks: DataFrame, dimension_types: Mapping[str, str] = DIMENSION_TYPES) -> DataFrame:
     """The rows of the cube files, as the ``cube_rows`` table with ``fits``."""
-    rows = _typed_rows(files, CUBE_STAGES, {"cnt": "bigint", **dimension_types})
+    rows = _typed_rows(chunks, CUBE_STAGES, {"cnt": "bigint", **dimension_types})
     return rows.withColumn("fits", F.col("fits") & F.col("cnt").isNotNull())
 
 
-def flat_rows(files: DataFrame, value_types: Mapping[str, str] = FLAT_VALUE_TYPES) -> DataFrame:
+def flat_rows(chunks: DataFrame, value_types: Mapping[str, str] = FLAT_VALUE_TYPES) -> DataFrame:
     """The rows of the flat files, as the ``flat_rows`` table with ``fits``."""
-    return _typed_rows(files, FLAT_STAGES, value_types)
+    return _typed_rows(chunks, FLAT_STAGES, value_types)
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Each stored metadata document as a first message of the ``metadata_messages`` table."""
+    """Each stored metadata document as one message, still without a queue number."""
     return read_objects(spark, root, *FORMAT_VERSIONS).select(
-        (-F.array_position(F.lit(list(FORMAT_VERSIONS)), F.col("object_key"))).alias("message_seq"),
         F.col("modified_at").alias("sent_at"),
         F.col("object_key").alias("doc_key"),
         F.col("content").cast("string").alias("updates"),

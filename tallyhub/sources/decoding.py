@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +15,16 @@ _FLUSH_BYTES = 32 * 1024 * 1024
 _FLUSH_ROWS = 1024
 
 
+def _column(values: Sequence, kind: pa.DataType) -> pa.Array:
+    """Values as one array. Lists that are Arrow arrays already are joined without unpacking them."""
+    arrays = [value for value in values if isinstance(value, pa.Array)]
+    if not arrays:
+        return pa.array(values, kind)
+    offsets = [0, *accumulate(0 if value is None else len(value) for value in values)]
+    absent = pa.array([value is None for value in values])
+    return pa.ListArray.from_arrays(offsets, pa.concat_arrays(arrays), mask=absent).cast(kind)
+
+
 def decode_payloads(
     rows: DataFrame,
     decode: Callable[..., Iterable[tuple]],
@@ -33,7 +44,7 @@ def decode_payloads(
 
     def assemble(batch: pa.RecordBatch, origins: list[int], found: list[tuple]) -> pa.RecordBatch:
         kept = batch.select(keep).take(origins).columns
-        made = [pa.array(values, kind) for values, kind in zip(zip(*found), arrow_types)]
+        made = [_column(values, kind) for values, kind in zip(zip(*found), arrow_types)]
         return pa.record_batch(kept + made, names=names)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,6 +55,7 @@ def decode_payloads(
                     origins.append(origin)
                     found.append(record)
                     size += sum(len(part) for part in record if isinstance(part, (bytes, str)))
+                    size += sum(part.nbytes for part in record if isinstance(part, pa.Array))
                     if size >= _FLUSH_BYTES or len(found) >= _FLUSH_ROWS:
                         yield assemble(batch, origins, found)
                         origins, found, size = [], [], 0

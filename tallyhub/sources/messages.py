@@ -7,63 +7,96 @@ the value ``{}`` and has a node for each of its members. JSON null is SQL null.
 
 from __future__ import annotations
 
-import json
-import re
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhub.sources.decoding import decode_payloads
+from tallyhub.functions.arrays import with_value
+from tallyhub.functions.text import to_json_text
+from tallyhub.session import apply_defaults
 
 OBJECT = "{}"
 
-_ENCODER = json.JSONEncoder(ensure_ascii=False, allow_nan=False, separators=(",", ":"))
-_SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
-
-
-def _objects(updates: str) -> list[tuple]:
-    """Every object of a message, as its path and its members' values."""
-    found = []
-
-    def visit(path: list[str], holder: dict) -> str:
-        members = []
-        for name, value in holder.items():
-            if isinstance(value, dict):
-                members.append((name, visit([*path, name], value)))
-            else:
-                members.append((name, None if value is None else _ENCODER.encode(value)))
-        found.append((path, members))
-        return OBJECT
-
-    try:
-        root = json.loads(updates)
-        if not isinstance(root, dict):
-            raise ValueError("not an object")
-        if _SURROGATE_ESCAPE.search(updates):
-            # Half of a surrogate pair is no text: encoding it fails here and not in Arrow.
-            _ENCODER.encode(root).encode()
-        visit([], root)
-    except (ValueError, TypeError, RecursionError):
-        return [(None, None)]
-    return found
-
-
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """One row per JSON object in a message: its ``parent`` path and its ``members``.
-
-    A message that is not one whole JSON object gives one row with a null ``parent``.
-    """
-    outputs = "parent array<string>, members array<struct<name string, json_value string>>"
-    return decode_payloads(messages, _objects, ["updates"], ["doc_key", "message_seq"], outputs)
-
-
-def to_nodes(objects: DataFrame) -> DataFrame:
-    """The nodes that parsed messages send."""
-    return objects.select("doc_key", "message_seq", "parent", F.inline("members")).select(
-        "doc_key", F.concat("parent", F.array("name")).alias("path"), "json_value", "message_seq"
-    )
+# The documents are this deep, and so many levels unfold in generated code. A slower loop inside the
+# row takes whatever lies deeper.
+_USUAL_DEPTH = 6
+
+# A variant would turn 2.0 into 2 and 1e400 into infinity, so all numbers but plain integers travel
+# as strings between two marks. The pattern skips strings and integers up to the next such number.
+_MARK = "﷐"
+_NEXT_INEXACT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,18}+(?![\d.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?=\s*+[,\]}])"
+)
+
+
+def _members(value: Column | str) -> Column:
+    """The ``key`` and ``value`` of each member of a variant, or null if it is no object."""
+    return F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
+
+
+def _sent_members() -> Column:
+    """The members of a message, or null unless its ``updates`` are one whole JSON object."""
+    marked = F.regexp_replace("updates", _NEXT_INEXACT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    # The parser ignores what follows a value. This end comes second only if nothing else does.
+    end = F.xxhash64("updates").cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), marked, F.lit(","), end, F.lit("]")))
+
+    def unwrap(parsed: Column) -> Column:
+        root = F.map_entries(F.try_variant_get(parsed, "$[0]", "map<string, variant>"))
+        return F.when(F.try_variant_get(parsed, "$[1]", "string") == end, root)
+
+    return with_value(pair, unwrap)
+
+
+def unreadable(messages: DataFrame) -> DataFrame:
+    """The messages that are not one whole JSON object."""
+    apply_defaults(messages.sparkSession)
+    return messages.where(_sent_members().isNull())
+
+
+def _open_objects(nodes: Column, _: Column) -> Column:
+    """In a list of (path, value), put each object's members after it and clear its own value."""
+
+    def with_members(node: Column) -> Column:
+        def child(member: Column) -> Column:
+            return F.struct(F.array_append(node.path, member.key).alias("path"), member.value)
+
+        opened = node.withField("value", F.lit(None).cast("variant"))
+        family = F.array_prepend(F.transform(_members(node.value), child), opened)
+        return F.coalesce(family, F.array(node))
+
+    return F.flatten(F.transform(nodes, with_members))
 
 
 def message_nodes(messages: DataFrame) -> DataFrame:
-    """The nodes that the readable messages send."""
-    return to_nodes(parse_messages(messages))
+    """The nodes that the readable messages send, at any depth. Numbers stay as they were sent."""
+    apply_defaults(messages.sparkSession)
+    sender = ["doc_key", "message_seq"]
+    # An inner explode would make Spark parse each message twice more, to test for emptiness.
+    nodes = messages.select(*sender, F.inline_outer(_sent_members())).where("key IS NOT NULL")
+    nodes = nodes.selectExpr(*sender, "array(key) AS path", "value")
+
+    # An opened object goes on as a node without a value, for which the leading null stands.
+    members = F.posexplode_outer(F.array_prepend(_members("value"), None)).alias("nth", "member")
+    for _ in range(_USUAL_DEPTH - 1):
+        nodes = nodes.select("*", members).selectExpr(
+            *sender,
+            "if(nth > 0, concat(path, array(member.key)), path) AS path",
+            "if(nth IS NULL, value, member.value) AS value",
+        )
+
+    start = F.array(F.struct("path", "value")).cast("array<struct<path array<string>, value variant>>")
+    per_brace = F.regexp_extract_all(F.to_json("value"), F.lit(r"\{"), 0)
+    deeper = F.when(_members("value").isNotNull(), F.aggregate(per_brace, start, _open_objects))
+    nodes = nodes.select("*", F.explode_outer(deeper).alias("deep")).selectExpr(
+        *sender, "nvl(deep.path, path) AS path", "nvl2(deep, deep.value, value) AS value"
+    )
+    return nodes.select("doc_key", "path", _json_text().alias("json_value"), "message_seq")
+
+
+def _json_text() -> Column:
+    # Quoting a string directly is several times as fast as printing its variant.
+    quoted = to_json_text(F.col("value").cast("string"))
+    text = F.when(F.schema_of_variant("value") == "STRING", quoted).otherwise(F.to_json("value"))
+    unmarked = F.replace(F.replace(text, F.lit(f'"{_MARK}')), F.lit(f'{_MARK}"'))
+    return F.when(F.isnull("value"), OBJECT).when(~F.is_variant_null("value"), unmarked)

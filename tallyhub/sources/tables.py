@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhub.model import DIMENSION_TYPES, FLAT_VALUE_TYPES
+from tallyhub.model import DIMENSION_TYPES, FLAT_VALUE_TYPES, SITE_FILE
+from tallyhub.operators.grouping import skew_join
 from tallyhub.paths import SharedPath
 from tallyhub.session import apply_defaults
 from tallyhub.sinks.layout import STORED_TABLES
@@ -54,6 +55,7 @@ SCHEMAS = {
         " stratifier string, filters array<string>"
     ),
 }
+SCHEMAS["archive_chart_requests"] = SCHEMAS["chart_requests"]
 
 
 def table_columns(name: str) -> list[str]:
@@ -64,6 +66,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return SharedPath(spark, table_path(data_dir, name)).exists() or Store(spark, data_dir)[name].exists()
+
+
+def without_withdrawn(rows: DataFrame, store: Store) -> DataFrame:
+    """Files or cube rows, less those of the files that were withdrawn from this store."""
+    withdrawn = store["withdrawn_files"]
+    if not withdrawn.exists():
+        return rows
+    return skew_join(rows, withdrawn.read().select(*SITE_FILE), SITE_FILE, "anti")
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``data_dir/name.parquet``, a file or a folder.
 
@@ -74,20 +88,26 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name not in SCHEMAS:
         return spark.read.parquet(path)
     if name in STORED_TABLES and not SharedPath(spark, path).exists():
-        return Store(spark, data_dir)[name].read().select(*table_columns(name))
+        return _stored_table(Store(spark, data_dir), name).select(*table_columns(name))
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def _stored_table(store: Store, name: str) -> DataFrame:
+    rows = store[name].read()
+    if name == "upload_files":
+        return without_withdrawn(rows, store)
+    if name == "cube_rows":
+        # Merges and withdrawals change the registry only, so rows follow the fate of their file.
+        stages = _stored_table(store, "upload_files").select("file_id", "stage")
+        return rows.drop("stage").join(stages, "file_id")
+    return rows
+
+
 def load_files(spark: SparkSession, data_dir: str, *stages: str) -> DataFrame:
     """The routed data files in the given stages."""
     return load_table(spark, data_dir, "upload_files").where(F.col("stage").isin(*stages))
 
 
-def load_accepted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cube rows that the published aggregates are made of."""
-    return load_table(spark, data_dir, "cube_rows").where(F.col("stage") == "last_valid")
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Let all cores share a scan whose rows are few but costly. Large scans are left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

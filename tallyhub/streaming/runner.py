@@ -15,8 +15,15 @@ from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import SCHEMAS, load_table, table_path
 
 BATCHES = 3
+MAX_BATCH_BYTES = 64 * 1024**3
+
+# Files are seldom of one size, and without some slack a backlog would end in a tiny extra batch.
+_SLACK = 1.1
 _BYTES_PER_TASK = 8 * 1024 * 1024
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_folder(store: Store, name: str) -> str:
     """Where a stream keeps its checkpoint and whatever else only it needs."""
@@ -43,19 +50,22 @@ def _split_backlog(store: Store, data_dir: str, table: str, batches: int) -> str
     return folder
 
 
-def read_stream(store: Store, data_dir: str, table: str, batches: int = BATCHES) -> DataFrame:
-    """An input table as a stream, whose present files come in about ``batches`` micro-batches.
+def read_stream(store: Store, data_dir: str, table: str, batch_bytes: int | None = None) -> DataFrame:
+    """An input table as a stream, in micro-batches of whole files and about ``batch_bytes``.
 
-    A table that is a folder is watched in place, so files added to it later are picked up.
+    By default that is a third of the files now waiting, but never over ``MAX_BATCH_BYTES``, which
+    also holds if none wait. A table that is a folder is watched in place, so files added to it
+    later are picked up.
     """
     spark, folder = store.spark, table_path(data_dir, table)
     if not SharedPath(spark, folder).is_folder():
-        folder = _split_backlog(store, data_dir, table, batches)
-    n_files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
-    per_batch = max(round(n_files / batches), 1)
+        folder = _split_backlog(store, data_dir, table, BATCHES)
+    if batch_bytes is None:
+        waiting = SharedPath(spark, folder).total_bytes()
+        batch_bytes = min(math.ceil(waiting / BATCHES * _SLACK), MAX_BATCH_BYTES) if waiting else None
     # By default Spark would ignore a file that arrives with a time over a week old.
-    reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
-    return reader.schema(SCHEMAS[table]).parquet(folder)
+    options = {"maxBytesPerTrigger": batch_bytes or MAX_BATCH_BYTES, "maxFileAge": "36500d"}
+    return spark.readStream.options(**options).schema(SCHEMAS[table]).parquet(folder)
 
 
 def checkpointed(stream: DataFrame, store: Store, name: str) -> DataStreamWriter:
@@ -97,16 +107,25 @@ def drain(writer: DataStreamWriter) -> None:
 
 
 def drain_stateful(writer: DataStreamWriter, spark: SparkSession) -> None:
-    """Like :func:`drain`, but on a single machine with no more state partitions than cores.
+    """Like :func:`drain`, but with the state in RocksDB, where it may outgrow the heap.
 
-    Each one costs several files per batch. A query copies the session's settings as it starts, so
-    the setting is put back at once.
+    A session's own choice of state store stands. A single machine gets no more state partitions
+    than it has cores, as each costs several files per batch. A query copies the session's settings
+    as it starts, so they are put back at once.
     """
-    setting, configured = "spark.sql.shuffle.partitions", shuffle_partitions(spark)
+    settings = {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKS_DB)}
     if is_local(spark):
-        spark.conf.set(setting, min(configured, spark.sparkContext.defaultParallelism))
+        cores = spark.sparkContext.defaultParallelism
+        settings["spark.sql.shuffle.partitions"] = min(shuffle_partitions(spark), cores)
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         query = writer.trigger(availableNow=True).start()
     finally:
-        spark.conf.set(setting, configured)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     query.awaitTermination()

@@ -10,7 +10,7 @@ from tallyhub.functions.times import floor_div, micros_between
 from tallyhub.model import SITE_STUDY
 from tallyhub.operators import completeness, locks, routing
 from tallyhub.operators.completeness import WINDOW_MICROS, WINDOW_SECONDS
-from tallyhub.operators.grouping import skew_join
+from tallyhub.operators.grouping import scan_filter, skew_join
 from tallyhub.session import materialize
 from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import load_table
@@ -32,20 +32,30 @@ __all__ = [
 
 
 def _update_locks(valid: DataFrame, store: Store) -> None:
-    """Work out again the locks that new requests can change: those that end after the earliest."""
+    """Work out again the locks that new requests can change.
+
+    For each site and study, those are the ones that end after its own earliest new request.
+    """
     log, usage = store["valid_requests"], store["lock_usage"]
     requests, unsettled = log.append(valid), None
     if usage.exists():
-        earliest = requests.agg(F.min(F.unix_micros("requested_at"))).first()[0]
-        since = F.timestamp_micros(F.lit(earliest).cast("bigint"))
-        touched = requests.select(*SITE_STUDY).distinct()
-        recent = usage.read().where(F.col("expires_at") > since)
-        unsettled = skew_join(recent, touched, SITE_STUDY, "semi")
-        history = skew_join(log.read(), touched, SITE_STUDY, "semi")
-        requests = locks.requests_to_replay(history, unsettled, since)
+        touched = materialize(requests.groupBy(*SITE_STUDY).agg(F.min("requested_at").alias("since")))
+        # These two bounds only let the scans skip what no touched key can need.
+        in_studies = scan_filter(touched, "study")
+        earliest = _instant(touched.agg(F.min(F.unix_micros("since"))).first()[0])
+        lifetime = F.expr(f"INTERVAL {locks.LOCK_SECONDS} SECONDS")
+
+        recent = usage.read().where(in_studies & (F.col("expires_at") > earliest))
+        unsettled = skew_join(recent, touched, SITE_STUDY).where("expires_at > since").drop("since")
+        history = log.read().where(in_studies & (F.col("requested_at") > earliest - lifetime))
+        requests = locks.requests_to_replay(history, unsettled, touched)
     usage.upsert(locks.lock_usage(materialize(requests.distinct())), replacing=unsettled)
 
 
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def maintain_locks(requests: DataFrame, users: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``lock_usage`` current. Locks expire by request time, never by the clock.
 
@@ -128,17 +138,28 @@ def stream_upload_outputs(
 
 
 def _announce_completions(batch: DataFrame, store: Store) -> None:
-    """Announce the uploads that a batch completes. Only notices near it in time are read again."""
-    log, announcements = store["notice_log"], store["completion_announcements"]
-    at = F.unix_micros("sent_at")
-    reach = log.append(batch).agg(F.min(at) - WINDOW_MICROS, F.max(at) + WINDOW_MICROS).first()
-    bounds = [F.timestamp_micros(F.lit(time).cast("bigint")) for time in reach]
-    nearby = F.col("sent_at").between(*bounds)
+    """Announce the uploads that a batch completes.
 
-    completed = completeness.upload_progress(log.read().where(nearby)).dropna(subset="trigger_id")
+    Earlier notices are read again only for the objects and five-minute buckets that it touches.
+    """
+    log, announcements = store["notice_log"], store["completion_announcements"]
+    bucket = floor_div(F.unix_micros("sent_at"), WINDOW_MICROS)
+    arrived = log.append(batch.withColumn("bucket", bucket))
+    buckets = arrived.select(F.explode(F.sequence(bucket - 1, bucket + 1)).alias("bucket"))
+    nearby = materialize(log.read(among=buckets))
+
+    expected = completeness.expected_outputs(nearby)
+    outputs = completeness.written_outputs(arrived).select("object_key").distinct()
+    touched = expected.join(outputs, "object_key", "semi").select("notice_id")
+    touched = touched.union(arrived.select("notice_id"))
     if announcements.exists():
-        completed = completed.join(announcements.read().where(nearby), "notice_id", "anti")
-    announcements.append(completed.select(*completeness.UPLOAD, "n_expected"))
+        touched = touched.join(announcements.read(among=buckets), "notice_id", "anti")
+    expected = expected.join(touched.distinct(), "notice_id", "semi")
+    awaited = skew_join(nearby, expected.select("object_key").distinct(), ["object_key"], "semi")
+
+    uploads = completeness.progress(completeness.first_outputs(expected, awaited))
+    completed = uploads.dropna(subset="trigger_id").withColumn("bucket", bucket)
+    announcements.append(completed.select(*completeness.UPLOAD, "n_expected", "bucket"))
 
 
 def maintain_announcements(notices: DataFrame, store: Store) -> DataStreamWriter:
@@ -152,4 +173,4 @@ def stream_first_completions(
     """Announce each upload's completion exactly once, whatever is delivered after it."""
     store = Store(spark, store_dir)
     drain(maintain_announcements(read_stream(store, data_dir, "upload_notices"), store))
-    return store["completion_announcements"].read().drop("sent_at")
+    return store["completion_announcements"].read().drop("sent_at", "bucket")

@@ -42,6 +42,7 @@ DEFAULTS = {
     "bucket_objects": {"modified_at": START, "size_bytes": 10},
     "catalog_tables": {"updated_at": START},
     "chart_requests": {"requested_at": START, "package_id": "flu__visits__001"},
+    "archive_chart_requests": {"requested_at": START, "package_id": "flu__visits__001"},
 }
 
 

@@ -10,8 +10,17 @@ from tallyhub.jobs import JOBS
 from tallyhub.model import NotFoundError
 from tallyhub.operators.documents import COLUMN_TYPES
 from tallyhub.operators.registry import find_files
-from tallyhub.plans import admin, listings, merging, metadata, migrations, registry, studies, upkeep
-from tallyhub.sources.bucket import read_accepted_manifests
+from tallyhub.plans import (
+    admin,
+    listings,
+    merging,
+    metadata,
+    migrations,
+    registry,
+    requests,
+    studies,
+    upkeep,
+)
 from tallyhub.sources.tables import load_table
 from tests.support import (
     at,
@@ -209,6 +218,7 @@ def test_an_imported_bucket_serves_as_a_data_folder(spark, tmp_path, store):
         "upload_staging/flu/north/004/flu.zip": zip_bytes(("a.txt", "x")),
         "manifest/flu/north/flu__north__001/manifest.toml": b'study_prefix = "flu"',
         "manifest/flu/001/manifest.json": b'{"study_owner": "north"}',
+        "manifest/gout/001/manifest.json": b'{"study_owner": "south", "description": "only as JSON"}',
         "metadata/transactions.json": b'{"north": {"flu": {"visits": {"e": {}}}}}',
         "admin/metadata.json": b'{"ann": {"path": "north", "display": "North"}}',
     }
@@ -217,8 +227,10 @@ def test_an_imported_bucket_serves_as_a_data_folder(spark, tmp_path, store):
         (root / key).parent.mkdir(parents=True, exist_ok=True)
         (root / key).write_bytes(content)
 
-    unfit = tuples(upkeep.import_bucket(spark, str(root), store.root), "object_key")
-    assert unfit == [(f"{cubes}/north/00{n}/a.parquet",) for n in (2, 3)]
+    own = tuples(upkeep.import_bucket(spark, str(root), store.root), "object_key", "reason")
+    assert own == [(f"{cubes}/north/00{n}/a.parquet", None) for n in (2, 3)]
+    wards = requests.serve_chart(spark, store.root, package_id="flu__visits__002", column="ward")
+    assert tuples(wards) == [(None, "x", 10)]
     assert tuples(store["bucket_objects"].read(), "object_key") == sorted(zip(contents))
     merged = merging.merge_site_cubes(spark, store.root).where("site IS NULL")
     assert tuples(merged, "age", "cnt") == [(None, 30), (4, 23)]
@@ -226,7 +238,11 @@ def test_an_imported_bucket_serves_as_a_data_folder(spark, tmp_path, store):
     periods = studies.update_study_periods(spark, store.root)
     assert tuples(periods, "earliest_date", "latest_date") == [(date(2020, 1, 2), date(2021, 3, 4))]
     assert tuples(studies.accept_manifests(spark, store.root), "study_owner") == [("north",)]
-    assert tuples(read_accepted_manifests(spark, str(root)), "study_owner") == [("north",)]
+    listed = listings.list_stored_studies(spark, store.root, store.root)
+    assert tuples(listed, "study", "study_owner_display", "description") == [
+        ("flu", "North", None),
+        ("gout", "south", "only as JSON"),
+    ]
     assert tuples(metadata.transaction_entries(spark, store.root), "entry_id") == [("e",)]
     assert tuples(store["upload_archives"].read(), "study_version") == [("004",)]
     assert tuples(store["site_users"].read()) == [("ann", "north", "North")]

@@ -288,3 +288,18 @@ def test_timestamp_dimensions_are_filtered_as_dates(spark):
     bars = charts.chart(cube, "seen", filters=["seen:sameMonth:2022-02-21"])
     label = charts.label_text("seen", "timestamp_ntz")
     assert bars.select(label, F.col("cnt")).collect() == [("2022-02-02", 10)]
+
+
+def test_an_expression_that_overflows_the_stack_fails_only_its_own_request(spark, tables, store):
+    label = "long label " * 20_000
+    filter_lists = [[r"gender:matches:^(\w|\s)*$"], ["gender:matches:label $"], ["gender:strContains:g l"]]
+    asked = [{"request_id": n, "chart_column": "gender", "filters": f} for n, f in enumerate(filter_lists)]
+    rows = [{"gender": label, "cnt": 10}, {"gender": "short", "cnt": 11}]
+    data = tables(upload_files=FILES, cube_rows=rows, chart_requests=asked)
+
+    bars = requests.serve_chart_requests(spark, data, store.root)
+    assert tuples(bars) == [(1, None, label, 10), (2, None, label, 10)]
+    assert tuples(store["refused_chart_requests"].read(), "request_id", "reason") == [(0, "pattern_failed")]
+    single = {"package_id": "flu__visits__001", "column": "gender", "filters": filter_lists[0]}
+    with pytest.raises(Exception, match="pattern_failed"):
+        requests.serve_chart(spark, data, **single).collect()

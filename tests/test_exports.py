@@ -9,18 +9,15 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhub.model import NotFoundError
-from tallyhub.operators.catalog import sync_plan
 from tallyhub.plans import exports
 from tallyhub.sinks import metastore
 from tallyhub.sinks.files import fetch, open_file
-from tallyhub.sinks.package_tables import export_table
 from tallyhub.sinks.zips import joined_crc
-from tallyhub.sources.bucket import list_objects
-from tallyhub.sources.tables import load_table
-from tests.support import columns, records, tuples
+from tests.support import columns, tuples
 
 TEXTS = ["plain", "", " a,b ", 'say "x"', "a|b", "two\nlines", "cr\r", "back\\slash", "µ😀", "NULL"]
 CUBE_ROWS = [{"cnt": 10 + i, "dx_display": text} for i, text in enumerate(TEXTS)] + [
@@ -50,9 +47,11 @@ def parsed(text, separator=","):
 
 
 def expected_visits():
+    """The greatest count first, all sites before north, and equal counts by their text."""
     rows = [[str(10 + i), text, ""] for i, text in enumerate(TEXTS)]
     rows += [["500", "", ""], ["11", "", "False"]]
-    return sorted([*row, site] for row in rows for site in ["", "north"])
+    both = [[*row, site] for row in rows for site in ["", "north"]]
+    return sorted(both, key=lambda row: (-int(row[0]), row[-1], row))
 
 
 @pytest.mark.parametrize("rows_per_part", [3, 1000])
@@ -64,7 +63,7 @@ def test_csv_files_hold_the_returned_records(spark, tables, store, rows_per_part
 
     header, *body = parsed(text)
     assert header == ["cnt", "dx_display", "deceased", "site"]
-    assert sorted(body) == expected_visits()
+    assert body == expected_visits()
     visits = found.where("study = 'flu' AND data_package = 'visits'")
     returned = "".join(f"{record}\n" for (record,) in tuples(visits, "csv_record"))
     assert Counter(text.split("\n")) == Counter(returned.split("\n"))
@@ -116,42 +115,61 @@ def test_a_study_zip_is_readable_and_replaced_whole(spark, tables, store):
     assert archive.namelist() == ["flu__labs__aggregate.csv", "flu__visits__aggregate.csv"]
     assert archive.read("flu__labs__aggregate.csv") == b"cnt,age,site\n12,7,\n12,7,north\n"
     header, *body = parsed(archive.read("flu__visits__aggregate.csv").decode())
-    assert (header[0], sorted(body)) == ("cnt", expected_visits())
+    assert (header[0], body) == ("cnt", expected_visits())
 
     newer = {"cnt": 10, "data_package": "néw", "study_version": "1000"}
     assert bundle([*CUBE_ROWS, newer]).namelist() == ["flu__néw__aggregate.csv"]
 
 
-def test_parquet_tables_can_be_registered_and_queried(spark, tables, store):
-    data = tables(cube_rows=CUBE_ROWS[:-1], catalog_tables=[{"table_id": "flu__gone__001"}])
-    exports.export_aggregates_parquet(spark, data, store.root, rows_per_part=5)
-    (root,) = map(str, Path(store["aggregate_files"].path).glob("files-*"))
-    plan = sync_plan(list_objects(spark, root), load_table(spark, data, "catalog_tables"))
+@pytest.mark.parametrize("rows_per_part", [1, 1000])
+def test_a_parquet_table_lies_in_order_at_its_key_at_every_size(spark, tables, store, rows_per_part):
+    data = tables(cube_rows=CUBE_ROWS)
+    exports.export_aggregates_parquet(spark, data, store.root, rows_per_part=rows_per_part)
+    (root,) = Path(store["aggregate_files"].path).glob("files-*")
+    key = "aggregates/flu/flu__visits/flu__visits__001/flu__visits__aggregate.parquet"
+    rows = pq.read_table(root / key).to_pylist()
+    assert [(str(row["cnt"]), row["site"] or "") for row in rows] == [
+        (row[0], row[-1]) for row in expected_visits()
+    ]
+
+
+def test_parquet_tables_of_any_name_can_be_found_and_registered(spark, tables, store):
+    odd = [{"cnt": 20, "data_package": name} for name in ("long" * 80, "a b%:*")]
+    data = tables(cube_rows=[*CUBE_ROWS[:-1], *odd])
+    listed = exports.export_aggregates_parquet(spark, data, store.root, rows_per_part=5)
+    (root,) = Path(store["aggregate_files"].path).glob("files-*")
+    for folder, n_rows in tuples(listed, "table_folder", "n_rows"):
+        assert len(pq.read_table(root / folder)) == n_rows
 
     spark.sql("CREATE DATABASE packages")
     spark.catalog.createTable("packages.flu__gone__001", f"{data}/cube_rows.parquet", "parquet")
     for _ in range(2):
-        assert metastore.apply_sync_plan(plan, "packages", root).isEmpty()
+        plan = metastore.plan_from_index(store["aggregate_files"].read(), "packages")
+        assert tuples(metastore.apply_sync_plan(plan, "packages"), "table_id") == [("flu__a b%:*__001",)]
 
-    registered = tuples(metastore.registered_tables(spark, "packages", study="flu"))
-    assert registered == [("flu__labs__001",), ("flu__old__0",), ("flu__visits__001",)]
-    assert records(spark.table("packages.flu__labs__001")) == [
-        {"cnt": 12, "age": 7, "site": None},
-        {"cnt": 12, "age": 7, "site": "north"},
-    ]
+    registered = [name for (name,) in tuples(metastore.registered_tables(spark, "packages", study="flu"))]
+    assert registered == ["flu__labs__001", f"flu__{'long' * 80}__001", "flu__old__0", "flu__visits__001"]
+    assert tuples(spark.table("packages.flu__labs__001")) == [(12, 7, None), (12, 7, "north")]
+    assert spark.table(f"packages.{registered[1]}").count() == 2
     assert spark.table("packages.flu__visits__001").count() == len(expected_visits())
 
 
-def test_any_table_can_be_exported_in_each_format(spark, tmp_path):
-    rows = [(" a|b ", True, 1e-5), (None, None, None)]
-    table = spark.createDataFrame(rows, "label string, flag boolean, share double").coalesce(1)
+def test_any_published_table_can_be_downloaded_by_its_key(spark, tables, store):
+    files = [{"file_id": 7, "data_package": "labs", "file_columns": columns("age", "cnt")}, FLAT_FILES[0]]
+    rows = [{"file_id": 1, "row_no": 9}, {"file_id": 1, "row_no": -4, "remark": " a|b ", "percentage": 1e-5}]
+    data = tables(cube_rows=CUBE_ROWS, upload_files=files, flat_rows=rows)
 
-    def exported(download_format):
-        export_table(table, str(tmp_path / download_format), download_format)
-        return next((tmp_path / download_format).glob("part-*")).read_text()
+    def downloaded(key, **options):
+        exports.download_package(spark, data, store.root, key=key, **options)
+        return fetched(store, "temp/downloads", f"{key}.{options.get('download_format', 'json')}")
 
-    assert exported("csv") == "label,flag,share\n a|b ,True,0.00001\n,,\n"
-    assert exported("tsv") == 'label|flag|share\n" a|b "|True|0.00001\n||\n'
-    assert [tuple(json.loads(line).values()) for line in exported("json").splitlines()] == rows
-    fields = json.loads((tmp_path / "json/_schema.json").read_text())["fields"]
-    assert [field["type"] for field in fields] == ["string", "boolean", "number"]
+    flat = "flat/flu/north/flu__visits__north__001/flu__visits__north__flat.parquet"
+    assert downloaded(flat, download_format="csv") == "percentage,remark\n0.00001, a|b \n,\n"
+    assert downloaded(flat, download_format="tsv") == 'percentage|remark\n0.00001|" a|b "\n|\n'
+    labs = json.loads(downloaded("aggregates/flu/flu__labs/flu__labs__001/flu__labs__aggregate.parquet"))
+    assert [field["type"] for field in labs["schema"]["fields"]] == ["integer", "integer", "string"]
+    assert labs["data"] == [{"cnt": 12, "age": 7, "site": site} for site in (None, "north")]
+    with pytest.raises(NotFoundError):
+        downloaded("aggregates/flu")
+    with pytest.raises(ValueError, match="format"):
+        downloaded(flat, download_format="xml")

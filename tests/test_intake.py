@@ -11,13 +11,25 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhub.model import NotFoundError
-from tallyhub.plans import intake, metadata
-from tallyhub.publishing.intake import answer_requests, read_package
+from tallyhub.operators.documents import TRANSACTIONS
+from tallyhub.plans import intake, metadata, requests
+from tallyhub.publishing.intake import read_package
 from tallyhub.sinks.store import Store
+from tallyhub.sources import archives
 from tallyhub.sources.embedded_parquet import CHUNK_ROWS
 from tallyhub.sources.tables import load_table
 from tallyhub.streaming.packages import stream_archives_to_listing
-from tests.support import at, parquet_bytes, records, stop_once_at, tuples, write_table, zip_bytes
+from tests.support import (
+    at,
+    parquet_bytes,
+    records,
+    same_rows,
+    stop_once_at,
+    stored_document,
+    tuples,
+    write_table,
+    zip_bytes,
+)
 
 # All contents here are made up for the test, the damaged and the line-level ones included.
 CUBE = "flu__visits.cube.parquet"
@@ -39,6 +51,7 @@ BAD_CUBES = zip_bytes(
     ("flu__text.cube.parquet", "no parquet"),
     ("flu__none.cube.parquet", parquet_bytes(cnt=pa.array([], pa.int64()))),
     ("flu__count.cube.parquet", parquet_bytes(n=[1])),
+    ("flu__words.cube.parquet", parquet_bytes(cnt=["12", "many"])),
     ("flu__pages.cube.parquet", NORTH[:4] + bytes(40) + NORTH[44:]),
     ("flu__quality.flat.parquet", parquet_bytes(measure=pa.array([], pa.string()))),
 )
@@ -90,7 +103,7 @@ def last_tables(data_dir, endings, are_cubes):
                 continue
             package = (row["study"], package_of(name), row["study_version"])
             own = set(table.column_names)
-            has_counts = len(table) > 0 and "cnt" in own
+            has_counts = len(table) > 0 and "cnt" in own and pa.types.is_integer(table["cnt"].type)
             if not are_cubes or (has_counts and names.setdefault(package, own) == own):
                 chosen[(*package, row["site"])] = table
     return chosen
@@ -205,13 +218,14 @@ def test_rejections_have_reasons(ingested):
         (-3, "pages", "unreadable"),
         (-3, "text", "unreadable"),
         (-3, "visits", "schema"),
+        (-3, "words", "unreadable"),
         (-1, "read mé", "unexpected_file"),
     ]
 
 
 def test_line_level_data_is_never_stored(ingested):
     lines = ingested["intake/members"].read().where("member_name LIKE '%.archive.parquet'")
-    assert tuples(lines, "content", "file_columns") == [(None, None)] * 2
+    assert tuples(lines, "rows", "toml_bytes", "file_columns") == [(None, None, None)] * 2
 
 
 def test_packages_read_back_with_their_own_types(ingested):
@@ -235,16 +249,17 @@ def test_periods_manifests_types_and_uploads_are_recorded(ingested):
         ("smoker", "boolean", 2, 42),
         ("ward", "string", 2, 42),
     ]
-    log = ingested["intake/upload_log"].read().where("data_package = 'visits'")
-    times = tuples(log, "site", "last_upload", "last_error")
-    assert times == [("north", at(1), None), ("south", at(3), at(3))]
+    log = stored_document(ingested, TRANSACTIONS)
+    north, south = (log[site]["flu"]["visits"]["flu__visits__001"] for site in ("north", "south"))
+    assert (north["last_upload"], north.get("last_error")) == (at(1).isoformat(), None)
+    assert south["last_upload"] == south["last_error"] == at(3).isoformat()
 
 
 def test_every_column_is_charted(rerun):
     assert tuples(rerun[1], "chart_column", "label", "cnt") == [
         ("site", "north", 30),
         ("site", "south", 12),
-        ("smoker", "false", 11),
+        ("smoker", "False", 11),
         ("ward", "", 10),
         ("ward", "a|b", 20),
     ]
@@ -255,8 +270,8 @@ def test_requests_can_name_the_uploaded_columns(spark, tables, ingested):
         {"request_id": 1, "chart_column": "ward", "filters": ["smoker:isTrue"]},
         {"request_id": 2, "chart_column": "smoker", "stratifier": "site"},
     ]
-    requests = load_table(spark, tables(chart_requests=asked), "chart_requests")
-    bars = tuples(answer_requests(requests, ingested))
+    table = load_table(spark, tables(chart_requests=asked), "chart_requests")
+    bars = tuples(requests.serve_chart_requests(spark, ingested.root, requests=table))
     assert bars == [(1, None, "", 10), (2, "south", "False", 11)]
 
 
@@ -271,7 +286,37 @@ def test_long_members_are_read_in_chunks_without_losing_a_row(spark, tables, sto
     assert tuples(cells, "cell", "cnt") == sums
     flat = read_package(store, "flu", "long", "001", "north")
     assert tuples(flat, "row_no", "cnt") == list(zip(numbers, numbers))
-    assert tuples(store["intake/members"].read().selectExpr("size(chunks)")) == [(3,), (3,)]
+    sizes = tuples(store["intake/members"].read().selectExpr("size(rows)"))
+    assert sizes == [(99,)] * 2 + [(CHUNK_ROWS,)] * 4
+
+
+def test_a_line_level_member_of_over_two_gigabytes_harms_nothing(spark, tables, store):
+    buffer, block = io.BytesIO(), bytes(2**26)
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        archive.writestr(CUBE, parquet_bytes(cnt=[15]))
+        with archive.open("flu__lines.archive.parquet", "w", force_zip64=True) as member:
+            for _ in range(33):
+                member.write(block)
+    data = tables(upload_archives=[{"archive_id": 1, "zip_bytes": buffer.getvalue()}])
+    decoded = archives.decode_members(load_table(spark, data, "upload_archives"))
+    assert tuples(decoded, "status", "rows") == [("ok", None), ("ok", [["15"]])]
+
+
+def test_large_members_are_streamed_with_the_same_results(spark, tables, store, monkeypatch):
+    data = tables(upload_archives=ARCHIVES)
+    uploaded = load_table(spark, data, "upload_archives")
+    at_once = archives.decode_members(uploaded), intake.unzip_uploads(spark, data)
+    monkeypatch.setattr(archives, "PIECE_BYTES", 100)
+    assert same_rows(archives.decode_members(uploaded), at_once[0])
+    assert same_rows(intake.unzip_uploads(spark, data, store.root), at_once[1])
+    stored = store["uploaded_members"].lookup(f"site_upload/flu/visits/north/001/{CUBE}")
+    assert b"".join(content for _, content in tuples(stored, "piece", "content")) == NORTH
+
+
+def test_unpacking_never_hands_line_level_bytes_on(spark, tables):
+    unpacked = archives.unpack(load_table(spark, tables(upload_archives=ARCHIVES), "upload_archives"))
+    lines = unpacked.where("member_name LIKE '%.archive.parquet'").selectExpr("content", "size_bytes > 0")
+    assert tuples(lines) == [(None, True)] * 2
 
 
 def test_routing_plans_moves_and_feeds_the_upload_log(spark, tables, store):

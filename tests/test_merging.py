@@ -74,7 +74,7 @@ def test_withdrawing_sites_rewrites_only_their_aggregates(spark, data, store):
     table = store["aggregates"]
 
     preview = admin.withdraw_site_data(spark, data, store.root, site="south", dry_run=True)
-    assert all_sites(preview) == [("visits", None, 40), ("visits", "woman", 30)]
+    assert all_sites(preview) == [("visits", None, 50), ("visits", "man", 40)]
     assert len(table.folders()) == 1
 
     admin.withdraw_site_data(spark, data, store.root, site="south", study="flu", version="001")
@@ -83,7 +83,7 @@ def test_withdrawing_sites_rewrites_only_their_aggregates(spark, data, store):
     for _ in range(2):
         admin.withdraw_site_data(spark, data, store.root, site="north")
         assert all_sites(table.read()) == [("visits", None, 10)]
-    assert tuples(store["remaining_files"].read(), "file_id") == [(4,), (5,)]
+    assert tuples(store["remaining_files"].read(), "file_id") == [(4,), (5,), (6,)]
     assert store["withdrawn_files"].read().count() == 5
 
 

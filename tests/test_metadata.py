@@ -1,6 +1,7 @@
 """The metadata documents against a merge of Python dictionaries, and the jobs that edit them."""
 
 import json
+import re
 from collections import defaultdict
 from datetime import date
 
@@ -9,7 +10,9 @@ import pytest
 
 from tallyhub.model import NotFoundError
 from tallyhub.operators.documents import COLUMN_TYPES, STUDY_PERIODS, TRANSACTIONS
-from tallyhub.plans import admin, metadata, migrations
+from tallyhub.plans import admin, intake, metadata, migrations, rehearsals
+from tallyhub.sources.messages import message_nodes
+from tallyhub.sources.tables import load_table
 from tests.support import at, document, same_rows, stored_document, tuples
 
 
@@ -23,6 +26,7 @@ def queue(*updates, doc_key=TRANSACTIONS, first=1):
 
 # The broken messages here are made up for the test.
 UNREADABLE = ['{"a": {"b": 1}', '{"a": 1} {"a": 2}', "[1]", "null", "", '{"a": NaN}']
+UNREADABLE += ['{"a": 1}}', '{"a": 1}]', '{"a": 1}, 2', '{"a": 01.5}', "{1.5: 2}"]
 ODD_QUEUE = queue(
     {"s": {"t": {"kept": "old", "replaced": 1, "grows": "leaf", "never": None, "empty": {}}}},
     {"s": {"t": {"kept": None, "replaced": 2.5, "grows": {"a": {"b": {"c": {"d": [1, "é"]}}}}}}},
@@ -146,6 +150,7 @@ def test_cleaning_folds_old_fields_and_is_repeatable(spark, tables, store):
         "transaction_format_version": "1",
         "transacton_format_version": 2,
         "deleted": None,
+        "version": "1.0",
     }
     other = {"last_uploaded_date": "never", "last_upload": "2025-03-01T00:00:00Z"}
     log = {"north": {"flu": {"p": {"a": entry, "b": other}}, "template": {}}, "gone": {"flu": {}}}
@@ -155,7 +160,7 @@ def test_cleaning_folds_old_fields_and_is_repeatable(spark, tables, store):
         figures = tuples(found, "entry_id", "last_upload", "format_version")
         assert figures == [("a", at(5 * 3600), "2"), ("b", at(0), None)]
 
-    cleaned = {"last_upload": entry["last_uploaded_date"], "transaction_format_version": "2"}
+    cleaned = {"last_upload": entry["last_uploaded_date"], "transaction_format_version": 2}
     expected = {"a": {**cleaned, "deleted": None}, "b": {"last_upload": other["last_upload"]}}
     assert stored_document(store, TRANSACTIONS) == {"north": {"flu": {"p": expected}}}
 
@@ -169,11 +174,11 @@ def test_unversioned_entries_move_once(spark, tables, store):
     assert migrations.migrate_versioned_metadata(spark, data, store.root).count() == 4
     assert migrations.migrate_versioned_metadata(spark, data, store.root).count() == 0
     assert stored_document(store, TRANSACTIONS)["n"]["flu"]["p"] == {
-        "000": {"last_upload": "x", "deleted": "y", "transaction_format_version": "2"},
+        "000": {"last_upload": "x", "deleted": "y", "transaction_format_version": 2},
         "001": {"last_upload": "z"},
     }
     periods = stored_document(store, STUDY_PERIODS)
-    assert periods == {"n": {"flu": {"000": {"study_period_format_version": "2"}}}}
+    assert periods == {"n": {"flu": {"000": {"study_period_format_version": 2}}}}
 
 
 def test_withdrawn_periods_leave_no_empty_holders_and_stay_away(spark, tables, store):
@@ -196,3 +201,75 @@ def test_withdrawn_periods_leave_no_empty_holders_and_stay_away(spark, tables, s
     assert tuples(store["plans/site_metadata_deletions"].read(), "object_key") == [
         ("study_metadata/flu/flu__meta_date/north/001/f.parquet",)
     ]
+
+
+def test_messages_of_any_depth_are_read_without_python(spark, tables, capsys):
+    deep = '{"k":' * 40 + '{"whole":2.0,"huge":1e400,"list":[0.10,"1.5]"],"twice":1,"twice":2}' + "}" * 40
+    data = tables(metadata_messages=queue(deep))
+    leaves = metadata.apply_metadata_updates(spark, data)
+    assert tuples(leaves, "pointer", "leaf_value") == [
+        ("/k" * 40 + f"/{name}", value)
+        for name, value in [("huge", "1e400"), ("list", '[0.10,"1.5]"]'), ("twice", "2"), ("whole", "2.0")]
+    ]
+    message_nodes(load_table(spark, data, "metadata_messages")).explain()
+    assert not re.search("Arrow|Pandas|Python", capsys.readouterr().out)
+
+
+def test_a_stores_own_messages_count_from_when_they_are_applied(spark, tables, store):
+    def outside(number, value):
+        entry = {"north": {"flu": {"p": {"flu__p__001": {"last_upload": value}}}}}
+        data = tables(metadata_messages=queue(entry, first=number))
+        metadata.apply_metadata_updates(spark, data, store.root)
+
+    def logged():
+        return stored_document(store, TRANSACTIONS)["north"]["flu"]["p"]["flu__p__001"]["last_upload"]
+
+    outside(7, "earlier")
+    keys = [f"site_upload/flu/{package}/north/001/a.cube.parquet" for package in "pqr"]
+    for own in (keys[:2], keys[2:]):
+        intake.route_uploads(spark, tables(bucket_objects=[{"object_key": key} for key in own]), store.root)
+    numbered = tuples(store["metadata_messages"].read(), "message_seq", "updates")
+    assert len(dict(numbered)) == 3 and "flu__r__001" in numbered[-1][1]
+
+    metadata.apply_metadata_updates(spark, store.root, store.root)
+    assert logged() == at(0).isoformat()
+    outside(8, "later")
+    assert logged() == "later"
+
+
+def test_cleaning_takes_a_value_sent_after_an_object_and_spares_unversioned_fields(spark, tables, store):
+    def log(**entry):
+        return {"north": {"flu": {"p": {"e": entry, **unversioned}}}}
+
+    unversioned = {"version": "1.0", "last_uploaded_date": "2020-01-01"}
+    sent = queue(log(last_upload={"a": 1}, version={"b": 2}), log(last_upload=at(5).isoformat()))
+    data = tables(metadata_messages=sent, site_users=[{"user_name": "u", "site": "north"}])
+    assert tuples(migrations.clean_transaction_log(spark, data, store.root), "last_upload") == [(at(5),)]
+    assert stored_document(store, TRANSACTIONS) == log(last_upload=at(5).isoformat())
+
+
+def test_lookups_on_a_store_no_longer_find_what_was_removed(spark, tables, store):
+    periods = {"north": {"flu": {"001": {}}, "gout": {"001": {}}, "note": 1}, "south": {"flu": {"001": {}}}}
+    data = tables(metadata_messages=queue(periods, doc_key=STUDY_PERIODS))
+    admin.withdraw_site_metadata(spark, data, store.root, site="south")
+    found = metadata.look_up_metadata(spark, store.root, site="north", doc_key=STUDY_PERIODS)
+    assert [text for _, text in tuples(found, "path", "json_text")] == ['{"001":{}}'] * 2 + ["1"]
+    with pytest.raises(NotFoundError):
+        metadata.look_up_metadata(spark, store.root, site="south", doc_key=STUDY_PERIODS)
+
+
+def test_each_change_to_the_documents_works_on_the_one_before(spark, tables):
+    site = rehearsals.SITE
+    old = {"version": "1.0", "last_uploaded_date": "2025-01-01", "deleted": "new"}
+    sent = queue({site: {"flu": {"p": {"000": {"deleted": "old"}}}, "template": {}}, "gone": {"flu": {}}})
+    sent += queue({site: {"flu": {"p": old}}}, first=2)
+    sent += queue({name: {"flu": {"a": None}} for name in (site, "gone")}, doc_key=STUDY_PERIODS, first=3)
+    data = tables(metadata_messages=sent, site_users=[{"user_name": "u", "site": site}])
+    entry = '{"deleted":"old","last_upload":"2025-01-01","transaction_format_version":2}'
+    assert tuples(rehearsals.lookup_stored_metadata(spark, data)) == [
+        (STUDY_PERIODS, "gone", "flu", True, '{"000":{"a":null,"study_period_format_version":2}}'),
+        (STUDY_PERIODS, site, "flu", False, None),
+        (TRANSACTIONS, "gone", "flu", False, None),
+        (TRANSACTIONS, site, "flu", True, '{"p":{"000":' + entry + "}}"),
+        (TRANSACTIONS, site, "template", False, None),
+    ]

@@ -10,7 +10,7 @@ from tallyhub.jobs import JOBS
 from tallyhub.operators.grouping import number_runs, skew_join, sort_into_runs
 from tallyhub.operators.timeline import flag_event_between, next_event
 from tallyhub.session import materialize
-from tests.support import tuples
+from tests.support import cube_tables, tuples
 
 
 @contextmanager
@@ -102,6 +102,17 @@ def test_a_chart_pushes_its_whole_slice_to_the_scan(spark, sample_dir, capsys):
     assert plan.count("Exchange") == 1
 
 
+def test_a_single_request_pushes_its_package_and_slice_to_the_scan(spark, tables, capsys):
+    data = tables(**cube_tables([({}, {None: 30, "man": 10})]))
+    request = {"package_id": "flu__visits__001", "column": "gender", "stratifier": "site"}
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        bars = JOBS["serve_chart"](spark, data, **request, filters=["gender:matches:an"])
+        pushed = plan_of(bars, capsys).partition("PushedFilters")[2]
+    for test in ["EqualTo(study,flu)", "EqualTo(data_package,visits)", "IsNotNull(gender)", "IsNull(age)"]:
+        assert test in pushed
+    assert tuples(bars) == [("north", "man", 10)]
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -3,10 +3,13 @@
 import itertools
 import os
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tallyhub.sources.tables import SCHEMAS
+from tallyhub.operators.locks import requests_to_replay
+from tallyhub.sources.tables import SCHEMAS, load_table
 from tallyhub.streaming import metadata, packages, uploads
 from tallyhub.streaming.runner import drain, for_each_batch, read_stream
 from tests.support import (
@@ -37,6 +40,13 @@ def deliver(tmp_path):
     return add
 
 
+def damage(file):
+    """Deliberately corrupt a Parquet file's pages, so that reading any of its rows fails."""
+    content = file.read_bytes()
+    footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    file.write_bytes(content[:4] + b"?" * (footer_start - 4) + content[footer_start:])
+
+
 def test_a_single_file_is_read_in_several_batches(tables, store):
     data = tables(catalog_tables=[{"table_id": str(number)} for number in range(10)])
     sizes = []
@@ -182,3 +192,39 @@ def test_a_late_message_undoes_nothing(spark, deliver, store, monkeypatch):
 
     assert tuples(leaves, "pointer", "leaf_value", "last_seq") == [("/a", "new", 5), ("/b", "2", 1)]
     assert tuples(store["unreadable_messages"].read(), "message_seq") == [(2,)]
+
+
+def test_a_batch_of_many_files_opens_only_its_own_rows_and_shard(spark, deliver, store):
+    early = [({"data_package": f"p{number}"}, {None: 10}) for number in range(40)]
+    late = [({"data_package": "p0", "site": f"site{number}"}, {None: 1}) for number in range(250)]
+    files, rows = cube_tables(late + early).values()
+    data = deliver(upload_files=files[250:], cube_rows=rows[250:])
+    packages.stream_merge_cubes(spark, data, store.root)
+
+    stored = list(Path(store["aggregates"].path).rglob("*.parquet"))
+    others = [file for file in stored if "p0" not in pq.ParquetFile(file).read()["data_package"].to_pylist()]
+    for file in [*others, *Path(data, "cube_rows.parquet").iterdir()]:
+        damage(file)
+    deliver(upload_files=files[:250], cube_rows=rows[:250])
+    arrivals = read_stream(store, data, "upload_files")
+    drain(packages.maintain_aggregates(arrivals, lambda: load_table(spark, data, "cube_rows"), store))
+    merged = store["aggregates"].lookup("flu", "p0", "001")
+    assert others and tuples(merged.where("site IS NULL"), "cnt") == [(260,)]
+
+
+def test_a_late_request_replays_only_its_own_site_and_study(spark):
+    def table(rows, time):
+        return spark.createDataFrame(rows, f"site string, study string, {time} timestamp")
+
+    valid = table([(site, "flu", at(n * 1000)) for site in "abc" for n in range(5)], "requested_at")
+    touched = table([("a", "flu", at(1100)), ("b", "flu", at(4000))], "since")
+    replayed = requests_to_replay(valid, table([("a", "flu", at(1000))], "opened_at"), touched)
+    assert tuples(replayed.groupBy("site").count()) == [("a", 4), ("b", 1)]
+
+
+def test_a_folder_that_starts_empty_is_not_read_file_by_file(deliver, store):
+    stream, sizes = read_stream(store, deliver(), "catalog_tables"), []
+    for number in range(5):
+        deliver(catalog_tables=[{"table_id": str(number)}])
+    drain(for_each_batch(stream, store, "sizes", lambda batch, _: sizes.append(batch.count())))
+    assert sizes == [5]
