@@ -27,8 +27,8 @@ from tallyhub.llm.words import (
     split_words,
 )
 
-WINDOW_WORDS = 48
-WINDOW_STRIDE = 36
+WINDOW_WORDS = 128
+WINDOW_STRIDE = 96
 
 _EVIDENCE_GRAM_BYTES = (4, 5, 6, 8)
 _EMBEDDED_GRAM_BYTES = 3
@@ -38,10 +38,13 @@ _EMBEDDING_SIZE = 4
 _HIDDEN_SIZE = 12
 _PRIOR_TOXIC_TEXTS = 2.0
 
+# Embeddings learn slowly, or they would memorise the examples before the network learns to read.
+_NETWORK_RATE = 0.02
+_EMBEDDING_RATE = 0.0002
 _PASSES = 4
 _STEPS_PER_PASS = 80
-_WINDOWS_PER_STEP = 96
-_WINDOWS_PER_CALL = 512
+_WINDOWS_PER_STEP = 64
+_WINDOWS_PER_CALL = 256
 
 
 class _Spellings:
@@ -241,7 +244,7 @@ def _train(
     rng: np.random.Generator,
 ) -> None:
     """Alternate between finding each text's highest window and learning from those windows."""
-    rates = {name: 0.001 if name in ("words", "characters") else 0.02 for name in weights}
+    rates = dict.fromkeys(weights, _NETWORK_RATE) | dict.fromkeys(["words", "characters"], _EMBEDDING_RATE)
     optimizer = gru.Adam(weights, rates, decay=0.01)
     owner = np.repeat(np.arange(len(counts)), counts)
     is_toxic = labels[owner]
