@@ -124,7 +124,13 @@ def _member(record_type: str, captured_at: datetime, fields: dict[str, str], blo
 
 def _page_member(page: dict, is_revisit: bool, captured_at: datetime) -> bytes:
     payload = page["payload"]
+
+    def record_id(capture: dict) -> str:
+        name = json.dumps([capture["page_id"], capture["url"], page["content"].hex(), str(captured_at)])
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
+
     fields = {
+        "WARC-Record-ID": record_id(page),
         "WARC-Target-URI": _target_uri(page["url"]),
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "Content-Type": "application/http; msgtype=response",
@@ -138,6 +144,7 @@ def _page_member(page: dict, is_revisit: bool, captured_at: datetime) -> bytes:
         return _member("response", captured_at, fields, http_header + payload)
     fields |= {
         "WARC-Profile": _REVISIT_PROFILE,
+        "WARC-Refers-To": record_id(page["original"]),
         "WARC-Refers-To-Target-URI": _target_uri(page["original"]["url"]),
         "WARC-Refers-To-Date": f"{captured_at:%Y-%m-%dT%H:%M:%SZ}",
         "Refers-To-Page-ID": json.dumps(page["original"]["page_id"]),

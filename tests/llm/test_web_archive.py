@@ -82,15 +82,19 @@ def test_lookups_read_only_their_own_blocks(spark, tmp_path):
 
 def test_files_are_plain_concatenations_of_records(spark, tmp_path):
     archive(spark, tmp_path, [(n, f"http://a.example/{n}", f"{n % 30}") for n in range(40)])
-    types = []
+    headers = {}
     for path in (tmp_path / "the warc").glob("*.warc.gz"):
         with gzip.open(path) as stream:
             while version := stream.readline():
                 fields = dict(line.strip().split(b": ", 1) for line in iter(stream.readline, b"\r\n"))
                 stream.read(int(fields[b"Content-Length"]))
                 assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
-                types.append(fields[b"WARC-Type"])
+                headers[fields[b"WARC-Record-ID"]] = fields
+    types = [fields[b"WARC-Type"] for fields in headers.values()]
     assert (types.count(b"response"), types.count(b"revisit")) == (30, 10)
+    for revisit in (fields for fields in headers.values() if fields[b"WARC-Type"] == b"revisit"):
+        response = headers[revisit[b"WARC-Refers-To"]]
+        assert response[b"WARC-Payload-Digest"] == revisit[b"WARC-Payload-Digest"]
 
 
 def test_an_empty_archive_finds_nothing(spark, tmp_path):
