@@ -20,6 +20,18 @@ from tallyhub.llm.url_filter import Rule, filter_urls
 from tallyhub.session import materialize, scratch_dir
 from tallyhub.sources.tables import load_table
 
+__all__ = [
+    "archive_pages",
+    "toxicity_scores",
+    "shard_assignments",
+    "source_mix",
+    "benchmark_overlap",
+    "url_verdicts",
+    "near_duplicate_groups",
+    "token_lengths",
+    "exact_duplicate_groups",
+]
+
 N_SHARDS = 24
 TOXIC_SCORE = 0.7
 TOKEN_LIMIT = 512
