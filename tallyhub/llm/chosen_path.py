@@ -28,6 +28,7 @@ _SHARED_CHILDREN = 1.15
 _LEVELS_PER_STEP = 2
 _MAX_DEPTH = 16
 _MAX_TREES = 1000
+_PROBED_POSITIONS = 32
 
 
 class Forest(NamedTuple):
@@ -81,31 +82,39 @@ def grow(sets: DataFrame, forest: Forest, node_limit: int) -> tuple[DataFrame, D
     """Branch ``sets`` (id, weight, signature) down every tree; return two tables of (node, id).
 
     The first holds the small nodes, which have several sets but weigh ``node_limit`` at most. The
-    second holds the dense nodes: large ones whose sets are so alike that branching only multiplies
-    their pairs, or has not parted them at the greatest depth. No node with a pair is left out.
+    second holds the dense nodes: large ones whose sets are so alike that branching would only copy
+    them, or has not parted them at the greatest depth. No node with a pair is left out.
     """
-    roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(forest.n_trees))).alias("node")
-    paths = sets.select("id", "weight", "signature", roots, F.lit(math.inf).alias("parent_load"))
-    is_small = F.col("load") <= node_limit
-    has_shrunk = F.col("load") < F.col("parent_load") * forest.branching ** (-_LEVELS_PER_STEP / 2)
-
+    sets = sets.select("id", "weight", "signature")
+    paths = sets.withColumn("node", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(forest.n_trees))))
     small, dense = [], []
     for depth in range(_LEVELS_PER_STEP, _MAX_DEPTH + 1, _LEVELS_PER_STEP):
         for _ in range(_LEVELS_PER_STEP):
             paths = _branch(paths, forest.branching)
         sizes = paths.groupBy("node").agg(F.count("*").alias("n"), F.sum("weight").alias("load"))
         shared, _ = lookup_table(sizes.where("n > 1").drop("n"))
-        members = materialize(paths.select("node", "id", "parent_load").join(shared, "node"))
-        goes_on = has_shrunk & F.lit(depth < _MAX_DEPTH)
-        small.append(members.where(is_small).select("node", "id"))
-        dense.append(members.where(~is_small & ~goes_on).select("node", "id"))
-
-        growing = members.where(~is_small & goes_on)
-        growing, n_growing = lookup_table(growing.selectExpr("id", "node", "load AS parent_load"))
+        members = materialize(paths.select("node", "id").join(shared, "node"))
+        small.append(members.where(F.col("load") <= node_limit).drop("load"))
+
+        large, _ = lookup_table(members.where(F.col("load") > node_limit).drop("load"))
+        paths = sets.join(large, "id")
+        thins_out = (_cohesion() * forest.branching < 1) & F.lit(depth < _MAX_DEPTH)
+        growing = paths.groupBy("node").agg(thins_out.alias("grows")).where("grows")
+        growing, n_growing = lookup_table(growing.select("node"))
+        dense.append(large.join(growing, "node", "anti"))
         if not n_growing:
             break
-        paths = sets.select("id", "weight", "signature").join(growing, "id")
-    return reduce(DataFrame.union, small), reduce(DataFrame.union, dense)
+        paths = paths.join(growing, "node", "semi")
+    return reduce(DataFrame.union, small), materialize(reduce(DataFrame.union, dense))
+
+
+def _cohesion() -> Column:
+    """An estimate of the share of a node's sets that one choice sends to the same child.
+
+    A token's lowest bit is random, so the other tokens of a position cancel out in the mean.
+    """
+    leans = [f"abs(2 * avg(signature[{position}] & 1) - 1)" for position in range(_PROBED_POSITIONS)]
+    return F.expr(" + ".join(leans)) / _PROBED_POSITIONS
 
 
 def _branch(paths: DataFrame, branching: float) -> DataFrame:
