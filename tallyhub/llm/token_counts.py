@@ -11,12 +11,15 @@ that has no such boundary is cut again with wider overlaps, at the limit as one
 from __future__ import annotations
 
 import os
+import string
 import unicodedata
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
@@ -24,14 +27,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhub.llm.frames import Carried, annotate, lookup_table, map_records, text_or_empty
+from tallyhub.llm.words import joined_bytes, offsets_of
 from tallyhub.session import materialize, shuffle_partitions
 from tallyhub.sources.tables import spread
 
 MAX_TOKENIZER_BYTES = 128 * 1024 * 1024
 
-_ENCODED_AT_ONCE_BYTES = 128 * 1024
+_ENCODED_AT_ONCE = 64
+_SLICE_BYTES = 8 * 1024 * 1024
 _WIDENING = 8
 
+# Which bytes are the last of some white-space character in UTF-8.
+_WHITE_SPACE = filter(str.isspace, map(chr, range(0x3001)))
+_MAY_END_WHITE_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _WHITE_SPACE])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_STOPS = ".,;:!?\n"
+_IS_STOP = np.isin(np.arange(256), list(_STOPS.encode()))
+
 
 class _PreTokenized:
     """A ``tokenizers`` file. Its model never merges across the pieces of the pre-tokenizer.
@@ -44,26 +56,63 @@ class _PreTokenized:
     def __init__(self, definition: bytes):
         # Spark runs one task per core, so the library's own threads would only compete with them.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizers.Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._tokenizer = tokenizer = tokenizers.Tokenizer.from_buffer(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        added, splitter = tokenizer.get_added_tokens_decoder().values(), tokenizer.pre_tokenizer
         self.margin = 8 + max((len(token.content) for token in added), default=0)
 
-    def count(self, texts: list[str]) -> list[int]:
-        return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
-
-    def boundaries(self, text: str) -> tuple[int, dict[int, int]]:
-        """The number of tokens, and how many come before each stable character offset."""
+        self._has_independent_words = (
+            isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and tokenizer.normalizer is None
+            and not any(token.rstrip or set(token.content) & {" ", *_STOPS} for token in added)
+        )
+
+    def count(self, texts: pa.Array) -> Sequence[int]:
+        """Each text's tokens. Where words are independent, a repeated word is encoded only once."""
+        if not self._has_independent_words:
+            return self._lengths(texts.to_pylist())
+        words, bounds = _independent_words(texts)
+        lengths = np.array(self._lengths(words.dictionary.to_pylist()), np.int64)
+        return np.diff(offsets_of(lengths[words.indices.to_numpy()])[bounds])
+
+    def _lengths(self, texts: list[str]) -> list[int]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        starts = range(0, len(texts), _ENCODED_AT_ONCE)
+        return [len(own) for at in starts for own in encode(texts[at : at + _ENCODED_AT_ONCE])]
+
+    def boundaries(self, text: str, stretches: list[range]) -> tuple[int, dict[int, int]]:
+        """The number of tokens, and how many come before each stable offset in the stretches."""
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        pieces, offsets = encoding.word_ids, encoding.offsets
-        return len(encoding), {
-            start: number
-            for number, ((_, end), (start, _)) in enumerate(pairwise(offsets), 1)
-            if pieces[number] != pieces[number - 1]
-            and end <= start < len(text)
-            and not unicodedata.combining(text[start])
-        }
+        tokens, span, piece = range(len(encoding)), encoding.token_to_chars, encoding.token_to_word
+        found = {}
+        for stretch in stretches:
+            ends = [bisect_left(tokens, (at,), key=span) for at in (stretch.start, stretch.stop)]
+            for token in range(max(ends[0], 1), ends[1]):
+                start = span(token)[0]
+                is_clean_cut = span(token - 1)[1] <= start and not unicodedata.combining(text[start])
+                if is_clean_cut and piece(token) != piece(token - 1):
+                    found[start] = token
+        return len(tokens), found
+
+
+def _independent_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut where the byte-level pattern always begins a piece, and where each begins.
+
+    That is at a space after anything but white space, and at a stop after a letter.
+    """
+    data, offsets = joined_bytes(texts)
+    spaces, stops = np.flatnonzero(data == ord(" ")), np.flatnonzero(_IS_STOP[data])
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces] = ~_MAY_END_WHITE_SPACE[data[spaces - 1]]
+    is_cut[stops] = _IS_LETTER[data[stops - 1]]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+    return words.dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
 class _SentencePieces:
@@ -77,18 +126,19 @@ class _SentencePieces:
         self._pieces = dict(zip(ids, model.id_to_piece(ids)))
         self._joined = {pair for piece in self._pieces.values() for pair in pairwise(piece)}
 
-    def count(self, texts: list[str]) -> list[int]:
-        return list(map(len, self._model.encode(texts, num_threads=1)))
+    def count(self, texts: pa.Array) -> Sequence[int]:
+        return list(map(len, self._model.encode(texts.to_pylist(), num_threads=1)))
 
-    def boundaries(self, text: str) -> tuple[int, dict[int, int]]:
-        """The number of tokens, and how many come before each stable character offset."""
+    def boundaries(self, text: str, stretches: list[range]) -> tuple[int, dict[int, int]]:
+        """The number of tokens, and how many come before each stable offset in the stretches."""
         encoding = self._model.encode(text, return_type="offset_mapping")
-        pieces = map(self._pieces.get, encoding["ids"])
-        return len(encoding["ids"]), {
-            encoding["offsets"][number][0]: number
-            for number, (left, right) in enumerate(pairwise(pieces), 1)
-            if left and right and (left[-1], right[0]) not in self._joined
-        }
+        found = {}
+        for token, (left, right) in enumerate(pairwise(map(self._pieces.get, encoding["ids"])), 1):
+            start = encoding["offsets"][token][0]
+            is_stable = left and right and (left[-1], right[0]) not in self._joined
+            if is_stable and any(start in stretch for stretch in stretches):
+                found[start] = token
+        return len(encoding["ids"]), found
 
 
 _KINDS = {".json": _PreTokenized, ".model": _SentencePieces}
@@ -127,7 +177,7 @@ def count_tokens(
     text = carried.alias_of(text_col)
     is_huge = F.octet_length(text_or_empty(text)) > chunk_chars + overlap_chars
     ordinary = spread(carried.rows.where(~is_huge))
-    ordinary = annotate(ordinary, text, start_task, "n_tokens long", keep_text, _ENCODED_AT_ONCE_BYTES)
+    ordinary = annotate(ordinary, text, start_task, "n_tokens long", keep_text, _SLICE_BYTES)
 
     huge = materialize(carried.rows.where(is_huge).withColumn("key", F.monotonically_increasing_id()))
     pending, settled = huge.select("key", F.col(text).alias("text")), [ordinary]
@@ -139,8 +189,8 @@ def count_tokens(
     return carried.restore(reduce(DataFrame.union, settled), "n_tokens")
 
 
-def _count_whole(tokenizer: _PreTokenized | _SentencePieces, texts: pa.Array) -> list[list[int]]:
-    return [tokenizer.count(texts.fill_null("").to_pylist())]
+def _count_whole(tokenizer: _PreTokenized | _SentencePieces, texts: pa.Array) -> list:
+    return [tokenizer.count(texts.fill_null(""))]
 
 
 def _splice(texts: DataFrame, load, chunk_chars: int, overlap: int) -> DataFrame:
@@ -156,11 +206,12 @@ def _splice(texts: DataFrame, load, chunk_chars: int, overlap: int) -> DataFrame
         tokenizer = None
         for chunk in chunks:
             tokenizer = tokenizer or load()
-            n, before = tokenizer.boundaries(chunk.pop("text"))
-            clear = range(tokenizer.margin, overlap - tokenizer.margin)
+            margin = tokenizer.margin
+            first, last = (range(at + margin, at + overlap - margin) for at in (0, stride))
+            n, before = tokenizer.boundaries(chunk.pop("text"), [first, last])
             # For each boundary in either overlap: the tokens that a splice there would discard.
-            head = [(at, before[at]) for at in before if at in clear]
-            tail = [(at - stride, n - before[at]) for at in before if at - stride in clear]
+            head = [(at, before[at]) for at in before if at in first]
+            tail = [(at - stride, n - before[at]) for at in before if at in last]
             yield chunk | {"n": n, "head": head, "tail": tail}
 
     chunks = map_records(texts, cut, "key long, start long, text string")

@@ -14,7 +14,7 @@ from tests.llm.samples import corpus, documents, keeps_clashes, prose, with_clas
 from tests.support import tuples
 
 AWKWARD = [" ", "  ", "\n", "\n\n ", "'s", "'", "ll", "<|endoftext|>", "<|end", "<s>", "😀", "語", "İ"]
-AWKWARD += ["e\u0301", "12", "...", "word", "Word ", "\xa0", "\x00", "a" * 40, " " * 40]
+AWKWARD += ["e\u0301", "12", "...", "word", "Word ", "\xa0", "\u2003", "\x00", "a" * 40, " " * 40]
 
 
 def tokenizer_file(name):
@@ -30,12 +30,13 @@ def whole_counts(name, texts):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
-def test_small_chunks_give_the_counts_of_whole_texts(spark, name):
+@pytest.mark.parametrize("chunk_chars", [110, 32_768])
+def test_chunks_of_any_size_give_the_counts_of_whole_texts(spark, name, chunk_chars):
     rng = random.Random(7)
     texts = ["".join(rng.choices(AWKWARD, k=rng.randint(1, 400))) for _ in range(300)]
     # These have no stable boundary in a narrow overlap, so it has to be widened.
     texts += ["ab" * 1500, " " * 2000, f"{prose(rng, 99)} {'7' * 700} {prose(rng, 99)}", None, ""]
-    counted = count_tokens(corpus(spark, texts), tokenizer_file(name), 110, 100)
+    counted = count_tokens(corpus(spark, texts), tokenizer_file(name), chunk_chars, 100)
     assert tuples(counted, "doc_id", "n_tokens") == list(enumerate(whole_counts(name, texts)))
 
 
