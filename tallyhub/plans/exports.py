@@ -18,7 +18,7 @@ from tallyhub.operators.cubes import canonical_order, merge_cubes
 from tallyhub.operators.exports import ROWS_PER_PART
 from tallyhub.operators.grouping import number_runs, sort_into_runs
 from tallyhub.operators.registry import narrow, of_newest_version
-from tallyhub.publishing.intake import ingest
+from tallyhub.publishing.intake import ingest, read_uploaded
 from tallyhub.session import materialize
 from tallyhub.sinks.files import by_part, by_range, new_folder, parts_for, write_text_files
 from tallyhub.sinks.package_tables import write_aggregate_tables
@@ -208,6 +208,6 @@ def download_uploaded_packages(
     """Take the uploaded archives in, then export each of their tables in all three formats."""
     store = Store(spark, store_dir)
     ingest(load_table(spark, data_dir, "upload_archives"), store)
-    tables, *rows = (store[f"intake/{n}"].read() for n in ("packages", "aggregates", "flat_rows"))
+    tables, *rows = read_uploaded(store)
     numbered = downloads.numbered_rows(downloads.shapes(tables), *rows, rows_per_part)
     return _write_downloads(numbered, downloads.FORMATS, store)

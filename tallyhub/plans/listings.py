@@ -12,7 +12,7 @@ from tallyhub.operators.grouping import flag_matches, with_group_measures
 from tallyhub.plans.metadata import load_messages, settled_entries
 from tallyhub.plans.studies import accepted_manifests, recorded_columns
 from tallyhub.publishing.documents import apply_messages, replace_document, stored_nodes
-from tallyhub.publishing.intake import ingest
+from tallyhub.publishing.intake import ingest, read_uploaded
 from tallyhub.publishing.listings import list_studies
 from tallyhub.publishing.studies import admit_manifests, stored_manifests, write_manifest_files
 from tallyhub.session import materialize, together
@@ -53,7 +53,12 @@ def _study_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _described_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ["upload_files", "cube_rows", "flat_rows"]
-    return profile.describe_store(*[load_table(spark, data_dir, name) for name in names])
+    described = profile.describe_store(*[load_table(spark, data_dir, name) for name in names])
+    store = Store(spark, data_dir)
+    if not store["intake/packages"].exists():
+        return described
+    uploaded = materialize(packages.describe(*read_uploaded(store)))
+    return described.join(uploaded, "table_id", "anti").unionByName(uploaded)
 
 
 def sync_catalog_tables(
