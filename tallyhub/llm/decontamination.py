@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhub.functions.arrays import with_value
 from tallyhub.llm.fm_index import FmIndex
 from tallyhub.llm.frames import Carried, annotate, open_shared, slices
 from tallyhub.llm.words import AT_PUNCTUATION, Words, places_in_runs, split_words
@@ -70,12 +71,7 @@ def remove_contamination(
     carried = Carried(docs)
     text = carried.alias_of(text_col)
     found = find_contamination(carried.rows, benchmark, text_col=text, **options)
-    raw = F.col(text).cast("binary")
-    gaps = F.zip_with(
-        F.array_prepend("spans.end", 0),
-        F.array_append("spans.start", F.octet_length(text)),
-        lambda start, end: F.substring(raw, start + 1, end - start).cast("string"),
-    )
+    gaps = with_value(F.col(text).cast("binary"), _between_spans)
     is_hit = F.col("n_hit") > 0
     kept = found.where("n_hit = 0 OR n_hit < n_words")
     kept = kept.withColumn(text, F.when(is_hit, F.array_join(gaps, "")).otherwise(F.col(text)))
@@ -85,6 +81,11 @@ def remove_contamination(
     return carried.restore(kept)
 
 
+def _between_spans(raw: Column) -> Column:
+    starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length(raw))
+    return F.zip_with(starts, ends, lambda at, end: F.substring(raw, at + 1, end - at).cast("string"))
+
+
 def _benchmark_blocks(files: list[str]) -> Iterator[pa.RecordBatch]:
     def batches() -> Iterator[pa.RecordBatch]:
         for uri in files:
