@@ -5,8 +5,9 @@
 3. In each small node all sets are compared, first by signature and then in full. Tasks pass on only
    a spanning forest of the links that they confirm, never all pairs.
 4. Dense nodes, which no branching shrinks, are merged into *crowds*. A crowd is dealt into random
-   blocks twice, which joins up a mass of near copies at linear cost. Whatever stays outside its
-   largest component is then compared with the whole crowd, block against block, so no link is lost.
+   blocks, each with its most typical set, which joins up a mass of near copies at linear cost.
+5. What lies outside a crowd's largest component meets the rest block by block, so no link is lost.
+   In a large crowd, pairs that have too many shingles of their own are first ruled out by counting.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from tallyhub.sources.tables import spread
 # A set weighs 1, and 1 more for so many shingles. Limits on weight thus bound a task's memory.
 _SHINGLES_PER_WEIGHT = 4096
 _CROWD_DEALS = 2
+# Up to so many blocks, comparing them all is cheaper than counting their shingles first.
+_FEW_BLOCKS = 16
 _MATRIX_COLUMNS = 8192
 _LINKS_PER_BATCH = 65536
 
@@ -126,36 +129,81 @@ class _SimilarityJoin:
 
         heads, _ = lookup_table(dense.groupBy("node").agg(F.min("id").alias("a")))
         crowd_of = connected_components(dense.join(heads, "node").withColumnRenamed("id", "b"))
-        crowds = self.sets.select("id", "weight").join(crowd_of.toDF("id", "crowd"), "id")
-        crowds = materialize(crowds)
+        crowds = self.sets.join(crowd_of.toDF("id", "crowd"), "id")
+        crowds = materialize(crowds.select("id", "crowd", "size", "weight", "signature"))
 
         # Pairs inside one crowd are settled with that crowd, so small nodes leave them out.
         small = small.join(crowd_of, "id", "left").withColumn("label", F.coalesce("label", "id"))
         labels = connected_components(self._compare(small.unionByName(self._blocks(crowds))))
         crowds = crowds.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-        return self._compare(self._tiles(crowds)).union(labels.toDF("a", "b"))
+        shapes = self._shapes(crowds)
+        if not (large := shapes.where(F.col("n_outside") > _FEW_BLOCKS)).isEmpty():
+            parted = self._part_loners(crowds.join(large, "crowd", "semi"))
+            crowds = materialize(parted.union(crowds.join(large, "crowd", "anti")[parted.columns]))
+            shapes = self._shapes(crowds)
+        return self._compare(self._tiles(crowds, shapes)).union(labels.toDF("a", "b"))
 
     def _n_blocks(self, weight: Column) -> Column:
         return F.ceil(weight / self.node_limit)
 
     def _blocks(self, crowds: DataFrame) -> DataFrame:
-        """Deal each crowd into small nodes at random, more than once so that they overlap."""
-        counts = crowds.groupBy("crowd").agg(self._n_blocks(F.sum("weight")).alias("n_blocks"))
-        deals = F.explode(F.sequence(F.lit(1), F.lit(_CROWD_DEALS)))
-        dealt = crowds.join(lookup_table(counts)[0], "crowd").withColumn("deal", deals)
-        node = F.xxhash64("crowd", "deal", F.pmod(F.xxhash64("deal", "id"), "n_blocks"))
-        return dealt.select(node.alias("node"), "id", F.col("id").alias("label"))
-
-    def _tiles(self, crowds: DataFrame) -> DataFrame:
-        """Nodes in which each block outside a crowd's largest component meets every block."""
+        """Deal each crowd into small nodes at random, more than once so that they overlap.
+
+        Each also gets the crowd's anchor: the set with the most of its usual tokens. That is the
+        original, if there is one, to which copies may be linked although they are not to each other.
+        """
+        modes = ", ".join(f"mode(signature[{position}] & 255)" for position in range(SIGNATURE_LENGTH))
+        usual = materialize(crowds.groupBy("crowd").agg(F.expr(f"array({modes}) AS usual")))
+        n_usual = F.expr("size(filter(signature, (token, at) -> token & 255 = usual[at]))")
+        plans = crowds.join(usual, "crowd").groupBy("crowd")
+        n_blocks = self._n_blocks(F.sum("weight")).alias("n_blocks")
+        plans, _ = lookup_table(plans.agg(F.max_by("id", n_usual).alias("anchor"), n_blocks))
+
+        deal = F.explode(F.sequence(F.lit(1), F.lit(_CROWD_DEALS))).alias("deal")
+        own_block = F.pmod(F.xxhash64("deal", "id"), "n_blocks").alias("block")
+        every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+        members = crowds.join(plans, "crowd").select("*", deal).select("crowd", "deal", "id", own_block)
+        members = members.union(plans.select("*", deal).select("crowd", "deal", "anchor", every_block))
+        return members.selectExpr("xxhash64(crowd, deal, block) AS node", "id", "id AS label")
+
+    def _shapes(self, crowds: DataFrame) -> DataFrame:
+        """The crowds of several components: the largest, and the blocks inside and outside of it."""
         parts = crowds.groupBy("crowd", "label").agg(F.sum("weight").alias("weight"))
         shapes = parts.groupBy("crowd").agg(
             F.max_by("label", "weight").alias("largest"),
             self._n_blocks(F.max("weight")).alias("n_inside"),
             self._n_blocks(F.sum("weight") - F.max("weight")).alias("n_outside"),
         )
-        shapes, _ = lookup_table(shapes.where("n_outside > 0"))
+        return lookup_table(shapes.where("n_outside > 0"))[0]
 
+    def _part_loners(self, crowds: DataFrame) -> DataFrame:
+        """Split each crowd in two, which together still hold every possible link but far fewer pairs.
+
+        A set can share only the shingles that another set of its crowd has too, and that limits the
+        size of its partners to its ``reach``. *Loners* do not reach their own size, so no two of them
+        are linked. They get one label and a crowd of their own, with the other sets that they reach.
+        """
+        count = partial(_count_shingles, shingle_words=self.shingle_words)
+        texts = self.texts.join(lookup_table(crowds.select("id", "crowd"))[0], "id")
+        counts = texts.mapInArrow(count, "shingle long, n long, id long, size long").groupBy("shingle")
+        counts = counts.agg(F.sum("n").alias("n"), F.min("id").alias("id"), F.min("size").alias("size"))
+        unshared = counts.where("n = 1").groupBy("id", "size").count()
+
+        ratio = 1 + 1 / self.threshold
+        reach = F.expr(f"(size - nvl(count, 0)) * {ratio.numerator} DIV {ratio.denominator} - size")
+        sets = crowds.drop("signature").join(unshared, ["id", "size"], "left").withColumn("reach", reach)
+        sets = materialize(sets.withColumn("is_loner", F.expr("reach < size")))
+        limits = sets.groupBy("crowd").agg(
+            F.expr("min(size) FILTER (WHERE NOT is_loner) AS smallest"),
+            F.expr("max(reach) FILTER (WHERE is_loner) AS furthest"),
+        )
+        apart = sets.join(lookup_table(limits)[0], "crowd")
+        apart = apart.where("if(is_loner, reach >= smallest, size <= furthest)")
+        apart = apart.selectExpr("id", "weight", "xxhash64(crowd)", "if(is_loner, xxhash64(crowd), label)")
+        return sets.where("NOT is_loner").select("id", "weight", "crowd", "label").union(apart)
+
+    def _tiles(self, crowds: DataFrame, shapes: DataFrame) -> DataFrame:
+        """Nodes in which each block outside a crowd's largest component meets every block."""
         is_inside, n_outside = F.col("label") == F.col("largest"), F.col("n_outside")
         block = F.when(is_inside, n_outside + F.pmod(F.xxhash64("id"), "n_inside"))
         block = block.otherwise(F.pmod(F.xxhash64("id"), n_outside))
@@ -238,6 +286,18 @@ def _confirm(
         yield as_batch(links)
 
 
+def _count_shingles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    """For each slice of texts, how many of a crowd have each shingle, and the first that does."""
+    for batch in slices(batches, "text"):
+        sets = shingle_sets(batch["text"], shingle_words)
+        sizes = np.array([len(shingles) for shingles in sets])
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        in_crowd = np.concatenate(sets).view(np.int64) ^ batch["crowd"].to_numpy()[owner]
+        shingles, first, counts = np.unique(in_crowd, return_index=True, return_counts=True)
+        firsts = {"id": batch["id"].take(owner[first]), "size": sizes[owner[first]]}
+        yield pa.record_batch({"shingle": shingles, "n": counts, **firsts})
+
+
 def _intersection_sizes(sets: tuple[np.ndarray, ...]) -> np.ndarray:
     """How many members each two different sets share, as a product of incidence matrices."""
     shingles = np.concatenate(sets)

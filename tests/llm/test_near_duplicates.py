@@ -8,7 +8,7 @@ import pytest
 
 from tallyhub.llm import chosen_path
 from tallyhub.llm.components import connected_components
-from tallyhub.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from tallyhub.llm.near_duplicates import _SimilarityJoin, drop_near_duplicates, find_near_duplicates
 from tests.llm.samples import corpus, documents, edited, keeps_clashes, prose, with_clashes
 from tests.support import tuples
 
@@ -56,6 +56,31 @@ def test_crowds_chains_and_shared_passages_match_brute_force(spark, node_limit):
     assert tuples(found) == brute_force(texts, Fraction(4, 5))
 
 
+def test_a_star_of_copies_and_the_fillings_of_a_template_need_few_blocks(spark, monkeypatch):
+    def with_new_words(text, number, places):
+        return " ".join(f"new{number}" if at in places else word for at, word in enumerate(text.split()))
+
+    rng = random.Random(16)
+    original, template = prose(rng, 150), prose(rng, 150)
+    texts = [with_new_words(original, n, rng.sample(range(5, 145, 5), 3)) for n in range(300)] + [original]
+    texts += [with_new_words(template, n, [20, 50, 80, 110]) for n in range(400)]
+    texts += [texts[-1] + " more", " ".join(texts[-2].split()[:140])]
+    # A shortened template, which is linked only with the fillings of the part that it lacks.
+    texts += [" ".join(template.split()[22:])]
+    texts += [with_new_words(template, -n, [4, 9, 14, 19]) for n in (1, 2)]
+
+    tile_rows, make_tiles = [], _SimilarityJoin._tiles
+
+    def counted_tiles(*arguments):
+        tile_rows.append(make_tiles(*arguments).count())
+        return make_tiles(*arguments)
+
+    monkeypatch.setattr(_SimilarityJoin, "_tiles", counted_tiles)
+    found = find_near_duplicates(corpus(spark, texts), node_limit=16)
+    assert tuples(found) == brute_force(texts, Fraction(4, 5))
+    assert len(tile_rows) == 1 and tile_rows[0] < len(texts)
+
+
 def test_odd_texts_match_brute_force(spark):
     rng = random.Random(2)
     long = prose(rng, 400_000)
