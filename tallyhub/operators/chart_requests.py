@@ -15,7 +15,8 @@ Packages may differ in their columns. Two inputs describe them:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,18 +25,26 @@ from pyspark.sql import functions as F
 from tallyhub.functions import filters as flt
 from tallyhub.functions import keys
 from tallyhub.functions.text import shown_label
-from tallyhub.model import DIMENSION_TYPES, DIMENSIONS, NONE_LABEL, PATTERN_FAILED
+from tallyhub.model import DIMENSION_TYPES, DIMENSIONS, NONE_LABEL, PACKAGE, PATTERN_FAILED
 from tallyhub.operators.cubes import slice_mask
 from tallyhub.operators.grouping import fan_out, flag_matches, skew_join, with_group_measures
 from tallyhub.session import materialize
 
 CHART = ["package_id", "chart_column", "stratifier", "filters"]
+SLICE = ["package_id", "slice"]
 
 # A slice's charts and cells meet in blocks of about this size, each with a join key of its own.
 CHARTS_PER_BLOCK = 128
 CELLS_PER_BLOCK = 2048
 
 
+class CellSource(NamedTuple):
+    """The slices that exist, each with a ``count`` of rows, and a way to get the cells of some."""
+
+    slices: DataFrame
+    cells_of: Callable[[DataFrame], DataFrame]
+
+
 class Answers(NamedTuple):
     """Each ``chart_id`` with its ``status``, and the bars of those whose status is ``ok``."""
 
@@ -109,31 +118,33 @@ def with_dimensions(
     )
 
 
-def cells_from_rows(
-    rows: DataFrame, charts: DataFrame, dimensions: Sequence[str] = DIMENSIONS
-) -> DataFrame:
-    """Those of the sites' cube rows that prepared charts may need, summed into cells.
+def cells_from_rows(rows: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> CellSource:
+    """The sites' cube rows as cells.
 
-    A row is left out if it has a value in a dimension that no chart of its package names. It gets a
-    second cell, under its own site, only if the same holds for the charts that name the site.
+    Rows are matched with the wanted slices and summed while they are still narrow. Only then do they
+    become text, and a row gets a cell under its own site only if that slice is wanted too.
     """
-    named = F.expr("aggregate(named, 0L, (bits, at) -> bits | shiftleft(1L, at))")
-    wanted = charts.where(F.col("status") == "ok").select("package_id", named.alias("bits"))
-    wanted = wanted.groupBy("package_id").agg(
-        F.expr("bit_or(bits >> 1) AS for_all"), F.expr("bit_or((bits >> 1) * (bits & 1)) AS by_site")
-    )
-    located = rows.withColumns({"package_id": keys.package_id(), "mask": slice_mask(dimensions)})
-    needed = skew_join(located, materialize(wanted), ["package_id"]).where("mask & ~for_all = 0")
-    levels = F.expr("explode(if(mask & ~by_site = 0, array(NULL, site), array(NULL)))")
-    summed = needed.withColumn("site", levels).groupBy("package_id", "site", *dimensions).sum("cnt")
+    located = rows.withColumn("mask", slice_mask(dimensions))
+    marks = F.reverse(F.lpad(F.bin("mask"), len(dimensions), "0"))
+    both_levels = F.explode(F.array(*[F.concat(F.lit(site), marks) for site in "01"])).alias("slice")
+    counted = located.groupBy(*PACKAGE, "mask").count()
+
+    def cells_of(wanted: DataFrame) -> DataFrame:
+        mask = F.conv(F.reverse(F.substr("slice", F.lit(2))), 2, 10).cast("bigint").alias("mask")
+        levels = wanted.groupBy("package_id", mask).agg(F.collect_set("slice").alias("slices"))
+        named = located.withColumn("package_id", keys.package_id())
+        needed = skew_join(named, levels, ["package_id", "mask"])
+        site = F.when(F.col("slice").startswith("1"), F.col("site")).alias("site")
+        cells = needed.withColumn("slice", F.explode("slices")).groupBy(*SLICE, site, *dimensions)
+        values = F.array(*[F.col(name).cast("string") for name in ("site", *dimensions)])
+        return cells.agg(F.sum("cnt").alias("cnt")).select(*SLICE, values.alias("values"), "cnt")
+
+    return CellSource(counted.select(keys.package_id().alias("package_id"), both_levels, "count"), cells_of)
 
-    names = ["site", *dimensions]
-    return summed.select(
-        "package_id",
-        F.concat(*[F.nvl2(name, F.lit("1"), F.lit("0")) for name in names]).alias("slice"),
-        F.array(*[F.col(name).cast("string") for name in names]).alias("values"),
-        F.col("sum(cnt)").alias("cnt"),
-    )
+
+def stored_cells(cells: DataFrame) -> CellSource:
+    """Cells that are summed already."""
+    return CellSource(cells.groupBy(*SLICE).count(), lambda wanted: cells)
 
 
 def _position(name: Column) -> Column:
@@ -251,17 +262,13 @@ def _passes(none_label: str) -> Column:
     return (F.size("groups") == 0) | (~hidden & (some_group | F.forall("groups", is_empty)))
 
 
-def _meet_cells(charts: DataFrame, cells: DataFrame) -> DataFrame:
+def _meet_cells(charts: DataFrame, sources: Sequence[CellSource]) -> DataFrame:
     """Pair each chart with the cells of its slices.
 
     A chart can use a slice that has values in named columns only, and in all that some group needs.
     A large or popular slice is cut into a grid of blocks. Each cell goes to one row of the grid
     and each chart to one column, so every pair meets once and no block is large.
     """
-    slice_key = ["package_id", "slice"]
-
-    def n_blocks(size: int, name: str) -> Column:
-        return F.ceil(F.count("*") / size).alias(name)
 
     def one_of(count: str, identity: str) -> Column:
         return F.pmod(F.xxhash64(identity), F.col(count)) + 1
@@ -270,29 +277,34 @@ def _meet_cells(charts: DataFrame, cells: DataFrame) -> DataFrame:
         return F.explode(F.sequence(F.lit(1), count))
 
     filled = F.expr("filter(sequence(0, length(slice) - 1), at -> substr(slice, at + 1, 1) = '1')")
-    slices = cells.groupBy(*slice_key).agg(n_blocks(CELLS_PER_BLOCK, "height"))
+    slices = reduce(DataFrame.union, [source.slices for source in sources])
+    slices = slices.select(*SLICE, F.ceil(F.col("count") / CELLS_PER_BLOCK).alias("height"))
     offers = slices.withColumn("filled", filled).withColumn("column_at", F.explode("filled"))
     probes = skew_join(charts, offers, ["package_id", "column_at"]).where(
         "forall(filled, at -> array_contains(named, at))"
         " AND exists(needs, own -> forall(own, at -> array_contains(filled, at)))"
     )
-    grids = materialize(probes.groupBy(*slice_key, "height").agg(n_blocks(CHARTS_PER_BLOCK, "width")))
+    width = F.ceil(F.count("*") / CHARTS_PER_BLOCK).alias("width")
+    probes = materialize(probes.select("chart_id", *SLICE, "height"))
+    grids = probes.groupBy(*SLICE).agg(F.max("height").alias("height"), width)
+    probes = charts.join(probes.select("chart_id", "slice").distinct(), "chart_id")
 
-    placed_cells = skew_join(cells, grids, slice_key).withColumns(
+    cells = reduce(DataFrame.union, [source.cells_of(grids) for source in sources])
+    placed_cells = skew_join(cells, grids, SLICE).withColumns(
         {"grid_row": one_of("height", "values"), "grid_column": each_of("width")}
     )
-    placed_charts = skew_join(probes.drop("height"), grids, slice_key).withColumns(
+    placed_charts = skew_join(probes, grids, SLICE).withColumns(
         {"grid_row": each_of("height"), "grid_column": one_of("width", "chart_id")}
     )
-    block = [*slice_key, "grid_row", "grid_column"]
+    block = [*SLICE, "grid_row", "grid_column"]
     return skew_join(placed_cells, placed_charts.drop("width", "height"), block)
 
 
-def answer(charts: DataFrame, cells: DataFrame, none_label: str = NONE_LABEL) -> Answers:
+def answer(charts: DataFrame, sources: Sequence[CellSource], none_label: str = NONE_LABEL) -> Answers:
     """Answer prepared charts. A bar has ``chart_id``, ``stratum``, ``label``, their types and ``cnt``.
 
     A chart whose regular expression fails on one of its cells is refused, and harms no other chart.
-    Both inputs are read several times, so they should be stored tables or materialized.
+    ``charts`` is read several times, so it should be materialized.
     """
 
     def shown(name: str, position: str) -> Column:
@@ -300,7 +312,7 @@ def answer(charts: DataFrame, cells: DataFrame, none_label: str = NONE_LABEL) ->
 
     labels = [shown("stratum", "stratifier_at"), shown("label", "column_at")]
     bars = materialize(
-        _meet_cells(charts.where(F.col("status") == "ok"), cells)
+        _meet_cells(charts.where(F.col("status") == "ok"), sources)
         .withColumn("passes", _passes(none_label))
         .where("passes IS NOT false")
         .groupBy("chart_id", "stratum_type", "label_type", *labels)

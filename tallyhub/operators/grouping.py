@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import or_
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +16,8 @@ from tallyhub.session import materialize, shuffle_partitions
 
 # Up to this many key values, or else this many ranges, are worth handing to a scan as a filter.
 MAX_PUSHED_VALUES = 200
-MAX_PUSHED_RANGES = 32
+MAX_PUSHED_RANGES = 16
+_MAX_COLLECTED_VALUES = 20_000
 
 
 def last_per_key(
@@ -83,14 +87,28 @@ def scan_filter(keys: DataFrame, name: str) -> Column:
     It only speeds up a join on that column. Values too many to list are covered by ranges.
     """
     distinct = keys.select(name).distinct()
-    values = [row[0] for row in distinct.orderBy(name).limit(MAX_PUSHED_VALUES + 1).collect()]
+    values = [row[0] for row in distinct.orderBy(name).limit(_MAX_COLLECTED_VALUES + 1).collect()]
     if None in values:
         return F.lit(True)
     if len(values) <= MAX_PUSHED_VALUES:
         return F.col(name).isin(values)
-    runs = distinct.repartitionByRange(MAX_PUSHED_RANGES, name).groupBy(F.spark_partition_id())
-    ranges = runs.agg(F.min(name), F.max(name)).collect()
-    return reduce(or_, [F.col(name).between(low, high) for _, low, high in ranges])
+    if len(values) <= _MAX_COLLECTED_VALUES:
+        ranges = _covering_ranges(values)
+    else:
+        runs = distinct.repartitionByRange(MAX_PUSHED_RANGES, name).groupBy(F.spark_partition_id())
+        ranges = [run[1:] for run in runs.agg(F.min(name), F.max(name)).collect()]
+    return reduce(or_, [F.col(name).between(low, high) for low, high in ranges])
+
+
+def _covering_ranges(values: list) -> list[tuple]:
+    """Sorted values as a few ranges, parted at the widest gaps. Texts are as close as they begin alike."""
+
+    def gap(position: int):
+        low, high = values[position - 1 : position + 1]
+        return -len(commonprefix([low, high])) if isinstance(low, str) else high - low
+
+    cuts = sorted(heapq.nlargest(MAX_PUSHED_RANGES - 1, range(1, len(values)), key=gap))
+    return [(values[start], values[end - 1]) for start, end in pairwise([0, *cuts, len(values)])]
 
 
 def sort_into_runs(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -51,24 +51,24 @@ def _packages(spark: SparkSession, data_dir: str) -> DataFrame:
     return known
 
 
-def _united_cells(charts: DataFrame, data_dir: str) -> DataFrame:
-    rows = load_accepted_rows(charts.sparkSession, data_dir)
-    return materialize(engine.cells_from_rows(rows, charts))
+def _united_cells(spark: SparkSession, data_dir: str) -> engine.CellSource:
+    return engine.cells_from_rows(load_accepted_rows(spark, data_dir))
 
 
-def _uploaded_cells(charts: DataFrame, store: Store) -> DataFrame:
+def _uploaded_cells(charts: DataFrame, store: Store) -> engine.CellSource:
     asked = packages.chart_packages(store["intake/packages"].read()).join(charts, "package_id", "semi")
-    return packages.chart_cells(store["intake/aggregates"].read(among=materialize(asked[PACKAGE])))
+    aggregated = store["intake/aggregates"].read(among=materialize(asked[PACKAGE]))
+    return engine.stored_cells(packages.chart_cells(aggregated))
 
 
 def _answer(requests: DataFrame, data_dir: str, none_label: str = NONE_LABEL) -> engine.Answers:
     """Answer requests from all that the data folder publishes."""
     store = Store(requests.sparkSession, data_dir)
     charts = engine.prepared_charts(requests, _packages(store.spark, data_dir), none_label)
-    cells = _united_cells(charts, data_dir)
+    sources = [_united_cells(store.spark, data_dir)]
     if store["intake/packages"].exists():
-        cells = cells.union(_uploaded_cells(charts, store))
-    return engine.answer(charts, cells, none_label)
+        sources.append(_uploaded_cells(charts, store))
+    return engine.answer(charts, sources, none_label)
 
 
 def parse_chart_filters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +143,7 @@ def serve_chart(
     files = load_accepted_files(spark, data_dir).where(keys.package_id() == package_id)
     if (package := files.select(*PACKAGE).first()) is None:
         cells = _uploaded_cells(prepared, Store(spark, data_dir))
-        statuses, bars = engine.answer(prepared, cells, none_label)
+        statuses, bars = engine.answer(prepared, [cells], none_label)
         check(statuses.first().status)
         order = [sort_key(F.col(name), F.col(f"{name}_type")) for name in ("stratum", "label")]
         return bars.orderBy(*order).select("stratum", "label", "cnt")
@@ -165,7 +165,7 @@ def _answer_family(spark: SparkSession, data_dir: str, family: str) -> DataFrame
     requests = engine.with_one_filter(_requests(spark, data_dir), family)
     reviewed = engine.review(engine.with_dimensions(engine.distinct_charts(requests)))
     charts = materialize(engine.prepare(reviewed))
-    _, bars = engine.answer(charts, _united_cells(charts, data_dir))
+    _, bars = engine.answer(charts, [_united_cells(spark, data_dir)])
     return engine.bars_per_request(requests, bars).drop("stratum")
 
 

@@ -8,36 +8,43 @@ from pyspark.sql import functions as F
 from tallyhub.functions import keys
 from tallyhub.model import DIMENSIONS, PACKAGE, SITE_FILE, SITE_PACKAGE
 from tallyhub.operators import cubes, merge, profile
-from tallyhub.operators.grouping import number_runs, scan_filter, sort_into_runs
+from tallyhub.operators.grouping import flag_matches, number_runs, scan_filter, sort_into_runs
 from tallyhub.operators.registry import stage_key
 from tallyhub.publishing.outbox import queue_audit_times
 from tallyhub.session import materialize, together
 from tallyhub.sinks.store import Store
 
 
-def _updated_rows(contributed: DataFrame, rows: DataFrame, store: Store) -> DataFrame:
-    """The contributed rows. Those of files that were merged before come from their aggregate."""
-    merged = store["merged_files"].read(among=contributed).select(*SITE_FILE)
-    fresh = materialize(contributed.join(merged, SITE_FILE, "anti"))
-    unchanged = contributed.join(fresh, SITE_FILE, "anti").select(*SITE_PACKAGE)
-    read = merge.contributed_rows(fresh, rows.where(scan_filter(fresh, "file_id"))).drop("file_id")
-    kept = store["aggregates"].read(among=contributed).dropna(subset="site")
-    return read.unionByName(kept.join(unchanged, SITE_PACKAGE, "semi"))
+def _with_reused_rows(
+    contributed: DataFrame, rows: DataFrame, store: Store, studies: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The contributing files and their rows. Those merged before are read from their aggregate."""
+    merged = store["merged_files"].read(nearby=studies)
+    contributed = materialize(flag_matches(contributed, merged, SITE_FILE, "is_merged"))
+    fresh, unchanged = contributed.where("NOT is_merged"), contributed.where("is_merged")
+    fresh_rows, stored = together(
+        store.spark,
+        lambda: merge.contributed_rows(fresh, rows.where(scan_filter(fresh, "file_id"))),
+        lambda: store["aggregates"].read(among=unchanged, nearby=studies),
+    )
+    kept = stored.dropna(subset="site").join(unchanged, SITE_PACKAGE, "semi")
+    return contributed, kept.unionByName(fresh_rows.drop("file_id"))
 
 
 def publish_merge(
-    judged: DataFrame, rows: DataFrame, store: Store, incremental: bool = False
+    judged: DataFrame, rows: DataFrame, store: Store, studies: Column | None = None
 ) -> DataFrame:
     """Replace the aggregates and the quarantine of the packages whose files were judged.
 
-    A package without a good file is reported and keeps its earlier aggregate. An ``incremental``
-    merge reads from ``rows`` only the files that are new to their aggregate. Returns the aggregates
-    written.
+    A package without a good file is reported and keeps its earlier aggregate. Given a scan filter for
+    the judged ``studies``, the merge is incremental: it reads from ``rows`` only the files that are new
+    to their aggregate. Returns the aggregates written.
     """
-    contributed = materialize(merge.contributions(judged))
-    if incremental and store["merged_files"].exists():
-        site_rows = _updated_rows(contributed, rows, store)
+    contributed = merge.contributions(judged)
+    if studies is not None and store["merged_files"].exists():
+        contributed, site_rows = _with_reused_rows(contributed, rows, store, studies)
     else:
+        contributed = materialize(contributed)
         site_rows = merge.contributed_rows(contributed, rows)
     aggregates, *_ = together(
         store.spark,

@@ -86,14 +86,16 @@ class Table:
         live = self._live()
         return [self._folder(revision) for revision in self._revisions() if revision not in live]
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
+    def read(self, among: DataFrame | None = None, nearby: Column | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``among``.
 
         Shards without any of those keys are not opened, and row groups without them are skipped.
+        ``nearby`` is the :func:`scan_filter` of the key's first column, if the caller has it already.
         """
         if among is None:
-            return self._current()
-        return self._current(scan_filter(among, self.key[0]) & self._in_shards_of(among), among)
+            return self._current("true" if nearby is None else nearby)
+        nearby = scan_filter(among, self.key[0]) if nearby is None else nearby
+        return self._current(nearby & self._in_shards_of(among), among)
 
     def lookup(self, *key_values: object) -> DataFrame:
         """The current rows of one key. Other shards and row groups are not read."""
@@ -132,11 +134,11 @@ class Table:
         if self.exists():
             self.upsert(self.read().limit(0), replacing=keys)
 
-    def accumulate(self, rows: DataFrame, *identity: str) -> DataFrame:
+    def accumulate(self, rows: DataFrame, *identity: str, nearby: Column | None = None) -> DataFrame:
         """Append the rows with a new ``identity``; return all rows of the keys that they touch."""
         if not self.exists():
             return self.append(rows)
-        nearby = scan_filter(rows, self.key[0])
+        nearby = scan_filter(rows, self.key[0]) if nearby is None else nearby
         same = [*self.key, *identity]
         self.append(skew_join(rows, self._current(nearby).select(*same), same, "anti"))
         return self._current(nearby, rows)
