@@ -124,17 +124,20 @@ class _SimilarityJoin:
     def links(self) -> DataFrame:
         """Edges (a, b) that have the same components as the confirmed links."""
         small, dense = grow(self.sets, self.forest, self.node_limit)
+        sketches = self.sets.select("id", "sketch")
         if dense.isEmpty():
-            return self._compare(small.withColumn("label", F.col("id")))
+            return self._compare(small.join(sketches.withColumn("label", F.col("id")), "id"))
 
         heads, _ = lookup_table(dense.groupBy("node").agg(F.min("id").alias("a")))
         crowd_of = connected_components(dense.join(heads, "node").withColumnRenamed("id", "b"))
         crowds = self.sets.join(crowd_of.toDF("id", "crowd"), "id")
-        crowds = materialize(crowds.select("id", "crowd", "size", "weight", "signature"))
+        crowds = materialize(crowds.select("id", "crowd", "size", "weight", "signature", "sketch"))
+        in_crowds = crowds.select("id", "sketch")
 
         # Pairs inside one crowd are settled with that crowd, so small nodes leave them out.
-        small = small.join(crowd_of, "id", "left").withColumn("label", F.coalesce("label", "id"))
-        labels = connected_components(self._compare(small.unionByName(self._blocks(crowds))))
+        labelled = sketches.join(crowd_of, "id", "left").withColumn("label", F.coalesce("label", "id"))
+        nodes = small.join(labelled, "id").unionByName(self._blocks(crowds).join(in_crowds, "id"))
+        labels = connected_components(self._compare(nodes))
         crowds = crowds.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
         shapes = self._shapes(crowds)
         if not (large := shapes.where(F.col("n_outside") > _FEW_BLOCKS)).isEmpty():
@@ -199,8 +202,9 @@ class _SimilarityJoin:
         )
         apart = sets.join(lookup_table(limits)[0], "crowd")
         apart = apart.where("if(is_loner, reach >= smallest, size <= furthest)")
-        apart = apart.selectExpr("id", "weight", "xxhash64(crowd)", "if(is_loner, xxhash64(crowd), label)")
-        return sets.where("NOT is_loner").select("id", "weight", "crowd", "label").union(apart)
+        own = ["id", "weight", "sketch"]
+        apart = apart.selectExpr(*own, "xxhash64(crowd)", "if(is_loner, xxhash64(crowd), label)")
+        return sets.where("NOT is_loner").select(*own, "crowd", "label").union(apart)
 
     def _tiles(self, crowds: DataFrame, shapes: DataFrame) -> DataFrame:
         """Nodes in which each block outside a crowd's largest component meets every block."""
@@ -211,17 +215,16 @@ class _SimilarityJoin:
         partner = F.explode(F.sequence(F.lit(0), n_partners - 1))
         paired = crowds.join(shapes, "crowd").select("*", partner.alias("partner"))
         node = F.xxhash64("crowd", F.least(block, "partner"), F.greatest(block, "partner"))
-        return paired.select(node.alias("node"), "id", "label")
+        return paired.select(node.alias("node"), "id", "label", "sketch")
 
     def _compare(self, members: DataFrame) -> DataFrame:
-        """Compare the sets of different labels in each node of (node, id, label).
+        """Compare the sets of different labels in each node of (node, id, label, sketch).
 
         Signatures narrow a node down to clusters of likely partners. Most clusters turn up in many
         trees, and texts are fetched once for each distinct one.
         """
-        sketches = members.join(self.sets.select("id", "sketch"), "id")
         screen = partial(_likely_clusters, min_agreement=self.forest.min_agreement)
-        clusters = map_records(_gathered(sketches, "node"), screen, "cluster binary, id long")
+        clusters = map_records(_gathered(members, "node"), screen, "cluster binary, id long")
         clusters, _ = lookup_table(clusters.distinct())
         confirm = partial(_confirm, threshold=self.threshold, shingle_words=self.shingle_words)
         texts = _gathered(self.texts.join(clusters, "id"), "cluster")
