@@ -21,6 +21,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "262144",
     # Split the hot partition of a join even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tasks keep Arrow buffers outside the heap, several times as large as their largest batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024),
     # Of repeated keys in a message the last counts. Otherwise the message would be quarantined.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
