@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhub.session import materialize
+from tallyhub.session import apply_defaults, materialize
 
 # Tasks work on this much text at a time, or on one row if that is longer.
 SLICE_BYTES = 2 * 1024 * 1024
@@ -100,6 +100,7 @@ def annotate(
 
     Each task calls ``start_task`` once, for a function from a slice of texts to those columns.
     """
+    apply_defaults(rows.sparkSession)
     carried = Carried(rows)
     source = carried.alias_of(text_col)
     kept = [alias for alias in carried.aliases if keep_text or alias != source]
@@ -122,6 +123,7 @@ def map_records(
     rows: DataFrame, convert: Callable[[Iterator[dict]], Iterable[dict]], outputs: str
 ) -> DataFrame:
     """Stream each partition's rows through ``convert``, for work that reads or writes files."""
+    apply_defaults(rows.sparkSession)
     schema = StructType.fromDDL(outputs)
     arrow_schema = to_arrow_schema(schema)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,15 @@ def train_toxicity_model(
     marks = marks.toDF("id", "toxic").dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
     marks = marks.join(texts.select("id"), "id", "semi")
     marks = materialize(marks.withColumn("draw", F.xxhash64("id", F.lit(seed))))
+    model = toxicity_model.fit(*_sample(texts, marks, examples_per_class, bytes_per_class), seed)
+    pa.default_memory_pool().release_unused()
+    return model
 
+
+def _sample(
+    texts: DataFrame, marks: DataFrame, examples_per_class: int, bytes_per_class: int
+) -> tuple[pa.Array, np.ndarray]:
+    """The texts and labels of each class's lowest draws. Only those that fit are collected."""
     toxic, clean = (
         marks.where(condition).orderBy("draw").limit(examples_per_class)
         for condition in ("toxic", "NOT toxic")
@@ -54,7 +63,7 @@ def train_toxicity_model(
     is_fitting = f"draw IN ({', '.join(fitting)})" if fitting else "false"
     examples = sample.where(is_fitting).toArrow().sort_by("draw")
     is_toxic = np.array(examples["toxic"].to_pylist(), bool)
-    return toxicity_model.fit(examples["text"].combine_chunks(), is_toxic, seed)
+    return examples["text"].combine_chunks(), is_toxic
 
 
 def score_toxicity(

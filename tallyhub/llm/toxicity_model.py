@@ -15,10 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyhub.llm import gru
 from tallyhub.llm.words import (
     AT_PUNCTUATION,
+    distinct,
     hash_words,
     joined_bytes,
     offsets_of,
@@ -30,7 +32,9 @@ from tallyhub.llm.words import (
 WINDOW_WORDS = 128
 WINDOW_STRIDE = 96
 
-_EVIDENCE_GRAM_BYTES = (4, 5, 6, 8)
+# Evidence is gathered on whole words, and on runs of so many bytes.
+_WHOLE_WORD = 0
+_EVIDENCE_KINDS = (_WHOLE_WORD, 4, 5, 6, 8)
 _EMBEDDED_GRAM_BYTES = 3
 _EVIDENCE_BITS = 18
 _EMBEDDING_BITS = 14
@@ -44,7 +48,16 @@ _EMBEDDING_RATE = 0.0002
 _PASSES = 4
 _STEPS_PER_PASS = 80
 _WINDOWS_PER_STEP = 64
-_WINDOWS_PER_CALL = 256
+
+# Working in parts of these sizes keeps temporary arrays small.
+_WINDOWS_PER_PART = 256
+_TEXTS_PER_PART = 256
+_WORDS_PER_PART = 16_384
+
+
+def _parts(length: int, size: int) -> list[slice]:
+    """Slices that cover a length. There is always one, even if it is empty."""
+    return [slice(start, min(start + size, length)) for start in range(0, max(length, 1), size)]
 
 
 class _Spellings:
@@ -53,7 +66,7 @@ class _Spellings:
     def __init__(self, vocabulary: pa.Array):
         data, offsets = joined_bytes(vocabulary)
         self.hashes = hash_words(vocabulary)
-        self.lengths, self.starts = np.diff(offsets), offsets[:-1]
+        self.lengths = np.diff(offsets)
         # With a space on either side of each word, runs tell where a word begins and ends.
         spaced = np.concatenate([np.insert(data, offsets, ord(" ")), np.zeros(8, np.uint8)])
         word, place = places_in_runs(self.lengths)
@@ -64,11 +77,11 @@ class _Spellings:
     def grams(self, n_bytes: int) -> np.ndarray:
         return self._ahead & np.uint64(256**n_bytes - 1)
 
-    def evidence_keys(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each kind of evidence, its keys in word order and how many each word has."""
-        yield self.hashes, np.ones(len(self.hashes), np.int64)
-        for n_bytes in _EVIDENCE_GRAM_BYTES:
-            yield self.grams(n_bytes), self.lengths
+    def evidence_keys(self, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of one kind of evidence, in word order, and how many each word has."""
+        if kind == _WHOLE_WORD:
+            return self.hashes, np.ones(len(self.hashes), np.int64)
+        return self.grams(kind), self.lengths
 
 
 def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -82,10 +95,14 @@ def _strongest(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class _Embedder:
     """Looks up the learned inputs of a vocabulary's words."""
 
-    def __init__(self, spellings: _Spellings):
-        self._word_slots = _slots(spellings.hashes, _EMBEDDING_BITS)
-        self._gram_slots = _slots(spellings.grams(_EMBEDDED_GRAM_BYTES), _EMBEDDING_BITS)
-        self._lengths, self._starts = spellings.lengths, spellings.starts
+    def __init__(self, parts: list[_Spellings]):
+        def slots(keys: np.ndarray) -> np.ndarray:
+            return _slots(keys, _EMBEDDING_BITS).astype(np.uint16)
+
+        self._word_slots = np.concatenate([slots(part.hashes) for part in parts])
+        self._gram_slots = np.concatenate([slots(part.grams(_EMBEDDED_GRAM_BYTES)) for part in parts])
+        self._lengths = np.concatenate([part.lengths for part in parts])
+        self._starts = offsets_of(self._lengths)
 
     def _grams_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         owner, place = places_in_runs(self._lengths[words])
@@ -98,6 +115,13 @@ class _Embedder:
         own = weights["words"][:, self._word_slots[words]]
         return np.concatenate([own, sums / self._lengths[words]]).T.astype(np.float32)
 
+    def features(self, weights: gru.Weights, evidence: np.ndarray) -> np.ndarray:
+        """The inputs of all words: their embeddings, then their evidence."""
+        table = np.pad(evidence, [(0, 0), (2 * _EMBEDDING_SIZE, 0)])
+        for part in _parts(len(table), _WORDS_PER_PART):
+            table[part, : 2 * _EMBEDDING_SIZE] = self.embed(weights, np.arange(part.start, part.stop))
+        return table
+
     def gradients(self, words: np.ndarray, d_embedded: np.ndarray) -> gru.Weights:
         owner, slots = self._grams_of(words)
         d_own, d_mean = np.split(d_embedded.T, 2)
@@ -117,9 +141,10 @@ def _windows(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     beyond_first = -(-np.maximum(n_words - WINDOW_WORDS, 0) // WINDOW_STRIDE)
     counts = np.where(n_words > 0, 1 + beyond_first, 0)
     text, number = places_in_runs(counts)
-    positions = (bounds[text] + number * WINDOW_STRIDE)[:, None] + np.arange(WINDOW_WORDS)
-    inside = positions < bounds[text + 1, None]
-    return np.where(inside, ids[positions * inside], -1), counts
+    starts = bounds[text] + number * WINDOW_STRIDE
+    windows = sliding_window_view(np.pad(ids, (0, WINDOW_WORDS)), WINDOW_WORDS)[starts]
+    windows[np.arange(WINDOW_WORDS) >= (bounds[text + 1] - starts)[:, None]] = -1
+    return windows, counts
 
 
 def _as_inputs(features: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,8 +156,7 @@ def _as_inputs(features: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, n
 
 def _window_logits(weights: gru.Weights, features: np.ndarray, windows: np.ndarray) -> np.ndarray:
     logits = np.empty(len(windows), np.float32)
-    for start in range(0, len(windows), _WINDOWS_PER_CALL):
-        part = slice(start, start + _WINDOWS_PER_CALL)
+    for part in _parts(len(windows), _WINDOWS_PER_PART):
         logits[part], _ = gru.forward(weights, *_as_inputs(features, windows[part]))
     return logits
 
@@ -144,17 +168,20 @@ class ToxicityModel:
     weights: gru.Weights
     evidence: list[tuple[np.ndarray, np.ndarray]]
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """The score of each text's most toxic window, and 0 for a text without words."""
-        words = split_words(texts, AT_PUNCTUATION)
-        spellings = _Spellings(words.vocabulary)
-        columns = []
-        for (keys, lengths), (stored, values) in zip(spellings.evidence_keys(), self.evidence):
+    def _features(self, vocabulary: pa.Array) -> np.ndarray:
+        spellings, columns = _Spellings(vocabulary), []
+        for kind, (stored, values) in zip(_EVIDENCE_KINDS, self.evidence):
+            keys, lengths = spellings.evidence_keys(kind)
             slots = _slots(keys, _EVIDENCE_BITS)
             columns.append(_strongest(values[slots] * (stored[slots] == keys), lengths))
-        embedded = _Embedder(spellings).embed(self.weights, np.arange(len(words.vocabulary)))
-        windows, counts = _windows(words.ids, words.bounds)
-        logits = _window_logits(self.weights, np.column_stack([embedded, *columns]), windows)
+        return _Embedder([spellings]).features(self.weights, np.column_stack(columns))
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """The score of each text's most toxic window, and 0 for a text without words."""
+        ids, vocabulary, bounds, *_ = split_words(texts, AT_PUNCTUATION)
+        features = [self._features(vocabulary[part]) for part in _parts(len(vocabulary), _WORDS_PER_PART)]
+        windows, counts = _windows(ids, bounds)
+        logits = _window_logits(self.weights, np.concatenate(features), windows)
         scores = np.zeros(len(texts))
         scores[counts > 0] = gru.sigmoid(_strongest(logits, counts[counts > 0]).astype(float))
         return scores
@@ -166,72 +193,91 @@ def fit(texts: pa.Array, labels: np.ndarray, seed: int) -> ToxicityModel:
     Unless both classes have a text with words, the model gives every text the share of toxic ones.
     """
     rng = np.random.default_rng(seed)
-    n_kinds = 1 + len(_EVIDENCE_GRAM_BYTES)
-    weights = gru.initial_weights(2 * _EMBEDDING_SIZE + n_kinds, _HIDDEN_SIZE, rng)
+    weights = gru.initial_weights(2 * _EMBEDDING_SIZE + len(_EVIDENCE_KINDS), _HIDDEN_SIZE, rng)
     for name in ("words", "characters"):
         weights[name] = np.zeros((_EMBEDDING_SIZE, 2**_EMBEDDING_BITS), np.float32)
 
-    chosen = _distinct_examples(texts, labels)
-    words, labels = split_words(texts.take(chosen), AT_PUNCTUATION), labels[chosen]
-    ids, bounds, spellings = words.ids, words.bounds, _Spellings(words.vocabulary)
-    del words
-    tables, evidence = _weigh_evidence(spellings, ids, bounds, labels)
+    ids, bounds, labels, spellings = _distinct_examples(texts, labels)
+    uses = np.zeros((2, sum(len(part.hashes) for part in spellings)), np.float32)
+    for label, start, end in zip(labels, bounds, bounds[1:]):
+        uses[int(label), ids[start:end]] += 1
+    tables, views = zip(*(_weigh_evidence(spellings, uses, kind) for kind in _EVIDENCE_KINDS))
+    embedder, evidence = _Embedder(spellings), np.stack(views, axis=-1)
+    del spellings, views
+
     if labels.any() and not labels.all():
-        _train(weights, _Embedder(spellings), evidence, *_windows(ids, bounds), labels, rng)
+        _train(weights, embedder, evidence, *_windows(ids, bounds), labels, rng)
     else:
         weights["output"][:] = 0
         weights["offset"][:] = 20 if labels.any() else -20
-    return ToxicityModel(weights, tables)
+    return ToxicityModel(weights, list(tables))
 
 
-def _distinct_examples(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """The texts with words, less near copies, whose rare words would all pass for evidence."""
-    seen, chosen = set(), []
-    for start in range(0, len(texts), 256):
-        part = texts.slice(start, 256)
-        has_words = np.diff(split_words(part, AT_PUNCTUATION).bounds) > 0
-        for number, shingles in enumerate(shingle_sets(part, 5), start):
+def _distinct_examples(
+    texts: pa.Array, labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[_Spellings]]:
+    """The word ids, bounds, labels and vocabulary of the texts that have words.
+
+    Near copies are left out, because their rare words would all pass for evidence.
+    """
+    seen, is_new, runs, n_words = set(), np.zeros(len(texts), bool), [], []
+    for part in _parts(len(texts), _TEXTS_PER_PART):
+        for number, shingles in enumerate(shingle_sets(texts[part], 5), part.start):
             marks = {(labels[number], shingle) for shingle in shingles[:8].tolist()}
-            if has_words[number - start] and 2 * len(marks & seen) <= len(marks):
-                chosen.append(number)
+            is_new[number] = 2 * len(marks & seen) <= len(marks)
             seen |= marks
-    return np.array(chosen, np.int64)
+        words = split_words(texts[part].filter(is_new[part]), AT_PUNCTUATION)
+        runs.append(pa.DictionaryArray.from_arrays(words.ids, words.vocabulary))
+        n_words.append(np.diff(words.bounds))
+
+    joined, n_words = pa.chunked_array(runs).combine_chunks(), np.concatenate(n_words)
+    vocabulary = joined.dictionary
+    spellings = [_Spellings(vocabulary[part]) for part in _parts(len(vocabulary), _WORDS_PER_PART)]
+    return joined.indices.to_numpy(), offsets_of(n_words[n_words > 0]), labels[is_new][n_words > 0], spellings
 
 
 def _weigh_evidence(
-    spellings: _Spellings, ids: np.ndarray, bounds: np.ndarray, labels: np.ndarray
-) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-    """The evidence tables, and each word's evidence as a clean and as a toxic example sees it.
+    spellings: list[_Spellings], uses: np.ndarray, kind: int
+) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """The table of one kind of evidence, and each word's as a clean and as a toxic example sees it.
 
-    An example's own use of a word is left out of the counts that it sees, so the network learns how
-    far evidence can be trusted on texts that were never counted.
+    ``uses`` counts the clean and the toxic examples with each word. An example's own use is left out
+    of what it sees, so the network learns how far to trust evidence on texts that were never counted.
     """
-    n_words = len(spellings.hashes)
-    uses = np.zeros((2, n_words))
-    for label, start, end in zip(labels, bounds, bounds[1:]):
-        uses[int(label), ids[start:end]] += 1
+    parts = list(zip(spellings, (uses[:, part] for part in _parts(uses.shape[1], _WORDS_PER_PART))))
     clean_per_toxic = (uses[0].sum() + 1) / (uses[1].sum() + 1)
 
+    def keys_and_uses() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for part, own in parts:
+            keys, lengths = part.evidence_keys(kind)
+            yield keys, lengths, np.repeat(own, lengths, axis=1)
+
     def strength(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         ratio = (toxic + _PRIOR_TOXIC_TEXTS) / (clean / clean_per_toxic + _PRIOR_TOXIC_TEXTS)
-        purity = toxic / np.maximum(toxic + clean, 1)
-        return (np.log(np.maximum(ratio, 1)) * purity).astype(np.float32)
-
-    tables, columns = [], []
-    for keys, lengths in spellings.evidence_keys():
-        distinct, numbers = np.unique(keys, return_inverse=True)
-        clean, toxic = (np.bincount(numbers, np.repeat(row, lengths)) for row in uses)
-        views = strength(np.maximum(clean - 1, 0), toxic), strength(clean, np.maximum(toxic - 1, 0))
-        columns.append([_strongest(view[numbers], lengths) for view in views])
-
-        # Of keys that share a slot, the strongest stays.
-        values = strength(clean, toxic)
-        order = np.argsort(-values, kind="stable")
-        slots, first = np.unique(_slots(distinct[order], _EVIDENCE_BITS), return_index=True)
-        table = np.zeros(2**_EVIDENCE_BITS, np.uint64), np.zeros(2**_EVIDENCE_BITS, np.float32)
-        table[0][slots], table[1][slots] = distinct[order[first]], values[order[first]]
-        tables.append(table)
-    return tables, np.moveaxis(np.array(columns), 0, -1)
+        return np.log(np.maximum(ratio, 1)) * toxic / np.maximum(toxic + clean, 1)
+
+    # Only keys of toxic examples can be evidence. The greatest value stands in for all others.
+    suspects = [keys[own[1] > 0] for keys, _, own in keys_and_uses()]
+    suspects = distinct(np.concatenate([*suspects, np.uint64([2**64 - 1])]))
+    counts, places = np.zeros((2, len(suspects)), np.float32), []
+    for keys, _, own in keys_and_uses():
+        nearest = np.searchsorted(suspects, keys).astype(np.int32)
+        places.append(np.where(suspects[nearest] == keys, nearest, -1))
+        for total, added in zip(counts, own):
+            np.add.at(total, places[-1], added)
+
+    stored, values = np.zeros(2**_EVIDENCE_BITS, np.uint64), np.zeros(2**_EVIDENCE_BITS, np.float32)
+    views = []
+    for (keys, lengths, _), place in zip(keys_and_uses(), places):
+        clean, toxic = counts[:, place]
+        left_out = strength(np.maximum(clean - 1, 0), toxic), strength(clean, np.maximum(toxic - 1, 0))
+        views.append([_strongest(view, lengths) for view in left_out])
+        # Of keys that share a slot of the table, the strongest stays.
+        slots, full = _slots(keys, _EVIDENCE_BITS), strength(clean, toxic)
+        np.maximum.at(values, slots, full)
+        stays = values[slots] == full
+        stored[slots[stays]] = keys[stays]
+    return (stored, values), np.concatenate(views, axis=1)
 
 
 def _train(
@@ -251,13 +297,14 @@ def _train(
     # Each class supplies a fixed share of a step's windows, however rare it is.
     chances = np.where(labels, 0.4 / labels.sum(), 0.6 / (~labels).sum())
 
-    logits = (evidence.sum(axis=2)[is_toxic[:, None] * 1, windows] * (windows >= 0)).max(axis=1)
+    logits = np.empty(len(windows), np.float32)
     for done in range(_PASSES):
-        if done:
-            embedded = embedder.embed(weights, np.arange(evidence.shape[1]))
-            for label, own in enumerate([~is_toxic, is_toxic]):
-                features = np.column_stack([embedded, evidence[label]])
-                logits[own] = _window_logits(weights, features, windows[own])
+        for view, own in zip(evidence, [~is_toxic, is_toxic]):
+            if done:
+                logits[own] = _window_logits(weights, embedder.features(weights, view), windows[own])
+            else:
+                # The untrained network cannot rank windows yet, so their strongest word does.
+                logits[own] = np.pad(view.sum(axis=1), (0, 1))[windows[own]].max(axis=1)
         highest = windows[np.lexsort([-logits, owner])[offsets_of(counts)[:-1]]]
 
         for _ in range(_STEPS_PER_PASS):

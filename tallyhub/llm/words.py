@@ -109,10 +109,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
     starts = words.bounds[:-1] + width * np.arange(len(texts))
     counts = np.where(n_words > 0, np.maximum(n_words - width + 1, 1), 0)
-    return [_distinct(shingles[start : start + count]) for start, count in zip(starts, counts)]
+    return [distinct(shingles[start : start + count]) for start, count in zip(starts, counts)]
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for integers this is much faster than ``np.unique``."""
     values = np.sort(values)
     is_new = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=is_new[1:])
