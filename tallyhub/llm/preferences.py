@@ -1,4 +1,8 @@
-"""Formatting preference pairs as one prompt and two masked completions, in DataFrame functions only."""
+"""Formatting preference pairs as one prompt and two masked completions, in DataFrame functions only.
+
+An ordinary pair is gathered in one shuffle and compared inside its row. A very long one is first
+numbered by a range sort and cut into pieces, each of which is then treated the same way.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhub.llm.frames import Carried, text_or_empty
+from tallyhub.llm.frames import Carried, lookup_table, text_or_empty
 from tallyhub.operators.grouping import number_runs, skew_join, sort_into_runs
 from tallyhub.session import materialize
 
 SIDES = ("chosen", "rejected")
 
+_ORDER = ["is_unnumbered", "turn", "digest"]
+
 
 class ChatTemplate(NamedTuple):
     """A turn is rendered as ``before_role``, its role, ``after_role``, its text, ``after_text``."""
@@ -47,78 +53,95 @@ def format_preferences(
     Repeated rows count once. A null role is "unknown", a null text is empty, and null is an id like
     any other. Texts are never altered, even if they hold markers. Other columns are ignored.
     """
-    turns = _turns(chosen, "chosen", id_col).union(_turns(rejected, "rejected", id_col)).distinct()
-    turns = turns.withColumn("digest", F.sha2(F.concat(F.sha2("role", 256), "text"), 256))
-    order = [F.asc_nulls_last("turn"), F.col("digest")]
-    turns = materialize(sort_into_runs(turns, ["pair", "side"], order))
-    turns = number_runs(turns, ["pair", "side"], "position")
-
-    in_prompt = F.col("position") <= F.col("n_prompt_turns")
-    located = skew_join(turns, materialize(_forks(turns)), ["pair"], "left")
-    located = located.where(~in_prompt | (F.col("side") == "chosen"))
-    rendered = F.struct(
-        "position",
-        F.when(in_prompt, "prompt").otherwise(F.col("side")).alias("part"),
-        F.concat(F.lit(template.before_role), "role", F.lit(template.after_role)).alias("header"),
-        F.concat("text", F.lit(template.after_text)).alias("body"),
-        F.col("role").isin(*template.trained_roles).alias("is_trained"),
-    )
-    counts = ["n_prompt_turns", "n_chosen_turns", "n_rejected_turns"]
-    piece = F.floor((F.col("position") - 1) / turns_per_piece).alias("piece")
-    pieces = located.groupBy("pair", piece, *counts)
-    pieces = pieces.agg(F.sort_array(F.collect_list(rendered)).alias("turns"))
-
-    n_completions = F.sign("n_chosen_turns") + F.sign("n_rejected_turns")
+    turns = _turns(chosen, "chosen", id_col).union(_turns(rejected, "rejected", id_col))
+    sizes = turns.groupBy(F.xxhash64("pair").alias("long_pair"), "side").count()
+    long_pairs, n_long = lookup_table(sizes.where(F.col("count") > turns_per_piece).select("long_pair"))
+    is_long = F.xxhash64("pair") == F.col("long_pair")
+
+    pieces = _gather(turns.join(long_pairs, is_long, "anti").withColumn("piece", F.lit(0).cast("long")))
+    pieces = pieces.select("*", F.col("n_alike").alias("n_prompt_turns"), *map(_length, SIDES))
+    if n_long:
+        pieces = pieces.unionByName(_long_pieces(turns.join(long_pairs, is_long, "semi"), turns_per_piece))
+
+    n_prompt = F.col("n_prompt_turns")
+    in_prompt = F.when(n_prompt >= F.col("piece") * turns_per_piece, F.col("n_alike")).otherwise(0)
+    completions = {side: F.slice(side, in_prompt + 1, F.size(side)) for side in SIDES}
+    n_turns = {side: F.col(f"{side}_length") - n_prompt for side in SIDES}
+    n_completions = F.sign(n_turns["chosen"]) + F.sign(n_turns["rejected"])
     status = F.when(n_completions == 2, "ok").when(n_completions == 1, "one_sided")
     return pieces.select(
         F.col("pair").alias(id_col),
         "piece",
         status.otherwise("identical").alias("status"),
-        *[_text(part).alias(part) for part in ("prompt", *SIDES)],
-        *[_mask(side).alias(f"{side}_mask") for side in SIDES],
-        *counts,
+        _text(F.slice("chosen", 1, in_prompt), template).alias("prompt"),
+        *[_text(completions[side], template).alias(side) for side in SIDES],
+        *[_mask(completions[side], template).alias(f"{side}_mask") for side in SIDES],
+        n_prompt,
+        *[n_turns[side].alias(f"n_{side}_turns") for side in SIDES],
     )
 
 
 def _turns(conversations: DataFrame, side: str, id_col: str) -> DataFrame:
     given = Carried(conversations)
+    role, text = F.coalesce(given["role"], F.lit("unknown")), text_or_empty(given["text"])
     return given.rows.select(
         given[id_col].alias("pair"),
         F.lit(side).alias("side"),
+        given["turn"].isNull().alias("is_unnumbered"),
         given["turn"].alias("turn"),
-        F.coalesce(given["role"], F.lit("unknown")).alias("role"),
-        text_or_empty(given["text"]).alias("text"),
+        F.xxhash64(role, text).alias("digest"),
+        role.alias("role"),
+        text.alias("text"),
     )
 
 
-def _forks(turns: DataFrame) -> DataFrame:
-    """How many turns each pair's prompt and completions have, found from digests alone."""
-    digests = [F.max(F.when(F.col("side") == side, F.col("digest"))).alias(side) for side in SIDES]
-    aligned = turns.groupBy("pair", "position").agg(*digests)
-    first_difference = F.min(F.when(F.expr("NOT chosen <=> rejected"), F.col("position")))
-    n_common = F.coalesce(first_difference - 1, F.max("position"))
-    return aligned.groupBy("pair").agg(
-        n_common.alias("n_prompt_turns"),
-        *[(F.count(side) - n_common).alias(f"n_{side}_turns") for side in SIDES],
+def _length(side: str) -> Column:
+    return F.size(side).cast("long").alias(f"{side}_length")
+
+
+def _gather(turns: DataFrame) -> DataFrame:
+    """Each piece with the ordered turns of either side, and how many of the first are ``n_alike``."""
+    turn = F.struct(*_ORDER, "role", "text")
+    sides = [F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side) for side in SIDES]
+    agree = F.zip_with(*SIDES, lambda one, other: one.role.eqNullSafe(other.role) & (one.text == other.text))
+    n_alike = F.array_position(F.array_append(agree, False), False) - 1
+    return turns.groupBy("pair", "piece").agg(*sides).withColumn("n_alike", n_alike)
+
+
+def _long_pieces(turns: DataFrame, turns_per_piece: int) -> DataFrame:
+    """The pieces of long pairs, each with the lengths of its pair's prompt and sides."""
+    runs = materialize(sort_into_runs(turns.distinct(), ["pair", "side"], _ORDER))
+    numbered = number_runs(runs, ["pair", "side"], "position")
+    piece = F.floor((F.col("position") - 1) / turns_per_piece)
+    pieces = materialize(_gather(numbered.withColumn("piece", piece)))
+
+    alike_until = F.col("piece") * turns_per_piece + F.col("n_alike")
+    fork = F.min(F.when(F.col("n_alike") < turns_per_piece, alike_until))
+    lengths = pieces.groupBy("pair").agg(
+        F.coalesce(fork, F.max(alike_until)).alias("n_prompt_turns"),
+        *[F.sum(_length(side)).alias(f"{side}_length") for side in SIDES],
     )
+    return skew_join(pieces, materialize(lengths), ["pair"], "left")
 
 
-def _turns_of(part: str) -> Column:
-    return F.filter("turns", lambda turn: turn.part == part)
+def _header_and_body(turn: Column, template: ChatTemplate) -> tuple[Column, Column]:
+    header = F.concat(F.lit(template.before_role), turn.role, F.lit(template.after_role))
+    return header, F.concat(turn.text, F.lit(template.after_text))
 
 
-def _text(part: str) -> Column:
-    return F.array_join(F.transform(_turns_of(part), lambda t: F.concat(t.header, t.body)), "")
+def _text(turns: Column, template: ChatTemplate) -> Column:
+    return F.array_join(F.transform(turns, lambda turn: F.concat(*_header_and_body(turn, template))), "")
 
 
-def _mask(part: str) -> Column:
+def _mask(turns: Column, template: ChatTemplate) -> Column:
     def advance(so_far: Column, turn: Column) -> Column:
-        start = so_far.length + F.length(turn.header)
-        end = start + F.length(turn.body)
+        header, body = _header_and_body(turn, template)
+        start = so_far.length + F.length(header)
+        end = start + F.length(body)
         extended = F.array_append(so_far.spans, F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn.is_trained, extended).otherwise(so_far.spans)
+        spans = F.when(turn.role.isin(*template.trained_roles), extended).otherwise(so_far.spans)
         return F.struct(end.alias("length"), spans.alias("spans"))
 
     nothing = F.struct(F.lit(0), F.array())
     nothing = nothing.cast("struct<length long, spans array<struct<start long, end long>>>")
-    return F.aggregate(_turns_of(part), nothing, advance).spans
+    return F.aggregate(turns, nothing, advance).spans

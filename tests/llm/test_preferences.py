@@ -45,7 +45,7 @@ def test_nulls_ties_and_repeated_rows_have_a_fixed_place(spark):
     assert (pair.conv_id, pair.chosen, pair.rejected) == (None, f"<a>{long};", "<a>;")
 
 
-@pytest.mark.parametrize("turns_per_piece", [7, 5000])
+@pytest.mark.parametrize("turns_per_piece", [1, 7, 5000])
 def test_the_pieces_of_a_long_pair_add_up_to_the_whole(spark, turns_per_piece):
     chosen = [(1, n, "ua"[n % 2], f"t{n}") for n in range(1000)]
     rejected = chosen[:401] + [(1, n, "a", "no") for n in range(401, 600)]
