@@ -11,13 +11,13 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhub.llm.frames import Carried, lookup_table, text_or_empty
 from tallyhub.session import materialize
 
-# A larger source gets larger blocks instead of more, which bounds the rows that one task permutes.
+# A larger source gets larger blocks instead of more, which keeps the schedule small.
 MAX_BLOCKS_PER_SOURCE = 2**18
 
 
@@ -138,15 +138,31 @@ def _budget_sources(
     )
 
 
+def _in_random_order(visits: DataFrame, seed: int) -> DataFrame:
+    """Order the blocks of each source and epoch at random; add the tokens that come ``before`` each.
+
+    Blocks are dealt into stretches and summed on two levels, so no task holds a whole source.
+    """
+    epoch, shuffled = ["origin", "epoch"], F.xxhash64("origin", "epoch", "block", F.lit(seed))
+    dealt = materialize(visits.withColumn("stretch", F.pmod(shuffled, F.ceil(F.sqrt("n_blocks")))))
+
+    def sum_before(order: WindowSpec) -> Column:
+        return F.sum("block_size").over(order) - F.col("block_size")
+
+    stretches = dealt.groupBy(*epoch, "stretch").agg(F.sum("block_size").alias("block_size"))
+    start = sum_before(Window.partitionBy(*epoch).orderBy("stretch")).alias("start")
+    within = sum_before(Window.partitionBy(*epoch, "stretch").orderBy(shuffled, "block"))
+    placed = dealt.join(stretches.select(*epoch, "stretch", start), [*epoch, "stretch"])
+    return placed.withColumn("before", F.col("start") + within)
+
+
 def _permute_blocks(members: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """The visits to blocks that each budget pays for. The last one ends at ``last_draw``."""
     blocks = members.groupBy("origin", "block").agg(F.sum("tokens").alias("block_size"))
     epochs = F.explode(F.sequence(F.lit(0), F.expr("(budget - 1) DIV size")))
     visits = blocks.join(sources.where("budget > 0"), "origin").withColumn("epoch", epochs)
-    shuffled = F.xxhash64("origin", "epoch", "block", F.lit(seed))
-    order = Window.partitionBy("origin", "epoch").orderBy(shuffled, "block")
-    start = F.col("epoch") * F.col("size") + F.sum("block_size").over(order) - F.col("block_size")
-    visits = visits.withColumn("room", F.col("budget") - start).where("room >= 0")
+    room = F.expr("budget - epoch * size - before")
+    visits = _in_random_order(visits, seed).withColumn("room", room).where("room >= 0")
     visits, _ = lookup_table(visits.withColumn("is_whole", F.expr("block_size <= room")))
 
     last_blocks = members.join(visits.where("NOT is_whole"), ["origin", "block"])
