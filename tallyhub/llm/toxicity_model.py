@@ -42,9 +42,14 @@ _EMBEDDING_SIZE = 4
 _HIDDEN_SIZE = 12
 _PRIOR_TOXIC_TEXTS = 2.0
 
+# A long clean text meets stronger chance evidence than any example does. In training, the evidence in
+# clean examples is therefore raised by up to this factor.
+_CHANCE_BOOST = 1.3
+
 # Embeddings learn slowly, or they would memorise the examples before the network learns to read.
 _NETWORK_RATE = 0.02
 _EMBEDDING_RATE = 0.0002
+_CROPPED_SHARE = 0.3
 _PASSES = 4
 _STEPS_PER_PASS = 80
 _WINDOWS_PER_STEP = 64
@@ -280,6 +285,21 @@ def _weigh_evidence(
     return (stored, values), np.concatenate(views, axis=1)
 
 
+def _varied(
+    windows: np.ndarray, telling: np.ndarray, clean_words: np.ndarray, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of other lengths that have their most ``telling`` word elsewhere, and which words are theirs.
+
+    Short windows are filled up with clean text. So neither length nor position can stand for the label.
+    """
+    n, steps = len(windows), np.arange(WINDOW_WORDS)
+    is_cropped = rng.random(n) < _CROPPED_SHARE
+    lengths = np.where(is_cropped, WINDOW_WORDS ** rng.random(n), WINDOW_WORDS).astype(int)
+    turned = np.take_along_axis(windows, (steps + (telling - rng.integers(lengths))[:, None]) % len(steps), 1)
+    filler = clean_words.take(rng.integers(len(clean_words), size=(n, 1)) + steps, mode="wrap")
+    return np.where(steps < lengths[:, None], np.where(turned >= 0, turned, filler), -1), turned >= 0
+
+
 def _train(
     weights: gru.Weights,
     embedder: _Embedder,
@@ -296,25 +316,30 @@ def _train(
     is_toxic = labels[owner]
     # Each class supplies a fixed share of a step's windows, however rare it is.
     chances = np.where(labels, 0.4 / labels.sum(), 0.6 / (~labels).sum())
+    strengths = np.pad(evidence.sum(axis=2), [(0, 0), (0, 1)])
+    clean_words = windows[(windows >= 0) & ~is_toxic[:, None]]
 
     logits = np.empty(len(windows), np.float32)
     for done in range(_PASSES):
-        for view, own in zip(evidence, [~is_toxic, is_toxic]):
+        for view, strength, own in zip(evidence, strengths, [~is_toxic, is_toxic]):
             if done:
                 logits[own] = _window_logits(weights, embedder.features(weights, view), windows[own])
             else:
                 # The untrained network cannot rank windows yet, so their strongest word does.
-                logits[own] = np.pad(view.sum(axis=1), (0, 1))[windows[own]].max(axis=1)
+                logits[own] = strength[windows[own]].max(axis=1)
         highest = windows[np.lexsort([-logits, owner])[offsets_of(counts)[:-1]]]
+        telling = strengths[labels[:, None] * 1, highest].argmax(axis=1)
 
         for _ in range(_STEPS_PER_PASS):
             texts = rng.choice(len(labels), _WINDOWS_PER_STEP, p=chances)
-            present = highest[texts].T >= 0
-            words = highest[texts].T[present]
-            seen_as = np.broadcast_to(labels[texts] * 1, present.shape)[present]
+            varied, is_own = _varied(highest[texts], telling[texts], clean_words, rng)
+            present = varied.T >= 0
+            words, seen_as = varied.T[present], (is_own.T & labels[texts])[present] * 1
             features = np.column_stack([embedder.embed(weights, words), evidence[seen_as, words]])
             inputs = np.zeros((*present.shape, features.shape[1]), np.float32)
             inputs[present] = features
+            boost = np.where(labels[texts], 1, rng.uniform(1, _CHANCE_BOOST, len(texts)))
+            inputs[:, :, 2 * _EMBEDDING_SIZE :] *= boost[:, None]
 
             outputs, backward = gru.forward(weights, inputs.mT, present, training=True)
             errors = (gru.sigmoid(outputs) - labels[texts]) / np.float32(len(texts))

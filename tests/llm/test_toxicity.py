@@ -56,7 +56,7 @@ def test_unseen_insults_are_told_by_their_characters(spark, model):
 def test_every_part_of_a_long_text_is_read(spark, model):
     rng = random.Random(6)
     clean, insult = prose(rng, 100_000), rude(rng, 0)
-    texts = [clean, f"{insult} {clean}", f"{clean} {insult} {clean}", f"{clean} {insult}"]
+    texts = [clean, f"{insult} {clean}", f"{clean} {insult} {clean}", f"{clean} {insult}", insult]
     assert tuples(drop_toxic(corpus(spark, texts), model), "doc_id") == [(0,)]
 
 
