@@ -55,7 +55,8 @@ def withdraw_merged(data_dir: str, store: Store, scope: Scope, dry_run: bool) ->
     if not affected.isEmpty():
         regenerated = materialize(regenerated)
         files = load_accepted_files(store.spark, data_dir, store).join(affected, PACKAGE, "semi")
-        _follow(affected, profile.describe_aggregates(scope.others(files), regenerated), store)
+        described = profile.describe_aggregates(scope.others(files), regenerated)
+        _follow(affected, regenerated, described, store)
         if store["ordered_aggregates"].exists():
             store["ordered_aggregates"].delete(affected.withColumn("package_id", keys.package_id()))
             publish_ordered(regenerated, store)
@@ -100,7 +101,7 @@ def withdraw_uploaded(store: Store, scope: Scope, dry_run: bool) -> DataFrame:
     figures = packages.totals(regenerated).select(*PACKAGE, "total", "n_sites")
     before = packages.cubes_among(listed.read()).join(affected, PACKAGE, "semi")
     tables = materialize(before.drop("total", "n_sites").join(figures, PACKAGE)[before.columns])
-    _follow(affected, packages.describe(tables, regenerated), store)
+    _follow(affected, tables, packages.describe(tables, regenerated), store)
     if store["intake/table_files"].exists():
         store["intake/table_files"].delete(packages.located(before))
         write_table_files(tables, regenerated, None, store)
@@ -109,11 +110,11 @@ def withdraw_uploaded(store: Store, scope: Scope, dry_run: bool) -> DataFrame:
     return regenerated
 
 
-def _follow(affected: DataFrame, described: DataFrame, store: Store) -> None:
+def _follow(affected: DataFrame, remaining: DataFrame, described: DataFrame, store: Store) -> None:
     """Bring column metadata and listing in line, and drop the exports of the affected packages."""
     tables = profile.with_table(affected.withColumn("site", F.lit("")), F.lit(False))
     described = store["column_types"].upsert(described)
-    listings.unlist_tables(materialize(tables.join(described, "table_id", "anti")), store)
+    listings.unlist_tables(materialize(tables.join(remaining[PACKAGE].distinct(), PACKAGE, "anti")), store)
     listing = store["cache/data_packages"]
     if listing.exists() or store["document_nodes"].exists():
         listings.record_columns(described, store, moment())

@@ -19,8 +19,10 @@ from tallyhub.sources.tables import SCHEMAS, has_table, load_table, without_with
 
 def _published(data_dir: str, table: str, store: Store, stored: str, columns: list[str]) -> DataFrame:
     merged, uploaded = store["merged_files"], store["intake/packages"]
+    # A folder without any cubes is an error. Any one of their sources may be missing, though.
+    is_required = table == "cube_rows" and not (merged.exists() or uploaded.exists())
     parts = []
-    if not (merged.exists() or uploaded.exists()) or has_table(store.spark, data_dir, table):
+    if is_required or has_table(store.spark, data_dir, table):
         accepted = load_table(store.spark, data_dir, table).where(F.col("stage") == "last_valid")
         parts = [without_withdrawn(accepted, store).select(*columns)]
     if merged.exists():
