@@ -7,7 +7,7 @@ broadcast: tasks stream it in blocks from the shared folder, however large it is
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,7 +17,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhub.functions.arrays import with_value
 from tallyhub.llm.fm_index import FmIndex
 from tallyhub.llm.frames import Carried, annotate, open_shared, slices
 from tallyhub.llm.words import AT_PUNCTUATION, Words, places_in_runs, split_words
@@ -26,6 +25,11 @@ from tallyhub.sources.tables import spread
 
 _OUTPUTS = "n_words long, n_hit long, item_ids array<string>, spans array<struct<start long, end long>>"
 
+SHARD_BYTES = 4 * 1024 * 1024
+
+# So many times a text is cut exactly at its spans, before the cuts begin to widen.
+_EXACT_CUTS = 3
+
 # In a shard's index, this symbol ends each text; the words' symbols follow it.
 _END_OF_TEXT = 1
 
@@ -34,7 +38,7 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = 10,
-    shard_bytes: int = 4 * 1024 * 1024,
+    shard_bytes: int = SHARD_BYTES,
     text_col: str = "text",
     keep_text: bool = True,
 ) -> DataFrame:
@@ -49,10 +53,7 @@ def find_contamination(
     Each row is judged on its own, repeated or not, and input columns of the added names are replaced.
     ``shard_bytes`` trades a task's memory against the number of searches, and changes no result.
     """
-    items = Carried(benchmark)
-    phrases = items.rows.select(items["item_id"].cast("string"), items["text"]).toDF("id", "text")
-    files = materialize(phrases).inputFiles()
-    search = partial(_search_shard, benchmark_files=files, window_words=window_words)
+    search = _search_for(benchmark, window_words)
     return annotate(spread(docs), text_col, lambda: search, _OUTPUTS, keep_text, shard_bytes)
 
 
@@ -61,29 +62,56 @@ def remove_contamination(
     benchmark: DataFrame,
     text_col: str = "text",
     length_col: str | None = None,
-    **options,
+    window_words: int = 10,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """Cut the spans of :func:`find_contamination` out of the texts; all other bytes stay.
+    """Cut the spans of :func:`find_contamination` out of the texts, until no window is left in them.
+
+    A cut brings its two sides together, and they may form a window in turn, so cut texts are searched
+    again. All other bytes stay, unless passages are nested over three deep: further cuts take a
+    doubling margin of words with them, which keeps the searches logarithmic in a text's length.
 
     A row that loses all its words goes. Rows without a hit, null texts included, stay as they are.
     If the table has the column ``length_col``, it gets the new length of each cut text.
     """
     carried = Carried(docs)
     text = carried.alias_of(text_col)
-    found = find_contamination(carried.rows, benchmark, text_col=text, **options)
-    gaps = with_value(F.col(text).cast("binary"), _between_spans)
-    is_hit = F.col("n_hit") > 0
-    kept = found.where("n_hit = 0 OR n_hit < n_words")
-    kept = kept.withColumn(text, F.when(is_hit, F.array_join(gaps, "")).otherwise(F.col(text)))
+    clean = partial(_clean_shard, search=_search_for(benchmark, window_words))
+    outputs = "rest string, is_emptied boolean"
+    cleaned = annotate(spread(carried.rows), text, lambda: clean, outputs, max_bytes=shard_bytes)
+    kept = cleaned.where("NOT is_emptied").withColumn(text, F.coalesce("rest", text))
     if length_col in docs.columns:
-        length = F.when(is_hit, F.length(text)).otherwise(carried[length_col])
+        length = F.coalesce(F.length("rest"), carried[length_col])
         kept = kept.withColumn(carried.alias_of(length_col), length)
     return carried.restore(kept)
 
 
-def _between_spans(raw: Column) -> Column:
-    starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length(raw))
-    return F.zip_with(starts, ends, lambda at, end: F.substring(raw, at + 1, end - at).cast("string"))
+def _search_for(benchmark: DataFrame, window_words: int) -> Callable[..., list]:
+    """Put the benchmark where tasks can stream it, and return their search of a shard."""
+    items = Carried(benchmark)
+    phrases = items.rows.select(items["item_id"].cast("string"), items["text"]).toDF("id", "text")
+    files = materialize(phrases).inputFiles()
+    return partial(_search_shard, benchmark_files=files, window_words=window_words)
+
+
+def _clean_shard(texts: pa.Array, search: Callable[..., list]) -> list:
+    """What is left of each text that was hit, null for the others, and which have no word left."""
+    rests, is_emptied = np.full(len(texts), None), np.zeros(len(texts), bool)
+    pending, n_cuts = np.arange(len(texts)), 0
+    while len(pending):
+        margin = 2 ** (n_cuts - _EXACT_CUTS) if n_cuts >= _EXACT_CUTS else 0
+        n_words, n_hit, _, spans = search(texts, margin=margin)
+        hit = np.flatnonzero(n_hit)
+        pending = pending[hit]
+        rests[pending] = [_without(texts[number].as_py(), spans[number]) for number in hit]
+        is_emptied[pending] = n_hit[hit] == n_words[hit]
+        texts, n_cuts = pa.array(rests[pending], pa.string()), n_cuts + 1
+    return [rests, is_emptied]
+
+
+def _without(text: str, spans: list[tuple[int, int]]) -> str:
+    raw, (starts, ends) = text.encode(), zip(*spans)
+    return b"".join(raw[at:until] for at, until in zip([0, *ends], [*starts, None])).decode()
 
 
 def _benchmark_blocks(files: list[str]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +123,8 @@ def _benchmark_blocks(files: list[str]) -> Iterator[pa.RecordBatch]:
     return slices(batches(), "text")
 
 
-def _search_shard(texts: pa.Array, benchmark_files: list[str], window_words: int) -> list:
+def _search_shard(texts: pa.Array, benchmark_files: list[str], window_words: int, margin: int = 0) -> list:
+    """The columns of a shard's hits, which include ``margin`` words on either side of a window."""
     words = split_words(texts, AT_PUNCTUATION)
     index = FmIndex(np.insert(words.ids + _END_OF_TEXT + 1, words.bounds[1:], _END_OF_TEXT))
     text_starts = words.bounds[:-1] + np.arange(len(texts))
@@ -105,7 +134,8 @@ def _search_shard(texts: pa.Array, benchmark_files: list[str], window_words: int
     for block in _benchmark_blocks(benchmark_files):
         positions, lengths, windows, item_ids = _occurrences(index, words, block, window_words)
         text = np.searchsorted(text_starts, positions, side="right") - 1
-        np.maximum.at(reach, positions - text, positions - text + lengths)
+        first = np.maximum(positions - text - margin, words.bounds[text])
+        np.maximum.at(reach, first, np.minimum(positions - text + lengths + margin, words.bounds[text + 1]))
         for number, window in set(zip(text.tolist(), windows.tolist())):
             items[number] |= item_ids[window]
 

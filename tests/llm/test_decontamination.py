@@ -72,6 +72,23 @@ def test_removal_cuts_merged_spans_and_nothing_else(spark):
     assert keeps_clashes(cleaned)
 
 
+def test_a_cut_leaves_no_window_between_its_two_sides(spark):
+    items = [(1, "a b"), (2, "c d")]
+    texts = ["x a c d b y", "a c d b", "x a c a b d b y", "x a y b"]
+    cleaned = remove_contamination(corpus(spark, texts), benchmark_of(spark, items))
+    assert tuples(cleaned, "doc_id", "text") == [(0, "x  y"), (2, "x  y"), (3, "x a y b")]
+
+
+def test_deeply_nested_passages_go_at_a_bounded_loss(spark):
+    items, clean = [(1, "a b")], prose(random.Random(4), 20_000)
+    nested = f"{clean} {'a ' * 5000}{'b ' * 5000}{clean}"
+    docs = corpus(spark, ["x a", nested, "a " * 40 + "b " * 40, "b y"])
+    before, (_, rest), after = tuples(remove_contamination(docs, benchmark_of(spark, items)))
+    n_words, n_hit, _ = scan(rest, items)
+    assert n_hit == 0 and 30_000 <= n_words <= 40_000
+    assert [before, after] == [(0, "x a"), (3, "b y")]
+
+
 def test_either_table_may_be_empty(spark):
     assert find_contamination(corpus(spark, []), benchmark_of(spark, [(1, "a")])).count() == 0
     found = find_contamination(corpus(spark, ["a b"]), benchmark_of(spark, []))
