@@ -21,6 +21,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
@@ -37,6 +38,9 @@ _ENCODED_AT_ONCE = 64
 _SLICE_BYTES = 8 * 1024 * 1024
 _WIDENING = 8
 
+# A task remembers the counts of about so many bytes of words. Others are encoded again as they recur.
+_REMEMBERED_BYTES = 16 * 1024 * 1024
+
 # Which bytes are the last of some white-space character in UTF-8.
 _WHITE_SPACE = filter(str.isspace, map(chr, range(0x3001)))
 _MAY_END_WHITE_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _WHITE_SPACE])
@@ -69,15 +73,29 @@ class _PreTokenized:
             and tokenizer.normalizer is None
             and not any(token.rstrip or set(token.content) & {" ", *_STOPS} for token in added)
         )
+        self._known_words, self._known_lengths = pa.array([], pa.large_string()), np.zeros(0, np.int64)
 
     def count(self, texts: pa.Array) -> Sequence[int]:
         """Each text's tokens. Where words are independent, a repeated word is encoded only once."""
         if not self._has_independent_words:
             return self._lengths(texts.to_pylist())
         words, bounds = _independent_words(texts)
-        lengths = np.array(self._lengths(words.dictionary.to_pylist()), np.int64)
+        lengths = self._word_lengths(words.dictionary)
         return np.diff(offsets_of(lengths[words.indices.to_numpy()])[bounds])
 
+    def _word_lengths(self, words: pa.Array) -> np.ndarray:
+        """The tokens of each of some distinct words. Those of earlier slices are looked up."""
+        lengths = np.full(len(words), -1)
+        place = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        lengths[place[place >= 0]] = self._known_lengths[place >= 0]
+        is_new = lengths < 0
+        new_words = words.filter(is_new)
+        lengths[is_new] = self._lengths(new_words.to_pylist())
+        if self._known_words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_lengths = np.concatenate([self._known_lengths, lengths[is_new]])
+        return lengths
+
     def _lengths(self, texts: list[str]) -> list[int]:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         starts = range(0, len(texts), _ENCODED_AT_ONCE)

@@ -4,10 +4,12 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tallyhub.llm import token_counts
 from tallyhub.llm.queries import token_lengths
 from tallyhub.llm.token_counts import count_tokens
 from tests.llm.samples import corpus, documents, keeps_clashes, prose, with_clashes
@@ -40,6 +42,16 @@ def test_chunks_of_any_size_give_the_counts_of_whole_texts(spark, name, chunk_ch
     assert tuples(counted, "doc_id", "n_tokens") == list(enumerate(whole_counts(name, texts)))
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 3000, 10**6])
+def test_words_remembered_from_earlier_slices_change_no_count(monkeypatch, remembered_bytes):
+    monkeypatch.setattr(token_counts, "_REMEMBERED_BYTES", remembered_bytes)
+    name, rng = "byte_bpe_50k.json", random.Random(9)
+    tokenizer = token_counts._PreTokenized(tokenizer_file(name).read_bytes())
+    slices = [[prose(rng, 50), "".join(rng.choices(AWKWARD, k=30)), ""] for _ in range(20)]
+    for texts in [[""], *slices, slices[0], [""]]:
+        assert list(tokenizer.count(pa.array(texts))) == whole_counts(name, texts)
+
+
 def test_odd_rows_are_counted_and_keep_their_columns(spark):
     name, huge = "byte_bpe_50k.json", prose(random.Random(8), 60_000)
     rows = [(None, huge), (1, huge), (1, huge), (2, None)]
