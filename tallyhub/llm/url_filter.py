@@ -3,12 +3,14 @@
 One variable-order Markov model learns the accepted URLs and one the rejected ones. A URL's score is
 the difference of its log-likelihoods per byte, and a logistic curve, fitted on held-out scores,
 turns that into the probability that the URL should be blocked.
+
+The counts of frequent contexts are broadcast. Those that do not fit stay in a table and are joined.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from tallyhub.llm.frames import Carried, annotate, slices, text_or_empty
 from tallyhub.llm.gru import sigmoid
 from tallyhub.llm.words import joined_bytes, offsets_of, places_in_runs
-from tallyhub.session import materialize
+from tallyhub.operators.grouping import skew_join
+from tallyhub.session import apply_defaults, materialize
 
 # A gram is a symbol and up to MAX_ORDER earlier ones in one integer, the earliest in the highest bits.
 MAX_ORDER = 6
@@ -28,6 +31,7 @@ _START, _END, _FIRST_BYTE = 1, 2, 3
 _N_OUTCOMES = 257
 
 _FOLDS = 4
+_CLASSES = ("accepted", "rejected")
 _URL_SLICE_BYTES = 512 * 1024
 _SCORE_LIMIT = 20
 
@@ -41,12 +45,16 @@ class Rule(NamedTuple):
 
 
 class UrlModel(NamedTuple):
-    """Sorted grams, their accepted and rejected counts, and the calibration curve."""
+    """Sorted frequent grams, their accepted and rejected counts, and the calibration curve.
+
+    ``rare`` is the table of all other supported contexts, if there are any.
+    """
 
     grams: np.ndarray
     counts: np.ndarray
     slope: float
     intercept: float
+    rare: DataFrame | None = None
 
 
 def host_and_path(url: Column | str) -> tuple[Column, Column]:
@@ -68,8 +76,9 @@ def filter_urls(
     one. Without a rule, a URL is blocked if its probability exceeds ``threshold``. Unless a model is
     given, it learns from all URLs of ``pages`` that the rules decide.
 
-    A null URL is an empty one, which no rule fits. Each row is judged on its own, repeated or not,
-    without a shuffle. Input columns of the added names are replaced.
+    A null URL is an empty one, which no rule fits. Each row is judged on its own, repeated or not.
+    Rows are shuffled only if the model is too large to be broadcast whole. Input columns of the added
+    names are replaced.
     """
     carried = Carried(pages)
     rows = carried.rows.withColumns(dict(zip(["host", "path"], host_and_path(carried[url_col]))))
@@ -93,12 +102,14 @@ def filter_urls(
 def train_url_model(labelled: DataFrame, min_support: int = 2, max_grams: int = 2_000_000) -> UrlModel:
     """Count the grams of all distinct rows of (url, blocked), and calibrate by cross-validation.
 
-    A context seen fewer than ``min_support`` times gives way to its shorter suffix. That support is
-    raised until ``max_grams`` are left at most, which bounds the model whatever the corpus.
+    A context seen fewer than ``min_support`` times gives way to its shorter suffix. The most
+    frequent contexts are collected, with ``max_grams`` grams at most, and the others stay in a table.
+    So ``max_grams`` trades memory against joins, and changes no result.
 
     Rows with a null label are left out. With one class only, every URL gets that class's verdict;
     with none, the probability is one half.
     """
+    apply_defaults(labelled.sparkSession)
     examples = labelled.select(text_or_empty("url").alias("url"), F.col("blocked").cast("int"))
     fold = F.pmod(F.xxhash64("url"), F.lit(_FOLDS))
     examples = materialize(examples.dropna().distinct().withColumn("fold", fold))
@@ -110,32 +121,40 @@ def train_url_model(labelled: DataFrame, min_support: int = 2, max_grams: int =
     context = Window.partitionBy(F.shiftright("gram", _SYMBOL_BITS))
     counted = materialize(counted.withColumn("support", F.sum(F.expr("+".join(cells))).over(context)))
 
-    n_grams = 0
-    for support, count in sorted(counted.groupBy("support").count().collect(), reverse=True):
+    supported = counted.where(F.col("support") >= min_support)
+    n_grams, frequent_from = 0, min_support
+    for support, count in sorted(supported.groupBy("support").count().collect(), reverse=True):
         if (n_grams := n_grams + count) > max_grams:
-            min_support = max(min_support, support + 1)
-    table = counted.where(F.col("support") >= min_support).toArrow().sort_by("gram")
+            frequent_from = max(frequent_from, support + 1)
+    is_frequent = F.col("support") >= frequent_from
+    rare = materialize(_by_context(supported.where(~is_frequent))) if n_grams > max_grams else None
+    table = supported.where(is_frequent).toArrow().sort_by("gram")
     grams = table["gram"].to_numpy()
     counts = np.float32([table[cell].to_numpy() for cell in cells]).reshape(_FOLDS, 2, len(grams))
-    return UrlModel(grams, counts.sum(axis=0), *_calibrate(_held_out_scores(examples, grams, counts)))
+    curve = _calibrate(_held_out_scores(examples, grams, counts, rare))
+    return UrlModel(grams, counts.sum(axis=0), *curve, rare)
 
 
 def score_urls(pages: DataFrame, model: UrlModel, url_col: str = "url") -> DataFrame:
     """Add ``log_ratio``, rejected less accepted per byte, and the calibrated ``block_probability``."""
-    shared = pages.sparkSession.sparkContext.broadcast(tuple(model))
+    shared = pages.sparkSession.sparkContext.broadcast((model.grams, model.counts))
 
     def start_task():
-        grams, counts, slope, intercept = shared.value
-        markov = _MarkovPair(grams, counts)
+        markov = _MarkovPair(*shared.value)
+        return lambda urls: [markov.log_ratios(urls)]
 
-        def score(urls: pa.Array) -> list[np.ndarray]:
-            ratios = markov.log_ratios(urls)
-            return [ratios, sigmoid(slope * ratios + intercept)]
-
-        return score
-
-    outputs = "log_ratio double, block_probability double"
-    return annotate(pages, url_col, start_task, outputs, max_bytes=_URL_SLICE_BYTES)
+    carried = Carried(pages)
+    url = carried.alias_of(url_col)
+    scored = annotate(carried.rows, url, start_task, "log_ratio double", max_bytes=_URL_SLICE_BYTES)
+    if model.rare is not None:
+        # No example is in this fold, so none is held out.
+        key = {"url": text_or_empty(url), "fold": F.lit(_FOLDS)}
+        asked = carried.rows.withColumns(key)
+        evidence = _rare_evidence(asked, lambda: {_FOLDS: _MarkovPair(*shared.value)}, model.rare)
+        scored = _with_evidence(scored.withColumns(key), evidence)
+    probability = 1 / (1 + F.exp(-(model.slope * F.col("log_ratio") + model.intercept)))
+    scored = scored.withColumn("block_probability", probability)
+    return carried.restore(scored, "log_ratio", "block_probability")
 
 
 class _MarkovPair:
@@ -166,6 +185,28 @@ class _MarkovPair:
         accepted, rejected = np.log(self.probabilities(distinct))
         return np.add.reduceat((rejected - accepted)[numbers], offsets_of(lengths)[:-1]) / lengths
 
+    def open_grams(self, urls: pa.Array, url_ids: np.ndarray) -> dict[str, np.ndarray]:
+        """Each URL's distinct grams whose longest context is missing here, and their shares of it.
+
+        A context is never more frequent than its suffix, so the known orders are the lowest ones.
+        Each gram comes with their number, and with the chances that they give it.
+        """
+        longest, lengths = _longest_grams(urls)
+        distinct, numbers = np.unique(longest, return_inverse=True)
+        contexts = np.array(_by_order(distinct)) >> _SYMBOL_BITS
+        low, high = (np.searchsorted(self._contexts, contexts, side) for side in ("left", "right"))
+        n_known = (high - low).sum(axis=0)
+        pairs = places_in_runs(lengths)[0] * len(distinct) + numbers
+        pairs, times = np.unique(pairs[n_known[numbers] <= MAX_ORDER], return_counts=True)
+        url, gram = np.divmod(pairs, len(distinct))
+        return {
+            "url_id": url_ids[url],
+            "share": times / lengths[url],
+            "gram": distinct[gram],
+            "n_known": n_known[gram],
+            **dict(zip(_CLASSES, self.probabilities(distinct)[:, gram])),
+        }
+
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     if not len(keys):
@@ -201,21 +242,110 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"gram": distinct, **columns})
 
 
-def _held_out_scores(examples: DataFrame, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _by_context(counted: DataFrame) -> DataFrame:
+    """One row per context: the counts of each successor, their totals, and how many are not zero.
+
+    Each array has a class's figure without the examples of a fold at ``2 * fold + class``.
+    """
+    counts = [
+        sum(F.col(f"cell_{2 * fold + label}") for fold in range(_FOLDS) if fold != held_out)
+        for held_out in range(_FOLDS + 1)
+        for label in range(2)
+    ]
+    successor = F.struct(F.col("gram") % (1 << _SYMBOL_BITS), F.array(*counts))
+    return counted.groupBy(F.shiftright("gram", _SYMBOL_BITS).alias("context")).agg(
+        F.map_from_entries(F.collect_list(successor)).alias("seen"),
+        F.array(*[F.sum(count) for count in counts]).alias("totals"),
+        F.array(*[F.count_if(count > 0) for count in counts]).alias("kinds"),
+    )
+
+
+def _rare_evidence(
+    asked: DataFrame, start_task: Callable[[], dict[int, _MarkovPair]], rare: DataFrame
+) -> DataFrame:
+    """What the rare contexts add to the log ratio of each (url, fold) that meets one.
+
+    Each task calls ``start_task`` once, for the models of the frequent contexts by held-out fold.
+    """
+    urls = asked.select("url", "fold").distinct()
+    urls = materialize(urls.withColumn("url_id", F.monotonically_increasing_id()))
+
+    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = start_task()
+        for fold, own in _by_fold(batches):
+            found = models[fold].open_grams(own["url"], own["url_id"].to_numpy())
+            yield pa.record_batch({**found, "fold": np.full(len(found["gram"]), fold)})
+
+    outputs = "url_id long, share double, gram long, n_known long, accepted double, rejected double"
+    grams = urls.mapInArrow(list_grams, f"{outputs}, fold long")
+    gains = _gram_gains(grams.drop("url_id", "share").distinct(), rare)
+    weighted = skew_join(grams, gains, ["fold", "gram"])
+    # Decimals add up to the same sum in any order.
+    evidence = F.sum((F.col("share") * F.col("gain")).cast("decimal(18, 14)")).cast("double")
+    return skew_join(urls, weighted.groupBy("url_id").agg(evidence.alias("evidence")), ["url_id"])
+
+
+def _gram_gains(grams: DataFrame, rare: DataFrame) -> DataFrame:
+    """Interpolate each open gram on through its rare contexts; ``gain`` is the change of its log ratio."""
+    context = F.expr(f"shiftright(gram, {_SYMBOL_BITS}) % shiftleft(1L, {_SYMBOL_BITS} * depth)")
+    depths = F.explode(F.sequence(F.col("n_known").cast("int"), F.lit(MAX_ORDER)))
+    wanted = grams.withColumn("depth", depths).withColumn("context", context)
+    # Counts compress so well that the table's files may look small enough to broadcast.
+    found = wanted.join(rare.hint("merge"), "context")
+
+    def figures(label: int) -> Column:
+        cell = (2 * F.col("fold") + label).cast("int")
+        seen = F.try_element_at("seen", F.col("gram") % (1 << _SYMBOL_BITS))[cell]
+        return F.struct(
+            F.coalesce(seen, F.lit(0)).alias("seen"),
+            F.col("totals")[cell].alias("total"),
+            F.greatest(F.col("kinds")[cell], F.lit(1)).alias("kinds"),
+        )
+
+    def interpolate(chance: Column, step: Column) -> Column:
+        return (step["seen"] + step["kinds"] * chance) / (step["total"] + step["kinds"])
+
+    step = F.struct("depth", *[figures(label).alias(name) for label, name in enumerate(_CLASSES)])
+    by_gram = found.withColumn("step", step).groupBy("fold", "gram", *_CLASSES)
+    steps = by_gram.agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    accepted, rejected = (
+        F.log(F.aggregate(f"steps.{name}", F.col(name), interpolate) / F.col(name)) for name in _CLASSES
+    )
+    return steps.select("fold", "gram", (rejected - accepted).alias("gain"))
+
+
+def _with_evidence(scored: DataFrame, evidence: DataFrame) -> DataFrame:
+    joined = skew_join(scored, evidence, ["url", "fold"], "left")
+    return joined.withColumn("log_ratio", F.col("log_ratio") + F.coalesce("evidence", F.lit(0.0)))
+
+
+def _by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in slices(batches, "url", _URL_SLICE_BYTES):
+        folds = batch["fold"].to_numpy()
+        for fold in np.unique(folds).tolist():
+            yield fold, batch.filter(folds == fold)
+
+
+def _held_out_scores(
+    examples: DataFrame, grams: np.ndarray, counts: np.ndarray, rare: DataFrame | None
+) -> np.ndarray:
     """Rows of (score, label, count): every example as scored by the folds that it is not in."""
     shared = examples.sparkSession.sparkContext.broadcast((grams, counts))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start_task() -> dict[int, _MarkovPair]:
         keys, by_fold = shared.value
-        models = [_MarkovPair(keys, np.delete(by_fold, n, 0).sum(axis=0)) for n in range(_FOLDS)]
-        for batch in slices(batches, "url", _URL_SLICE_BYTES):
-            for fold, markov in enumerate(models):
-                own = batch.filter(batch["fold"].to_numpy() == fold)
-                yield pa.record_batch({"score": markov.log_ratios(own["url"]), "label": own["blocked"]})
-
-    clipped = F.greatest(F.least("score", F.lit(_SCORE_LIMIT)), F.lit(-_SCORE_LIMIT))
-    scored = examples.mapInArrow(score, "score double, label int")
-    bins = scored.groupBy(F.round(clipped, 3), "label").count().collect()
+        return {n: _MarkovPair(keys, np.delete(by_fold, n, 0).sum(axis=0)) for n in range(_FOLDS)}
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = start_task()
+        for fold, own in _by_fold(batches):
+            yield own.append_column("log_ratio", pa.array(models[fold].log_ratios(own["url"])))
+
+    scored = examples.mapInArrow(score, "url string, blocked int, fold long, log_ratio double")
+    if rare is not None:
+        scored = _with_evidence(scored, _rare_evidence(examples, start_task, rare))
+    clipped = F.greatest(F.least("log_ratio", F.lit(_SCORE_LIMIT)), F.lit(-_SCORE_LIMIT))
+    bins = scored.groupBy(F.round(clipped, 3), "blocked").count().collect()
     return np.array(sorted(bins), float).reshape(-1, 3)
 
 

@@ -53,6 +53,21 @@ def test_scores_equal_those_of_a_plain_smoothed_model(spark):
     assert [ratio for _, ratio in tuples(scored, "page_id", "log_ratio")] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("max_grams", [0, 300])
+def test_contexts_that_are_not_broadcast_count_in_scores_and_calibration(spark, max_grams):
+    rows = labelled_urls(15, 60)
+    rows += [(rows[0][0], True), ("", False)]
+    asked = [None, "", "é", rows[1][0] * 3, *[url for url, _ in rows[:5] * 2 + labelled_urls(16, 20)]]
+    whole, split = train(spark, rows), train(spark, rows, max_grams=max_grams)
+    assert len(split.grams) <= max_grams < len(whole.grams)
+    assert (split.slope, split.intercept) == pytest.approx((whole.slope, whole.intercept))
+
+    expected, scored = (score_urls(with_clashes(pages(spark, asked)), model) for model in (whole, split))
+    names = "page_id", "log_ratio", "block_probability"
+    assert tuples(scored, *names) == [pytest.approx(row, abs=1e-10) for row in tuples(expected, *names)]
+    assert scored.columns == expected.columns
+
+
 @pytest.mark.parametrize("max_grams", [1500, 2_000_000])
 def test_probabilities_are_calibrated_on_unseen_urls(spark, max_grams):
     rng = random.Random(13)
