@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The table names that Spark's session catalog accepts.
@@ -21,12 +21,31 @@ def registered_tables(spark: SparkSession, database: str, study: str | None = No
     return tables.where(wanted).select(table_id.alias("table_id"))
 
 
+def _locations(spark: SparkSession, database: str) -> DataFrame:
+    """The folder at which each table of a database is registered."""
+    tables = spark.sql(f"SHOW TABLE EXTENDED IN {_quoted(database)} LIKE '*'").where(~F.col("isTemporary"))
+    location = F.regexp_extract("information", r"(?m)^Location: (.*)$", 1)
+    return tables.select(F.col("tableName").alias("table_id"), location.alias("registered_at"))
+
+
+def _address(folder: str) -> Column:
+    """One spelling for ``file:/a`` and ``file:///a``."""
+    return F.regexp_replace(folder, r"\A(\w+):///", "$1:/")
+
+
 def plan_from_index(index: DataFrame, database: str) -> DataFrame:
-    """The plan that gives a database the tables of an index of Parquet files, and no others."""
+    """The plan that gives a database the tables of an index of Parquet files, and no others.
+
+    Indexed folders are never written again, so a table that is registered at its folder is kept.
+    """
+    spark = index.sparkSession
     root = F.url_decode(F.replace("folder", F.lit("+"), F.lit("%2B")))
     written = index.select("table_id", F.concat_ws("/", root, "location").alias("folder")).distinct()
-    tables = written.join(registered_tables(index.sparkSession, database), "table_id", "full")
-    return tables.withColumn("sync_action", F.nvl2("folder", F.lit("update"), F.lit("drop")))
+    registered = registered_tables(spark, database).join(_locations(spark, database), "table_id", "left")
+    is_current = _address("folder") == _address("registered_at")
+    action = F.when(F.col("folder").isNull(), "drop").when(is_current, "keep").otherwise("update")
+    tables = written.join(registered, "table_id", "full")
+    return tables.select("table_id", "folder", action.alias("sync_action"))
 
 
 def apply_sync_plan(plan: DataFrame, database: str, bucket_root: str | None = None) -> DataFrame:

@@ -154,6 +154,25 @@ def test_parquet_tables_of_any_name_can_be_found_and_registered(spark, tables, s
     assert spark.table("packages.flu__visits__001").count() == len(expected_visits())
 
 
+def test_a_sync_changes_only_tables_that_were_written_again(spark, tables, store):
+    def sync():
+        plan = metastore.plan_from_index(store["aggregate_files"].read(), "synced")
+        actions = dict(tuples(plan, "table_id", "sync_action"))
+        metastore.apply_sync_plan(plan, "synced")
+        return actions
+
+    spark.sql("CREATE DATABASE synced")
+    rows = [{"cnt": 20}, {"cnt": 30, "data_package": "labs"}]
+    exports.export_aggregates_parquet(spark, tables(cube_rows=rows), store.root)
+    assert sync() == {"flu__labs__001": "update", "flu__visits__001": "update"}
+    assert sync() == {"flu__labs__001": "keep", "flu__visits__001": "keep"}
+
+    exports.export_aggregates_parquet(spark, tables(cube_rows=[{"cnt": 40}]), store.root)
+    assert sync() == {"flu__labs__001": "keep", "flu__visits__001": "update"}
+    assert tuples(spark.table("synced.flu__visits__001"), "cnt") == [(40,), (40,)]
+    assert tuples(spark.table("synced.flu__labs__001"), "cnt") == [(30,), (30,)]
+
+
 def test_any_published_table_can_be_downloaded_by_its_key(spark, tables, store):
     files = [{"file_id": 7, "data_package": "labs", "file_columns": columns("age", "cnt")}, FLAT_FILES[0]]
     rows = [{"file_id": 1, "row_no": 9}, {"file_id": 1, "row_no": -4, "remark": " a|b ", "percentage": 1e-5}]
