@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhub.llm.fm_index import FmIndex
 from tallyhub.llm.frames import Carried, annotate, open_shared, slices
-from tallyhub.llm.words import AT_PUNCTUATION, Words, places_in_runs, split_words
+from tallyhub.llm.words import AT_PUNCTUATION, Words, distinct, places_in_runs, split_words
 from tallyhub.session import materialize
 from tallyhub.sources.tables import spread
 
@@ -27,8 +27,8 @@ _OUTPUTS = "n_words long, n_hit long, item_ids array<string>, spans array<struct
 
 SHARD_BYTES = 4 * 1024 * 1024
 
-# So many times a text is cut exactly at its spans, before the cuts begin to widen.
-_EXACT_CUTS = 3
+# The neighbour of a word at either end of its text.
+_NO_WORD = -1
 
 # In a shard's index, this symbol ends each text; the words' symbols follow it.
 _END_OF_TEXT = 1
@@ -53,7 +53,7 @@ def find_contamination(
     Each row is judged on its own, repeated or not, and input columns of the added names are replaced.
     ``shard_bytes`` trades a task's memory against the number of searches, and changes no result.
     """
-    search = _search_for(benchmark, window_words)
+    search = partial(_search_shard, search=_search_for(benchmark, window_words))
     return annotate(spread(docs), text_col, lambda: search, _OUTPUTS, keep_text, shard_bytes)
 
 
@@ -67,16 +67,15 @@ def remove_contamination(
 ) -> DataFrame:
     """Cut the spans of :func:`find_contamination` out of the texts, until no window is left in them.
 
-    A cut brings its two sides together, and they may form a window in turn, so cut texts are searched
-    again. All other bytes stay, unless passages are nested over three deep: further cuts take a
-    doubling margin of words with them, which keeps the searches logarithmic in a text's length.
+    A cut brings its two sides together, and they may form a window in turn, so the words around each
+    new seam are searched again. All other bytes stay, however deeply passages are nested.
 
     A row that loses all its words goes. Rows without a hit, null texts included, stay as they are.
     If the table has the column ``length_col``, it gets the new length of each cut text.
     """
     carried = Carried(docs)
     text = carried.alias_of(text_col)
-    clean = partial(_clean_shard, search=_search_for(benchmark, window_words))
+    clean = partial(_clean_shard, search=_search_for(benchmark, window_words), window_words=window_words)
     outputs = "rest string, is_emptied boolean"
     cleaned = annotate(spread(carried.rows), text, lambda: clean, outputs, max_bytes=shard_bytes)
     kept = cleaned.where("NOT is_emptied").withColumn(text, F.coalesce("rest", text))
@@ -86,29 +85,73 @@ def remove_contamination(
     return carried.restore(kept)
 
 
-def _search_for(benchmark: DataFrame, window_words: int) -> Callable[..., list]:
-    """Put the benchmark where tasks can stream it, and return their search of a shard."""
+def _search_for(benchmark: DataFrame, window_words: int) -> Callable[[Words], tuple]:
+    """Put the benchmark where tasks can stream it, and return their search of a shard's words."""
     items = Carried(benchmark)
     phrases = items.rows.select(items["item_id"].cast("string"), items["text"]).toDF("id", "text")
     files = materialize(phrases).inputFiles()
-    return partial(_search_shard, benchmark_files=files, window_words=window_words)
+    return partial(_search_words, benchmark_files=files, window_words=window_words)
 
 
-def _clean_shard(texts: pa.Array, search: Callable[..., list]) -> list:
+def _clean_shard(texts: pa.Array, search: Callable[[Words], tuple], window_words: int) -> list:
     """What is left of each text that was hit, null for the others, and which have no word left."""
+    words = split_words(texts, AT_PUNCTUATION)
+    firsts, stops = _cuts(words, search, window_words)
+    n_left, spans = np.diff(words.bounds), {}
+    for text, first, stop in zip(np.searchsorted(words.bounds, firsts, side="right") - 1, firsts, stops):
+        spans.setdefault(text, []).append(words.byte_span(text, first, stop - 1))
+        n_left[text] -= stop - first
     rests, is_emptied = np.full(len(texts), None), np.zeros(len(texts), bool)
-    pending, n_cuts = np.arange(len(texts)), 0
-    while len(pending):
-        margin = 2 ** (n_cuts - _EXACT_CUTS) if n_cuts >= _EXACT_CUTS else 0
-        n_words, n_hit, _, spans = search(texts, margin=margin)
-        hit = np.flatnonzero(n_hit)
-        pending = pending[hit]
-        rests[pending] = [_without(texts[number].as_py(), spans[number]) for number in hit]
-        is_emptied[pending] = n_hit[hit] == n_words[hit]
-        texts, n_cuts = pa.array(rests[pending], pa.string()), n_cuts + 1
+    for text, own in spans.items():
+        rests[text], is_emptied[text] = _without(texts[text].as_py(), own), n_left[text] == 0
     return [rests, is_emptied]
 
 
+def _cuts(words: Words, search: Callable[[Words], tuple], window_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the outermost cuts start and stop, as positions among all words.
+
+    The words that are left form a linked list. A window that a cut brings about lies across its seam,
+    so each further search takes only the ``window_words - 1`` words on either side of the new seams.
+    """
+    hit = np.flatnonzero(search(words)[0])
+    # Both lists have one more entry, that of _NO_WORD, which stays its own neighbour.
+    before, after = np.arange(-1, len(words.ids)), np.arange(1, len(words.ids) + 2)
+    before[words.bounds] = after[words.bounds - 1] = _NO_WORD
+    reach = np.zeros(len(words.ids), np.int64)
+    while len(hit):
+        runs = _run_bounds(hit, after)
+        firsts, lasts = hit[runs[:-1]], hit[runs[1:] - 1]
+        reach[firsts] = lasts + 1
+        left, right = before[firsts], after[lasts]
+        after[left], before[right] = right, left
+        after[_NO_WORD] = before[_NO_WORD] = _NO_WORD
+
+        is_seam = (left != _NO_WORD) & (right != _NO_WORD)
+        if not is_seam.any():
+            break
+        near = distinct(np.concatenate([left[is_seam], right[is_seam]]))
+        for _ in range(window_words - 2):
+            near = distinct(np.concatenate([before[near], near, after[near]]))
+        near = near[near != _NO_WORD]
+        hit = near[search(_excerpts(words, near, _run_bounds(near, after)))[0]]
+    firsts = np.flatnonzero(reach)
+    is_outermost = reach[firsts] == np.maximum.accumulate(reach[firsts])
+    return firsts[is_outermost], reach[firsts[is_outermost]]
+
+
+def _run_bounds(positions: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The offsets that divide sorted positions into runs of neighbouring words."""
+    breaks = np.flatnonzero(after[positions[:-1]] != positions[1:]) + 1
+    return np.concatenate([[0], breaks, [len(positions)]])
+
+
+def _excerpts(words: Words, positions: np.ndarray, bounds: np.ndarray) -> Words:
+    """Some runs of words as texts of their own, with only the vocabulary that they use."""
+    used, ids = np.unique(words.ids[positions], return_inverse=True)
+    starts, ends = words.starts[positions], words.ends[positions]
+    return Words(ids, words.vocabulary.take(used), bounds, starts, ends, starts[bounds[:-1]])
+
+
 def _without(text: str, spans: list[tuple[int, int]]) -> str:
     raw, (starts, ends) = text.encode(), zip(*spans)
     return b"".join(raw[at:until] for at, until in zip([0, *ends], [*starts, None])).decode()
@@ -123,26 +166,30 @@ def _benchmark_blocks(files: list[str]) -> Iterator[pa.RecordBatch]:
     return slices(batches(), "text")
 
 
-def _search_shard(texts: pa.Array, benchmark_files: list[str], window_words: int, margin: int = 0) -> list:
-    """The columns of a shard's hits, which include ``margin`` words on either side of a window."""
+def _search_shard(texts: pa.Array, search: Callable[[Words], tuple]) -> list:
+    """The columns of a shard's hits."""
     words = split_words(texts, AT_PUNCTUATION)
+    is_hit, items = search(words)
+    n_hit = np.diff(np.searchsorted(np.flatnonzero(is_hit), words.bounds))
+    named = [sorted(found - {None}) for found in items]
+    return [np.diff(words.bounds), n_hit, named, _merged_spans(words, is_hit, n_hit)]
+
+
+def _search_words(words: Words, benchmark_files: list[str], window_words: int) -> tuple[np.ndarray, list]:
+    """Which words lie inside an occurrence of a window, and the items found in each text."""
+    n_texts = len(words.bounds) - 1
     index = FmIndex(np.insert(words.ids + _END_OF_TEXT + 1, words.bounds[1:], _END_OF_TEXT))
-    text_starts = words.bounds[:-1] + np.arange(len(texts))
+    text_starts = words.bounds[:-1] + np.arange(n_texts)
 
     reach = np.zeros(len(words.ids), np.int64)
-    items = [set() for _ in range(len(texts))]
+    items = [set() for _ in range(n_texts)]
     for block in _benchmark_blocks(benchmark_files):
         positions, lengths, windows, item_ids = _occurrences(index, words, block, window_words)
         text = np.searchsorted(text_starts, positions, side="right") - 1
-        first = np.maximum(positions - text - margin, words.bounds[text])
-        np.maximum.at(reach, first, np.minimum(positions - text + lengths + margin, words.bounds[text + 1]))
+        np.maximum.at(reach, positions - text, positions - text + lengths)
         for number, window in set(zip(text.tolist(), windows.tolist())):
             items[number] |= item_ids[window]
-
-    is_hit = np.maximum.accumulate(reach) > np.arange(len(reach))
-    n_hit = np.diff(np.searchsorted(np.flatnonzero(is_hit), words.bounds))
-    named = [sorted(found - {None}) for found in items]
-    return [np.diff(words.bounds), n_hit, named, _merged_spans(words, is_hit, n_hit)]
+    return np.maximum.accumulate(reach) > np.arange(len(reach)), items
 
 
 def _occurrences(

@@ -79,16 +79,56 @@ def test_a_cut_leaves_no_window_between_its_two_sides(spark):
     assert tuples(cleaned, "doc_id", "text") == [(0, "x  y"), (2, "x  y"), (3, "x a y b")]
 
 
-def test_deeply_nested_passages_go_at_a_bounded_loss(spark):
+def test_deeply_nested_passages_take_no_clean_word_with_them(spark):
     items, clean = [(1, "a b")], prose(random.Random(4), 20_000)
     nested = f"{clean} {'a ' * 5000}{'b ' * 5000}{clean}"
     docs = corpus(spark, ["x a", nested, "a " * 40 + "b " * 40, "b y"])
     before, (_, rest), after = tuples(remove_contamination(docs, benchmark_of(spark, items)))
     n_words, n_hit, _ = scan(rest, items)
-    assert n_hit == 0 and 30_000 <= n_words <= 40_000
+    assert n_hit == 0 and n_words == 40_000
+    assert rest == f"{clean}  {clean}"
     assert [before, after] == [(0, "x a"), (3, "b y")]
 
 
+def test_a_text_keeps_its_last_words_around_nested_passages(spark):
+    docs = corpus(spark, [f"x {'a ' * 4}{'b ' * 4}y"])
+    assert tuples(remove_contamination(docs, benchmark_of(spark, [(1, "a b")]))) == [(0, "x  y")]
+
+
+def cut_by_whole_scans(text, windows):
+    while True:
+        found = list(re.finditer(r"\w+", text))
+        own, hit = [word[0] for word in found], set()
+        for window in windows:
+            for start in range(len(own)):
+                if own[start : start + len(window)] == window:
+                    hit.update(range(start, start + len(window)))
+        if not hit:
+            return text
+        firsts, lasts = (sorted((n for n in hit if n + side not in hit), reverse=True) for side in (-1, 1))
+        for first, last in zip(firsts, lasts):
+            text = text[: found[first].start()] + text[found[last].end() :]
+
+
+@pytest.mark.parametrize("width", [1, 2, 3, 10])
+def test_searching_the_seams_equals_scanning_whole_texts_again(spark, width):
+    rng = random.Random(5)
+    items = [list("ab"), list("bcé"), list("z"), list("defghijklmna")]
+    windows = [item[n : n + width] for item in items for n in range(max(len(item) - width, 0) + 1)]
+    texts = []
+    for _ in range(300):
+        own, place = rng.choices("abcxy", k=rng.randrange(4)), 0
+        for window in rng.choices(windows, k=rng.randrange(1, 25)):
+            place = rng.randint(0, len(own)) if rng.random() < 0.2 else place
+            own[place:place] = window
+            place += rng.randrange(len(window))
+        texts.append("".join(word + rng.choice([" ", ", ", "-"]) for word in own))
+    benchmark = benchmark_of(spark, [(n, " ".join(item)) for n, item in enumerate(items)])
+    cleaned = remove_contamination(corpus(spark, texts), benchmark, window_words=width)
+    rests = [cut_by_whole_scans(text, windows) for text in texts]
+    assert tuples(cleaned) == [(n, rest) for n, rest in enumerate(rests) if re.search(r"\w", rest)]
+
+
 def test_either_table_may_be_empty(spark):
     assert find_contamination(corpus(spark, []), benchmark_of(spark, [(1, "a")])).count() == 0
     found = find_contamination(corpus(spark, ["a b"]), benchmark_of(spark, []))
