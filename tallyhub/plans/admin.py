@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhub.functions.times import moment
 from tallyhub.operators import admin, packages
 from tallyhub.operators import documents as docs
-from tallyhub.operators.cubes import merge_cubes
+from tallyhub.operators.cubes import by_package, merge_cubes
 from tallyhub.operators.registry import narrow
 from tallyhub.plans.metadata import load_messages
 from tallyhub.publishing import documents, withdrawal
@@ -75,13 +75,19 @@ def withdraw_stored_site(
     """
     store, scope = Store(spark, data_dir), withdrawal.Scope(site, study, version)
     merged = withdrawal.withdraw_merged(data_dir, store, scope, dry_run)
-    if not dry_run:
-        merged = merge_cubes(load_accepted_rows(spark, data_dir))
-    aggregates = packages.from_united(merged)
+
+    def cells_of(aggregates: DataFrame) -> DataFrame:
+        return packages.cell_report(packages.from_united(aggregates))
+
+    if dry_run:
+        cells = cells_of(merged)
+    else:
+        cells = by_package(load_accepted_rows(spark, data_dir)).each(merge_cubes).each(cells_of).united()
     if store["intake/aggregates"].exists():
         uploaded = withdrawal.withdraw_uploaded(store, scope, dry_run)
-        aggregates = aggregates.unionByName(uploaded if dry_run else store["intake/aggregates"].read())
-    return packages.cell_report(aggregates)
+        uploaded = uploaded if dry_run else store["intake/aggregates"].read()
+        cells = cells.unionByName(packages.cell_report(uploaded))
+    return cells
 
 
 def withdraw_site_metadata(

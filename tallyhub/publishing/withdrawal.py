@@ -19,7 +19,7 @@ from tallyhub.model import CUBE_STAGES, PACKAGE, SITE_FILE, SITE_PACKAGE
 from tallyhub.operators import cubes, members, packages, profile
 from tallyhub.operators.downloads import FORMATS
 from tallyhub.operators.exports import CSV_FILE_NAME
-from tallyhub.operators.grouping import skew_join
+from tallyhub.operators.grouping import lookup_keys, skew_join
 from tallyhub.operators.registry import narrow
 from tallyhub.publishing import listings
 from tallyhub.publishing.aggregates import publish_ordered
@@ -48,7 +48,8 @@ def withdraw_merged(data_dir: str, store: Store, scope: Scope, dry_run: bool) ->
     """Take the site out of the ten-dimension aggregates; return those that it fed, made anew."""
     rows = load_accepted_rows(store.spark, data_dir, store)
     affected = materialize(scope.own(rows).select(*PACKAGE).distinct())
-    regenerated = cubes.merge_cubes(skew_join(scope.others(rows), affected, PACKAGE, "semi"))
+    remaining = skew_join(scope.others(rows), lookup_keys(affected), PACKAGE, "semi")
+    regenerated = cubes.by_package(remaining).each(cubes.merge_cubes).united()
     if dry_run:
         return regenerated
 

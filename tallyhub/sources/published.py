@@ -12,13 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhub.model import DIMENSIONS, PACKAGE, SITE_FILE, SITE_PACKAGE
-from tallyhub.operators.grouping import skew_join
+from tallyhub.operators.grouping import lookup_keys, skew_join
 from tallyhub.sinks.store import Store
 from tallyhub.sources.tables import SCHEMAS, has_table, load_table, without_withdrawn
 
 
+def _unmerged(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """The rows of packages that were never merged. Those are found first, so that the rows stay put."""
+    packages = skew_join(rows.select(*PACKAGE).distinct(), merged, PACKAGE, "anti")
+    return skew_join(rows, lookup_keys(packages), PACKAGE, "semi")
+
+
 def _published(data_dir: str, table: str, store: Store, stored: str, columns: list[str]) -> DataFrame:
     merged, uploaded = store["merged_files"], store["intake/packages"]
+    is_large = table == "cube_rows"
     # A folder without any cubes is an error. Any one of their sources may be missing, though.
     is_required = table == "cube_rows" and not (merged.exists() or uploaded.exists())
     parts = []
@@ -27,7 +34,10 @@ def _published(data_dir: str, table: str, store: Store, stored: str, columns: li
         parts = [without_withdrawn(accepted, store).select(*columns)]
     if merged.exists():
         packages = merged.read().select(*PACKAGE).distinct()
-        parts = [skew_join(part, packages, PACKAGE, "anti") for part in parts]
+        parts = [
+            _unmerged(part, packages) if is_large else skew_join(part, packages, PACKAGE, "anti")
+            for part in parts
+        ]
         own = store[stored].read().dropna(subset="site")
         parts.append((without_withdrawn(own, store) if "file_id" in columns else own).select(*columns))
     if not parts:
@@ -38,7 +48,7 @@ def _published(data_dir: str, table: str, store: Store, stored: str, columns: li
         replaced = uploaded.read().where("site IS NULL")[PACKAGE]
         if (withdrawn := store["intake/withdrawn_members"]).exists():
             replaced = replaced.union(withdrawn.read()[PACKAGE]).distinct()
-        rows = skew_join(rows, replaced, PACKAGE, "anti")
+        rows = skew_join(rows, lookup_keys(replaced) if is_large else replaced, PACKAGE, "anti")
     return rows
 
 
