@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from tallyhub.functions import keys
 from tallyhub.model import FLAT_VALUE_TYPES, PACKAGE, SITE_PACKAGE, STUDY_VERSION, NotFoundError
 from tallyhub.operators import downloads, exports, flat, packages
-from tallyhub.operators.cubes import canonical_order, merge_cubes
+from tallyhub.operators.cubes import by_package, canonical_order, merge_cubes
 from tallyhub.operators.exports import ROWS_PER_PART
-from tallyhub.operators.grouping import number_runs, sort_into_runs
+from tallyhub.operators.grouping import Gathered, number_runs, sort_into_runs
 from tallyhub.operators.registry import narrow, of_newest_version
 from tallyhub.publishing.intake import ingest, read_uploaded
 from tallyhub.session import materialize
-from tallyhub.sinks.files import by_part, by_range, new_folder, parts_for, write_text_files
+from tallyhub.sinks.files import by_file, by_part, new_folder, write_text_files
 from tallyhub.sinks.package_tables import write_aggregate_tables
 from tallyhub.sinks.store import Store
 from tallyhub.sinks.zips import write_bundles
@@ -43,10 +43,9 @@ def _flat_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return load_files(spark, data_dir, "flat"), load_table(spark, data_dir, "flat_rows")
 
 
-def _csv_files(lines: DataFrame, rows_per_part: int) -> DataFrame:
-    """Arrange materialized CSV lines. File names are added afterwards, to keep the shuffle narrow."""
-    order = [*PACKAGE, *exports.csv_line_order()]
-    arranged = by_range(lines, order, parts_for(lines, rows_per_part))
+def _csv_files(lines: Gathered, rows_per_part: int) -> DataFrame:
+    """Arrange CSV lines. File names are added afterwards, to keep the sort narrow."""
+    arranged = by_file(lines, [*PACKAGE, *exports.csv_line_order()], rows_per_part)
     return arranged.withColumn("file_name", keys.fill(exports.CSV_FILE_NAME))
 
 
@@ -60,9 +59,9 @@ def export_aggregates_csv(
     """Export every aggregate as CSV with a header and only its own columns; return the records."""
     index = Store(spark, store_dir)["temp/aggregate_csv"]
     rows = load_accepted_rows(spark, data_dir)
-    lines = materialize(exports.aggregate_csv_lines(rows))
+    lines = exports.aggregate_csv_lines(by_package(rows, rows_per_part))
     index.overwrite(write_text_files(_csv_files(lines, rows_per_part), new_folder(index)))
-    return lines.select(*PACKAGE, "is_header", F.col("text").alias("csv_record"))
+    return lines.united().select(*PACKAGE, "is_header", F.col("text").alias("csv_record"))
 
 
 def export_flat_pipe_separated(
@@ -108,9 +107,8 @@ def export_aggregates_parquet(
     really lies, also if its name had to be escaped. Table catalogs and other engines read this form.
     """
     index = Store(spark, store_dir)["aggregate_files"]
-    aggregates = materialize(exports.shaped_aggregates(load_accepted_rows(spark, data_dir))[0])
-    order = [*PACKAGE, *canonical_order()]
-    arranged = by_range(aggregates, order, parts_for(aggregates, rows_per_part))
+    aggregates = exports.shaped_aggregates(by_package(load_accepted_rows(spark, data_dir), rows_per_part))
+    arranged = by_file(aggregates, [*PACKAGE, *canonical_order()], rows_per_part)
     written = index.upsert(write_aggregate_tables(arranged, new_folder(index)))
     return written.groupBy(*PACKAGE, keys.key_folder("location").alias("table_folder")).agg(
         F.sum("n_rows").alias("n_rows")
@@ -128,7 +126,8 @@ def bulk_download_studies(
     """Pack the aggregates of each study's newest version into a ZIP of CSV files; list them."""
     index = Store(spark, store_dir)["temp/study_zips"]
     rows = of_newest_version(narrow(load_accepted_rows(spark, data_dir), study=study))
-    named = _csv_files(materialize(exports.aggregate_csv_lines(rows)), rows_per_part).withColumns(
+    lines = exports.aggregate_csv_lines(by_package(rows, rows_per_part))
+    named = _csv_files(lines, rows_per_part).withColumns(
         {"bundle_name": keys.fill("{study}.zip"), "member_name": keys.fill(exports.CSV_MEMBER_NAME)}
     )
     members = index.upsert(write_bundles(named, new_folder(index), [*STUDY_VERSION, "n_fields"]))

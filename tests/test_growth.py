@@ -94,6 +94,13 @@ def test_what_is_left_after_a_withdrawal_takes_one_shuffle(spark, tables, store,
     assert tuples(left, "site", "cnt") == [(None, 2), (None, 5), ("south", 2), ("south", 5)]
 
 
+def test_small_parquet_tables_are_written_where_they_are_merged(spark, tables, store, plans):
+    listed = exports.export_aggregates_parquet(spark, tables(**CUBES), store.root)
+
+    assert len(shuffles("".join(plans("/")))) == 1
+    assert tuples(listed, "data_package", "n_rows") == [("labs", 2), ("visits", 6)]
+
+
 def test_gathering_splits_only_large_groups_and_loses_no_row(spark):
     rows = spark.range(600).selectExpr("if(id % 2 = 0, null, id % 7) AS key", "id % 100 AS cell")
     gathered = grouping.gather(rows, ["key"], ["cell"], rows_per_group=100)
