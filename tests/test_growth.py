@@ -101,6 +101,17 @@ def test_small_parquet_tables_are_written_where_they_are_merged(spark, tables, s
     assert tuples(listed, "data_package", "n_rows") == [("labs", 2), ("visits", 6)]
 
 
+def test_only_a_large_csv_file_is_cut_into_parts(spark, tables, store):
+    exports.export_aggregates_csv(spark, tables(**CUBES), store.root, rows_per_part=2)
+    index, name = store["temp/aggregate_csv"], "flu/001/flu__{}__aggregate.csv".format
+
+    assert index.lookup(name("labs")).count() == 1 < index.lookup(name("visits")).count()
+    assert b"".join(fetch(index, name("labs"))) == b"cnt,site\n7,\n7,north\n"
+    assert b"".join(fetch(index, name("visits"))) == (
+        b"cnt,gender,site\n35,,\n30,,north\n12,man,\n10,man,north\n5,,south\n2,man,south\n"
+    )
+
+
 def test_gathering_splits_only_large_groups_and_loses_no_row(spark):
     rows = spark.range(600).selectExpr("if(id % 2 = 0, null, id % 7) AS key", "id % 100 AS cell")
     gathered = grouping.gather(rows, ["key"], ["cell"], rows_per_group=100)
