@@ -46,9 +46,10 @@ def publish_merge(
     else:
         contributed = materialize(contributed)
         site_rows = merge.contributed_rows(contributed, rows)
+    merged = cubes.by_package(site_rows).each(cubes.merge_cubes).united()
     aggregates, *_ = together(
         store.spark,
-        lambda: store["aggregates"].upsert(cubes.merge_cubes(site_rows)),
+        lambda: store["aggregates"].gathered().upsert(merged),
         lambda: store["rejected_cube_files"].upsert(merge.rejections(judged), replacing=judged),
         lambda: store["failed_packages"].upsert(merge.failed_packages(judged), replacing=judged),
     )

@@ -112,6 +112,14 @@ def test_only_a_large_csv_file_is_cut_into_parts(spark, tables, store):
     )
 
 
+def test_merged_rows_are_stored_without_another_shuffle(spark, tables, store, plans):
+    merged = merging.merge_site_cubes(spark, tables(**CUBES), store.root)
+    (plan,) = plans("/aggregates/")
+
+    assert len([shuffle for shuffle in shuffles(plan) if "data_package" in shuffle]) == 1
+    assert tuples(merged.where("site IS NULL"), "cnt") == [(7,), (12,), (35,)]
+
+
 def test_gathering_splits_only_large_groups_and_loses_no_row(spark):
     rows = spark.range(600).selectExpr("if(id % 2 = 0, null, id % 7) AS key", "id % 100 AS cell")
     gathered = grouping.gather(rows, ["key"], ["cell"], rows_per_group=100)
