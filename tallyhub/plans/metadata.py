@@ -12,7 +12,7 @@ from tallyhub.operators import entries
 from tallyhub.publishing.documents import apply_messages, upsert_entries, write_json
 from tallyhub.sinks.store import Store
 from tallyhub.sources.messages import message_nodes
-from tallyhub.sources.tables import load_table, spread
+from tallyhub.sources.tables import load_table, spread_messages
 
 __all__ = [
     "apply_metadata_updates",
@@ -28,7 +28,7 @@ __all__ = [
 def load_messages(spark: SparkSession, data_dir: str, *doc_keys: str) -> DataFrame:
     """The queued messages for some documents, or for all."""
     messages = load_table(spark, data_dir, "metadata_messages")
-    return spread(docs.in_documents(messages, *doc_keys) if doc_keys else messages)
+    return spread_messages(docs.in_documents(messages, *doc_keys) if doc_keys else messages)
 
 
 def settled_entries(spark: SparkSession, data_dir: str, kind: entries.EntryKind) -> DataFrame:

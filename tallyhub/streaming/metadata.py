@@ -12,7 +12,7 @@ from tallyhub.operators import periods
 from tallyhub.publishing.documents import apply_messages
 from tallyhub.publishing.studies import admit_manifests, publish_periods
 from tallyhub.sinks.store import Store
-from tallyhub.sources.tables import spread
+from tallyhub.sources.tables import spread, spread_messages
 from tallyhub.streaming.runner import drain, for_each_batch, read_stream
 
 __all__ = ["stream_study_periods", "stream_manifests", "stream_metadata_updates"]
@@ -54,7 +54,7 @@ def stream_manifests(spark: SparkSession, data_dir: str, store_dir: str | None =
 def maintain_documents(messages: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``document_nodes`` current, and quarantine unreadable messages."""
     return for_each_batch(
-        messages, store, "documents", lambda batch, store: apply_messages(spread(batch), store)
+        messages, store, "documents", lambda batch, store: apply_messages(spread_messages(batch), store)
     )
 
 

@@ -129,3 +129,10 @@ def test_gathering_splits_only_large_groups_and_loses_no_row(spark):
     assert len(set(tuples(placed.whole, "key", "task"))) == 7
     assert len(set(tuples(placed.split, "cell", "task"))) == 50
     assert len(set(tuples(placed.split, "task"))) > 3
+
+
+def test_more_message_text_is_parsed_by_more_tasks(spark, tables, store, plans, tiny_tasks):
+    leaves = metadata.apply_metadata_updates(spark, tables(metadata_messages=MESSAGES), store.root)
+
+    assert most_tasks(plans("/document_nodes/")[0]) > 25
+    assert tuples(leaves, "pointer", "leaf_value") == [("/north/flu/count", "9")]
