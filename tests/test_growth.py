@@ -136,3 +136,18 @@ def test_more_message_text_is_parsed_by_more_tasks(spark, tables, store, plans,
 
     assert most_tasks(plans("/document_nodes/")[0]) > 25
     assert tuples(leaves, "pointer", "leaf_value") == [("/north/flu/count", "9")]
+
+
+@pytest.mark.parametrize("chosen", [None, 9])
+def test_shuffles_fit_the_input_unless_their_size_is_chosen(spark, tables, store, plans, monkeypatch, chosen):
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 50, raising=False)
+    try:
+        if chosen:
+            spark.conf.set(INITIAL_PARTITIONS, chosen)
+        metadata.export_metadata_documents(spark, tables(metadata_messages=MESSAGES), store.root)
+    finally:
+        spark.conf.unset(INITIAL_PARTITIONS)
+
+    n_tasks = most_tasks(plans("/documents/")[0])
+    assert n_tasks == chosen if chosen else n_tasks > 16
+    assert document(store, PERIODS) == {"north": {"flu": {"count": 9}}}
