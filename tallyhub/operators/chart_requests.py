@@ -32,6 +32,7 @@ from tallyhub.session import materialize
 
 CHART = ["package_id", "chart_column", "stratifier", "filters"]
 SLICE = ["package_id", "slice"]
+GRID = ["height", "width"]
 
 # A slice's charts and cells meet in blocks of about this size, each with a join key of its own.
 CHARTS_PER_BLOCK = 128
@@ -39,7 +40,10 @@ CELLS_PER_BLOCK = 2048
 
 
 class CellSource(NamedTuple):
-    """The slices that exist, each with a ``count`` of rows, and a way to get the cells of some."""
+    """The slices that exist, each with a ``count`` of rows, and a way to get the cells of some.
+
+    Cells come with the ``GRID`` columns of the slice that was asked for.
+    """
 
     slices: DataFrame
     cells_of: Callable[[DataFrame], DataFrame]
@@ -131,20 +135,21 @@ def cells_from_rows(rows: DataFrame, dimensions: Sequence[str] = DIMENSIONS) ->
 
     def cells_of(wanted: DataFrame) -> DataFrame:
         mask = F.conv(F.reverse(F.substr("slice", F.lit(2))), 2, 10).cast("bigint").alias("mask")
-        levels = wanted.groupBy("package_id", mask).agg(F.collect_set("slice").alias("slices"))
+        levels = wanted.groupBy("package_id", mask).agg(F.collect_set(F.struct("slice", *GRID)).alias("slices"))
         named = located.withColumn("package_id", keys.package_id())
-        needed = skew_join(named, levels, ["package_id", "mask"])
+        needed = skew_join(named, levels.hint("shuffle_hash"), ["package_id", "mask"])
         site = F.when(F.col("slice").startswith("1"), F.col("site")).alias("site")
-        cells = needed.withColumn("slice", F.explode("slices")).groupBy(*SLICE, site, *dimensions)
+        cells = needed.select("*", F.inline("slices")).groupBy(*SLICE, *GRID, site, *dimensions)
         values = F.array(*[F.col(name).cast("string") for name in ("site", *dimensions)])
-        return cells.agg(F.sum("cnt").alias("cnt")).select(*SLICE, values.alias("values"), "cnt")
+        return cells.agg(F.sum("cnt").alias("cnt")).select(*SLICE, *GRID, values.alias("values"), "cnt")
 
     return CellSource(counted.select(keys.package_id().alias("package_id"), both_levels, "count"), cells_of)
 
 
 def stored_cells(cells: DataFrame) -> CellSource:
     """Cells that are summed already."""
-    return CellSource(cells.groupBy(*SLICE).count(), lambda wanted: cells)
+    slices = cells.groupBy(*SLICE).count()
+    return CellSource(slices, lambda wanted: skew_join(cells, wanted.hint("shuffle_hash"), SLICE))
 
 
 def _position(name: Column) -> Column:
@@ -287,17 +292,17 @@ def _meet_cells(charts: DataFrame, sources: Sequence[CellSource]) -> DataFrame:
     width = F.ceil(F.count("*") / CHARTS_PER_BLOCK).alias("width")
     probes = materialize(probes.select("chart_id", *SLICE, "height"))
     grids = probes.groupBy(*SLICE).agg(F.max("height").alias("height"), width)
-    probes = charts.join(probes.select("chart_id", "slice").distinct(), "chart_id")
+    probes = probes.select("chart_id", *SLICE).distinct()
 
-    cells = reduce(DataFrame.union, [source.cells_of(grids) for source in sources])
-    placed_cells = skew_join(cells, grids, SLICE).withColumns(
+    cells = reduce(DataFrame.unionByName, [source.cells_of(grids) for source in sources])
+    placed_cells = cells.withColumns(
         {"grid_row": one_of("height", "values"), "grid_column": each_of("width")}
     )
     placed_charts = skew_join(probes, grids, SLICE).withColumns(
         {"grid_row": each_of("height"), "grid_column": one_of("width", "chart_id")}
     )
     block = [*SLICE, "grid_row", "grid_column"]
-    return skew_join(placed_cells, placed_charts.drop("width", "height"), block)
+    return skew_join(placed_cells, charts.join(placed_charts.drop("package_id", *GRID), "chart_id"), block)
 
 
 def answer(charts: DataFrame, sources: Sequence[CellSource], none_label: str = NONE_LABEL) -> Answers:

@@ -151,3 +151,11 @@ def test_shuffles_fit_the_input_unless_their_size_is_chosen(spark, tables, store
     n_tasks = most_tasks(plans("/documents/")[0])
     assert n_tasks == chosen if chosen else n_tasks > 16
     assert document(store, PERIODS) == {"north": {"flu": {"count": 9}}}
+
+
+def test_bars_reach_the_requests_for_a_popular_chart_in_one_shuffle(spark, tables, large_joins):
+    data = tables(**CUBES, chart_requests=chart_requests_for(None, 200))
+    bars = requests.serve_chart_requests(spark, data)
+
+    assert len(shuffles(plan_of(bars))) == 2
+    assert tuples(bars) == [(number, None, "man", 12) for number in range(200)]
