@@ -106,7 +106,7 @@ def write_ordered_aggregates(
 
     One aggregate is read alone with :func:`tallyhub.publishing.aggregates.read_ordered`.
     """
-    merged = cubes.merge_cubes(load_accepted_rows(spark, data_dir))
+    merged = cubes.by_package(load_accepted_rows(spark, data_dir), ranged=True).each(cubes.merge_cubes)
     written = aggregates.publish_ordered(merged, Store(spark, store_dir))
     return written.select(*PACKAGE, "row_no", "cnt", *DIMENSIONS, "site")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhub.functions import keys
 from tallyhub.model import DIMENSIONS, PACKAGE, SITE_FILE, SITE_PACKAGE
 from tallyhub.operators import cubes, merge, profile
-from tallyhub.operators.grouping import flag_matches, number_runs, scan_filter, sort_into_runs
+from tallyhub.operators.grouping import Gathered, flag_matches, number_runs, scan_filter, sort_into_runs
 from tallyhub.operators.registry import stage_key
 from tallyhub.publishing.outbox import queue_audit_times
 from tallyhub.session import materialize, together
@@ -86,14 +86,17 @@ def record_merge(judged: DataFrame, aggregates: DataFrame, store: Store, now: Co
     )
 
 
-def publish_ordered(aggregates: DataFrame, store: Store) -> DataFrame:
+def publish_ordered(aggregates: Gathered, store: Store) -> DataFrame:
     """Write aggregates with ``cnt`` first and in canonical order; read them back with ``row_no``.
 
-    Files hold consecutive ranges of packages, so a package lies in as few files as it can.
+    If they were gathered by range, files hold consecutive packages, and a lookup reads few of them.
     """
-    table = aggregates.select("cnt", *DIMENSIONS, "site", *PACKAGE)
-    ordered = sort_into_runs(table, PACKAGE, cubes.canonical_order())
-    identified = ordered.withColumn("package_id", keys.package_id())
+    order = cubes.canonical_order()
+    ordered = aggregates.each(lambda rows: rows.select("cnt", *DIMENSIONS, "site", *PACKAGE)).each(
+        lambda whole: sort_into_runs(whole, PACKAGE, order, whole=True),
+        lambda split: sort_into_runs(split, PACKAGE, order),
+    )
+    identified = ordered.united().withColumn("package_id", keys.package_id())
     return number_runs(store["ordered_aggregates"].upsert(identified), PACKAGE, "row_no")
 
 

@@ -60,8 +60,8 @@ def withdraw_merged(data_dir: str, store: Store, scope: Scope, dry_run: bool) ->
         _follow(affected, regenerated, described, store)
         if store["ordered_aggregates"].exists():
             store["ordered_aggregates"].delete(affected.withColumn("package_id", keys.package_id()))
-            publish_ordered(regenerated, store)
-        store["aggregates"].upsert(regenerated, replacing=affected)
+            publish_ordered(cubes.by_package(regenerated, ranged=True), store)
+        store["aggregates"].gathered().upsert(regenerated, replacing=affected)
         # A package whose files are unknown still has to be marked as merged.
         store["merged_files"].upsert(affected.join(files, PACKAGE, "left"))
     _record_withdrawn_files(data_dir, store, scope)

@@ -159,3 +159,11 @@ def test_bars_reach_the_requests_for_a_popular_chart_in_one_shuffle(spark, table
 
     assert len(shuffles(plan_of(bars))) == 2
     assert tuples(bars) == [(number, None, "man", 12) for number in range(200)]
+
+
+def test_small_aggregates_are_ordered_where_they_are_merged(spark, tables, store, plans, large_joins):
+    written = merging.write_ordered_aggregates(spark, tables(**CUBES), store.root)
+
+    assert len(shuffles(plans("/ordered_aggregates/")[0] + plan_of(written))) == 1
+    visits = written.where("data_package = 'visits'")
+    assert tuples(visits, "row_no", "cnt") == list(enumerate([35, 30, 12, 10, 5, 2], start=1))
