@@ -167,3 +167,10 @@ def test_small_aggregates_are_ordered_where_they_are_merged(spark, tables, store
     assert len(shuffles(plans("/ordered_aggregates/")[0] + plan_of(written))) == 1
     visits = written.where("data_package = 'visits'")
     assert tuples(visits, "row_no", "cnt") == list(enumerate([35, 30, 12, 10, 5, 2], start=1))
+
+
+def test_a_batch_stores_merged_rows_without_another_shuffle(spark, tables, store, plans):
+    merged = stream_merge_cubes(spark, tables(**cube_tables([({}, {None: 3})])), store.root)
+
+    assert {"REBALANCE" in plan for plan in plans("/aggregates/")} == {False}
+    assert tuples(merged, "site", "cnt") == [(None, 3), ("north", 3)]
