@@ -71,7 +71,8 @@ def stratified_payloads(requests: DataFrame, bars: DataFrame) -> DataFrame:
 
     A request that has no stratifier gets one section, of stratum null, if any row passes.
     """
-    per_chart = _sections(bars).groupBy("chart_id")
+    # A chart ends up as one value, so one shuffle serves both levels of its lists.
+    per_chart = _sections(bars.repartition("chart_id")).groupBy("chart_id")
     per_chart = per_chart.agg(
         _sorted_list("stratum", F.struct("stratum", "chart_rows")).alias("sections"),
         F.sum("row_count").alias("row_count"),

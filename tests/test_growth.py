@@ -174,3 +174,11 @@ def test_a_batch_stores_merged_rows_without_another_shuffle(spark, tables, store
 
     assert {"REBALANCE" in plan for plan in plans("/aggregates/")} == {False}
     assert tuples(merged, "site", "cnt") == [(None, 3), ("north", 3)]
+
+
+def test_stratified_payloads_are_copied_without_a_shuffle(spark, tables, plans, large_joins):
+    data = tables(**CUBES, chart_requests=chart_requests_for("site", 200))
+    shaped = requests.chart_payloads_stratified(spark, data)
+
+    assert len([shuffle for shuffle in shuffles(plans("/step-")[-1]) if "_salt" in shuffle]) == 2
+    assert tuples(shaped, "request_id", "row_count", "total_count") == [(n, 2, 12) for n in range(200)]
