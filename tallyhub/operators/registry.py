@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhub.functions import keys
 from tallyhub.functions.keys import piece, pieces
 from tallyhub.model import CUBE_STAGES, FLAT_STAGES, PACKAGE, STUDY_VERSION
-from tallyhub.operators.grouping import last_per_key, skew_join
+from tallyhub.operators.grouping import last_per_key, lookup_keys, skew_join
 
 PACKAGE_STAGES = [*CUBE_STAGES, "study_metadata"]
 
@@ -155,7 +155,7 @@ def of_newest_version(rows: DataFrame) -> DataFrame:
     version = F.col("study_version")
     versions = rows.select(*STUDY_VERSION).where(keys.is_version_number(version)).distinct()
     newest = last_per_key(versions, ["study"], [keys.version_rank(version)])
-    return skew_join(rows, newest, STUDY_VERSION, "semi")
+    return skew_join(rows, lookup_keys(newest), STUDY_VERSION, "semi")
 
 
 def download_selection(files: DataFrame) -> DataFrame:

@@ -182,3 +182,11 @@ def test_stratified_payloads_are_copied_without_a_shuffle(spark, tables, plans,
 
     assert len([shuffle for shuffle in shuffles(plans("/step-")[-1]) if "_salt" in shuffle]) == 2
     assert tuples(shaped, "request_id", "row_count", "total_count") == [(n, 2, 12) for n in range(200)]
+
+
+def test_rows_of_the_newest_version_are_picked_without_a_shuffle(spark, large_joins):
+    rows = spark.createDataFrame([("flu", "999"), ("flu", "1000")], "study string, study_version string")
+    newest = registry.of_newest_version(rows)
+
+    assert not shuffles(plan_of(newest))
+    assert tuples(newest) == [("flu", "1000")]
