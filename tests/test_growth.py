@@ -190,3 +190,10 @@ def test_rows_of_the_newest_version_are_picked_without_a_shuffle(spark, large_jo
 
     assert not shuffles(plan_of(newest))
     assert tuples(newest) == [("flu", "1000")]
+
+
+def test_more_cells_are_compared_by_more_tasks(spark, wide_cube, tiny_tasks):
+    changes = merging.merge_changes(spark, wide_cube)
+
+    assert most_tasks(plan_of(changes)) >= 40
+    assert tuples(changes, "n_changed", "n_same", "total_after") == [(0, 20, 19)]
