@@ -197,3 +197,11 @@ def test_more_cells_are_compared_by_more_tasks(spark, wide_cube, tiny_tasks):
 
     assert most_tasks(plan_of(changes)) >= 40
     assert tuples(changes, "n_changed", "n_same", "total_after") == [(0, 20, 19)]
+
+
+def test_the_package_listing_broadcasts_nothing(spark, tables, store, plans):
+    listings.cache_package_listing(spark, tables(), store.root)
+    (plan,) = plans("/cache/data_packages/")
+
+    assert "Join" in plan
+    assert "Broadcast" not in plan
