@@ -205,3 +205,12 @@ def test_the_package_listing_broadcasts_nothing(spark, tables, store, plans):
 
     assert "Join" in plan
     assert "Broadcast" not in plan
+
+
+def test_stored_cells_get_their_grid_without_being_sorted(spark, large_joins):
+    cells = spark.createDataFrame([("p", "01", 4), ("p", "11", 3)], ["package_id", "slice", "cnt"])
+    wanted = spark.createDataFrame([("p", "01", 1, 2)], ["package_id", "slice", "height", "width"])
+    found = chart_requests.stored_cells(cells).cells_of(wanted)
+
+    assert "Sort" not in plan_of(found)
+    assert tuples(found) == [("p", "01", 4, 1, 2)]
