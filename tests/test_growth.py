@@ -214,3 +214,11 @@ def test_stored_cells_get_their_grid_without_being_sorted(spark, large_joins):
 
     assert "Sort" not in plan_of(found)
     assert tuples(found) == [("p", "01", 4, 1, 2)]
+
+
+def test_plain_payloads_are_copied_without_a_shuffle(spark, tables, plans, large_joins):
+    data = tables(**CUBES, chart_requests=chart_requests_for(None, 200))
+    shaped = requests.chart_payloads_plain(spark, data)
+
+    assert len([shuffle for shuffle in shuffles(plans("/step-")[-1]) if "_salt" in shuffle]) == 2
+    assert tuples(shaped, "request_id", "row_count", "total_count") == [(n, 1, 12) for n in range(200)]
