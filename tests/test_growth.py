@@ -222,3 +222,11 @@ def test_plain_payloads_are_copied_without_a_shuffle(spark, tables, plans, large
 
     assert len([shuffle for shuffle in shuffles(plans("/step-")[-1]) if "_salt" in shuffle]) == 2
     assert tuples(shaped, "request_id", "row_count", "total_count") == [(n, 1, 12) for n in range(200)]
+
+
+def test_a_migration_parses_more_text_in_more_tasks(spark, tables, store, plans, tiny_tasks):
+    moved = migrations.migrate_versioned_metadata(spark, tables(metadata_messages=MESSAGES), store.root)
+
+    assert most_tasks(plans("/document_nodes/")[0]) > 25
+    fields = dict(tuples(moved, "field_name", "field_value"))
+    assert fields == {"count": "9", "study_period_format_version": "2"}
