@@ -230,3 +230,10 @@ def test_a_migration_parses_more_text_in_more_tasks(spark, tables, store, plans,
     assert most_tasks(plans("/document_nodes/")[0]) > 25
     fields = dict(tuples(moved, "field_name", "field_value"))
     assert fields == {"count": "9", "study_period_format_version": "2"}
+
+
+def test_a_cache_reset_sums_more_cells_in_more_tasks(spark, wide_cube, store, plans, tiny_tasks):
+    described = listings.reset_package_cache(spark, wide_cube, store.root)
+
+    assert most_tasks(plans("/column_types/")[0]) >= 20
+    assert tuples(described.where("column_name = 'gender'"), "n_distinct", "total") == [(20, 19)]
