@@ -237,3 +237,10 @@ def test_a_cache_reset_sums_more_cells_in_more_tasks(spark, wide_cube, store, pl
 
     assert most_tasks(plans("/column_types/")[0]) >= 20
     assert tuples(described.where("column_name = 'gender'"), "n_distinct", "total") == [(20, 19)]
+
+
+def test_the_search_for_stale_columns_sums_more_cells_in_more_tasks(spark, wide_cube, tiny_tasks):
+    stale = listings.stale_column_metadata(spark, wide_cube)
+
+    assert most_tasks(plan_of(stale)) >= 20
+    assert tuples(stale, "finding", "total") == [("unrecorded", 19)] * 3
