@@ -20,7 +20,7 @@ from tallyhub.operators.grouping import Gathered, number_runs, sort_into_runs
 from tallyhub.operators.registry import narrow, of_newest_version
 from tallyhub.publishing.intake import ingest, read_uploaded
 from tallyhub.session import materialize
-from tallyhub.sinks.files import by_file, by_part, new_folder, write_text_files
+from tallyhub.sinks.files import by_file, by_part, new_folder, read_records, write_text_files
 from tallyhub.sinks.package_tables import write_aggregate_tables
 from tallyhub.sinks.store import Store
 from tallyhub.sinks.zips import write_bundles
@@ -56,12 +56,17 @@ def export_aggregates_csv(
     *,
     rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
-    """Export every aggregate as CSV with a header and only its own columns; return the records."""
+    """Export every aggregate as CSV with a header and only its own columns; return the records.
+
+    The records are read back from the files, so the cubes are shuffled and merged only once.
+    """
     index = Store(spark, store_dir)["temp/aggregate_csv"]
     rows = load_accepted_rows(spark, data_dir)
     lines = exports.aggregate_csv_lines(by_package(rows, rows_per_part))
-    index.overwrite(write_text_files(_csv_files(lines, rows_per_part), new_folder(index)))
-    return lines.united().select(*PACKAGE, "is_header", F.col("text").alias("csv_record"))
+    parts = index.overwrite(write_text_files(_csv_files(lines, rows_per_part), new_folder(index), PACKAGE))
+    return read_records(parts, PACKAGE).select(
+        *PACKAGE, exports.is_csv_header().alias("is_header"), F.col("text").alias("csv_record")
+    )
 
 
 def export_flat_pipe_separated(

@@ -244,3 +244,18 @@ def test_the_search_for_stale_columns_sums_more_cells_in_more_tasks(spark, wide_
 
     assert most_tasks(plan_of(stale)) >= 20
     assert tuples(stale, "finding", "total") == [("unrecorded", 19)] * 3
+
+
+@pytest.mark.parametrize("rows_per_part", [2, 100])
+def test_csv_records_are_those_of_the_files_and_need_no_second_merge(spark, tables, store, rows_per_part):
+    # The labels are made up to look like line ends, open quotes and headers.
+    labels = {"a\ncnt,b": 5, 'ä"\r\n': 4, "\n": 3, "": 2, " x,y": 1}
+    data = tables(**cube_tables([({}, labels)]))
+    records = exports.export_aggregates_csv(spark, data, store.root, rows_per_part=rows_per_part)
+    fields = ['5,"a\ncnt,b"', '4,"ä""\r\n"', '3,"\n"', "2,", '1," x,y"']
+    lines = ["cnt,gender,site", *[f"{field},{site}" for field in fields for site in ("", "north")]]
+
+    assert "sum(cnt" not in plan_of(records)
+    assert sorted(tuples(records)) == sorted(("flu", "visits", "001", s == lines[0], s) for s in lines)
+    written = fetch(store["temp/aggregate_csv"], "flu/001/flu__visits__aggregate.csv")
+    assert b"".join(written).decode() == "\n".join(lines) + "\n"
