@@ -8,13 +8,34 @@ from pyspark.sql import functions as F
 from tallyhub.functions import keys
 from tallyhub.model import DIMENSIONS, PACKAGE, SITE_FILE, SITE_PACKAGE
 from tallyhub.operators import cubes, merge, profile
-from tallyhub.operators.grouping import Gathered, flag_matches, number_runs, scan_filter, sort_into_runs
+from tallyhub.operators.grouping import (
+    Gathered,
+    flag_matches,
+    likely_matches,
+    number_runs,
+    scan_filter,
+    sort_into_runs,
+)
 from tallyhub.operators.registry import stage_key
 from tallyhub.publishing.outbox import queue_audit_times
 from tallyhub.session import materialize, together
 from tallyhub.sinks.store import Store
 
 
+def _rows_of_files(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of some contributing files, which may lie scattered among those of many others."""
+    return merge.contributed_rows(files, likely_matches(rows, files, ["file_id"]))
+
+
+def _rows_of_sites(sites: DataFrame, store: Store, studies: Column) -> DataFrame:
+    """The rows that some sites, each named once per package, have in the stored aggregates."""
+    aggregates = store["aggregates"]
+    stored = aggregates.read(nearby=studies & aggregates.in_shards_of(sites)).dropna(subset="site")
+    # Spark would move a semi join ahead of the sieve.
+    wanted = sites.select(*SITE_PACKAGE)
+    return likely_matches(stored, wanted, SITE_PACKAGE).join(wanted.hint("shuffle_hash"), SITE_PACKAGE)
+
+
 def _with_reused_rows(
     contributed: DataFrame, rows: DataFrame, store: Store, studies: Column
 ) -> tuple[DataFrame, DataFrame]:
@@ -22,12 +43,11 @@ def _with_reused_rows(
     merged = store["merged_files"].read(nearby=studies)
     contributed = materialize(flag_matches(contributed, merged, SITE_FILE, "is_merged"))
     fresh, unchanged = contributed.where("NOT is_merged"), contributed.where("is_merged")
-    fresh_rows, stored = together(
+    fresh_rows, kept = together(
         store.spark,
-        lambda: merge.contributed_rows(fresh, rows.where(scan_filter(fresh, "file_id"))),
-        lambda: store["aggregates"].read(among=unchanged, nearby=studies),
+        lambda: _rows_of_files(fresh, rows.where(scan_filter(fresh, "file_id"))),
+        lambda: _rows_of_sites(unchanged, store, studies),
     )
-    kept = stored.dropna(subset="site").join(unchanged, SITE_PACKAGE, "semi")
     return contributed, kept.unionByName(fresh_rows.drop("file_id"))
 
 
@@ -45,7 +65,7 @@ def publish_merge(
         contributed, site_rows = _with_reused_rows(contributed, rows, store, studies)
     else:
         contributed = materialize(contributed)
-        site_rows = merge.contributed_rows(contributed, rows)
+        site_rows = _rows_of_files(contributed, rows)
     merged = cubes.by_package(site_rows).each(cubes.merge_cubes).united()
     aggregates, *_ = together(
         store.spark,

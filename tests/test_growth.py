@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhub import session
-from tallyhub.operators import chart_requests, grouping, registry
+from tallyhub.operators import chart_requests, cubes, grouping, merge, registry
 from tallyhub.plans import admin, exports, listings, merging, metadata, migrations, requests
+from tallyhub.publishing.aggregates import publish_merge
 from tallyhub.sinks.files import fetch
 from tallyhub.sources import tables as sources
 from tallyhub.streaming.packages import stream_merge_cubes
@@ -259,3 +260,60 @@ def test_csv_records_are_those_of_the_files_and_need_no_second_merge(spark, tabl
     assert sorted(tuples(records)) == sorted(("flu", "visits", "001", s == lines[0], s) for s in lines)
     written = fetch(store["temp/aggregate_csv"], "flu/001/flu__visits__aggregate.csv")
     assert b"".join(written).decode() == "\n".join(lines) + "\n"
+
+
+def shuffled_rows(rows):
+    """Runs a query, and gives the number of rows in each of its shuffles."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if kind == "ShuffleExchangeExec" else []
+        children = node.children()
+        return own + [n for at in range(children.size()) for n in below(children.apply(at))]
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("n_words", [1, 1024])
+def test_a_sieve_of_any_size_keeps_every_wanted_row_once(spark, monkeypatch, n_words):
+    monkeypatch.setattr(grouping, "SIEVE_WORDS", n_words)
+    rows = spark.range(4000).selectExpr("nullif(id % 2000, 0) AS key", "id")
+    wanted = rows.where("id % 10 = 0")
+    sifted = grouping.likely_matches(rows, wanted.selectExpr("int(key) AS key"), ["key"])
+
+    assert tuples(sifted.where("id % 10 = 0")) == tuples(wanted)
+    assert sifted.count() <= (4000 if n_words == 1 else 410)
+
+
+def test_a_batch_moves_only_the_rows_that_it_merges(spark, tables, store, large_joins, monkeypatch):
+    wide = {f"label{number}": 1 for number in range(300)}
+    files = [({"site": "east"}, {None: 1}), ({}, wide), ({"site": "south"}, {None: 2}), ({}, {None: 4})]
+    data = tables(**cube_tables(files))
+    registered, rows = (sources.load_table(spark, data, name) for name in ("upload_files", "cube_rows"))
+    studies = grouping.scan_filter(registered, "study")
+    publish_merge(merge.judge_files(registered.where("file_id IN (2, 3)"), rows), rows, store, studies)
+
+    # The new files 1 and 4 are found by one range of ids, which also covers the wide file between them.
+    monkeypatch.setattr(grouping, "MAX_PUSHED_VALUES", 1)
+    monkeypatch.setattr(grouping, "MAX_PUSHED_RANGES", 1)
+    seen, by_package = [], cubes.by_package
+    monkeypatch.setattr(cubes, "by_package", lambda given: seen.append(given) or by_package(given))
+    merged = publish_merge(merge.judge_files(registered, rows), rows, store, studies)
+
+    assert max(shuffled_rows(seen[0])) <= 2
+    assert tuples(merged, "site", "cnt") == [(None, 7), ("east", 1), ("north", 4), ("south", 2)]
+
+
+def test_replaced_aggregates_are_left_out_without_sorting_the_rows(spark, store, plans, large_joins):
+    names = ["study", "data_package", "study_version", "cnt"]
+    for package, count in [("labs", 1), ("visits", 2), ("visits", 3)]:
+        store["aggregates"].upsert(spark.createDataFrame([("flu", package, "001", count)], names))
+    current = store["aggregates"].read()
+
+    assert "Sort" not in "".join(plans("/step-")) + plan_of(current)
+    assert tuples(current, "data_package", "cnt") == [("labs", 1), ("visits", 3)]
