@@ -200,8 +200,10 @@ def chart_filter_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _answerable(requests: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The requests whose chart is ``ok``, materialized because payloads read them several times."""
     sound = statuses.where(F.col("status") == "ok").select("chart_id")
-    return skew_join(engine.with_chart_id(requests), sound, ["chart_id"], "semi")
+    answerable = skew_join(engine.with_chart_id(requests), sound, ["chart_id"], "semi")
+    return materialize(answerable.select("request_id", *engine.CHART))
 
 
 def chart_payloads_plain(
@@ -221,7 +223,7 @@ def _full_payloads(
     """The charts' statuses, and a payload with true totals for each request that is ``ok``."""
     with_twins = requests.unionByName(payloads.without_stratifier(requests))
     statuses, bars = _answer(with_twins, data_dir, none_label)
-    statuses = payloads.with_twin_failures(requests, statuses)
+    statuses = materialize(payloads.with_twin_failures(requests, statuses))
     return statuses, materialize(payloads.stratified_payloads(_answerable(requests, statuses), bars))
 
 

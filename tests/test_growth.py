@@ -317,3 +317,15 @@ def test_replaced_aggregates_are_left_out_without_sorting_the_rows(spark, store,
 
     assert "Sort" not in "".join(plans("/step-")) + plan_of(current)
     assert tuples(current, "data_package", "cnt") == [("labs", 1), ("visits", 3)]
+
+
+def test_served_requests_are_judged_once(spark, tables, store, plans, large_joins):
+    refused = {**chart_requests_for("gender", 1)[0], "request_id": 2}
+    data = tables(**CUBES, chart_requests=[*chart_requests_for("site", 2), refused])
+    served = requests.serve_chart_payloads(spark, data, store.root)
+    steps = [*plans("/"), plan_of(served)]
+
+    assert sum("min_by(status" in plan for plan in steps) == 1
+    assert sum(bool(re.search("chart_id.*LeftSemi", plan)) for plan in steps) == 1
+    answers = tuples(served, "request_id", "status", "total_count")
+    assert answers == [(0, "ok", 12), (1, "ok", 12), (2, "bad_stratifier", None)]
