@@ -27,7 +27,7 @@ from tallyhub.functions import keys
 from tallyhub.functions.text import shown_label
 from tallyhub.model import DIMENSION_TYPES, DIMENSIONS, NONE_LABEL, PACKAGE, PATTERN_FAILED
 from tallyhub.operators.cubes import slice_mask
-from tallyhub.operators.grouping import fan_out, flag_matches, skew_join, with_group_measures
+from tallyhub.operators.grouping import fan_out, flag_matches, likely_matches, skew_join, with_group_measures
 from tallyhub.session import materialize
 
 CHART = ["package_id", "chart_column", "stratifier", "filters"]
@@ -126,7 +126,8 @@ def cells_from_rows(rows: DataFrame, dimensions: Sequence[str] = DIMENSIONS) ->
     """The sites' cube rows as cells.
 
     Rows are matched with the wanted slices and summed while they are still narrow. Only then do they
-    become text, and a row gets a cell under its own site only if that slice is wanted too.
+    become text, and a row gets a cell under its own site only if that slice is wanted too. One
+    shuffle serves both the match and the sum, and most rows of other slices never enter it.
     """
     located = rows.withColumn("mask", slice_mask(dimensions))
     marks = F.reverse(F.lpad(F.bin("mask"), len(dimensions), "0"))
@@ -134,22 +135,32 @@ def cells_from_rows(rows: DataFrame, dimensions: Sequence[str] = DIMENSIONS) ->
     counted = located.groupBy(*PACKAGE, "mask").count()
 
     def cells_of(wanted: DataFrame) -> DataFrame:
-        mask = F.conv(F.reverse(F.substr("slice", F.lit(2))), 2, 10).cast("bigint").alias("mask")
-        levels = wanted.groupBy("package_id", mask).agg(F.collect_set(F.struct("slice", *GRID)).alias("slices"))
-        named = located.withColumn("package_id", keys.package_id())
-        needed = skew_join(named, levels.hint("shuffle_hash"), ["package_id", "mask"])
+        # No id is empty, so that can stand for null. The sum could not reuse a null-safe join's shuffle.
+        place = ["package_id", "mask"]
+        wanted = wanted.fillna("", "package_id").withColumn("marks", F.substr("slice", F.lit(2)))
+        mask = F.conv(F.reverse("marks"), 2, 10).cast("bigint")
+        levels = wanted.groupBy("package_id", "marks")
+        # Deriving the join key last gives the levels a shuffle of their own, so a hot slice can be split.
+        levels = levels.agg(F.collect_set(F.struct("slice", *GRID)).alias("slices")).withColumn("mask", mask)
+        named = located.withColumn("package_id", keys.package_id()).fillna("", "package_id")
+        named = likely_matches(named, wanted.withColumn("mask", mask), place)
+        needed = named.join(levels.drop("marks").hint("shuffle_hash"), place)
         site = F.when(F.col("slice").startswith("1"), F.col("site")).alias("site")
-        cells = needed.select("*", F.inline("slices")).groupBy(*SLICE, *GRID, site, *dimensions)
+        cells = needed.select("*", F.inline("slices")).groupBy(*SLICE, "mask", *GRID, site, *dimensions)
         values = F.array(*[F.col(name).cast("string") for name in ("site", *dimensions)])
-        return cells.agg(F.sum("cnt").alias("cnt")).select(*SLICE, *GRID, values.alias("values"), "cnt")
+        summed = cells.agg(F.sum("cnt").alias("cnt")).select(*SLICE, *GRID, values.alias("values"), "cnt")
+        return summed.withColumn("package_id", F.nullif("package_id", F.lit("")))
 
     return CellSource(counted.select(keys.package_id().alias("package_id"), both_levels, "count"), cells_of)
 
 
 def stored_cells(cells: DataFrame) -> CellSource:
     """Cells that are summed already."""
-    slices = cells.groupBy(*SLICE).count()
-    return CellSource(slices, lambda wanted: skew_join(cells, wanted.hint("shuffle_hash"), SLICE))
+
+    def cells_of(wanted: DataFrame) -> DataFrame:
+        return skew_join(likely_matches(cells, wanted, SLICE), wanted.hint("shuffle_hash"), SLICE)
+
+    return CellSource(cells.groupBy(*SLICE).count(), cells_of)
 
 
 def _position(name: Column) -> Column:

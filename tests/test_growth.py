@@ -329,3 +329,16 @@ def test_served_requests_are_judged_once(spark, tables, store, plans, large_join
     assert sum(bool(re.search("chart_id.*LeftSemi", plan)) for plan in steps) == 1
     answers = tuples(served, "request_id", "status", "total_count")
     assert answers == [(0, "ok", 12), (1, "ok", 12), (2, "bad_stratifier", None)]
+
+
+@pytest.mark.parametrize("study, package_id", [("flu", "flu__visits__001"), (None, None)])
+def test_only_rows_of_wanted_slices_are_shuffled_and_only_once(spark, tables, large_joins, study, package_id):
+    counts = {None: 300} | {f"label{number}": 1 for number in range(300)}
+    data = tables(**cube_tables([({"study": study, "site": site}, counts) for site in ("north", "south")]))
+    grid = "package_id string, slice string, height bigint, width bigint"
+    wanted = spark.createDataFrame([(package_id, "0" * 11, 1, 1)], grid)
+    cells = chart_requests.cells_from_rows(sources.load_table(spark, data, "cube_rows")).cells_of(wanted)
+
+    assert not [shuffle for shuffle in shuffles(plan_of(cells)) if "gender" in shuffle]
+    assert max(shuffled_rows(cells)) == 2
+    assert tuples(cells, "package_id", "cnt") == [(package_id, 600)]
