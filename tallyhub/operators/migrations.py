@@ -133,7 +133,9 @@ def first_version_entries(nodes: DataFrame, moved: DataFrame) -> DataFrame:
     """The nodes that take in the ``moved`` fields. What an entry has there already wins."""
     holders = moved.withColumns({"path": docs.parent(), "json_value": F.lit(OBJECT)})
     arriving = moved.unionByName(holders).withColumn("was_there", F.lit(False))
-    rivals = nodes.join(arriving, ["doc_key", "path"], "semi").withColumn("was_there", F.lit(True))
+    # Every arriving path passes through the first version, so no other node need be shuffled and sorted.
+    rivals = nodes.where(F.array_contains("path", FIRST_VERSION))
+    rivals = rivals.join(arriving, ["doc_key", "path"], "semi").withColumn("was_there", F.lit(True))
     return docs.deep_merge(arriving.unionByName(rivals), F.col("was_there"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhub import session
 from tallyhub.operators import chart_requests, cubes, grouping, merge, registry
+from tallyhub.operators.migrations import first_version_entries
 from tallyhub.plans import admin, exports, listings, merging, metadata, migrations, requests
 from tallyhub.publishing.aggregates import publish_merge
 from tallyhub.sinks.files import fetch
@@ -342,3 +343,29 @@ def test_only_rows_of_wanted_slices_are_shuffled_and_only_once(spark, tables, la
     assert not [shuffle for shuffle in shuffles(plan_of(cells)) if "gender" in shuffle]
     assert max(shuffled_rows(cells)) == 2
     assert tuples(cells, "package_id", "cnt") == [(package_id, 600)]
+
+
+def test_well_compressed_messages_are_merged_by_as_many_tasks_as_their_text_needs(
+    spark, tables, store, plans, monkeypatch
+):
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 10_000)
+    updates = f'{{"north": {{"flu": {{"note": "{"x" * 10_000}"}}}}}}'
+    messages = [{"message_seq": n, "doc_key": PERIODS, "updates": updates} for n in range(100)]
+    try:
+        moved = migrations.migrate_versioned_metadata(spark, tables(metadata_messages=messages), store.root)
+    finally:
+        spark.conf.unset(INITIAL_PARTITIONS)
+
+    (by_path,) = [shuffle for shuffle in shuffles(plans("/document_nodes/")[0]) if "path" in shuffle]
+    assert most_tasks(f"Exchange {by_path}") == 25
+    assert tuples(moved, "field_name") == [("note",), ("study_period_format_version",)]
+
+
+def test_a_migration_leaves_the_nodes_of_other_versions_where_they_are(spark, large_joins):
+    schema = "doc_key string, path array<string>, json_value string, message_seq bigint"
+    stored = [(PERIODS, ["north", "flu", f"{version:03d}", "count"], "1", 1) for version in range(300)]
+    moved = spark.createDataFrame([(PERIODS, ["north", "flu", "000", "count"], "2", 2)], schema)
+    placed = first_version_entries(spark.createDataFrame(stored, schema), moved)
+
+    assert max(shuffled_rows(placed)) <= 3
+    assert tuples(placed, "json_value") == [("1",), ("{}",)]
