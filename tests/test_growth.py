@@ -369,3 +369,12 @@ def test_a_migration_leaves_the_nodes_of_other_versions_where_they_are(spark, la
 
     assert max(shuffled_rows(placed)) <= 3
     assert tuples(placed, "json_value") == [("1",), ("{}",)]
+
+
+def test_more_declared_columns_are_sorted_by_more_tasks(spark, tables, tiny_tasks):
+    files = [({"site": f"site{number}"}, {"man": 3} if number == 0 else {}) for number in range(10)]
+    stale = listings.stale_column_metadata(spark, tables(**cube_tables(files)))
+
+    assert most_tasks(plan_of(stale)) >= 30
+    described = tuples(stale, "column_name", "n_distinct", "total")
+    assert described == [("cnt", None, 3), ("gender", 1, 3), ("site", 1, 3)]
